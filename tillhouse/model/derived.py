@@ -1,0 +1,68 @@
+"""The model computed straight from a feed archive, for questions that need no stored lake."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions import named
+from tillhouse.model import dimensions, facts
+from tillhouse.model.bronze import to_raw
+from tillhouse.model.silver import CLEANING, clean
+from tillhouse.sources.archive import Archive
+from tillhouse.sources.feeds import ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed
+from tillhouse.sources.scratch import materialize
+
+_OBSERVED = ("customer_id", "order_timestamp", "city", "country", "source_channel", "row_no")
+
+
+class Derived:
+    """Raw, clean and star schema rows as plans over the archive.
+
+    The sales fact comes in parts, so that a report pays only for the joins whose columns it reads.
+    """
+
+    def __init__(
+        self, spark: SparkSession, archive_dir: str, *, since: date | None = None, until: date | None = None
+    ):
+        self.archive = Archive(spark, archive_dir, since=since, until=until)
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return to_raw(self.archive.feed(feed), feed)
+
+    def clean(self, feed: Feed) -> DataFrame:
+        return clean(self.raw(feed), CLEANING[feed.name])
+
+    def sales(self) -> DataFrame:
+        """The clean lines of both channels, including those without a product."""
+        return self.clean(ONLINE).union(self.clean(POS))
+
+    def customer_sales(self, *columns: str) -> DataFrame:
+        """`sales` computed once, with what the customer dimension needs, `product_id` and `columns`."""
+        return materialize(self.sales().selectExpr(*_OBSERVED, "product_id", *columns))
+
+    def lines(self) -> DataFrame:
+        """The rows of the sales fact, before any lookup."""
+        return facts.product_lines(self.sales())
+
+    def placed_revenue(self, *columns: str) -> DataFrame:
+        """The `total_amount` of `lines` per invoice, `columns` and the city that the sales fact gives them."""
+        orders = self.lines().groupBy("invoice_id", "city", *columns).agg(*named(total_amount="sum(total_amount)"))
+        return facts.with_city(orders, self.clean(SHIPMENTS))
+
+    def attributed_lines(self, *columns: str) -> DataFrame:
+        """The given columns of `lines`, with the customer version of the sales fact."""
+        sales = self.customer_sales(*columns)
+        changes = dimensions.address_changes(dimensions.customer_observations(sales))
+        return facts.with_customer_version(facts.product_lines(sales), changes)
+
+    def customers(self) -> DataFrame:
+        return dimensions.customer_dimension(materialize(dimensions.customer_observations(self.sales())))
+
+    def sales_fact(self) -> DataFrame:
+        """The sales fact with all its lookups."""
+        sales = materialize(self.sales().drop("product_description"))
+        changes = dimensions.address_changes(dimensions.customer_observations(sales))
+        return facts.sales_fact(sales, self.clean(SHIPMENTS), changes)
+
+    def inventory(self) -> DataFrame:
+        return facts.inventory_fact(self.clean(WAREHOUSE))
