@@ -26,9 +26,7 @@ class Directory:
         matches = self._fs.globStatus(self._child(pattern))
         if not matches:
             return []
-        # Fetching the paths as one string takes two calls into the JVM instead of several per path.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        lines = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n").split("\n")
+        lines = [status.getPath().toString() for status in matches]
         depth = pattern.count("/") + 1
         return sorted("/".join(line.split("/")[-depth:]) for line in lines)
 
