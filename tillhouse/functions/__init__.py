@@ -1,26 +1 @@
-"""Scalar rules, written as Spark SQL expression text.
-
-Each function takes the SQL of its arguments and returns the SQL of its result, so one rule serves
-`selectExpr`, `where` and a query over the registered views alike. All of it runs in the JVM.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def quoted(name: str) -> str:
-    """A column name that is safe in SQL text, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns for `select` or `agg` from name=SQL pairs."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
-
-
-def first_match(conditions: dict[str, str], otherwise: str = "NULL") -> str:
-    """The first label whose condition holds."""
-    if not conditions:
-        return f"CAST({otherwise} AS STRING)"
-    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
-    return f"CASE {branches} ELSE {otherwise} END"
+"""Rules for single values, as functions from Columns to Columns. All of them run in the JVM."""

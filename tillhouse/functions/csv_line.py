@@ -4,21 +4,24 @@
 that a line is malformed nor count its fields.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A field is wholly quoted with inner quotes doubled, or has no quotes. Possessive quantifiers keep the
 # regex engine from recursing on fields of thousands of characters.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def is_well_formed(line: str) -> str:
-    return rf"({line} RLIKE r'\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z')"
+def is_well_formed(line: Column) -> Column:
+    return line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The fields of a well-formed line as an array, still in their quotes."""
-    return f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The value of one field; null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -4,23 +4,27 @@ A key is a hash of the natural key. It is the same in every run, needs no sequen
 that has MD5 can compute it.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 UNKNOWN = "Unknown"
 UNKNOWN_CUSTOMER_KEY = 0
 
 _LARGEST_BIGINT = 2**63 - 1
 
 
-def surrogate_key(text: str) -> str:
+def surrogate_key(text: Column | str) -> Column:
     """A positive 63-bit number determined by `text`."""
-    return f"greatest(CAST(conv(left(md5({text}), 16), 16, -10) AS BIGINT) & {_LARGEST_BIGINT}, 1)"
+    bits = F.conv(F.md5(text).substr(1, 16), 16, -10).cast("bigint")
+    return F.greatest(bits.bitwiseAND(_LARGEST_BIGINT), F.lit(1))
 
 
-def customer_key(customer_id: str, valid_from: str) -> str:
-    """The key of one version of a customer."""
-    version = surrogate_key(f"concat({customer_id}, '|', CAST({valid_from} AS STRING))")
-    return f"if({customer_id} = '{UNKNOWN}', {UNKNOWN_CUSTOMER_KEY}, {version})"
+def customer_key(customer_id: str, valid_from: str) -> Column:
+    """The key of the customer version that the two named columns identify."""
+    version = surrogate_key(F.concat_ws("|", customer_id, F.col(valid_from).cast("string")))
+    return F.when(F.col(customer_id) == UNKNOWN, UNKNOWN_CUSTOMER_KEY).otherwise(version)
 
 
-def fingerprint(*values: str) -> str:
-    """Hexadecimal MD5 of the values written one after the other; null if one of them is null."""
-    return "md5(concat(" + ", ".join(f"CAST({value} AS STRING)" for value in values) + "))"
+def fingerprint(*columns: str) -> Column:
+    """Hexadecimal MD5 of the columns' values written one after the other; null if one of them is null."""
+    return F.md5(F.concat(*(F.col(name).cast("string") for name in columns)))

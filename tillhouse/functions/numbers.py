@@ -4,61 +4,60 @@ Prices and amounts stay decimal through every table and sum, so totals are exact
 rows are partitioned. `as_doubles` converts them once, when a result is handed out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions import quoted
-
 NUMBER_TYPE = "DECIMAL(27, 18)"
 AMOUNT_TYPE = "DECIMAL(23, 2)"
 
 # Plain decimal text. Exponents, thousands separators and words such as NaN are junk.
 _NUMBER = r"\A *[+-]?[0-9]{1,9}(?:\.[0-9]{1,18})? *\z"
+_INTEGER = r"\A[+-]?[0-9]{1,9}\z"
 
 
-def is_number(text: str) -> str:
-    return f"({text} RLIKE r'{_NUMBER}')"
+def is_number(text: Column) -> Column:
+    return text.rlike(_NUMBER)
 
 
-def number(text: str) -> str:
+def number(text: Column) -> Column:
     """The exact value of `text`; null for junk."""
-    return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS {NUMBER_TYPE}) END"
+    return F.when(is_number(text), text.try_cast(NUMBER_TYPE))
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """`text` rounded half away from zero to an integer, so '5.0' is 5 and '2.5' is 3; null for junk."""
-    return f"CAST(round({number(text)}) AS INT)"
+    return F.when(text.rlike(_INTEGER), text.try_cast("int")).otherwise(F.round(number(text)).cast("int"))
 
 
-def line_amount(quantity: str, price: str) -> str:
+def line_amount(quantity: Column, price: Column) -> Column:
     """Quantity times price, rounded half away from zero to cents."""
-    return f"CAST(round({quantity} * {price}, 2) AS {AMOUNT_TYPE})"
+    return F.round(quantity * price, 2).cast(AMOUNT_TYPE)
+
+
+def total(values: Column | str) -> Column:
+    """A sum that is 0 rather than null when there is nothing to add."""
+    return F.coalesce(F.sum(values), F.lit(0))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Column, denominator: Column) -> Column:
     """A floating-point quotient; null where the denominator is zero."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def rounded_ratio(numerator: str, count: str) -> str:
-    """The exact quotient by a positive whole number, rounded half away from zero to two decimals.
+def rounded_ratio(numerator: Column, count: Column) -> Column:
+    """The exact quotient by a whole number, rounded half away from zero to two decimals; null for a count of 0.
 
-    Spark's decimal division rounds to six places first, which would turn 0.0049999 into 0.01, so the
-    remainder is removed before dividing. The result is null where `count` is zero.
+    Spark's decimal division keeps only six places, which would turn 0.0049999 into 0.005 and then into 0.01,
+    so the remainder is removed before dividing.
     """
-    divisor = f"(2 * CAST(nullif({count}, 0) AS DECIMAL(19, 0)))"
-    shifted = f"(200 * abs(CAST({numerator} AS DECIMAL(32, 2))) + {count})"
-    hundredths = f"(({shifted} - {shifted} % {divisor}) / {divisor})"
-    return f"(if({numerator} < 0, -{hundredths}, {hundredths}) / 100)"
+    divisor = F.when(count > 0, count.cast("decimal(19, 0)") * 2)
+    shifted = F.abs(numerator.cast("decimal(32, 2)")) * 200 + count
+    hundredths = (shifted - shifted % divisor) / divisor
+    return F.when(numerator < 0, -hundredths).otherwise(hundredths) / 100
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """`rows` with every decimal column converted to double."""
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(field.name)} AS DOUBLE) AS {quoted(field.name)}"
-            if isinstance(field.dataType, DecimalType)
-            else quoted(field.name)
-            for field in rows.schema
-        )
-    )
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -1,26 +1,31 @@
 """Rules for codes, names and invoice numbers. Trimming removes spaces only, not tabs or line breaks."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_missing(text: str) -> str:
+
+def is_missing(text: Column) -> Column:
     """True for null, the empty string and nothing but spaces."""
-    return f"(coalesce(trim({text}), '') = '')"
+    return text.isNull() | (F.trim(text) == "")
 
 
-def canonical(text: str) -> str:
+def canonical(text: Column) -> Column:
     """The spelling in which codes and names of different systems compare equal."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def or_default(text: str, default: str) -> str:
-    """`default` in place of null or the empty string."""
-    return f"coalesce(nullif({text}, ''), '{default}')"
+def or_default(text: Column, default: str) -> Column:
+    """`default` in place of missing text."""
+    return F.when(is_missing(text), default).otherwise(text)
 
 
-def without_cancel_mark(invoice: str) -> str:
+def without_cancel_mark(invoice: Column) -> Column:
     """The invoice number without one leading C or c, so that a cancellation meets its original."""
-    return f"if(left(trim({invoice}), 1) IN ('C', 'c'), substr(trim({invoice}), 2), trim({invoice}))"
+    trimmed = F.trim(invoice)
+    is_marked = trimmed.startswith("C") | trimmed.startswith("c")
+    return F.when(is_marked, F.substr(trimmed, F.lit(2))).otherwise(trimmed)
 
 
-def has_cancel_mark(invoice: str) -> str:
+def has_cancel_mark(invoice: Column) -> Column:
     """Only an upper-case C marks a cancellation."""
-    return f"startswith(trim({invoice}), 'C')"
+    return F.trim(invoice).startswith("C")

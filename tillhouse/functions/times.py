@@ -1,10 +1,15 @@
 """Event times and calendar keys. Times have no zone, and no rule here depends on the session's zone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-BEGINNING_OF_TIME = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BEGINNING_OF_TIME = date(1900, 1, 1)
+# The partition columns of every daily table.
+DAY_COLUMNS = ("year", "month", "day")
 
 _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _YEAR = "(?!0000)[0-9]{4}"
@@ -12,49 +17,59 @@ _YEAR = "(?!0000)[0-9]{4}"
 
 @dataclass(frozen=True)
 class TimeFormat:
-    """One way to write a time: the shape of the text, and SQL that turns such a `{text}` into ISO order."""
+    """One way to write a time: a regular expression for its shape, and how to put such text into ISO order."""
 
     shape: str
-    to_iso: str
+    to_iso: Callable[[Column], Column]
+
+
+def _from_day_first(text: Column) -> Column:
+    return F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+
+
+def _from_named_month(text: Column) -> Column:
+    month = F.find_in_set(F.lower(text.substr(1, 3)), F.lit(_MONTH_NAMES))
+    return F.concat_ws("-", text.substr(9, 4), month.cast("string"), text.substr(5, 2))
 
 
 # 2024-03-07 18:05:00
-ISO_TIME = TimeFormat(_YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "{text}")
+ISO_TIME = TimeFormat(_YEAR + "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", lambda text: text)
 # 07-03-2024
-DAY_FIRST_DATE = TimeFormat(
-    "[0-9]{2}-[0-9]{2}-" + _YEAR, "concat(right({text}, 4), substr({text}, 3, 4), left({text}, 2))"
-)
+DAY_FIRST_DATE = TimeFormat("[0-9]{2}-[0-9]{2}-" + _YEAR, _from_day_first)
 # 2024/03/07
-SLASHED_DATE = TimeFormat(_YEAR + "/[0-9]{2}/[0-9]{2}", "replace({text}, '/', '-')")
+SLASHED_DATE = TimeFormat(_YEAR + "/[0-9]{2}/[0-9]{2}", lambda text: F.replace(text, F.lit("/"), F.lit("-")))
 # Mar 07, 2024
-NAMED_MONTH_DATE = TimeFormat(
-    "[A-Za-z]{3} [0-9]{2}, " + _YEAR,
-    "concat(right({text}, 4), '-', find_in_set(lower(left({text}, 3)), '" + _MONTH_NAMES + "'),"
-    " '-', substr({text}, 5, 2))",
-)
+NAMED_MONTH_DATE = TimeFormat("[A-Za-z]{3} [0-9]{2}, " + _YEAR, _from_named_month)
 
 
-def parse_time(text: str, formats: Sequence[TimeFormat] = (ISO_TIME,)) -> str:
+def parse_time(text: Column, formats: Sequence[TimeFormat] = (ISO_TIME,)) -> Column:
     """The time that `text` names in one of `formats`, decided row by row; null if there is no such time."""
-    branches = " ".join(
-        rf"WHEN {text} RLIKE r'\A *{form.shape} *\z' THEN {form.to_iso.format(text=f'trim({text})')}"
-        for form in formats
-    )
-    return f"try_cast(CASE {branches} END AS TIMESTAMP_NTZ)"
+    readings = (F.when(text.rlike(rf"\A *{form.shape} *\z"), form.to_iso(F.trim(text))) for form in formats)
+    return F.coalesce(*readings).try_cast("timestamp_ntz")
 
 
-def date_parts(time: str) -> dict[str, str]:
-    """The partition columns of a daily table."""
-    return {"year": f"year({time})", "month": f"month({time})", "day": f"day({time})"}
+def date_parts(time: Column | str) -> dict[str, Column]:
+    """The partition columns of a row with this time."""
+    return {"year": F.year(time), "month": F.month(time), "day": F.day(time)}
 
 
-def date_key(time: str) -> str:
+def partition_date() -> Column:
+    """The date that a row's partition columns stand for."""
+    return F.make_date(*DAY_COLUMNS)
+
+
+def date_key(time: Column | str) -> Column:
     """The date as the number yyyymmdd."""
-    return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
+    return F.year(time) * 10000 + F.month(time) * 100 + F.day(time)
+
+
+def month_label() -> Column:
+    """A row's year and month as yyyy-MM."""
+    return F.format_string("%04d-%02d", "year", "month")
 
 
-def midnight(day: date) -> str:
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+def midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def days_between(first: date, last: date) -> set[date]:

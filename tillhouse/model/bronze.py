@@ -1,27 +1,27 @@
 """Raw tables: delivered rows with a typed event time and day partitions, and otherwise as they came."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named, quoted
-from tillhouse.functions.times import date_parts
+from tillhouse.functions.times import DAY_COLUMNS, date_parts
 from tillhouse.sources.feeds import ARRIVAL_COLUMNS, Feed, require_columns
 
 
 def raw_layout(feed: Feed) -> str:
-    return feed.layout(**{feed.time_column: "TIMESTAMP_NTZ"}, year="INT", month="INT", day="INT")
+    return feed.layout(**{feed.time_column: "TIMESTAMP_NTZ"}, **dict.fromkeys(DAY_COLUMNS, "INT"))
 
 
-def raw_columns(feed: Feed) -> dict[str, str]:
-    """SQL for each raw column. CSV cannot tell an empty field from an absent one, so both become null."""
-    text = {name: f"if({quoted(name)} = '', NULL, {quoted(name)})" for name in feed.columns}
-    return {name: name for name in ARRIVAL_COLUMNS} | text | {feed.time_column: feed.event_time}
+def with_raw_values(delivered: DataFrame, feed: Feed) -> DataFrame:
+    """Type the event time. CSV cannot tell an empty field from an absent one, so both become null."""
+    return delivered.replace("", None, list(feed.columns)).withColumn(feed.time_column, feed.event_time())
 
 
 def to_raw(delivered: DataFrame, feed: Feed) -> DataFrame:
     """The raw rows of a delivery. A row without a readable time belongs to no partition and is dropped."""
-    require_columns(delivered, [*ARRIVAL_COLUMNS, *feed.columns], f"feed {feed.name}")
+    approved = [*ARRIVAL_COLUMNS, *feed.columns]
+    require_columns(delivered, approved, f"feed {feed.name}")
     return (
-        delivered.select(*named(**raw_columns(feed)))
-        .where(f"{feed.time_column} IS NOT NULL")
-        .select("*", *named(**date_parts(feed.time_column)))
+        with_raw_values(delivered.drop(*set(delivered.columns).difference(approved)), feed)
+        .where(F.col(feed.time_column).isNotNull())
+        .withColumns(date_parts(feed.time_column))
     )

@@ -1,60 +1,57 @@
 """The product, customer and date dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.keys import UNKNOWN, customer_key, surrogate_key
-from tillhouse.functions.times import BEGINNING_OF_TIME, date_key
-from tillhouse.operators.history import version_starts, with_validity
+from tillhouse.functions.times import BEGINNING_OF_TIME, DAY_COLUMNS, date_key, midnight, partition_date
+from tillhouse.operators.history import Totals, aggregated, versions
 from tillhouse.operators.relational import latest_per_key, union_all
 
 # The systems that name products, most trusted first: warehouse, stores, web shop.
 PRODUCT_SYSTEMS = ("WMS", "POS", "ERP")
 ADDRESS = ("city", "country")
 CUSTOMER_VERSION_KEY = ("customer_id", "valid_from")
+# What the customer dimension reads of the clean sales.
+OBSERVED_COLUMNS = ("customer_id", "order_timestamp", *ADDRESS, "source_channel", "row_no")
 
-_DATE_COLUMNS = {
-    "date_key": date_key("full_date"),
-    "full_date": "full_date",
-    "day": "day(full_date)",
-    "month": "month(full_date)",
-    "year": "year(full_date)",
-}
+_SATURDAY, _SUNDAY = 5, 6
 
 
-def sold_product_names(sales: DataFrame, *carry: str) -> DataFrame:
-    """What the web shop and the stores call each product, once per clean line."""
-    system = "if(source_channel = 'Online', 'ERP', 'POS') AS source_system"
-    return sales.where("product_id IS NOT NULL").selectExpr("product_id", "product_description", system, *carry)
+def sold_product_names(sales: DataFrame) -> DataFrame:
+    """The clean sales lines that name a product, with the system that they come from."""
+    system = F.when(F.col("source_channel") == "Online", "ERP").otherwise("POS")
+    return sales.where(F.col("product_id").isNotNull()).withColumn("source_system", system)
 
 
-def stocked_product_names(movements: DataFrame, *carry: str) -> DataFrame:
-    """What the warehouse calls each product, once per clean movement."""
-    return movements.selectExpr(
-        "product_id", "product_name AS product_description", "'WMS' AS source_system", *carry
-    )
+def stocked_product_names(movements: DataFrame) -> DataFrame:
+    """The clean warehouse movements, with their product's name in the terms of the sales."""
+    named = movements.withColumnRenamed("product_name", "product_description")
+    return named.withColumn("source_system", F.lit("WMS"))
 
 
-def product_names(sales: DataFrame, movements: DataFrame, *carry: str) -> DataFrame:
-    """The names of all three systems. Each column in `carry` comes from the inputs that have it."""
-    sold = sold_product_names(sales, *(name for name in carry if name in sales.columns))
-    stocked = stocked_product_names(movements, *(name for name in carry if name in movements.columns))
-    return union_all([sold, stocked])
+def product_names(sales: DataFrame, movements: DataFrame) -> DataFrame:
+    """What all three systems call each product, once per clean row."""
+    return union_all([sold_product_names(sales), stocked_product_names(movements)])
 
 
-def product_dimension(names: DataFrame, **measures: str) -> DataFrame:
+def product_dimension(names: DataFrame, **measures: Column) -> DataFrame:
     """One row per product: the smallest description given by the most trusted system that knows it.
 
     Rows of the dimension are valid input themselves, so new names can be ranked against a stored catalogue.
-    `measures` are further aggregates per product, for reports that would otherwise read their input twice.
+    `measures` are further sums per product, for reports that would otherwise read their input twice.
     """
-    trust = f"find_in_set(source_system, '{','.join(PRODUCT_SYSTEMS)}')"
-    best = f"min(struct({trust}, product_description IS NULL, product_description, source_system))"
+    trust = F.find_in_set("source_system", F.lit(",".join(PRODUCT_SYSTEMS)))
+    best = F.min(F.struct(trust, F.isnull("product_description"), "product_description", "source_system"))
+    # Taking a minimum of text makes Spark sort, so the rows are first reduced to their few distinct names.
+    distinct_names = names.groupBy("product_id", "product_description", "source_system").agg(
+        F.count("*"), *(F.sum(value).alias(name) for name, value in measures.items())
+    )
     return (
-        names.groupBy("product_id")
-        .agg(*named(best=best, **measures))
-        .selectExpr(
-            f"{surrogate_key('product_id')} AS product_key",
+        distinct_names.groupBy("product_id")
+        .agg(best.alias("best"), *(F.sum(name).alias(name) for name in measures))
+        .select(
+            surrogate_key("product_id").alias("product_key"),
             "product_id",
             "best.product_description",
             "best.source_system",
@@ -63,68 +60,55 @@ def product_dimension(names: DataFrame, **measures: str) -> DataFrame:
     )
 
 
-def customer_observations(sales: DataFrame) -> DataFrame:
-    """Where each known customer was at each moment of purchase. A store beats the web shop, then later rows."""
-    seen = sales.where(f"customer_id != '{UNKNOWN}'").selectExpr(
-        "customer_id",
-        "order_timestamp AS valid_from",
-        *ADDRESS,
-        "if(source_channel = 'Online', 'Online', 'POS') AS source",
-        "row_no",
+def customer_observations(sales: DataFrame, totals: Totals | None = None) -> DataFrame:
+    """Where each customer was at each moment of purchase. A store beats the web shop, then later rows.
+
+    All sales without a customer become one observation of the unknown member. `totals` name further columns of
+    `sales` to add up.
+    """
+    seen = {
+        "valid_from": F.col("order_timestamp"),
+        "city": F.col("city"),
+        "country": F.col("country"),
+        "source": F.when(F.col("source_channel") == "Online", "Online").otherwise("POS"),
+    }
+    is_known, unknown = F.col("customer_id") != UNKNOWN, _unknown_member()
+    winner = F.max(F.struct(F.col("source") == "POS", "row_no", *ADDRESS, "source"))
+    return (
+        sales.withColumns({name: F.when(is_known, value).otherwise(unknown[name]) for name, value in seen.items()})
+        .groupBy("valid_from", "customer_id")
+        .agg(winner.alias("winner"), *aggregated(totals or {}))
+        .select(*CUSTOMER_VERSION_KEY, "winner.city", "winner.country", "winner.source", *(totals or ()))
     )
-    return latest_per_key(seen, CUSTOMER_VERSION_KEY, ["source = 'POS'", "row_no"]).drop("row_no")
 
 
-def address_changes(observations: DataFrame) -> DataFrame:
-    """The observations that open a customer version."""
-    return version_starts(observations, "customer_id", ADDRESS)
+def address_versions(observations: DataFrame, totals: Totals | None = None) -> DataFrame:
+    """A version for each customer's first address and for every change of it, even back to an earlier one."""
+    return versions(observations, "customer_id", ADDRESS, totals)
 
 
-def customer_versions(changes: DataFrame) -> DataFrame:
-    """Dimension rows for address changes: each is valid until the customer's next one."""
-    return _keyed(with_validity(changes.select(*CUSTOMER_VERSION_KEY, *ADDRESS, "source"), "customer_id"))
+def customer_rows(history: DataFrame) -> DataFrame:
+    """Address versions in the layout of the dimension."""
+    key = customer_key(*CUSTOMER_VERSION_KEY).alias("customer_key")
+    return history.select(key, "customer_id", *ADDRESS, "source", "valid_from", "valid_to", "is_current")
 
 
-def customer_dimension(observations: DataFrame) -> DataFrame:
-    """The full address history, with the member that stands for all sales without a customer."""
-    unknown = observations.sparkSession.range(0, 1, 1, 1).select(
-        *named(
-            customer_id=f"'{UNKNOWN}'",
-            city=f"'{UNKNOWN}'",
-            country=f"'{UNKNOWN}'",
-            source="'SYSTEM'",
-            valid_from=BEGINNING_OF_TIME,
-            valid_to="CAST(NULL AS TIMESTAMP_NTZ)",
-            is_current="true",
-        )
-    )
-    return customer_versions(address_changes(observations)).union(_keyed(unknown))
+def customer_dimension(sales: DataFrame) -> DataFrame:
+    """The full address history. It has the unknown member even if no sale needs it."""
+    known = customer_observations(sales.where(F.col("customer_id") != UNKNOWN))
+    unknown = sales.sparkSession.range(0, 1, numPartitions=1).withColumns(_unknown_member()).drop("id")
+    return customer_rows(address_versions(known.unionByName(unknown)))
 
 
 def present_homes(history: DataFrame) -> DataFrame:
     """Each customer's latest address. Observations and the versions made from them give the same answer."""
-    addresses = history.select(*CUSTOMER_VERSION_KEY, *ADDRESS)
-    return latest_per_key(addresses, ["customer_id"], ["valid_from"]).drop("valid_from")
-
-
-def _keyed(versions: DataFrame) -> DataFrame:
-    return versions.selectExpr(
-        f"{customer_key(*CUSTOMER_VERSION_KEY)} AS customer_key",
-        "customer_id",
-        *ADDRESS,
-        "source",
-        "valid_from",
-        "valid_to",
-        "is_current",
-    )
+    return latest_per_key(history, ["customer_id"], ["valid_from"]).select("customer_id", *ADDRESS)
 
 
 def date_dimension(sales: DataFrame) -> DataFrame:
     """The days on which something was sold. Saturday is a trading day, so only Sunday is weekend."""
-    days = sales.select("year", "month", "day").distinct()
-    return days.selectExpr("make_date(year, month, day) AS full_date").select(
-        *named(**_DATE_COLUMNS, is_weekend="weekday(full_date) = 6")
-    )
+    days = sales.select(*DAY_COLUMNS).distinct().select(partition_date().alias("full_date"))
+    return days.select(*_date_columns(), (F.weekday("full_date") == _SUNDAY).alias("is_weekend"))
 
 
 def continuous_calendar(dates: DataFrame, *carry: str) -> DataFrame:
@@ -134,17 +118,33 @@ def continuous_calendar(dates: DataFrame, *carry: str) -> DataFrame:
     """
     # Each sales day brings along the quiet days that follow it. There is one row per calendar day, so the
     # unpartitioned window is small.
-    last_date = "coalesce(date_sub(lead(full_date) OVER (ORDER BY full_date), 1), full_date)"
+    next_sales_date = F.lead("sales_date").over(Window.orderBy("sales_date"))
+    has_sales = F.col("full_date") == F.col("sales_date")
     return (
-        dates.selectExpr("full_date AS sales_date", f"{last_date} AS last_date", *carry)
-        .selectExpr("*", "explode(sequence(sales_date, last_date)) AS full_date")
+        dates.select(F.col("full_date").alias("sales_date"), *carry)
+        .withColumn("last_date", F.coalesce(F.date_sub(next_sales_date, 1), "sales_date"))
+        .withColumn("full_date", F.explode(F.sequence("sales_date", "last_date")))
         .select(
-            *named(
-                **_DATE_COLUMNS,
-                weekday_no="weekday(full_date) + 1",
-                is_weekend="weekday(full_date) >= 5",
-                has_sales="full_date = sales_date",
-                **{name: f"if(full_date = sales_date, {name}, NULL)" for name in carry},
-            )
+            *_date_columns(),
+            (F.weekday("full_date") + 1).alias("weekday_no"),
+            (F.weekday("full_date") >= _SATURDAY).alias("is_weekend"),
+            has_sales.alias("has_sales"),
+            *(F.when(has_sales, F.col(name)).alias(name) for name in carry),
         )
     )
+
+
+def _unknown_member() -> dict[str, Column]:
+    """The one observation of the customer who stands for all sales without one."""
+    text = dict.fromkeys(("customer_id", *ADDRESS), F.lit(UNKNOWN))
+    return text | {"source": F.lit("SYSTEM"), "valid_from": midnight(BEGINNING_OF_TIME)}
+
+
+def _date_columns() -> list[Column]:
+    return [
+        date_key("full_date").alias("date_key"),
+        F.col("full_date"),
+        F.day("full_date").alias("day"),
+        F.month("full_date").alias("month"),
+        F.year("full_date").alias("year"),
+    ]

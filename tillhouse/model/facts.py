@@ -4,59 +4,71 @@ Surrogate keys are functions of natural keys, so a fact computes its `product_ke
 meet the product dimension, which holds every product of the clean tables by construction.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.keys import UNKNOWN, UNKNOWN_CUSTOMER_KEY, customer_key, fingerprint, surrogate_key
-from tillhouse.functions.times import BEGINNING_OF_TIME, date_key
+from tillhouse.functions.times import BEGINNING_OF_TIME, DAY_COLUMNS, date_key, midnight
+from tillhouse.model.dimensions import CUSTOMER_VERSION_KEY
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.operators.relational import lookup
 from tillhouse.operators.timeline import as_of_join
-from tillhouse.sources.table import PARTITION_COLUMNS
 
-SALES_FACT_KEY = ("source_channel", *LINE_KEY)
+SALES_FACT_KEY = ("order_timestamp", "source_channel", "invoice_id", "product_id", "quantity")
 # Reports tell customer versions apart by this natural key, which, unlike a hash, cannot collide.
 CUSTOMER_VERSION = ("customer_id", "customer_valid_from")
 
 
+def demanded_units() -> Column:
+    """What a sales line adds to demand. Cancellations and returns add nothing."""
+    return F.when(~F.col("is_cancelled") & (F.col("quantity") > 0), F.col("quantity")).otherwise(0)
+
+
+def stock_change() -> Column:
+    """What a movement adds to the stock. The warehouse logs outward movements as positive numbers."""
+    logged = F.coalesce("qty_change", F.lit(0))
+    return F.when(F.col("movement_type") == "OUTWARD", -logged).otherwise(logged)
+
+
 def product_lines(sales: DataFrame) -> DataFrame:
     """The clean sales lines that belong in the sales fact: those with a product, cancelled or not."""
-    return sales.where("product_id IS NOT NULL")
+    return sales.where(F.col("product_id").isNotNull())
 
 
 def with_city(lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Give a line that has no city of its own the one to which its invoice was shipped."""
-    destinations = shipments.selectExpr("invoice_id", "city AS shipped_to")
-    city = F.expr(f"coalesce(nullif(city, '{UNKNOWN}'), shipped_to, '{UNKNOWN}')")
+    destinations = shipments.select("invoice_id", F.col("city").alias("shipped_to"))
+    city = F.coalesce(F.when(F.col("city") != UNKNOWN, F.col("city")), "shipped_to", F.lit(UNKNOWN))
     return lookup(lines, destinations, ["invoice_id"]).withColumn("city", city).drop("shipped_to")
 
 
-def with_customer_version(lines: DataFrame, versions: DataFrame) -> DataFrame:
+def with_customer_version(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `customer_valid_from`: the start of the customer's version in force at the time of sale.
 
     A customer's versions have no gaps, so that is the latest one to start at or before the sale.
     """
-    starts = versions.selectExpr("customer_id", "valid_from")
+    starts = customers.select(*CUSTOMER_VERSION_KEY)
     matched = as_of_join(lines, starts, ["customer_id"], "order_timestamp", "valid_from")
-    start = f"if(customer_id = '{UNKNOWN}', {BEGINNING_OF_TIME}, valid_from)"
-    return matched.selectExpr(*lines.columns, f"{start} AS customer_valid_from")
-
-
-def with_dimension_keys(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the customer version and the keys of all three dimensions."""
-    keys = named(
-        customer_key=customer_key(*CUSTOMER_VERSION),
-        product_key=surrogate_key("product_id"),
-        date_key=date_key("order_timestamp"),
+    start = F.when(F.col("customer_id") == UNKNOWN, midnight(BEGINNING_OF_TIME)).otherwise(F.col("valid_from"))
+    return matched.withColumn("customer_valid_from", start).drop("valid_from")
+
+
+def with_dimension_keys(lines: DataFrame) -> DataFrame:
+    """Add the keys of all three dimensions to lines that have their customer version."""
+    return lines.withColumns(
+        {
+            "customer_key": customer_key(*CUSTOMER_VERSION),
+            "product_key": surrogate_key("product_id"),
+            "date_key": date_key("order_timestamp"),
+        }
     )
-    return with_customer_version(lines, versions).select("*", *keys)
 
 
 def sales_fact(sales: DataFrame, shipments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per sales line of either channel, tied to its product, day, city and customer version."""
-    return with_city(with_dimension_keys(product_lines(sales), customers), shipments).selectExpr(
-        f"{fingerprint(*LINE_KEY)} AS sales_key",
+    placed = with_city(with_customer_version(product_lines(sales), customers), shipments)
+    return with_dimension_keys(placed).select(
+        fingerprint(*LINE_KEY).alias("sales_key"),
         "invoice_id",
         "customer_key",
         *CUSTOMER_VERSION,
@@ -71,29 +83,29 @@ def sales_fact(sales: DataFrame, shipments: DataFrame, customers: DataFrame) ->
         "source_channel",
         "is_cancelled",
         "city",
-        *PARTITION_COLUMNS,
+        *DAY_COLUMNS,
     )
 
 
 def inventory_fact(movements: DataFrame) -> DataFrame:
     """One row per stock movement. Quantities keep the sign with which they were logged."""
-    return movements.selectExpr(
+    return movements.select(
         "log_id",
-        f"{surrogate_key('product_id')} AS product_key",
+        surrogate_key("product_id").alias("product_key"),
         "product_id",
-        f"{date_key('log_timestamp')} AS date_key",
+        date_key("log_timestamp").alias("date_key"),
         "movement_type",
         "qty_change",
         "warehouse_id",
         "supplier",
         "weight_kg",
-        *PARTITION_COLUMNS,
+        *DAY_COLUMNS,
     )
 
 
 def with_delivery_days(shipments: DataFrame) -> DataFrame:
     """Add the calendar days from shipping to delivery: 23:00 to 01:00 is one day."""
-    return shipments.selectExpr("*", "datediff(delivery_timestamp, ship_timestamp) AS delivery_days")
+    return shipments.withColumn("delivery_days", F.datediff("delivery_timestamp", "ship_timestamp"))
 
 
 def shipment_fact(shipments: DataFrame, sales: DataFrame) -> DataFrame:
@@ -101,22 +113,22 @@ def shipment_fact(shipments: DataFrame, sales: DataFrame) -> DataFrame:
 
     An invoice with several customers takes the greatest key, which prefers anyone to the unknown member.
     """
-    buyers = sales.groupBy("invoice_id").agg(*named(buyer="max(struct(customer_key, customer_id))"))
+    buyers = sales.groupBy("invoice_id").agg(F.max(F.struct("customer_key", "customer_id")).alias("buyer"))
     return (
         with_delivery_days(shipments)
         .join(buyers, "invoice_id", "left")
-        .selectExpr(
+        .select(
             "invoice_id",
-            f"coalesce(buyer.customer_key, {UNKNOWN_CUSTOMER_KEY}) AS customer_key",
-            f"coalesce(buyer.customer_id, '{UNKNOWN}') AS customer_id",
-            "buyer IS NOT NULL AS has_sale",
-            f"{date_key('delivery_timestamp')} AS date_key",
+            F.coalesce("buyer.customer_key", F.lit(UNKNOWN_CUSTOMER_KEY)).alias("customer_key"),
+            F.coalesce("buyer.customer_id", F.lit(UNKNOWN)).alias("customer_id"),
+            F.col("buyer").isNotNull().alias("has_sale"),
+            date_key("delivery_timestamp").alias("date_key"),
             "ship_timestamp",
             "delivery_timestamp",
             "delivery_days",
             "city",
             "country",
-            *PARTITION_COLUMNS,
+            *DAY_COLUMNS,
         )
     )
 
@@ -124,11 +136,9 @@ def shipment_fact(shipments: DataFrame, sales: DataFrame) -> DataFrame:
 def headline_summary(sales: DataFrame) -> DataFrame:
     """One row: total revenue, distinct orders and distinct customer versions of the sales fact."""
     # Collapsing lines to orders first spares the two distinct counts from tripling every line.
-    orders = sales.groupBy("invoice_id", *CUSTOMER_VERSION).agg(*named(amount="sum(total_amount)"))
+    orders = sales.groupBy("invoice_id", *CUSTOMER_VERSION).agg(F.sum("total_amount").alias("amount"))
     return orders.agg(
-        *named(
-            total_revenue="sum(amount)",
-            total_orders="count(DISTINCT invoice_id)",
-            total_customers=f"count(DISTINCT {', '.join(CUSTOMER_VERSION)})",
-        )
+        F.sum("amount").alias("total_revenue"),
+        F.count_distinct("invoice_id").alias("total_orders"),
+        F.count_distinct(*CUSTOMER_VERSION).alias("total_customers"),
     )

@@ -1,68 +1,95 @@
 """Clean tables: typed, validated, in common terms, and with one row per business key."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named, quoted
+from tillhouse.functions.conditions import all_of
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.numbers import AMOUNT_TYPE, NUMBER_TYPE, line_amount, number, whole_number
 from tillhouse.functions.text import canonical, has_cancel_mark, or_default, without_cancel_mark
-from tillhouse.functions.times import date_parts, parse_time
+from tillhouse.functions.times import DAY_COLUMNS, date_parts, parse_time
 from tillhouse.operators.relational import latest_per_key
-from tillhouse.sources.feeds import ARRIVAL_COLUMNS, ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed
-from tillhouse.sources.table import PARTITION_COLUMNS
+from tillhouse.session import once_per_application
+from tillhouse.sources.feeds import ARRIVAL_COLUMNS, ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed, ddl
 
 
-@dataclass(frozen=True)
+class From(NamedTuple):
+    """Where a clean column comes from: a raw column, and the rule that is applied to it."""
+
+    column: str
+    rule: Callable[[Column], Column] = lambda value: value
+
+
+@dataclass(frozen=True, eq=False)
 class Cleaning:
-    """The rules that turn one feed's raw rows into its clean table.
+    """The rules that turn one feed's raw rows into its clean table, whose columns and types are `layout`.
 
-    `mapping` is SQL over raw columns. `derived` and `requirements` are SQL over the mapped ones; a row is
-    rejected under the name of the first requirement that it does not meet. Among the valid rows of one
-    `key`, the one with the greatest `precedence` stands.
+    `derived` columns and `requirements` are expressions over the columns in `mapping`. A row is rejected under
+    the name of the first requirement that it does not meet. Among the valid rows of one `key`, the one with the
+    greatest `precedence` stands.
     """
 
     feed: Feed
     layout: dict[str, str]
-    mapping: dict[str, str]
+    mapping: dict[str, From]
     time_column: str
     key: tuple[str, ...]
     precedence: tuple[str, ...]
-    derived: dict[str, str] = field(default_factory=dict)
-    requirements: dict[str, str] = field(default_factory=dict)
+    derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
+    requirements: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
-        columns = self.layout | dict.fromkeys(PARTITION_COLUMNS, "INT")
-        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
-
-    @property
-    def rejection(self) -> str:
-        """SQL for the reason why a mapped row is invalid; null for a valid row."""
-        return first_match({reason: f"({rule}) IS NOT TRUE" for reason, rule in self.requirements.items()})
+        return ddl(self.layout | dict.fromkeys(DAY_COLUMNS, "INT"))
 
     @property
     def key_fixes_day(self) -> bool:
         """Whether all rows of one key lie in the same day partition."""
         return self.time_column in self.key
 
-    def corrected(self, **mapping: str) -> "Cleaning":
+    @property
+    def sort_key(self) -> list[str]:
+        """The key with its time first, because Spark sorts fastest when the leading column rarely ties."""
+        return sorted(self.key, key=lambda name: name != self.time_column)
+
+    def corrected(self, **mapping: From) -> "Cleaning":
         """These rules with some columns mapped differently."""
         return replace(self, mapping=self.mapping | mapping)
 
     def unused_columns(self, raw: DataFrame) -> list[str]:
-        """The source columns of `raw` that no rule mentions."""
-        mentioned = re.findall(r"\w+", " ".join(self.mapping.values()))
-        return [name for name in raw.columns if name not in {*mentioned, *ARRIVAL_COLUMNS, *PARTITION_COLUMNS}]
+        """The source columns of `raw` that no rule reads."""
+        known = {*(source.column for source in self.mapping.values()), *ARRIVAL_COLUMNS, *DAY_COLUMNS}
+        return [name for name in raw.columns if name not in known]
 
     def added_columns(self, raw: DataFrame) -> list[str]:
         """The source columns of `raw` that were approved after these rules were written."""
         return [name for name in self.unused_columns(raw) if name not in self.feed.columns]
 
 
+def _description(text: Column) -> Column:
+    return canonical(or_default(text, UNKNOWN))
+
+
+def _customer(text: Column) -> Column:
+    return F.trim(or_default(text, UNKNOWN))
+
+
+def _amount() -> Column:
+    return line_amount(F.col("quantity"), F.col("unit_price"))
+
+
+def _has_invoice() -> Column:
+    return F.col("invoice_id") != ""
+
+
+def _has_price() -> Column:
+    return F.col("unit_price") > 0
+
+
 LINE_KEY = ("invoice_id", "product_id", "quantity", "order_timestamp")
 
 _SALES_LAYOUT = {
@@ -86,24 +113,20 @@ ONLINE_CLEANING = Cleaning(
     feed=ONLINE,
     layout=_SALES_LAYOUT,
     mapping={
-        "invoice_id": without_cancel_mark("invoice_no"),
-        "product_id": canonical("stock_code"),
-        "product_description": or_default(canonical("description"), "UNKNOWN"),
-        "quantity": whole_number("quantity"),
-        "order_timestamp": "invoice_date",
-        "unit_price": number("unit_price"),
-        "customer_id": or_default("trim(customer_id)", UNKNOWN),
-        "country": "trim(country)",
-        "cost_price": number("cost_price"),
-        "is_cancelled": has_cancel_mark("invoice_no"),
+        "invoice_id": From("invoice_no", without_cancel_mark),
+        "product_id": From("stock_code", canonical),
+        "product_description": From("description", _description),
+        "quantity": From("quantity", whole_number),
+        "order_timestamp": From("invoice_date"),
+        "unit_price": From("unit_price", number),
+        "customer_id": From("customer_id", _customer),
+        "country": From("country", F.trim),
+        "cost_price": From("cost_price", number),
+        "is_cancelled": From("invoice_no", has_cancel_mark),
     },
     # An online sale is placed by its shipment, not by the address on the order.
-    derived={
-        "source_channel": "'Online'",
-        "total_amount": line_amount("quantity", "unit_price"),
-        "city": f"'{UNKNOWN}'",
-    },
-    requirements={"missing_invoice": "invoice_id != ''", "bad_price": "unit_price > 0"},
+    derived={"source_channel": lambda: F.lit("Online"), "total_amount": _amount, "city": lambda: F.lit(UNKNOWN)},
+    requirements={"missing_invoice": _has_invoice, "bad_price": _has_price},
     time_column="order_timestamp",
     key=LINE_KEY,
     precedence=("row_no",),
@@ -113,26 +136,26 @@ POS_CLEANING = Cleaning(
     feed=POS,
     layout=_SALES_LAYOUT,
     mapping={
-        "invoice_id": "trim(bill_no)",
-        "product_id": canonical("item_code"),
-        "product_description": or_default(canonical("product_name"), "UNKNOWN"),
-        "quantity": whole_number("qty"),
-        "order_timestamp": "bill_date",
-        "unit_price": number("rate"),
-        "customer_id": or_default("trim(loyalty_id)", UNKNOWN),
-        "country": "trim(nation)",
-        "cost_price": number("buy_price"),
-        "city": "trim(store_city)",
+        "invoice_id": From("bill_no", F.trim),
+        "product_id": From("item_code", canonical),
+        "product_description": From("product_name", _description),
+        "quantity": From("qty", whole_number),
+        "order_timestamp": From("bill_date"),
+        "unit_price": From("rate", number),
+        "customer_id": From("loyalty_id", _customer),
+        "country": From("nation", F.trim),
+        "cost_price": From("buy_price", number),
+        "city": From("store_city", F.trim),
     },
     derived={
-        "source_channel": "'Store'",
-        "total_amount": line_amount("quantity", "unit_price"),
-        "is_cancelled": "quantity < 0",
+        "source_channel": lambda: F.lit("Store"),
+        "total_amount": _amount,
+        "is_cancelled": lambda: F.col("quantity") < 0,
     },
     requirements={
-        "missing_invoice": "invoice_id != ''",
-        "bad_quantity": "quantity IS NOT NULL",
-        "bad_price": "unit_price > 0",
+        "missing_invoice": _has_invoice,
+        "bad_quantity": lambda: F.col("quantity").isNotNull(),
+        "bad_price": _has_price,
     },
     time_column="order_timestamp",
     key=LINE_KEY,
@@ -155,18 +178,18 @@ WAREHOUSE_CLEANING = Cleaning(
         "weight_kg": "DOUBLE",
     },
     mapping={
-        "log_id": "log_id",
-        "warehouse_id": "warehouse_code",
-        "product_id": canonical("sku_id"),
-        "product_name": canonical("item_name"),
-        "batch_id": "batch_no",
-        "movement_type": canonical("movement_type"),
-        "qty_change": whole_number("quantity_change"),
-        "log_timestamp": "event_date",
-        "supplier": "supplier_name",
-        "weight_kg": f"CAST({number('package_weight_kg')} AS DOUBLE)",
+        "log_id": From("log_id"),
+        "warehouse_id": From("warehouse_code"),
+        "product_id": From("sku_id", canonical),
+        "product_name": From("item_name", canonical),
+        "batch_id": From("batch_no"),
+        "movement_type": From("movement_type", canonical),
+        "qty_change": From("quantity_change", whole_number),
+        "log_timestamp": From("event_date"),
+        "supplier": From("supplier_name"),
+        "weight_kg": From("package_weight_kg", lambda text: number(text).cast("double")),
     },
-    requirements={"missing_product": "product_id IS NOT NULL"},
+    requirements={"missing_product": lambda: F.col("product_id").isNotNull()},
     time_column="log_timestamp",
     key=("log_id",),
     precedence=("log_timestamp", "row_no"),
@@ -183,39 +206,54 @@ SHIPMENTS_CLEANING = Cleaning(
         "country": "STRING",
     },
     mapping={
-        "invoice_id": without_cancel_mark("invoice_id"),
-        "ship_timestamp": "ship_timestamp",
-        "delivery_timestamp": parse_time("delivery_timestamp"),
-        "city": "trim(city)",
-        "country": "trim(country)",
+        "invoice_id": From("invoice_id", without_cancel_mark),
+        "ship_timestamp": From("ship_timestamp"),
+        "delivery_timestamp": From("delivery_timestamp", parse_time),
+        "city": From("city", F.trim),
+        "country": From("country", F.trim),
     },
     time_column="ship_timestamp",
     key=("invoice_id",),
     precedence=("ship_timestamp", "row_no"),
 )
 
-CLEANING = {
-    rules.feed.name: rules for rules in (ONLINE_CLEANING, POS_CLEANING, WAREHOUSE_CLEANING, SHIPMENTS_CLEANING)
-}
+CLEANING = {rules.feed.name: rules for rules in (ONLINE_CLEANING, POS_CLEANING, WAREHOUSE_CLEANING, SHIPMENTS_CLEANING)}
 
 
 def map_columns(raw: DataFrame, rules: Cleaning, carry: Sequence[str] = ()) -> DataFrame:
     """Every raw row in clean terms, valid or not, followed by the raw columns in `carry`."""
-    return raw.select("row_no", *named(**rules.mapping), *map(quoted, carry))
+    return raw.select("row_no", *_mapped_columns(rules), *carry)
 
 
 def clean(raw: DataFrame, rules: Cleaning, carry: Sequence[str] = ()) -> DataFrame:
     """The clean table of `raw`. Columns in `carry` are passed through from the row that wins its key.
 
-    Derived and partition columns are computed after the shuffle, so they are never shuffled and a raw row
-    that lacks its partition values still finds its day.
+    Invalid rows rank last and are dropped after the ranking: a filter before it would be pushed below the
+    mapping and parse every field twice. Derived and partition columns are computed after the shuffle, so a raw
+    row that lacks its partition values still finds its day.
     """
-    valid = map_columns(raw, rules, carry).where(" AND ".join(rules.requirements.values()) or "true")
-    columns = {name: rules.derived.get(name, name) for name in rules.layout} | date_parts(rules.time_column)
-    return latest_per_key(valid, rules.key, rules.precedence).select(*named(**columns), *map(quoted, carry))
+    judged = map_columns(raw, rules, carry).withColumn("_is_valid", _is_valid(rules))
+    winners = latest_per_key(judged, rules.sort_key, ["_is_valid", *rules.precedence]).where("_is_valid")
+    return winners.select(*_table_columns(rules), *carry)
 
 
 def both_channels(online: DataFrame, pos: DataFrame) -> DataFrame:
-    """The clean sales lines of the web shop and the stores in their common layout."""
-    columns = [*_SALES_LAYOUT, *PARTITION_COLUMNS]
-    return online.selectExpr(*columns).union(pos.selectExpr(*columns))
+    """The clean sales lines of the web shop and the stores, without the columns that only one of them has."""
+    own = set(online.columns).symmetric_difference(pos.columns)
+    return online.drop(*own).unionByName(pos.drop(*own))
+
+
+@once_per_application
+def _mapped_columns(rules: Cleaning) -> list[Column]:
+    return [source.rule(F.col(source.column)).alias(name) for name, source in rules.mapping.items()]
+
+
+@once_per_application
+def _is_valid(rules: Cleaning) -> Column:
+    return all_of(requirement() for requirement in rules.requirements.values())
+
+
+@once_per_application
+def _table_columns(rules: Cleaning) -> list[Column]:
+    computed = {name: derive() for name, derive in rules.derived.items()} | date_parts(rules.time_column)
+    return [computed[name].alias(name) if name in computed else F.col(name) for name in (*rules.layout, *DAY_COLUMNS)]

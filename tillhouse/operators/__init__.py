@@ -1 +1 @@
-"""DataFrame operators that know nothing about retail. Each stays distributed when one key is very hot."""
+"""General DataFrame and table operators. They know nothing about retail, and none puts a whole key into one task."""

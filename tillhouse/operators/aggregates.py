@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.merge import reconcile
-from tillhouse.operators.relational import lookup, restrict, union_all
-from tillhouse.sources.scratch import Scratch
+from tillhouse.operators.relational import exclude, restrict, union_all
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Snapshot, Table
 
 
+@scratch_scope()
 def refresh_aggregate(
     table: Table,
     keys: Sequence[str],
@@ -18,19 +19,18 @@ def refresh_aggregate(
     increments: DataFrame,
     withdrawn: DataFrame,
     whole_input: Callable[[], DataFrame],
-    progress: dict,
+    progress: dict | None = None,
 ) -> Snapshot:
     """Fold `increments` into the stored groups.
 
-    `combine` aggregates rows per key and accepts its own output as input. Sums take negative increments in
-    their stride, but a minimum or maximum cannot be taken back: a stored row that agrees with a row of
-    `withdrawn` may have lost its extreme, and only such groups are computed afresh from `whole_input`.
+    `combine` aggregates rows per key and accepts its own output as input. A sum can take a negative increment,
+    but a minimum or maximum cannot be taken back: a stored row that agrees with a row of `withdrawn` may have
+    lost its extreme, and only such groups are computed afresh from `whole_input`.
     """
     stored = table.read()
-    with Scratch(table.spark) as scratch:
-        doubtful = scratch.keep(restrict(stored, withdrawn).select(*keys))
-        affected = increments.select(*keys).union(doubtful).distinct()
-        rows = union_all([restrict(stored, affected), increments])
-        if not doubtful.isEmpty():
-            rows = union_all([lookup(rows, doubtful, keys, "left_anti"), restrict(whole_input(), doubtful)])
-        return reconcile(table, combine(rows), keys, within=affected, progress=progress)
+    doubtful = materialize(restrict(stored, withdrawn).select(*keys))
+    affected = increments.select(*keys).union(doubtful).distinct()
+    rows = union_all([restrict(stored, affected), increments])
+    if not doubtful.isEmpty():
+        rows = union_all([exclude(rows, doubtful), restrict(whole_input(), doubtful)])
+    return reconcile(table, combine(rows), keys, within=affected, progress=progress)

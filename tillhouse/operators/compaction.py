@@ -7,24 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.sources.table import Folder, Snapshot
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 # After a load, a day is compacted once this many writes have left files in it.
 CROWDED_WRITES = 4
 
+_OPERATION = "compact"
+
 
 def folder_sizes(snapshot: Snapshot, folders: Iterable[Folder]) -> DataFrame:
-    """The number of data `files` and their `bytes` per `write_id` and `partition_date`, from a listing alone."""
+    """The number of data `files` and their `bytes` per `write_id` and `folder_day`, from a listing alone."""
     table = snapshot.table
     paths = [f"{table.path}/{folder.path}" for folder in folders]
     if paths:
         listing = table.spark.read.format("binaryFile").option("basePath", table.path).load(paths)
     else:
-        listing = snapshot.scan([]).selectExpr("*", "0L AS length")
-    return listing.groupBy("write_id", *named(partition_date=table.partition_date)).agg(
-        *named(files="count(*)", bytes="sum(length)")
+        listing = snapshot.scan([]).withColumn("length", F.lit(0))
+    return listing.groupBy("write_id", table.folder_day().alias("folder_day")).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 
 
@@ -36,33 +37,37 @@ def compact(
     Folders of large files are left alone, and so is a day that compaction could not improve. Readers see
     the old files until the new ones are complete.
     """
-    small = folder_sizes(snapshot, snapshot.folders_of(days)).where(f"bytes < files * {target_bytes // 2}L")
-    plan = (
-        small.groupBy("partition_date")
-        .agg(*named(writes="collect_list(write_id)", files="sum(files)", wanted=f"ceil(sum(bytes) / {target_bytes})"))
-        .where("files > wanted AND NOT (size(writes) = 1 AND startswith(writes[0], 'compact'))")
-        .collect()
-    )
+    plan = _improvable_days(folder_sizes(snapshot, snapshot.folders_of(days)), target_bytes).collect()
     if not plan:
         return snapshot
-    folders = [Folder(write_id, day.partition_date) for day in plan for write_id in day.writes]
-    partition_date = snapshot.table.partition_date
-    cases = "".join(
-        f" WHEN {partition_date} <=> try_cast('{day.partition_date}' AS DATE) THEN {day.wanted}"
-        for day in plan
-        if day.wanted > 1
-    )
+    folders = [Folder(write_id, day.folder_day) for day in plan for write_id in day.writes]
+    large_days = {day.folder_day: day.wanted for day in plan if day.wanted > 1}
+
+    folder_day = snapshot.table.folder_day()
+    files_wanted = F.when(F.lit(False), 1)
+    for day, wanted in large_days.items():
+        files_wanted = files_wanted.when(folder_day.eqNullSafe(day), wanted)
     # Whole input files are dealt out to a day's output files, which is even and the same on every retry.
-    output_file = f"pmod(xxhash64(_metadata.file_path), CASE{cases} ELSE 1 END)" if cases else "0"
-    tasks = sum(day.wanted for day in plan)
-    if not cases:
-        tasks = min(tasks, snapshot.table.spark.sparkContext.defaultParallelism)
-    rows = snapshot.scan(folders).selectExpr("* EXCEPT (write_id)", f"{output_file} AS _file")
-    arranged = rows.repartition(tasks, F.expr(partition_date), "_file").drop("_file")
-    return snapshot.commit("compact", arranged, replacing=folders, layout_only=True)
+    output_file = F.pmod(F.xxhash64("_metadata.file_path"), files_wanted.otherwise(1))
+    tasks = max(sum(day.bytes for day in plan) * 2 // target_bytes, snapshot.table.spark.sparkContext.defaultParallelism)
+    rows = snapshot.scan(folders).withColumn("_file", output_file).repartition(tasks, folder_day, "_file")
+    return snapshot.commit(_OPERATION, rows.drop("write_id", "_file"), replacing=folders, layout_only=True)
 
 
 def compact_crowded_days(snapshot: Snapshot, writes: int = CROWDED_WRITES) -> Snapshot:
     """Compact the days in which at least `writes` loads have left files. Finding none costs no Spark job."""
-    crowded = {day for day, count in Counter(folder.day for folder in snapshot.folders).items() if count >= writes}
+    loads = Counter(folder.day for folder in snapshot.folders if not folder.write_id.startswith(_OPERATION))
+    crowded = {day for day, count in loads.items() if count >= writes}
     return compact(snapshot, crowded) if crowded else snapshot
+
+
+def _improvable_days(sizes: DataFrame, target_bytes: int) -> DataFrame:
+    """One row per day that has too many small files: the `writes` that hold them, and the files `wanted`."""
+    days = (
+        sizes.where(F.col("bytes") < F.col("files") * (target_bytes // 2))
+        .groupBy("folder_day")
+        .agg(F.collect_list("write_id").alias("writes"), F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+        .withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
+    )
+    is_compacted = (F.size("writes") == 1) & F.col("writes")[0].startswith(_OPERATION)
+    return days.where((F.col("files") > F.col("wanted")) & ~is_compacted)

@@ -5,40 +5,40 @@ edges. Neighbours are never collected, so a node with millions of them is just a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.operators.relational import lookup
 from tillhouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that an edge (a, b) joins to another node, with the smallest node of its `component`."""
-    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low")
     while True:
         edges = materialize(_small_star(_large_star(edges)))
         if _are_stars(edges):
-            leaves = edges.selectExpr("high AS node", "low AS component")
-            return leaves.union(edges.selectExpr("low AS node", "low AS component").distinct())
+            centres = edges.select("low").distinct().select("low", "low")
+            return edges.union(centres).toDF("node", "component")
 
 
-def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(*named(**{node: "high"})).agg(*named(smallest="min(low)"))
+def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the `smallest` of the lesser neighbours of each edge's `end`, if it has any."""
+    return lookup(edges, edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"), [end])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its smallest one."""
-    moved = lookup(edges, _smallest_neighbours(edges, "low"), ["low"])
-    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
+    return _with_smallest_neighbour(edges, "low").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the smallest of them."""
-    moved = lookup(edges, _smallest_neighbours(edges, "high"), ["high"])
-    return moved.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return _with_smallest_neighbour(edges, "high").select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lesser)")
-    nodes = ends.groupBy("node").agg(*named(unsettled="bool_or(has_lesser) AND count(*) > 1"))
-    return nodes.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    is_unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()

@@ -1,31 +1,54 @@
 """Type 2 history: turning observations of an entity into versions with validity intervals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.operators.timeline import with_neighbours
+# Columns with the aggregate that combines them. It must accept its own results, as sum, min and max do.
+Totals = Mapping[str, Callable[[str], Column]]
 
 
-def same_values(columns: Sequence[str], other: str) -> str:
-    """SQL for "the row agrees with the struct `other` in `columns`", where null equals only null."""
-    return "(" + " AND ".join(f"{name} <=> {other}.{name}" for name in columns) + ")"
+def aggregated(totals: Totals) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in totals.items()]
 
 
-def version_starts(observations: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """The observations that open a version: each key's first (`is_first`), and every change of `tracked`.
+def versions(observations: DataFrame, key: str, tracked: Sequence[str], totals: Totals | None = None) -> DataFrame:
+    """One row per unbroken run of a key's observations that agree in `tracked`, null being a value too.
 
-    `observations` has one row per key and `valid_from`. Going back to earlier values is a change too.
+    `observations` has one row per key and `valid_from`. A version has the columns of the observation that opens
+    it, except that `totals` cover all its observations. It ends where the next one starts (`valid_to`), and is
+    flagged if it `is_first` or `is_current` for its key.
+
+    A window over the key would sort a reseller's whole history on one core. So runs are first formed within each
+    day. Only a day's first and last run can reach into other days, and only those two then meet in one window.
     """
+    totals = totals or {}
+    day = {"valid_to": F.lit(None).cast("timestamp_ntz"), "_day": F.col("valid_from").cast("date")}
+    within_days = _join_runs(observations.withColumns(day), key, tracked, totals)
+    is_inner = ~F.col("is_first") & F.col("valid_to").isNotNull()
+    regrouped = within_days.withColumn("_day", F.when(is_inner, F.col("_day"))).drop("is_first")
+    flags = {"is_first": F.col("is_first") & F.col("_day").isNull(), "is_current": F.col("valid_to").isNull()}
+    return _join_runs(regrouped, key, tracked, totals).withColumns(flags).drop("_day")
+
+
+def _join_runs(runs: DataFrame, key: str, tracked: Sequence[str], totals: Totals) -> DataFrame:
+    """Per key and `_day`, let an open run absorb the next one if they agree, and else end where that begins."""
+    in_order = Window.partitionBy(key, "_day").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = F.struct(*tracked)
+    is_absorbed = F.lag(F.when(F.col("valid_to").isNull(), values)).over(in_order).eqNullSafe(values)
+    own_columns = F.struct(*(name for name in runs.columns if name not in (key, "_day", "valid_to", *totals)))
     return (
-        with_neighbours(observations, [key], ["valid_from"])
-        .where(f"previous IS NULL OR NOT {same_values(tracked, 'previous')}")
-        .selectExpr(*observations.columns, "previous IS NULL AS is_first")
-    )
-
-
-def with_validity(starts: DataFrame, key: str) -> DataFrame:
-    """End each version where the next one starts (`valid_to`, excluded); the last one `is_current`."""
-    return with_neighbours(starts, [key], ["valid_from"]).selectExpr(
-        *starts.columns, "next.valid_from AS valid_to", "next IS NULL AS is_current"
+        runs.withColumn("_opening", F.when(~is_absorbed, own_columns))
+        .withColumn("_opening", F.last("_opening", ignorenulls=True).over(so_far))
+        .groupBy(key, "_day", "_opening")
+        .agg(F.max("valid_to").alias("valid_to"), *aggregated(totals))
+        .select(key, "_day", "_opening.*", "valid_to", *totals)
+        .withColumns(
+            {
+                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+                "is_first": F.row_number().over(in_order) == 1,
+            }
+        )
     )

@@ -6,10 +6,10 @@ forms a frequent pair with each of its members.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-from tillhouse.operators.pairs import BLOCK, frequent_pairs
-from tillhouse.operators.relational import lookup, restrict, union_all
+from tillhouse.operators.pairs import BLOCK, frequent_pairs, large_baskets
+from tillhouse.operators.relational import exclude, lookup, restrict, union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -20,54 +20,56 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, block: in
     """
 
     def frequent(occurrences: DataFrame) -> DataFrame:
-        return occurrences.groupBy("items").agg(*named(baskets="count(*)")).where(f"baskets >= {min_baskets}")
+        return occurrences.groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
-    levels = [frequent(members.selectExpr("array(item) AS items"))]
+    levels = [frequent(members.select(F.array("item").alias("items")))]
     if max_size >= 2:
         pairs = materialize(frequent_pairs(members, min_baskets, block=block))
-        levels.append(pairs.selectExpr("array(a.item, b.item) AS items", "baskets"))
+        levels.append(pairs.select(F.array("a.item", "b.item").alias("items"), "baskets"))
     if max_size >= 3:
         # An item lists only its more common partners. So each set is reached once, from its rarest member,
         # and a list is at most as long as there are frequent items: all rows divided by `min_baskets`.
-        partners = pairs.groupBy("a.item").agg(*named(partners="collect_list(b.item)"))
-        growing = _first_items(members, pairs, partners, block)
+        partners = pairs.groupBy("a.item").agg(F.collect_list("b.item").alias("partners"))
+        paired = restrict(members, levels[-1].select(F.explode("items").alias("item")).distinct())
+        growing = _first_items(paired, partners, block)
         for _ in range(3, max_size + 1):
             growing = materialize(restrict(_extended(growing, partners), levels[-1].select("items")))
-            grown = growing.selectExpr("items", "explode(options) AS item")
-            levels.append(frequent(grown.selectExpr("array_append(items, item) AS items")))
-    return union_all(levels).selectExpr("sort_array(items) AS items", "baskets")
+            levels.append(frequent(_with_each_option(growing)))
+    return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
-def _first_items(members: DataFrame, pairs: DataFrame, partners: DataFrame, block: int) -> DataFrame:
+def _first_items(members: DataFrame, partners: DataFrame, block: int) -> DataFrame:
     """Each occurrence of an item as a set of one, with its partners in the same basket as `options`."""
-    paired = restrict(members, pairs.selectExpr("explode(array(a.item, b.item)) AS item").distinct())
-    large = paired.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {block}").select("basket")
+    large = large_baskets(members, block).select("basket")
     # A small basket travels as an array and is intersected with each member's partners.
     in_small = (
-        lookup(paired, large, ["basket"], "left_anti")
+        exclude(members, large)
         .groupBy("basket")
-        .agg(*named(others="collect_list(item)"))
-        .where("size(others) > 2")
-        .selectExpr("explode(others) AS item", "others")
+        .agg(F.collect_list("item").alias("others"))
+        .where(F.size("others") > 2)
+        .select(F.explode("others").alias("item"), "others")
     )
-    small = lookup(in_small, partners, ["item"], "inner").selectExpr(
-        "item", "array_intersect(partners, others) AS options"
+    intersected = lookup(in_small, partners, ["item"], "inner").select(
+        "item", F.array_intersect("partners", "others").alias("options")
     )
     # A large basket stays in rows, and each member's partners are looked up in it.
-    wanted = lookup(restrict(paired, large), partners, ["item"], "inner")
-    present = restrict(
-        wanted.selectExpr("basket", "item", "explode(partners) AS partner"),
-        restrict(paired, large).selectExpr("basket", "item AS partner"),
-    )
-    probed = present.groupBy("basket", "item").agg(*named(options="collect_list(partner)")).drop("basket")
-    return small.union(probed).selectExpr("array(item) AS items", "options")
+    in_large = restrict(members, large)
+    wanted = lookup(in_large, partners, ["item"], "inner").withColumn("partner", F.explode("partners"))
+    present = restrict(wanted, in_large.select("basket", F.col("item").alias("partner")))
+    probed = present.groupBy("basket", "item").agg(F.collect_list("partner").alias("options")).drop("basket")
+    return intersected.union(probed).select(F.array("item").alias("items"), "options")
+
+
+def _with_each_option(growing: DataFrame) -> DataFrame:
+    """Each set once for each of its options, which becomes its last `item`."""
+    taken = growing.withColumn("item", F.explode("options"))
+    return taken.withColumn("items", F.array_append("items", F.col("item")))
 
 
 def _extended(growing: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each set with each of its options taken, as far as the result can grow further."""
-    taken = growing.where("size(options) > 1").selectExpr("*", "explode(options) AS item")
+    """The sets that are one item larger, as far as they can grow further."""
     return (
-        lookup(taken, partners, ["item"], "inner")
-        .selectExpr("array_append(items, item) AS items", "array_intersect(partners, options) AS options")
-        .where("size(options) > 0")
+        lookup(_with_each_option(growing.where(F.size("options") > 1)), partners, ["item"], "inner")
+        .select("items", F.array_intersect("partners", "options").alias("options"))
+        .where(F.size("options") > 0)
     )

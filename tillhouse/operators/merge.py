@@ -5,27 +5,44 @@ folders that hold an updated or deleted row, and writes inserts beside them. Eve
 commit, together with the caller's `progress` and the numbers of rows inserted, updated and deleted.
 
 Keys are compared with nulls equal. Where the key determines the partition, `days` limits the search for
-matches to those partitions. Conditions are SQL over the structs `new` and `old`.
+matches to those partitions.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named, quoted
-from tillhouse.operators.relational import lookup, restrict, union_all
-from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import PARTITION_COLUMNS, Folder, Snapshot, Table, days_of
+from tillhouse.functions.conditions import all_of, first_match
+from tillhouse.functions.times import DAY_COLUMNS
+from tillhouse.operators.relational import exclude, lookup, restrict, union_all
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.table import Folder, Snapshot, Table, days_of
 
 
 class RepeatedKeyError(ValueError):
     """A merge source has several rows for one key, so the result would be arbitrary."""
 
 
+def new(name: str) -> Column:
+    """In a merge condition, a column of the source row."""
+    return F.col(f"new.{name}")
+
+
+def old(name: str) -> Column:
+    """In a merge condition, a column of the stored row."""
+    return F.col(f"old.{name}")
+
+
+def outranks(precedence: Sequence[str]) -> Column:
+    """The merge condition that the source row has the greater `precedence`."""
+    return F.struct(*map(new, precedence)) > F.struct(*map(old, precedence))
+
+
 def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
-    repeated = source.groupBy(*keys).agg(*named(_rows="count(*)")).where("_rows > 1").drop("_rows").first()
+    repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows").first()
     if repeated:
         raise RepeatedKeyError(f"the source repeats the key {repeated.asDict()}")
 
@@ -35,30 +52,30 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     *,
-    update_if: str = "true",
+    update_if: Column | bool = True,
     days: Collection[date] | None = None,
     progress: dict | None = None,
 ) -> Snapshot:
-    """Insert new keys and replace matched rows whole. `source` must have one row per key."""
+    """Insert new keys, and replace matched rows whole where `update_if` holds. `source` has one row per key."""
     base = table.latest()
     if not base.folders:
         return base.commit("load", source, progress=progress)
-    pairs = _pair(base, base.scan(base.folders_of(days)), source, keys, "left")
-    actions = {"inserted": "_write_id IS NULL", "updated": update_if}
-    return _apply(base, pairs, keys, actions, _new_values(source.columns), progress)
+    pairs = _pair(source, _stored(base, days), keys, "left")
+    actions = {"inserted": old("write_id").isNull(), "updated": F.lit(update_if)}
+    return _apply(base, pairs, keys, actions, [*map(new, source.columns)], progress)
 
 
+@scratch_scope()
 def upsert_by_partition(table: Table, source: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Upsert a source from outside into a daily table, matching on `keys` and on year, month and day.
 
     Only the source's partitions are read, at the price that a key given for another day becomes a second
     row. A source that repeats a match key is refused.
     """
-    match = [*keys, *PARTITION_COLUMNS]
-    with Scratch(table.spark) as scratch:
-        source = scratch.keep(source)
-        require_unique(source, match)
-        return upsert(table, source, match, days=days_of(source))
+    match = [*keys, *DAY_COLUMNS]
+    source = materialize(source)
+    require_unique(source, match)
+    return upsert(table, source, match, days=days_of(source))
 
 
 def reconcile(
@@ -72,16 +89,19 @@ def reconcile(
 ) -> Snapshot:
     """Make the stored rows of the groups listed in `within` equal to `wanted`, and leave all others alone.
 
-    Rows that are already right are not rewritten; stored rows of those groups that `wanted` lacks go.
+    This is an upsert that skips the rows that are already right, and deletes the rows of those groups that
+    `wanted` lacks.
     """
     base = table.latest()
-    pairs = _pair(base, restrict(base.scan(base.folders_of(days)), within), wanted, keys, "full")
-    unchanged = " AND ".join(
-        f"new.{quoted(name)} <=> " + (f"old.{quoted(name)}" if name in base.schema.names else "NULL")
-        for name in wanted.columns
-    )
-    actions = {"inserted": "_write_id IS NULL", "deleted": "new IS NULL", "updated": f"NOT ({unchanged})"}
-    return _apply(base, pairs, keys, actions, _new_values(wanted.columns), progress)
+    stored = union_all([_stored(base, days), wanted.limit(0)])
+    pairs = _pair(wanted.withColumn("_is_wanted", F.lit(True)), restrict(stored, within), keys, "full")
+    actions = {
+        "inserted": old("write_id").isNull(),
+        "deleted": new("_is_wanted").isNull(),
+        "updated": ~_equal(wanted.columns),
+    }
+    values = [F.coalesce(new(name), old(name)).alias(name) if name in keys else new(name) for name in wanted.columns]
+    return _apply(base, pairs, keys, actions, values, progress)
 
 
 def apply_actions(table: Table, source: DataFrame, keys: Sequence[str], updates: Sequence[str]) -> Snapshot:
@@ -92,59 +112,63 @@ def apply_actions(table: Table, source: DataFrame, keys: Sequence[str], updates:
     """
     require_unique(source, keys)
     base = table.latest()
-    unchanged = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, updates))
+    is_matched = old("write_id").isNotNull()
     actions = {
-        "inserted": "new.merge_action = 'INSERT' AND _write_id IS NULL",
-        "updated": f"new.merge_action = 'UPDATE' AND _write_id IS NOT NULL AND NOT ({unchanged})",
-    }
-    kept = {
-        name: f"if(_write_id IS NULL, new.{quoted(name)}, old.{quoted(name)})" for name in base.schema.names
+        "inserted": (new("merge_action") == "INSERT") & ~is_matched,
+        "updated": (new("merge_action") == "UPDATE") & is_matched & ~_equal(updates),
     }
-    pairs = _pair(base, base.scan(base.folders), source, keys, "left")
-    return _apply(base, pairs, keys, actions, kept | _new_values(updates), None)
+    values = [
+        new(name) if name in updates else F.when(is_matched, old(name)).otherwise(new(name)).alias(name)
+        for name in base.schema.names
+    ]
+    return _apply(base, _pair(source, _stored(base, None), keys, "left"), keys, actions, values, None)
 
 
 def with_merge_action(merged: DataFrame, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For an audit, label each row of an upsert's result as 'kept', 'inserted' or 'updated'."""
-    in_target = lookup(merged, target.selectExpr(*keys, "true AS _in_target"), keys)
-    in_both = lookup(in_target, source.selectExpr(*keys, "true AS _in_source"), keys)
-    action = first_match({"kept": "_in_source IS NULL", "inserted": "_in_target IS NULL"}, "'updated'")
-    return in_both.selectExpr(*map(quoted, merged.columns), f"{action} AS merge_action")
+    for flag, side in (("_in_target", target), ("_in_source", source)):
+        merged = lookup(merged, side.select(*keys, F.lit(True).alias(flag)), keys)
+    action = first_match({"kept": F.isnull("_in_source"), "inserted": F.isnull("_in_target")}, otherwise="updated")
+    return merged.withColumn("merge_action", action).drop("_in_target", "_in_source")
+
+
+def _equal(columns: Sequence[str]) -> Column:
+    return all_of(new(name).eqNullSafe(old(name)) for name in columns)
 
 
-def _new_values(columns: Sequence[str]) -> dict[str, str]:
-    return {name: f"new.{quoted(name)}" for name in columns}
+def _stored(base: Snapshot, days: Collection[date] | None) -> DataFrame:
+    """The stored rows, each with the `write_id` and `_day` of the folder in which it lies."""
+    return base.scan(base.folders_of(days)).withColumn("_day", base.table.folder_day())
 
 
-def _pair(base: Snapshot, stored: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Source rows (`new`) beside their stored rows (`old`) and the folders in which those lie."""
-    old = stored.selectExpr("*", "write_id AS _write_id", f"{base.table.partition_date} AS _day").alias("old")
-    condition = " AND ".join(f"new.{name} <=> old.{name}" for name in map(quoted, keys))
-    return source.selectExpr("struct(*) AS new").join(old, F.expr(condition), how)
+def _pair(source: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return source.alias("new").join(stored.alias("old"), _equal(keys), how)
 
 
+@scratch_scope()
 def _apply(
     base: Snapshot,
     pairs: DataFrame,
     keys: Sequence[str],
-    actions: dict[str, str],
-    values: dict[str, str],
+    actions: dict[str, Column],
+    values: Sequence[Column],
     progress: dict | None,
 ) -> Snapshot:
-    values = values | {name: f"if(new IS NULL, old.{quoted(name)}, new.{quoted(name)})" for name in keys}
-    changes = pairs.select(*named(**values, _action=first_match(actions)), "_write_id", "_day")
-    with Scratch(base.table.spark) as scratch:
-        changes = scratch.keep(changes.where("_action IS NOT NULL"))
-        metrics, touched = dict.fromkeys(("inserted", "updated", "deleted"), 0), set()
-        for action, write_id, day, rows in changes.groupBy("_action", "_write_id", "_day").count().collect():
-            metrics[action] += rows
-            if write_id:
-                touched.add(Folder(write_id, day))
-        if not any(metrics.values()):
-            return base.commit("merge", progress=progress, metrics=metrics)
-        rows = changes.where("_action != 'deleted'").drop("_action", "_write_id", "_day")
-        if touched:
-            outdated = changes.where("_action != 'inserted'").select(*keys)
-            untouched = lookup(base.scan(touched).drop("write_id"), outdated, keys, "left_anti")
-            rows = union_all([untouched, rows])
-        return base.commit("merge", rows, replacing=touched, progress=progress, metrics=metrics)
+    """Carry out the first of `actions` that holds for each pair. `values` are the columns of the row to write."""
+    action = F.col("_action")
+    labelled = pairs.select(*values, first_match(actions).alias("_action"), old("write_id"), old("_day"))
+    changes = materialize(labelled.where(action.isNotNull()))
+
+    metrics, touched = Counter(inserted=0, updated=0, deleted=0), set()
+    for kind, write_id, day, count in changes.groupBy("_action", "write_id", "_day").count().collect():
+        metrics[kind] += count
+        if write_id:
+            touched.add(Folder(write_id, day))
+    if not metrics.total():
+        return base.commit("merge", progress=progress, metrics=metrics)
+
+    rows = changes.where(action != "deleted").drop("_action", "write_id", "_day")
+    if touched:
+        outdated = changes.where(action != "inserted").select(*keys)
+        rows = union_all([exclude(base.scan(touched).drop("write_id"), outdated), rows])
+    return base.commit("merge", rows, replacing=touched, progress=progress, metrics=metrics)

@@ -7,16 +7,25 @@ before those are formed. `block` decides only how the work is done, never the re
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-from tillhouse.operators.relational import lookup, restrict, top_ranked
+from tillhouse.operators.relational import exclude, lookup, restrict, top_ranked
 from tillhouse.sources.scratch import materialize
 
 BLOCK = 256
 
 
+def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether `part` is at least `share` of `whole`, in whole-number arithmetic."""
+    return part * share.denominator >= whole * share.numerator
+
+
+def large_baskets(members: DataFrame, block: int) -> DataFrame:
+    """The baskets that do not fit into one block, with their `size`."""
+    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block)
+
+
 def frequent_pairs(
     members: DataFrame, min_baskets: int, min_share: Fraction = Fraction(0), block: int = BLOCK
 ) -> DataFrame:
@@ -25,33 +34,36 @@ def frequent_pairs(
     `members` holds distinct (basket, item) rows and is read several times. The result has the shared
     `baskets` and the structs `a` (the rarer item) and `b`, each with its `item` and its own `baskets`.
     """
-    support = members.groupBy("item").agg(*named(baskets="count(*)")).where(f"baskets >= {min_baskets}")
-    ranked = lookup(members, support, ["item"], "inner").selectExpr("basket", "struct(baskets, item) AS member")
-    share = f"(a.baskets * {min_share.numerator} + {min_share.denominator - 1}) DIV {min_share.denominator}"
-    needed = f"greatest({min_baskets}, {share})"
-    large = materialize(members.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {block}"))
+
+    def is_enough(shared: Column) -> Column:
+        return (shared >= min_baskets) & reaches_share(shared, F.col("a.baskets"), min_share)
+
+    baskets = F.col("baskets")
+    support = members.groupBy("item").agg(F.count("*").alias("baskets")).where(baskets >= min_baskets)
+    ranked = lookup(members, support, ["item"], "inner").select("basket", F.struct("baskets", "item").alias("member"))
+    large = materialize(large_baskets(members, block))
     if large.isEmpty():
-        return _count(_pairs_within(ranked)).where(f"baskets >= {needed}")
+        return _count(_pairs_within(ranked)).where(is_enough(baskets))
 
     # An item that needs t shared baskets meets every partner outside its t - 1 largest baskets as well
     # (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006). So its largest baskets are set aside, and
     # later only probed for the partners found elsewhere. Setting aside at most half of t keeps those few.
     in_large = materialize(lookup(ranked, large, ["basket"], "inner"))
-    probes = _set_aside_largest(in_large, allowance=f"greatest({min_baskets - 1}, {needed} DIV 2)")
+    allowance = F.greatest(F.lit(min_baskets - 1), F.floor(F.col("a.baskets") * float(min_share) / 2))
+    probes = _set_aside_largest(in_large, allowance)
     set_aside = probes.where("is_set_aside").select("basket", "a")
-    found = _pairs_within(lookup(ranked, large, ["basket"], "left_anti")).union(
-        _pairs_across(probes.where("NOT is_set_aside").selectExpr("basket", "a AS member"), in_large, block)
-    )
-    unseen = set_aside.groupBy("a").agg(*named(unseen="count(*)"))
-    candidates = materialize(
-        lookup(_count(found), unseen, ["a"]).where(f"baskets + coalesce(unseen, 0) >= {needed}").drop("unseen")
-    )
-    confirmed = restrict(set_aside.join(candidates, "a"), in_large.selectExpr("basket", "member AS b"))
+    paired = probes.where(~F.col("is_set_aside")).select("basket", F.col("a").alias("member"))
+    found = _pairs_within(exclude(ranked, large.select("basket"))).union(_pairs_across(paired, in_large, block))
+
+    unseen = set_aside.groupBy("a").agg(F.count("*").alias("unseen"))
+    could_be_enough = is_enough(baskets + F.coalesce("unseen", F.lit(0)))
+    candidates = materialize(lookup(_count(found), unseen, ["a"]).where(could_be_enough).drop("unseen"))
+    confirmed = restrict(set_aside.join(candidates, "a"), in_large.select("basket", F.col("member").alias("b")))
     return (
-        candidates.union(confirmed.selectExpr("a", "b", "1 AS baskets"))
+        candidates.union(confirmed.select("a", "b", F.lit(1)))
         .groupBy("a", "b")
-        .agg(*named(baskets="sum(baskets)"))
-        .where(f"baskets >= {needed}")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(is_enough(baskets))
     )
 
 
@@ -65,26 +77,27 @@ def heaviest_pairs(members: DataFrame, rivals: DataFrame, limit: int, block: int
     items with the highest such bounds are paired first, and the last place that they win rules out every
     item whose bound is lower.
     """
-    peaks = members.groupBy("basket").agg(*named(peak="max(weight)", total="sum(weight)"))
+    weight = F.col("weight")
+    peaks = members.groupBy("basket").agg(F.max(weight).alias("peak"), F.sum(weight).alias("total"))
     bounds = materialize(
         lookup(members, peaks, ["basket"])
         .groupBy("item")
-        .agg(*named(bound="sum(weight * least(peak, total - weight))"))
-        .where("bound > 0")
+        .agg(F.sum(weight * F.least("peak", F.col("total") - weight)).alias("bound"))
+        .where(F.col("bound") > 0)
     )
 
+    def members_among(items: DataFrame) -> DataFrame:
+        return restrict(members, items.select("item")).select("basket", F.struct("item", "weight").alias("member"))
+
     def best_of(pairs: DataFrame) -> DataFrame:
-        weighed = pairs.groupBy(*named(item_a="a.item", item_b="b.item")).agg(
-            *named(weight="sum(a.weight * b.weight)")
+        weighed = pairs.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
+            F.sum(F.col("a.weight") * F.col("b.weight")).alias("weight")
         )
         return top_ranked(weighed.unionByName(rivals), limit, "weight", "item_a", "item_b")
 
-    def members_among(items: DataFrame) -> DataFrame:
-        return restrict(members, items.select("item")).selectExpr("basket", "struct(item, weight) AS member")
-
-    favourites = bounds.orderBy(F.desc("bound"), "item").limit(block)
-    best = materialize(best_of(_pairs_within(members_among(F.broadcast(favourites)))))
-    last_place = best.selectExpr(f"if(count(*) < {limit}, 0, min(weight))").scalar()
+    favourites = F.broadcast(bounds.orderBy(F.desc("bound"), "item").limit(block))
+    best = materialize(best_of(_pairs_within(members_among(favourites))))
+    last_place = best.select(F.when(F.count("*") < limit, 0).otherwise(F.min(weight))).scalar()
     contenders = bounds.where(F.col("bound") >= last_place)
     if contenders.count() <= block:
         return best
@@ -93,16 +106,17 @@ def heaviest_pairs(members: DataFrame, rivals: DataFrame, limit: int, block: int
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(*named(baskets="count(*)"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 
 def _pairs_within(members: DataFrame) -> DataFrame:
     """Members `a` < `b` of the same basket, for baskets that are known to fit into one block."""
+    later_members = F.slice("members", F.col("position") + 2, F.size("members"))
     return (
         members.groupBy("basket")
-        .agg(*named(members="sort_array(collect_list(member))"))
-        .selectExpr("members", "posexplode(members) AS (position, a)")
-        .selectExpr("a", "explode(slice(members, position + 2, size(members))) AS b")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .select("members", F.posexplode("members").alias("position", "a"))
+        .select("a", F.explode(later_members).alias("b"))
     )
 
 
@@ -113,39 +127,40 @@ def _pairs_across(left: DataFrame, right: DataFrame, block: int) -> DataFrame:
     """
 
     def block_counts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("basket").agg(*named(**{f"{side}_blocks": f"ceil(count(*) / {block})"}))
+        return rows.groupBy("basket").agg(F.ceil(F.count("*") / block).alias(f"{side}_blocks"))
 
     grid = block_counts(left, "a").join(block_counts(right, "b"), "basket")
 
     def tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_block = named(**{f"{side}_block": f"pmod(xxhash64(member), {side}_blocks)"})
+        own_block = F.pmod(F.xxhash64("member"), f"{side}_blocks").alias(f"{side}_block")
         return (
             lookup(rows, grid, ["basket"], "inner")
-            .groupBy("basket", f"{other}_blocks", *own_block)
-            .agg(*named(**{f"{side}_members": "collect_list(member)"}))
-            .selectExpr("*", f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block")
+            .groupBy("basket", f"{other}_blocks", own_block)
+            .agg(F.collect_list("member").alias(f"{side}_members"))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         )
 
+    # A broadcast join would leave all pairs of a block in the task that built the block.
     return (
         tiles(left, "a", "b")
         .hint("merge")
         .join(tiles(right, "b", "a"), ["basket", "a_block", "b_block"])
-        .selectExpr("explode(a_members) AS a", "b_members")
-        .selectExpr("a", "explode(b_members) AS b")
-        .where("a < b")
+        .select(F.explode("a_members").alias("a"), "b_members")
+        .select("a", F.explode("b_members").alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
 
 
-def _set_aside_largest(members: DataFrame, allowance: str) -> DataFrame:
+def _set_aside_largest(members: DataFrame, allowance: Column) -> DataFrame:
     """Flag up to `allowance` of the largest baskets of each member `a`.
 
     Baskets are ranked by their size's power of two, so the window sees a few dozen rows even of a best seller.
     """
-    classed = members.selectExpr("basket", "member AS a", "ceil(log2(size)) AS size_class")
-    running = "sum(held) OVER (PARTITION BY a ORDER BY size_class DESC)"
+    classed = members.select("basket", F.col("member").alias("a"), F.ceil(F.log2("size")).alias("size_class"))
+    held_so_far = F.sum("held").over(Window.partitionBy("a").orderBy(F.desc("size_class")))
     verdicts = (
         classed.groupBy("a", "size_class")
-        .agg(*named(held="count(*)"))
-        .selectExpr("a", "size_class", f"{running} <= {allowance} AS is_set_aside")
+        .agg(F.count("*").alias("held"))
+        .select("a", "size_class", (held_so_far <= allowance).alias("is_set_aside"))
     )
     return lookup(classed, verdicts, ["a", "size_class"])

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named, quoted
+from tillhouse.functions.conditions import all_of
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,36 +14,48 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
+    """One row with all columns of several one-row frames."""
+    stacked = union_all(frames)
+    return stacked.select(*(F.max(name).alias(name) for name in stacked.columns))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key (nulls equal): the one with the greatest `precedence`, nulls being smallest.
 
-    Rows that tie on `precedence` must be copies of each other. As an aggregate, this collapses the repeats
-    of a hot key before the shuffle, and columns that nothing reads later are pruned from the scan.
+    Rows that tie on `precedence` must be copies of each other. Spark applies the limit of one row per key in
+    every input task before the shuffle, so the repeats of a hot key never meet in one place.
     """
-    order = precedence[0] if len(precedence) == 1 else f"struct({', '.join(precedence)})"
-    winners = {name: f"max_by({quoted(name)}, {order})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**winners)).selectExpr(*map(quoted, rows.columns))
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
+    return rows.withColumn("_place", F.row_number().over(latest_first)).where(F.col("_place") == 1).drop("_place")
 
 
 def top_ranked(rows: DataFrame, limit: int, measure: str, *ties: str) -> DataFrame:
-    """The `limit` rows with the greatest `measure`, numbered by `rank_no`. Nulls come last throughout."""
-    top = rows.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)).limit(limit)
-    order = ", ".join([f"{measure} DESC NULLS LAST", *(f"{name} NULLS LAST" for name in ties)])
-    return top.selectExpr(f"row_number() OVER (ORDER BY {order}) AS rank_no", "*")
+    """The `limit` rows with the greatest `measure`, numbered by `rank_no`. Nulls come last throughout.
+
+    Each task keeps its own best rows, so the window that numbers them sees only the winners.
+    """
+    order = [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
+    return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys match each other.
 
-    Spark broadcasts `table` if its measured size allows. Otherwise adaptive execution splits the hot keys of
+    Spark broadcasts `table` only if its size allows. Otherwise adaptive execution splits the hot keys of
     `rows` over many tasks. It does so only if both sides come straight from a shuffle, which a plain join
     to an aggregate on the same keys does not; the null-safe condition gives each side its own.
     """
-    aliases = {name: f"_lookup_{position}" for position, name in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    aliases = {name: f"_lookup_{name}" for name in keys}
+    condition = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all of its columns."""
     return lookup(rows, keys, keys.columns, "left_semi")
+
+
+def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `restrict` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti")

@@ -1,106 +1,87 @@
 """Ordered operations per key that never put a whole key into one task.
 
 A plain window over a customer sorts all of that customer's rows on one core. These operators cut each key's
-timeline into calendar periods and run the window per key and period. What has to cross a period's border
-travels through a summary with one row per key and period.
+rows into stretches and run the window per key and stretch. What has to cross the border of a stretch travels
+through one or two rows per stretch.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.operators.relational import lookup, union_all
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: str = "month"
-) -> DataFrame:
-    """Add the structs `previous` and `next`: the adjacent rows of the same key, or null at either end.
-
-    `order` starts with a time column that is never null, and it must not tie within a key.
-    """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    packed = rows.selectExpr(
-        *keys, _period(order[0], period), f"struct({', '.join([*order, *others])}) AS _row", "true AS _own"
-    )
-    # Each period borrows the last row of the period before it and the first row of the one after it.
-    across = _across_periods(keys)
-    borrowed = (
-        packed.groupBy(*keys, "_period")
-        .agg(*named(_first="min(_row)", _last="max(_row)"))
-        .selectExpr(*keys, "_period", f"array(lag(_last) OVER ({across}), lead(_first) OVER ({across})) AS _rows")
-        .selectExpr(*keys, "_period", "explode(_rows) AS _row", "false AS _own")
-        .where("_row IS NOT NULL")
-    )
-    within = _within_period(keys, [f"_row.{name}" for name in order])
-    return (
-        packed.union(borrowed)
-        .selectExpr("*", f"lag(_row) OVER ({within}) AS previous", f"lead(_row) OVER ({within}) AS next")
-        .where("_own")
-        .selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns), "previous", "next")
-    )
-
-
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: str = "month"
-) -> DataFrame:
-    """Add each row's `position` within its key, from 1, and the key's number of rows as `key_rows`."""
-    cut = rows.selectExpr("*", _period(order[0], period))
-    offsets = (
-        cut.groupBy(*keys, "_period")
-        .agg(*named(_rows="count(*)"))
-        .selectExpr(
-            *keys,
-            "_period",
-            f"sum(_rows) OVER ({_across_periods(keys)}) - _rows AS _earlier",
-            f"sum(_rows) OVER (PARTITION BY {', '.join(keys)}) AS key_rows",
-        )
-    )
-    numbered = cut.selectExpr("*", f"row_number() OVER ({_within_period(keys, order)}) AS _number")
-    return lookup(numbered, offsets, [*keys, "_period"]).selectExpr(
-        *rows.columns, "_earlier + _number AS position", "key_rows"
-    )
-
-
-def as_of_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, history_time: str
-) -> DataFrame:
+def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, history_time: str) -> DataFrame:
     """Add to each row the columns of the latest `history` row of its key at or before its `time`.
 
-    `history` has at most one row per key and time; without a match its columns are null. Only distinct
-    moments are sorted, so a task holds at most a month of seconds per key and nothing is paired.
+    `history` has at most one row per key and time; without a match its columns are null. A join on the key
+    alone would pair every row with every history row of that key. Here only distinct moments are sorted, a day
+    at a time, and the rows then look up their own moment.
     """
-    values = ", ".join(name for name in history.columns if name not in keys)
-    moments = rows.selectExpr(*keys, f"{time} AS _at").distinct().selectExpr("*", "true AS _asked")
-    entries = history.selectExpr(*keys, f"{history_time} AS _at", f"struct({values}) AS _entry")
-    events = union_all([moments, entries]).selectExpr("*", _period("_at", "month"))
-    earlier = f"{_across_periods(keys)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried_in = (
-        events.groupBy(*keys, "_period")
-        .agg(*named(_closing="max_by(_entry, if(_entry IS NULL, NULL, _at))"))
-        .selectExpr(*keys, "_period", f"last(_closing, true) OVER ({earlier}) AS _entry")
-        .where("_entry IS NOT NULL")
+    entry = F.struct(*(name for name in history.columns if name not in keys))
+    entries = history.select(*keys, F.col(history_time).alias("_at"), entry.alias("_entry"))
+    moments = rows.select(*keys, F.col(time).alias("_at")).distinct().withColumn("_is_asked", F.lit(True))
+    events = union_all([moments, entries]).withColumn("_day", F.col("_at").cast("date"))
+
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        events.groupBy(*keys, "_day")
+        .agg(F.max_by("_entry", f"_entry.{history_time}").alias("_entry"))
+        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(earlier_days))
+        .where(F.col("_entry").isNotNull())
     )
-    # Nulls sort first: the carried entry opens its period, and an entry precedes a moment of equal time.
-    so_far = f"{_within_period(keys, ['_at', '_asked'])} ROWS UNBOUNDED PRECEDING"
+    # Nulls sort first: the entry carried over opens its day, and an entry precedes a moment of equal time.
+    in_order = Window.partitionBy(*keys, "_day").orderBy("_at", "_is_asked")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (
-        union_all([events, carried_in])
-        .selectExpr(*keys, "_at", "_asked", f"last(_entry, true) OVER ({so_far}) AS _answer")
-        .where("_asked")
-        .selectExpr(*keys, f"_at AS {time}", "_answer.*")
+        union_all([events, carried_over])
+        .withColumn("_entry", F.last("_entry", ignorenulls=True).over(so_far))
+        .where("_is_asked")
+        .select(*keys, F.col("_at").alias(time), "_entry.*")
     )
     return lookup(rows, answers, [*keys, time])
 
 
-def _period(time: str, period: str) -> str:
-    starts = {"day": f"CAST({time} AS DATE)", "month": f"trunc(CAST({time} AS DATE), 'month')"}
-    return f"{starts[period]} AS _period"
+def with_position(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Add each row's `position` in time within its key, from 1, and the key's number of rows as `key_rows`.
 
+    The first row of each day leaves to count the key's other days, and brings the result back.
+    """
+    day = F.col(time).cast("date")
+    own_day = Window.partitionBy(key, "_day")
+    counted = rows.withColumn("_day", day).withColumns(
+        {"_number": F.row_number().over(own_day.orderBy(time)), "_day_rows": F.count("*").over(own_day)}
+    )
+    across_days = counted.withColumn("_day", F.when(F.col("_number") > 1, day)).withColumns(
+        {
+            "_earlier": F.sum("_day_rows").over(own_day.orderBy(time)) - F.col("_day_rows"),
+            "_all": F.sum("_day_rows").over(own_day),
+        }
+    )
+    return across_days.withColumn("_day", day).select(
+        *rows.columns,
+        (F.first("_earlier").over(own_day.orderBy(time)) + F.col("_number")).alias("position"),
+        F.first("_all").over(own_day.orderBy(time)).alias("key_rows"),
+    )
 
-def _across_periods(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY _period"
 
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add the structs `previous` and `next`: the adjacent rows of the same key, or null at either end.
 
-def _within_period(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}, _period ORDER BY {', '.join(order)}"
+    `order` must not tie within a key. The stretches are ranges of equal size, so they stay small even where a
+    key has all its rows on one day. Spark fixes the ranges once, and a retried task gets the same one again.
+    """
+    in_order = Window.partitionBy(key, "_stretch").orderBy(*order)
+    row = F.struct(*rows.columns)
+    neighbours = {"previous": F.lag(row).over(in_order), "next": F.lead(row).over(in_order)}
+    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    return (
+        rows.repartitionByRange(key, *order)
+        .withColumn("_stretch", F.spark_partition_id())
+        .withColumns(neighbours)
+        .withColumn("_stretch", F.when(is_inner, F.col("_stretch")))
+        .withColumns({name: F.coalesce(name, neighbour) for name, neighbour in neighbours.items()})
+        .drop("_stretch")
+    )

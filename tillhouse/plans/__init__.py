@@ -1 +1 @@
-"""Jobs that keep the lake's stored tables up to date."""
+"""Jobs that store the model in a lake and keep it current, and the `star` view of it that reports read."""

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model import dimensions
-from tillhouse.model.derived import Derived
+from tillhouse.model.bronze import to_raw
+from tillhouse.model.dimensions import continuous_calendar
 from tillhouse.model.silver import CLEANING, LINE_KEY, POS_CLEANING, clean
+from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import (
+    CALENDAR,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -29,43 +32,49 @@ from tillhouse.plans.lake import (
     raw_table,
 )
 from tillhouse.plans.silver import refresh_clean_table, upsert_raw_rows
+from tillhouse.plans.star import open_star
 from tillhouse.plans.steps import Outcome, require_success, run_together
+from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SALES_FEEDS, SHIPMENTS, WAREHOUSE, Feed
 
 
-def load_raw_tables(lake: Lake, source: Derived, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
-    """Create the raw tables from the archive. One that exists is kept, since a second copy would repeat rows."""
+def load_raw_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
+    """Append the archived rows that landed after those of each raw table's last load."""
 
     def load(feed: Feed) -> Outcome:
-        stored = lake.table(raw_table(feed)).latest()
-        if stored.exists:
+        stored, rows = lake.table(raw_table(feed)).latest(), archive.feed(feed)
+        if mark := stored.progress.get("landed_through"):
+            rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
+        (newest,) = rows.select(F.max("landed_at").cast("string")).first()
+        if not newest:
             return Outcome(raw_table(feed), stored, skipped=True)
-        return Outcome(raw_table(feed), stored.commit("load", source.raw(feed)))
+        appended = stored.commit("append", to_raw(rows, feed), progress={"landed_through": newest})
+        return Outcome(raw_table(feed), compact_crowded_days(appended))
 
     return require_success(run_together(lake.spark, {raw_table(feed): partial(load, feed) for feed in feeds}))
 
 
-def load_clean_tables(lake: Lake, source: Derived, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
+def load_clean_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
     """Upsert archived rows straight into the clean tables; the archive itself serves as the raw layer."""
 
     def load(feed: Feed) -> Outcome:
-        stored = upsert_raw_rows(lake.table(clean_table(feed)), source.raw(feed), CLEANING[feed.name])
-        return Outcome(clean_table(feed), stored, counts=stored.metrics)
+        stored = upsert_raw_rows(lake.table(clean_table(feed)), to_raw(archive.feed(feed), feed), CLEANING[feed.name])
+        return Outcome(clean_table(feed), compact_crowded_days(stored))
 
     return require_success(run_together(lake.spark, {clean_table(feed): partial(load, feed) for feed in feeds}))
 
 
 def load_star(
-    lake: Lake, source: Derived, feeds: Sequence[Feed] = FEEDS, tables: Sequence[str] = STAR_TABLES
+    lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS, tables: Sequence[str] = STAR_TABLES
 ) -> list[Outcome]:
     """Load `feeds` into the clean tables and refresh `tables` from them."""
-    load_clean_tables(lake, source, feeds)
+    load_clean_tables(lake, archive, feeds)
     return require_success(refresh_star(lake, tables))
 
 
 def _silver(spark: SparkSession, archive_dir: str, lake_dir: str | None, feed: Feed) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    load_raw_tables(lake, Derived(spark, archive_dir), [feed])
+    load_raw_tables(lake, Archive(spark, archive_dir), [feed])
     return as_doubles(refresh_clean_table(lake, CLEANING[feed.name]).snapshot.read())
 
 
@@ -73,7 +82,7 @@ def _gold(
     spark: SparkSession, archive_dir: str, lake_dir: str | None, feeds: Sequence[Feed], *tables: str
 ) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    load_star(lake, Derived(spark, archive_dir), feeds, tables)
+    load_star(lake, Archive(spark, archive_dir), feeds, tables)
     return as_doubles(lake.table(tables[-1]).read())
 
 
@@ -99,7 +108,7 @@ def silver_shipments(spark: SparkSession, archive_dir: str, lake_dir: str | None
 
 def silver_passthrough_columns(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each clean store line with the raw columns that no cleaning rule uses, taken from its winning row."""
-    raw = Derived(spark, archive_dir).raw(POS)
+    raw = to_raw(Archive(spark, archive_dir).feed(POS), POS)
     unused = POS_CLEANING.unused_columns(raw)
     return clean(raw, POS_CLEANING, carry=unused).select(*LINE_KEY, "row_no", *unused)
 
@@ -119,10 +128,10 @@ def gold_dim_date(spark: SparkSession, archive_dir: str, lake_dir: str | None =
     return _gold(spark, archive_dir, lake_dir, SALES_FEEDS, DIM_DATE)
 
 
-def dim_date_continuous(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dim_date_continuous(spark: SparkSession, path: str, lake_dir: str | None = None) -> DataFrame:
     """A date dimension without gaps, so that days without sales can be reported."""
-    calendar = dimensions.continuous_calendar(dimensions.date_dimension(Derived(spark, archive_dir).sales()))
-    return Lake(spark, lake_dir).table("gold_dim_date_continuous").overwrite(calendar).read()
+    calendar = continuous_calendar(open_star(spark, path).dates())
+    return Lake(spark, lake_dir).table(CALENDAR).overwrite(calendar).read()
 
 
 def gold_fact_sales(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:

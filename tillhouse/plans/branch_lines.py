@@ -2,10 +2,12 @@
 
 import logging
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named
+from tillhouse.functions.conditions import first_match
 from tillhouse.functions.csv_line import is_well_formed, split_fields, unquote
 from tillhouse.functions.times import parse_time
 from tillhouse.plans.lake import Lake
@@ -17,69 +19,80 @@ log = logging.getLogger(__name__)
 
 _LINES = "landing_lines"
 _BRANCH_BILLS = "bronze_branch_pos"
-_HAS_CONTENT = "line_no != 1 AND raw_line != ''"
-_WELL_FORMED = is_well_formed("raw_line")
-_FIELDS = split_fields("raw_line")
 
 
 def approved_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's well-formed lines, split by position into its approved columns. Further fields are dropped."""
-    fields = {name: unquote(f"get(fields, {position})") for position, name in enumerate(feed.columns)}
+    values = F.transform(F.slice("fields", 1, len(feed.columns)), unquote)
     return (
-        lines.where(f"feed = '{feed.name}' AND {_HAS_CONTENT} AND {_WELL_FORMED}")
-        .selectExpr("line_id", f"{_FIELDS} AS fields")
-        .select("line_id", *named(**fields))
+        _with_fields(lines.where(F.col("feed") == feed.name))
+        .select("line_id", values.alias("values"))
+        .select("line_id", *(F.get("values", position).alias(name) for position, name in enumerate(feed.columns)))
     )
 
 
 def load_lines(table: Table, lines: DataFrame, feed: Feed) -> Snapshot:
     """Append the approved fields of `lines` under the next `load_no`, and report the malformed lines."""
-    malformed = lines.where(f"feed = '{feed.name}' AND {_HAS_CONTENT} AND NOT {_WELL_FORMED}").count()
+    malformed = _data_lines(lines).where((F.col("feed") == feed.name) & ~is_well_formed(F.col("raw_line"))).count()
     log.info("%s: skipped %d malformed lines", feed.name, malformed)
     stored = table.latest()
     load_no = stored.progress.get("load_no", 0) + 1
-    rows = approved_fields(lines, feed).selectExpr("*", f"{load_no} AS load_no")
+    rows = approved_fields(lines, feed).withColumn("load_no", F.lit(load_no))
     return stored.commit("append", rows, progress={"load_no": load_no}, metrics={"malformed_lines": malformed})
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file, how many lines fit the feed's layout and how the others miss it."""
-    widths = " ".join(f"WHEN '{feed.name}' THEN {len(feed.columns)}" for feed in FEEDS)
+    line, expected, found = F.col("raw_line"), F.col("expected"), F.col("found")
+    widths = F.create_map(*chain.from_iterable((F.lit(feed.name), F.lit(len(feed.columns))) for feed in FEEDS))
+    field_counts = {"expected": widths[F.col("feed")], "found": F.when(is_well_formed(line), F.size(split_fields(line)))}
     status = first_match(
         {
-            "unsupported": "expected IS NULL",
-            "header": "line_no = 1",
-            "blank": "coalesce(raw_line, '') = ''",
-            "malformed": "found IS NULL",
-            "short": "found < expected",
-            "long": "found > expected",
+            "unsupported": expected.isNull(),
+            "header": F.col("line_no") == 1,
+            "blank": line.isNull() | (line == ""),
+            "malformed": found.isNull(),
+            "short": found < expected,
+            "long": found > expected,
         },
-        otherwise="'ok'",
+        otherwise="ok",
     )
     return (
-        lines.select("*", *named(expected=f"CASE feed {widths} END", found=f"if({_WELL_FORMED}, size({_FIELDS}), NULL)"))
-        .groupBy("file_id", "feed", *named(status=status))
-        .agg(*named(line_count="count(*)", first_line_no="min(line_no)"))
+        lines.withColumns(field_counts)
+        .groupBy("file_id", "feed", status.alias("status"))
+        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each field of each file, found in one pass over all files."""
+    value = F.col("value")
     values = (
-        lines.where(f"{_HAS_CONTENT} AND {_WELL_FORMED}")
-        .selectExpr("file_id", "feed", f"posexplode({_FIELDS}) AS (position, field)")
-        .selectExpr("file_id", "feed", "position + 1 AS field_no", f"nullif(trim({unquote('field')}), '') AS value")
+        _with_fields(lines)
+        .select("file_id", "feed", F.posexplode("fields").alias("position", "value"))
+        .withColumn("value", F.trim(unquote(value)))
+        .withColumn("value", F.when(value != "", value))
     )
     inferred_type = first_match(
         {
-            "empty": "count(value) = 0",
-            "bigint": r"bool_and(value RLIKE r'\A[+-]?[0-9]{1,18}\z')",
-            "double": r"bool_and(value RLIKE r'\A[+-]?[0-9]+(?:\.[0-9]+)?\z')",
-            "timestamp": f"count({parse_time('value')}) = count(value)",
+            "empty": F.count(value) == 0,
+            "bigint": F.bool_and(value.rlike(r"\A[+-]?[0-9]{1,18}\z")),
+            "double": F.bool_and(value.rlike(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z")),
+            "timestamp": F.count(parse_time(value)) == F.count(value),
         },
-        otherwise="'string'",
+        otherwise="string",
     )
-    return values.groupBy("file_id", "feed", "field_no").agg(*named(inferred_type=inferred_type))
+    field_no = (F.col("position") + 1).alias("field_no")
+    return values.groupBy("file_id", "feed", field_no).agg(inferred_type.alias("inferred_type"))
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    line = F.col("raw_line")
+    return _data_lines(lines).where(is_well_formed(line)).withColumn("fields", split_fields(line))
 
 
 def csv_scan_allow_list(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -96,12 +109,13 @@ def csv_file_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How many files suggest each type for each field, which shows where files of one feed disagree."""
     types = infer_field_types(Archive(spark, archive_dir).table(_LINES))
-    return types.groupBy("feed", "field_no", "inferred_type").agg(*named(file_count="count(*)"))
+    return types.groupBy("feed", "field_no", "inferred_type").agg(F.count("*").alias("file_count"))
 
 
 def schema_evolve(spark: SparkSession, archive_dir: str, approved_on: date = date(2024, 7, 1)) -> DataFrame:
     """Branch bills with the coupon code approved from `approved_on`; rows stored earlier read it as null."""
     table = Lake(spark).table(_BRANCH_BILLS)
-    load_lines(table, Archive(spark, archive_dir, until=approved_on).table(_LINES), POS)
-    load_lines(table, Archive(spark, archive_dir, since=approved_on).table(_LINES), POS.approving("coupon_code"))
+    earlier, later = Archive(spark, archive_dir).split([approved_on])
+    load_lines(table, earlier.table(_LINES), POS)
+    load_lines(table, later.table(_LINES), POS.approving("coupon_code"))
     return table.read().select("line_id", "load_no", "bill_no", "item_code", "rate", "coupon_code")

@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import named
+from tillhouse.functions.times import DAY_COLUMNS
 from tillhouse.model.bronze import to_raw
+from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.lake import Lake, raw_table
 from tillhouse.plans.steps import Outcome, run_together
@@ -29,13 +31,12 @@ def store_delivery(table: Table, delivery: Delivery, *, strict: bool = False) ->
     stored = table.latest()
     if stored.progress.get("stream_id", delivery.stream_id) != delivery.stream_id:
         raise LostCheckpointError(f"{table.path} belongs to stream {stored.progress['stream_id']}")
-    if not delivery.days or delivery.batch_id <= stored.progress.get("batch_id", -1):
+    if not delivery.is_new_to(stored):
         return
     raw = to_raw(delivery.rows, delivery.feed)
     if strict:
         refuse_junk_numbers(raw, delivery.feed)
-    progress = {"stream_id": delivery.stream_id, "batch_id": delivery.batch_id}
-    stored.commit("append", raw, progress=progress, metrics=delivery.counts)
+    compact_crowded_days(stored.commit("append", raw, progress=delivery.progress, metrics=delivery.counts))
 
 
 def start_ingest(
@@ -72,35 +73,31 @@ def ingest(
     on_stored: DeliveryListener | None = None,
 ) -> list[Outcome]:
     """Ingest what has landed, all feeds side by side. A feed that fails does not hold up the others."""
-    ingest_one = partial(_ingest_feed, lake, landing, strict=strict, on_stored=on_stored)
-    return run_together(lake.spark, {raw_table(feed): partial(ingest_one, feed) for feed in feeds})
 
+    def ingest_feed(feed: Feed) -> Outcome:
+        counts = Counter(rows_read=0, rows_dropped=0)
 
-def _ingest_feed(
-    lake: Lake, landing: Landing, feed: Feed, *, strict: bool, on_stored: DeliveryListener | None
-) -> Outcome:
-    counts = Counter(rows_read=0, rows_dropped=0)
+        def count(delivery: Delivery) -> None:
+            counts.update(delivery.counts)
+            if on_stored:
+                on_stored(delivery)
 
-    def count(delivery: Delivery) -> None:
-        counts.update(delivery.counts)
-        if on_stored:
-            on_stored(delivery)
+        if landing.has_files(feed):
+            start_ingest(lake, landing, feed, strict=strict, on_stored=count).awaitTermination()
+        name = raw_table(feed)
+        return Outcome(name, lake.table(name).latest(), skipped=not counts["rows_read"], counts=dict(counts))
 
-    if landing.has_files(feed):
-        start_ingest(lake, landing, feed, strict=strict, on_stored=count).awaitTermination()
-    name = raw_table(feed)
-    return Outcome(name, lake.table(name).latest(), skipped=not counts["rows_read"], counts=dict(counts))
+    return run_together(lake.spark, {raw_table(feed): partial(ingest_feed, feed) for feed in feeds})
 
 
 def ingest_report(outcomes: Sequence[Outcome]) -> DataFrame:
     """Per feed, what a successful `ingest` read and dropped, and how large the raw table was afterwards."""
     return union_all(
-        outcome.snapshot.read().selectExpr(
-            f"'{outcome.table.removeprefix('bronze_')}' AS feed",
-            f"{outcome.counts['rows_read']}L AS rows_read",
-            f"{outcome.counts['rows_dropped']}L AS rows_dropped",
-            "count(*) AS table_rows",
-            f"{len(outcome.snapshot.days)}L AS table_days",
+        outcome.snapshot.read().select(
+            F.lit(outcome.table.removeprefix("bronze_")).alias("feed"),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in outcome.counts.items()),
+            F.count("*").alias("table_rows"),
+            F.lit(len(outcome.snapshot.days)).cast("bigint").alias("table_days"),
         )
         for outcome in outcomes
     )
@@ -108,12 +105,9 @@ def ingest_report(outcomes: Sequence[Outcome]) -> DataFrame:
 
 def raw_partition_report(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Per feed and day, the stored rows, how many of them are not repeats, and when the last one landed."""
-    rows = union_all(
-        lake.table(raw_table(feed))
-        .read()
-        .selectExpr(f"'{feed.name}' AS feed", "year", "month", "day", "row_no", "landed_at")
-        for feed in feeds
-    )
-    return rows.groupBy("feed", "year", "month", "day").agg(
-        *named(row_count="count(*)", distinct_rows="count(DISTINCT row_no)", last_landed_at="max(landed_at)")
+    rows = union_all(lake.table(raw_table(feed)).read().withColumn("feed", F.lit(feed.name)) for feed in feeds)
+    return rows.groupBy("feed", *DAY_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("row_no").alias("distinct_rows"),
+        F.max("landed_at").alias("last_landed_at"),
     )

@@ -6,22 +6,22 @@ up equal to its definition in `tillhouse.model`, however late a row or a correct
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.keys import UNKNOWN
+from tillhouse.functions.numbers import total
 from tillhouse.functions.times import midnight
 from tillhouse.model import dimensions, facts
 from tillhouse.model.silver import LINE_KEY, both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
-from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.operators.merge import reconcile
 from tillhouse.operators.relational import lookup, restrict, union_all
 from tillhouse.plans.lake import (
+    CLEAN_TABLES,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -31,14 +31,12 @@ from tillhouse.plans.lake import (
     KPI_SUMMARY,
     STAR_TABLES,
     Lake,
-    clean_table,
 )
 from tillhouse.plans.steps import Outcome, Step, run_together
-from tillhouse.sources.feeds import FEEDS
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Changes, Snapshot, Table, days_of
 
-CLEAN_TABLES = _ONLINE, _POS, _WAREHOUSE, _SHIPMENTS = tuple(map(clean_table, FEEDS))
+_ONLINE, _POS, _WAREHOUSE, _SHIPMENTS = CLEAN_TABLES
 
 
 def _sales(online: Changes, pos: Changes, days: Collection[date] | None = None) -> DataFrame:
@@ -61,36 +59,34 @@ def _build_products(online: DataFrame, pos: DataFrame, warehouse: DataFrame) ->
 
 
 def _update_products(table: Table, progress: dict, online: Changes, pos: Changes, warehouse: Changes) -> Snapshot:
+    """Rank new names against the stored ones. Only a product whose own name lost a row is looked up afresh."""
     sold = _sales_delta(online, pos, "product_id", "product_description", "source_channel")
     stocked = warehouse.delta("product_id", "product_name")
-    with Scratch(table.spark) as scratch:
-        names = scratch.keep(dimensions.product_names(sold, stocked, "weight"))
-        return refresh_aggregate(
-            table,
-            ["product_id"],
-            combine=dimensions.product_dimension,
-            increments=names.where("weight > 0").drop("weight"),
-            withdrawn=names.where("weight < 0").drop("weight"),
-            whole_input=lambda: dimensions.product_names(_sales(online, pos), warehouse.current.read()),
-            progress=progress,
-        )
+    names = materialize(dimensions.product_names(sold, stocked).drop("source_channel"))
+    return refresh_aggregate(
+        table,
+        ["product_id"],
+        combine=dimensions.product_dimension,
+        increments=names.where(F.col("weight") > 0).drop("weight"),
+        withdrawn=names.where(F.col("weight") < 0).drop("weight"),
+        whole_input=lambda: dimensions.product_names(_sales(online, pos), warehouse.current.read()),
+        progress=progress,
+    )
 
 
 def _build_customers(online: DataFrame, pos: DataFrame) -> DataFrame:
-    return dimensions.customer_dimension(dimensions.customer_observations(both_channels(online, pos)))
+    return dimensions.customer_dimension(both_channels(online, pos))
 
 
 def _update_customers(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
-    """Rechain the affected customers. Their settled versions stand in for all their earlier sales."""
+    """Chain the affected customers' versions anew. Their settled versions stand in for all their earlier sales."""
     days = _unsettled_days(online, pos)
-    changed = _sales_delta(online, pos, "customer_id", "order_timestamp", *dimensions.ADDRESS, "row_no")
-    with Scratch(table.spark) as scratch:
-        affected = scratch.keep(changed.select("customer_id").where(f"customer_id != '{UNKNOWN}'").distinct())
-        recent = dimensions.customer_observations(restrict(_sales(online, pos, days), affected))
-        settled = restrict(table.read().where(f"valid_from < {midnight(min(days))}"), affected)
-        observations = scratch.keep(recent.union(settled.select(*recent.columns)))
-        wanted = dimensions.customer_versions(dimensions.address_changes(observations))
-        return reconcile(table, wanted, dimensions.CUSTOMER_VERSION_KEY, within=affected, progress=progress)
+    changed = _sales_delta(online, pos, *dimensions.OBSERVED_COLUMNS)
+    affected = materialize(changed.select("customer_id").where(F.col("customer_id") != UNKNOWN).distinct())
+    recent = dimensions.customer_observations(restrict(_sales(online, pos, days), affected))
+    settled = restrict(table.read().where(F.col("valid_from") < midnight(min(days))), affected)
+    wanted = dimensions.customer_rows(dimensions.address_versions(recent.union(settled.select(*recent.columns))))
+    return reconcile(table, wanted, dimensions.CUSTOMER_VERSION_KEY, within=affected, progress=progress)
 
 
 def _build_dates(online: DataFrame, pos: DataFrame) -> DataFrame:
@@ -99,7 +95,7 @@ def _build_dates(online: DataFrame, pos: DataFrame) -> DataFrame:
 
 def _update_dates(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
     days = _unsettled_days(online, pos)
-    settled = table.read().where(f"full_date < DATE '{min(days)}'")
+    settled = table.read().where(F.col("full_date") < midnight(min(days)))
     return table.overwrite(settled.union(dimensions.date_dimension(_sales(online, pos, days))), progress=progress)
 
 
@@ -116,46 +112,41 @@ def _affected_invoices(online: Changes, pos: Changes, shipments: Changes, custom
     ]
     if customers:
         starts = customers.delta(*dimensions.CUSTOMER_VERSION_KEY)
-        moves = starts.groupBy("customer_id").agg(*named(first_move="min(valid_from)"))
-        recent = _sales(online, pos, _unsettled_days(online, pos))
-        causes.append(lookup(recent, moves, ["customer_id"], "inner").where("order_timestamp >= first_move"))
+        moves = starts.groupBy("customer_id").agg(F.min("valid_from").alias("first_move"))
+        recent = lookup(_sales(online, pos, _unsettled_days(online, pos)), moves, ["customer_id"], "inner")
+        causes.append(recent.where(F.col("order_timestamp") >= F.col("first_move")))
     return union_all(cause.select("invoice_id") for cause in causes).distinct()
 
 
 def _update_sales(
     table: Table, progress: dict, online: Changes, pos: Changes, shipments: Changes, customers: Changes
 ) -> Snapshot:
-    with Scratch(table.spark) as scratch:
-        invoices = scratch.keep(_affected_invoices(online, pos, shipments, customers))
-        # A shipment may belong to an order of any age, but finding that order reads a single column.
-        searched = _sales(online, pos, None if shipments else _unsettled_days(online, pos))
-        days = days_of(restrict(searched, invoices)) | online.days | pos.days
-        lines = scratch.keep(restrict(_sales(online, pos, days), invoices).drop("product_description"))
-        wanted = facts.sales_fact(
-            lines,
-            restrict(shipments.current.read(), invoices),
-            restrict(customers.current.read(), lines.select("customer_id").distinct()),
-        )
-        return reconcile(table, wanted, facts.SALES_FACT_KEY, within=invoices, days=days, progress=progress)
+    invoices = materialize(_affected_invoices(online, pos, shipments, customers))
+    # A shipment may belong to an order of any age, but finding that order reads a single column.
+    searched = _sales(online, pos, None if shipments else _unsettled_days(online, pos))
+    days = days_of(restrict(searched, invoices)) | online.days | pos.days
+    lines = materialize(restrict(_sales(online, pos, days), invoices).drop("product_description"))
+    wanted = facts.sales_fact(
+        lines,
+        restrict(shipments.current.read(), invoices),
+        restrict(customers.current.read(), lines.select("customer_id").distinct()),
+    )
+    return reconcile(table, wanted, facts.SALES_FACT_KEY, within=invoices, days=days, progress=progress)
 
 
 def _update_inventory(table: Table, progress: dict, warehouse: Changes) -> Snapshot:
-    with Scratch(table.spark) as scratch:
-        changed = scratch.keep(warehouse.delta(*warehouse.current.schema.names))
-        wanted = facts.inventory_fact(changed.where("weight > 0"))
-        logs = changed.select("log_id")
-        return reconcile(table, wanted, ["log_id"], within=logs, days=warehouse.days, progress=progress)
+    changed = materialize(warehouse.delta(*warehouse.current.schema.names))
+    wanted = facts.inventory_fact(changed.where(F.col("weight") > 0))
+    logs = changed.select("log_id")
+    return reconcile(table, wanted, ["log_id"], within=logs, days=warehouse.days, progress=progress)
 
 
 def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: Changes) -> Snapshot:
     notices = shipments.delta("invoice_id", "ship_timestamp", "delivery_timestamp", "city", "country")
     buyers = sales.delta("invoice_id", "customer_key", "customer_id")
-    with Scratch(table.spark) as scratch:
-        invoices = scratch.keep(notices.select("invoice_id").union(buyers.select("invoice_id")).distinct())
-        wanted = facts.shipment_fact(
-            restrict(shipments.current.read(), invoices), restrict(sales.current.read(), invoices)
-        )
-        return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
+    invoices = materialize(notices.select("invoice_id").union(buyers.select("invoice_id")).distinct())
+    wanted = facts.shipment_fact(restrict(shipments.current.read(), invoices), restrict(sales.current.read(), invoices))
+    return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
 
 
 CUSTOMER_HISTORY = Step(DIM_CUSTOMER, (_ONLINE, _POS), _build_customers, _update_customers)
@@ -184,16 +175,16 @@ def refresh_star(lake: Lake, tables: Collection[str] = STAR_TABLES) -> list[Outc
     A failure ends the run after its phase, and the next run picks up the tables that are behind. The new
     state is released to readers only when all seven tables have reached it.
     """
-    pinned = {name: lake.table(name).latest() for name in (*CLEAN_TABLES, *STAR_TABLES)}
+    pinned = {name: lake.table(name).latest() for name in CLEAN_TABLES}
     outcomes = []
     for phase in _PHASES:
-        jobs = {step.table: partial(_run, step, lake, pinned) for step in phase if step.table in _needed(tables)}
+        jobs = {step.table: partial(step.run, lake, pinned) for step in phase if step.table in _needed(tables)}
         outcomes += run_together(lake.spark, jobs)
         if any(outcome.error for outcome in outcomes):
             return outcomes
         pinned |= {outcome.table: outcome.snapshot for outcome in outcomes}
     if len(outcomes) == len(STAR_TABLES):
-        lake.release({name: pinned[name] for name in STAR_TABLES})
+        lake.release(pinned)
     return outcomes
 
 
@@ -205,29 +196,22 @@ def _needed(tables: Collection[str]) -> set[str]:
     return needed
 
 
-def _run(step: Step, lake: Lake, pinned: dict[str, Snapshot]) -> Outcome:
-    outcome = step.run(lake, pinned)
-    return outcome if outcome.skipped else replace(outcome, snapshot=compact_crowded_days(outcome.snapshot))
-
-
-_CONTROL_TOTALS = {
-    DIM_PRODUCT: "count_if(source_system = 'WMS')",
-    DIM_CUSTOMER: "count_if(is_current)",
-    DIM_DATE: "count_if(is_weekend)",
-    FACT_SALES: "sum(total_amount)",
-    FACT_INVENTORY: "sum(qty_change)",
-    FACT_SHIPMENTS: "sum(delivery_days)",
-    KPI_SUMMARY: "sum(total_customers)",
-}
-
-
 def control_totals(outcomes: Sequence[Outcome]) -> DataFrame:
     """Per table of a successful refresh, its rows and one figure to reconcile against the sources."""
+    figures = {
+        DIM_PRODUCT: F.count_if(F.col("source_system") == "WMS"),
+        DIM_CUSTOMER: F.count_if("is_current"),
+        DIM_DATE: F.count_if("is_weekend"),
+        FACT_SALES: total("total_amount"),
+        FACT_INVENTORY: total("qty_change"),
+        FACT_SHIPMENTS: total("delivery_days"),
+        KPI_SUMMARY: total("total_customers"),
+    }
     return union_all(
-        outcome.snapshot.read().selectExpr(
-            f"'{outcome.table}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST(coalesce({_CONTROL_TOTALS[outcome.table]}, 0) AS DOUBLE) AS control_total",
+        outcome.snapshot.read().select(
+            F.lit(outcome.table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            figures[outcome.table].cast("double").alias("control_total"),
         )
         for outcome in outcomes
     )

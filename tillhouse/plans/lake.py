@@ -6,8 +6,18 @@ from tillhouse.model.bronze import raw_layout
 from tillhouse.model.silver import CLEANING
 from tillhouse.session import tune
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.table import Journal, Snapshot, Table
+from tillhouse.sources.files import Journal
+from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.table import Snapshot, Table
+
+
+def raw_table(feed: Feed) -> str:
+    return f"bronze_{feed.name}"
+
+
+def clean_table(feed: Feed) -> str:
+    return f"silver_{feed.name}"
+
 
 DIM_PRODUCT = "gold_dim_product"
 DIM_CUSTOMER = "gold_dim_customer"
@@ -17,21 +27,25 @@ FACT_INVENTORY = "gold_fact_inventory"
 FACT_SHIPMENTS = "gold_fact_shipments"
 KPI_SUMMARY = "gold_kpi_summary"
 
+CALENDAR = "gold_dim_date_continuous"
+DASHBOARD = "mart_dashboard"
+DAILY_REVENUE = "mart_daily_revenue"
+ORDER_STATUS = "mart_order_status"
+STOCK_LEVELS = "mart_stock_levels"
+QUARANTINE = "quality_quarantine"
+
+RAW_TABLES = tuple(map(raw_table, FEEDS))
+CLEAN_TABLES = tuple(map(clean_table, FEEDS))
 DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE)
 FACTS = (FACT_SALES, FACT_INVENTORY, FACT_SHIPMENTS)
 STAR_TABLES = (*DIMENSIONS, *FACTS, KPI_SUMMARY)
+OTHER_TABLES = (CALENDAR, DASHBOARD, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, QUARANTINE)
+TABLES = (*RAW_TABLES, *CLEAN_TABLES, *STAR_TABLES, *OTHER_TABLES)
 
-
-def raw_table(feed: Feed) -> str:
-    return f"bronze_{feed.name}"
-
-
-def clean_table(feed: Feed) -> str:
-    return f"silver_{feed.name}"
-
-
-_FEED_TABLES = {raw_table(feed): raw_layout(feed) for feed in FEEDS} | {
-    clean_table(feed): CLEANING[feed.name].ddl for feed in FEEDS
+_DAILY_TABLES = {*RAW_TABLES, *CLEAN_TABLES, *FACTS, ORDER_STATUS}
+_LAYOUTS = {
+    **{raw_table(feed): raw_layout(feed) for feed in FEEDS},
+    **{clean_table(feed): CLEANING[feed.name].ddl for feed in FEEDS},
 }
 
 
@@ -43,21 +57,14 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = tune(spark)
-        self.root = str(root).rstrip("/") if root else Scratch(spark).path
-        self._releases = self.journal("gold/_releases")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self._releases = Journal(spark, f"{self.root}/gold/_releases")
 
     def table(self, name: str, *, daily: bool = False, layout: str | None = None) -> Table:
-        """A table by name. The options are for tables of one's own; the lake knows those of its three layers."""
+        """A table by name. The options are for tables of one's own; the lake knows those of its `TABLES`."""
         layer, _, entity = name.partition("_")
-        return Table(
-            self.spark,
-            f"{self.root}/{layer}/{entity}",
-            daily=daily or name in _FEED_TABLES or name in FACTS,
-            layout=_FEED_TABLES.get(name, layout),
-        )
-
-    def journal(self, folder: str) -> Journal:
-        return Journal(self.spark, f"{self.root}/{folder}")
+        path = f"{self.root}/{layer}/{entity}"
+        return Table(self.spark, path, daily=daily or name in _DAILY_TABLES, layout=_LAYOUTS.get(name, layout))
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It lives as long as the tables that the stream feeds."""
@@ -70,16 +77,16 @@ class Lake:
         if not number or self._releases.read(number) != versions:
             self._releases.write(number + 1, versions)
 
-    def star(self) -> dict[str, Snapshot]:
-        """The star schema as of the last refresh in which every table succeeded; empty before the first."""
+    def released(self) -> dict[str, Snapshot]:
+        """The last star schema whose refresh was complete, with the clean tables that it was made from."""
         number = self._releases.last_number()
         versions = self._releases.read(number) if number else {}
         return {name: self.table(name).at(version) for name, version in versions.items()}
 
     def published(self) -> dict[str, Snapshot]:
-        """Everything there is to read: the latest raw and clean tables, and the released star schema."""
-        latest = {name: self.table(name).latest() for name in _FEED_TABLES}
-        return {name: snapshot for name, snapshot in latest.items() if snapshot.exists} | self.star()
+        """Everything there is to read: the released star schema, and the latest version of every other table."""
+        latest = {name: self.table(name).latest() for name in TABLES if name not in STAR_TABLES}
+        return {name: snapshot for name, snapshot in (self.released() | latest).items() if snapshot.exists}
 
     def register_views(self) -> list[str]:
         """Make the published tables queryable by name. A view keeps its version until the next call."""

@@ -5,18 +5,24 @@ close current versions and open new ones, and everything before the mark stays a
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.functions import first_match, named
-from tillhouse.functions.keys import customer_key
-from tillhouse.functions.times import BEGINNING_OF_TIME
-from tillhouse.model.derived import Derived
-from tillhouse.model.dimensions import ADDRESS, CUSTOMER_VERSION_KEY, address_changes, customer_observations
-from tillhouse.operators.history import same_values, with_validity
+from pyspark.sql import functions as F
+
+from tillhouse.functions.conditions import agrees_with, first_match
+from tillhouse.functions.keys import UNKNOWN
+from tillhouse.functions.times import BEGINNING_OF_TIME, midnight
+from tillhouse.model.dimensions import (
+    ADDRESS,
+    CUSTOMER_VERSION_KEY,
+    address_versions,
+    customer_observations,
+    customer_rows,
+)
 from tillhouse.operators.merge import apply_actions
-from tillhouse.operators.relational import latest_per_key, lookup, union_all
+from tillhouse.operators.relational import latest_per_key, lookup
 from tillhouse.plans.lake import DIM_CUSTOMER, Lake
+from tillhouse.plans.star import ArchiveStar
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Snapshot, Table
 
 
@@ -27,64 +33,45 @@ def inherited_customers(archive: Archive) -> DataFrame:
 
 def latest_version_start(dimension: DataFrame) -> DataFrame:
     """One row with the `high_water_mark`, up to which the dimension counts as complete."""
-    return dimension.selectExpr(f"coalesce(max(valid_from), {BEGINNING_OF_TIME}) AS high_water_mark")
-
-
-def new_observations(dimension: DataFrame, sales: DataFrame) -> DataFrame:
-    """The customer observations after the dimension's high-water mark."""
-    (mark,) = latest_version_start(dimension).selectExpr("CAST(high_water_mark AS STRING)").first()
-    return customer_observations(sales.where(f"order_timestamp > TIMESTAMP_NTZ '{mark}'"))
+    return dimension.select(F.coalesce(F.max("valid_from"), midnight(BEGINNING_OF_TIME)).alias("high_water_mark"))
 
 
-def classify_changes(dimension: DataFrame, observations: DataFrame) -> DataFrame:
-    """The address changes in `observations`, each with what it means for the dimension.
+def classify_changes(dimension: DataFrame, sales: DataFrame) -> DataFrame:
+    """The address versions that `sales` show after the dimension's mark, each with what it means for it.
 
-    A customer's first change is INSERT_NEW if the dimension has no current version of them, and IGNORE if it
-    only confirms that version. Every other change is UPDATE_INSERT.
+    A customer's first one is INSERT_NEW if the dimension has no current version of them, and IGNORE if it only
+    confirms that version. Every other one is UPDATE_INSERT.
     """
-    current = dimension.where("is_current").select(*CUSTOMER_VERSION_KEY, "customer_key", *ADDRESS)
-    standing = latest_per_key(current, ["customer_id"], ["valid_from", "customer_key"])
+    is_new = F.col("order_timestamp") > latest_version_start(dimension).scalar()
+    changes = address_versions(customer_observations(sales.where(is_new & (F.col("customer_id") != UNKNOWN))))
+    standing = latest_per_key(dimension.where("is_current"), ["customer_id"], ["valid_from", "customer_key"])
+    standing = standing.select("customer_id", F.struct("customer_key", *ADDRESS).alias("standing"))
+    is_first = F.col("is_first")
     op_type = first_match(
-        {
-            "INSERT_NEW": "is_first AND standing IS NULL",
-            "IGNORE": f"is_first AND {same_values(ADDRESS, 'standing')}",
-        },
-        otherwise="'UPDATE_INSERT'",
-    )
-    compared = lookup(
-        address_changes(observations), standing.selectExpr("customer_id", "struct(*) AS standing"), ["customer_id"]
-    )
-    return compared.select(
-        *CUSTOMER_VERSION_KEY,
-        *ADDRESS,
-        "source",
-        *named(op_type=op_type, old_customer_key="if(is_first, standing.customer_key, NULL)"),
+        {"INSERT_NEW": is_first & F.isnull("standing"), "IGNORE": is_first & agrees_with("standing", ADDRESS)},
+        otherwise="UPDATE_INSERT",
     )
+    verdict = {"op_type": op_type, "old_customer_key": F.when(is_first, F.col("standing.customer_key"))}
+    return lookup(changes, standing, ["customer_id"]).withColumns(verdict).drop("standing", "is_first")
 
 
-def merge_actions(dimension: DataFrame, classified: DataFrame) -> DataFrame:
-    """The merge source for classified changes: an INSERT per new version, an UPDATE per version to close.
+def merge_actions(dimension: DataFrame, sales: DataFrame) -> DataFrame:
+    """The merge source that brings the dimension up to `sales`: an INSERT per new version, an UPDATE per closed one.
 
     Every current version of a changed customer is closed, so one who had several ends up with exactly one.
     """
-    applied = classified.where("op_type != 'IGNORE'").select(*CUSTOMER_VERSION_KEY, *ADDRESS, "source")
-    opened = with_validity(applied, "customer_id").selectExpr(
-        "'INSERT' AS merge_action", f"{customer_key(*CUSTOMER_VERSION_KEY)} AS customer_key", "*"
-    )
-    moves = applied.groupBy("customer_id").agg(*named(valid_to="min(valid_from)"))
-    current = dimension.where("is_current").drop("valid_to", "is_current")
-    closed = lookup(current, moves, ["customer_id"], "inner")
-    return union_all([opened, closed.selectExpr("'UPDATE' AS merge_action", "*", "false AS is_current")])
+    opened = materialize(customer_rows(classify_changes(dimension, sales).where(F.col("op_type") != "IGNORE")))
+    moves = opened.groupBy("customer_id").agg(F.min("valid_from").alias("valid_to"), F.lit(False).alias("is_current"))
+    closed = lookup(dimension.where("is_current").drop("valid_to", "is_current"), moves, ["customer_id"], "inner")
+    inserts = opened.select(F.lit("INSERT").alias("merge_action"), "*")
+    return inserts.unionByName(closed.withColumn("merge_action", F.lit("UPDATE")))
 
 
+@scratch_scope()
 def extend_dimension(table: Table, sales: DataFrame) -> Snapshot:
     """Apply the sales after the stored dimension's mark, closing and opening versions in one commit."""
-    dimension = table.read()
-    with Scratch(table.spark) as scratch:
-        observations = scratch.keep(new_observations(dimension, sales))
-        classified = scratch.keep(classify_changes(dimension, observations))
-        actions = scratch.keep(merge_actions(dimension, classified))
-        return apply_actions(table, actions, ["customer_key"], updates=["valid_to", "is_current"])
+    actions = merge_actions(table.read(), sales)
+    return apply_actions(table, actions, ["customer_key"], updates=["valid_to", "is_current"])
 
 
 def high_water_mark(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -94,21 +81,21 @@ def high_water_mark(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def scd_op_types(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The customer changes since the inherited dimension's mark, classified as new, changed or to ignore."""
-    source = Derived(spark, archive_dir)
-    inherited = inherited_customers(source.archive)
-    return classify_changes(inherited, materialize(new_observations(inherited, source.sales())))
+    archive = Archive(spark, archive_dir)
+    changes = classify_changes(inherited_customers(archive), ArchiveStar(archive).sales())
+    return changes.select(*CUSTOMER_VERSION_KEY, *ADDRESS, "source", "op_type", "old_customer_key")
 
 
 def scd_merge_source(spark: SparkSession, archive_dir: str) -> DataFrame:
     """A preview of the merge: the versions that it would close and open in the inherited dimension."""
-    inherited = inherited_customers(Archive(spark, archive_dir))
-    return merge_actions(inherited, materialize(scd_op_types(spark, archive_dir)))
+    archive = Archive(spark, archive_dir)
+    return merge_actions(inherited_customers(archive), ArchiveStar(archive).sales())
 
 
 def scd_merge_conditional(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The inherited dimension after the merge. `legacy_key` marks the rows that it had before."""
-    source = Derived(spark, archive_dir)
-    table = Lake(spark).table(DIM_CUSTOMER)
-    inherited = table.overwrite(inherited_customers(source.archive)).read()
-    old_keys = inherited.selectExpr("customer_key", "customer_key AS legacy_key")
-    return old_keys.join(extend_dimension(table, source.sales()).read(), "customer_key", "right")
+    archive, table = Archive(spark, archive_dir), Lake(spark).table(DIM_CUSTOMER)
+    inherited = table.overwrite(inherited_customers(archive)).read()
+    extended = extend_dimension(table, ArchiveStar(archive).sales()).read()
+    old_keys = inherited.select("customer_key", F.col("customer_key").alias("legacy_key"))
+    return old_keys.join(extended, "customer_key", "right")

@@ -2,121 +2,125 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named
-from tillhouse.functions.numbers import as_doubles
+from tillhouse.functions.conditions import all_of, first_match
+from tillhouse.functions.numbers import as_doubles, total
 from tillhouse.functions.text import canonical
-from tillhouse.functions.times import days_between
-from tillhouse.model.derived import Derived
-from tillhouse.model.silver import POS_CLEANING
+from tillhouse.functions.times import DAY_COLUMNS, days_between, partition_date
+from tillhouse.model.silver import POS_CLEANING, From
 from tillhouse.operators.compaction import folder_sizes
-from tillhouse.operators.relational import union_all
 from tillhouse.plans.backfill import load_raw_tables
-from tillhouse.plans.lake import FACT_SALES, Lake
+from tillhouse.plans.lake import FACT_SALES, TABLES, Lake
 from tillhouse.plans.silver import refresh_clean_table, replay_period
+from tillhouse.plans.star import ArchiveStar
+from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import POS
-from tillhouse.sources.table import PARTITION_COLUMNS, PARTITION_DATE, Snapshot, Table
-
-
-def commit_history(table: Table, commits: int = 5) -> DataFrame:
-    """The table's last commits with the files that each added, beside its current version and file count."""
-    current = table.latest()
-    if not current.exists:
-        raise FileNotFoundError(f"there is no table at {table.path}")
-    active_files = folder_sizes(current, current.folders).selectExpr("coalesce(sum(files), 0)").scalar()
-    lines = []
-    for version in range(current.version, max(current.version - commits, 0), -1):
-        note = table.journal.read(version)
-        added = table.at(version).folders - table.at(version - 1).folders
-        lines.append(
-            folder_sizes(current, added).selectExpr(
-                f"{version}L AS version",
-                f"'{note['operation']}' AS operation",
-                f"TIMESTAMP '{note['committed_at']}' AS committed_at",
-                "coalesce(sum(files), 0) AS files_added",
-                f"{current.version}L AS current_version",
-            )
+from tillhouse.sources.table import Snapshot
+
+
+def commit_history(current: Snapshot, commits: int = 5) -> DataFrame:
+    """A table's last commits with the partitions that each changed, beside its current version and file count."""
+    snapshots = [current.table.at(version) for version in range(max(current.version - commits, 0), current.version + 1)]
+    entries = [
+        F.struct(
+            F.lit(after.version).cast("bigint").alias("version"),
+            F.lit(after.operation).cast("string").alias("operation"),
+            F.lit(after.committed_at).cast("timestamp").alias("committed_at"),
+            F.lit(len({folder.day for folder in before.folders ^ after.folders})).alias("partitions_changed"),
         )
-    return union_all(lines).withColumn("active_files", active_files)
+        for before, after in list(pairwise(snapshots)) or [(current, current)]
+    ]
+    files = folder_sizes(current, current.folders).select(total("files").alias("active_files"))
+    return files.select(F.inline(F.array(entries)), F.lit(current.version).cast("bigint").alias("current_version"), "*")
 
 
-def version_diff(table: Table, older: int, newer: int, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def version_diff(older: Snapshot, newer: Snapshot, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys that were inserted, deleted or updated in `columns`, with their old and new values.
 
     Folders that both versions share are not read.
     """
-    rows = table.at(newer).since(older).signed_rows(*keys, *columns)
+    weight = F.col("weight")
     values = {
-        f"{side}_{name}": f"max(if(weight = {weight}, {name}, NULL))"
+        f"{side}_{name}": F.max(F.when(weight == sign, F.col(name)))
         for name in columns
-        for side, weight in (("old", -1), ("new", 1))
+        for side, sign in (("old", -1), ("new", 1))
     }
-    differs = " OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in columns)
-    change_type = first_match({"inserted": "weight > 0", "deleted": "weight < 0", "updated": differs})
+    is_unchanged = all_of(F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in columns)
+    change_type = first_match({"inserted": weight > 0, "deleted": weight < 0, "updated": ~is_unchanged})
     return (
-        rows.groupBy(*keys)
-        .agg(*named(**values, weight="sum(weight)"))
-        .selectExpr(*keys, f"{change_type} AS change_type", *values)
-        .where("change_type IS NOT NULL")
+        newer.since(older.version)
+        .signed_rows()
+        .groupBy(*keys)
+        .agg(F.sum(weight).alias("weight"), *(value.alias(name) for name, value in values.items()))
+        .select(*keys, change_type.alias("change_type"), *values)
+        .where(F.col("change_type").isNotNull())
     )
 
 
-def expired_folders(table: Table, oldest_needed: int) -> list[str]:
-    """Paths that no version from `oldest_needed` on refers to, for a retention job to delete.
+def expired_folders(lake: Lake, name: str, kept_versions: int) -> list[str]:
+    """Paths of a table that are no longer needed, for a retention job to delete.
 
-    Ask while the table's writer is idle, because the folders of an unfinished write are listed too.
+    Needed are the last `kept_versions`, the released version, and whatever another table has yet to catch up
+    with. Ask while the table's writer is idle, because the folders of an unfinished write are listed too.
     """
-    versions = range(oldest_needed, table.journal.last_number() + 1)
-    needed = table.latest().folders.union(*(table.at(version).folders for version in versions))
-    present = table.directory.glob("write_id=*/year=*/month=*/day=*" if table.daily else "write_id=*")
-    return [f"{table.path}/{path}" for path in sorted(set(present) - {folder.path for folder in needed})]
+    table = lake.table(name)
+    latest = table.latest().version
+    readers = [lake.table(other).latest().progress.get(name, latest) for other in TABLES]
+    released = [snapshot.version for other, snapshot in lake.released().items() if other == name]
+    oldest = max(min(latest, latest - kept_versions + 1, *readers, *released), 0)
+    needed = {folder for version in range(oldest, latest + 1) for folder in table.at(version).folders}
+    return sorted(f"{table.path}/{folder.path}" for folder in table.written_folders() - needed)
 
 
 def sales_compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per day of the sales fact, control figures after a compaction and the files before and after it."""
     report = (
         after.read()
-        .groupBy(*PARTITION_COLUMNS)
+        .groupBy(*DAY_COLUMNS)
         .agg(
-            *named(
-                line_count="count(*)",
-                orders="count(DISTINCT invoice_id)",
-                cities="count(DISTINCT city)",
-                revenue="sum(total_amount)",
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("invoice_id").alias("orders"),
+            F.count_distinct("city").alias("cities"),
+            F.sum("total_amount").alias("revenue"),
         )
-        .selectExpr("*", f"{PARTITION_DATE} AS partition_date")
+        .withColumn("folder_day", partition_date())
     )
     for name, snapshot in (("files_before", before), ("files_after", after)):
-        files = folder_sizes(snapshot, snapshot.folders).groupBy("partition_date")
-        report = report.join(files.agg(*named(**{name: "sum(files)"})), "partition_date")
-    return as_doubles(report.drop("partition_date"))
+        files = folder_sizes(snapshot, snapshot.folders).groupBy("folder_day").agg(F.sum("files").alias(name))
+        report = report.join(files, "folder_day")
+    return as_doubles(report.drop("folder_day"))
 
 
 def daily_sales_between(sales: Snapshot, first: date, last: date) -> DataFrame:
     """Lines, units and revenue per day and channel. Partitions outside the range are not even listed."""
-    totals = named(line_count="count(*)", units="sum(quantity)", revenue="sum(total_amount)")
     lines = sales.read(days_between(first, last))
-    return as_doubles(lines.groupBy(*PARTITION_COLUMNS, "source_channel").agg(*totals))
+    totals = lines.groupBy(*DAY_COLUMNS, "source_channel").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
+    )
+    return as_doubles(totals)
 
 
 def scan_partition_range(
     spark: SparkSession, archive_dir: str, first: date = date(2024, 12, 20), last: date = date(2025, 1, 10)
 ) -> DataFrame:
     """Store the sales fact by day, then report the days from `first` to `last` out of it."""
-    stored = Lake(spark).table(FACT_SALES).overwrite(Derived(spark, archive_dir).sales_fact())
+    stored = Lake(spark).table(FACT_SALES).overwrite(ArchiveStar(Archive(spark, archive_dir)).sales_fact())
     return daily_sales_between(stored, first, last)
 
 
 def replay_from_bronze(
     spark: SparkSession, archive_dir: str, first: date = date(2024, 10, 1), last: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Store revenue per month and city, after one period was cleaned again with cities in upper case."""
+    """The stores' revenue per month and city, after one period was cleaned again with cities in upper case."""
     lake = Lake(spark)
-    load_raw_tables(lake, Derived(spark, archive_dir), [POS])
+    load_raw_tables(lake, Archive(spark, archive_dir), [POS])
     refresh_clean_table(lake, POS_CLEANING)
-    replayed = replay_period(lake, POS_CLEANING.corrected(city=canonical("store_city")), first, last)
-    totals = named(line_count="count(*)", revenue="sum(total_amount)")
-    return as_doubles(replayed.read().groupBy("year", "month", "city").agg(*totals))
+    replayed = replay_period(lake, POS_CLEANING.corrected(city=From("store_city", canonical)), first, last).read()
+    totals = replayed.groupBy("year", "month", "city").agg(
+        F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue")
+    )
+    return as_doubles(totals)

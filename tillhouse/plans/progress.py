@@ -1,10 +1,10 @@
 """Questions about loaders that track their progress by a time mark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-from tillhouse.functions.times import BEGINNING_OF_TIME
-from tillhouse.model.derived import Derived
+from tillhouse.functions.times import BEGINNING_OF_TIME, midnight
+from tillhouse.model.bronze import to_raw
 from tillhouse.operators.relational import latest_per_key, lookup, union_all
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, SALES_FEEDS, Feed
@@ -15,26 +15,26 @@ def unread_rows(ledger: DataFrame, deliveries: dict[Feed, DataFrame]) -> DataFra
 
     The latest note stands even if an earlier one reached further, because that is how a reload is asked for.
     """
-    known = ", ".join(f"'{feed.name}'" for feed in deliveries)
-    notes = ledger.where(f"feed IN ({known})").select("consumer", "feed", "read_through", "saved_at")
-    marks = latest_per_key(notes, ["consumer", "feed"], ["saved_at", "read_through"]).drop("saved_at")
-    arrivals = (
-        union_all(rows.selectExpr(f"'{feed.name}' AS feed", "landed_at", "row_no") for feed, rows in deliveries.items())
-        .groupBy("feed", "landed_at")
-        .agg(*named(row_count="count(*)", row_no="min(row_no)"))
+    notes = ledger.where(F.col("feed").isin([feed.name for feed in deliveries]))
+    standing = latest_per_key(notes, ["consumer", "feed"], ["saved_at", "read_through"])
+    arrivals = union_all(
+        rows.select(F.lit(feed.name).alias("feed"), "landed_at", "row_no") for feed, rows in deliveries.items()
     )
-    unread = arrivals.join(marks, "feed").where("read_through IS NULL OR landed_at > read_through")
-    return (
-        union_all([marks, unread])
-        .groupBy(*marks.columns)
-        .agg(
-            *named(
-                has_updates="count(landed_at) > 0",
-                new_rows="coalesce(sum(row_count), 0)",
-                first_new_row_no="min(row_no)",
-                next_read_through="coalesce(max(landed_at), read_through)",
-            )
-        )
+    # A feed has one mark per loader, a number that does not grow with the data, and is read once for all of them.
+    unread = (
+        arrivals.join(standing.select("feed", "read_through").distinct(), "feed")
+        .where(F.isnull("read_through") | (F.col("landed_at") > F.col("read_through")))
+        .groupBy("feed", "read_through")
+        .agg(F.count("*").alias("rows"), F.min("row_no").alias("first_new_row_no"), F.max("landed_at").alias("newest"))
+    )
+    return lookup(standing, unread, ["feed", "read_through"]).select(
+        "consumer",
+        "feed",
+        "read_through",
+        F.col("rows").isNotNull().alias("has_updates"),
+        F.coalesce("rows", F.lit(0)).alias("new_rows"),
+        "first_new_row_no",
+        F.coalesce("newest", "read_through").alias("next_read_through"),
     )
 
 
@@ -43,26 +43,23 @@ def late_rows_by_load(raw_tables: dict[Feed, DataFrame]) -> DataFrame:
 
     The mark is the greatest event time that any of the feeds delivered on an earlier day.
     """
+    load_date = F.col("landed_at").cast("date").alias("load_date")
     rows = union_all(
-        raw.selectExpr("CAST(landed_at AS DATE) AS load_date", f"'{feed.name}' AS feed", f"{feed.time_column} AS at")
+        raw.select(load_date, F.lit(feed.name).alias("feed"), F.col(feed.time_column).alias("event_time"))
         for feed, raw in raw_tables.items()
     )
     # One row per calendar day, so the unpartitioned window and the broadcast are both small.
-    earlier = "ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marks = (
-        rows.groupBy("load_date")
-        .agg(*named(newest="max(at)"))
-        .selectExpr("load_date", f"coalesce(max(newest) OVER ({earlier}), {BEGINNING_OF_TIME}) AS high_water_mark")
-    )
+    earlier_loads = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.coalesce(F.max("newest").over(earlier_loads), midnight(BEGINNING_OF_TIME))
+    loads = rows.groupBy("load_date").agg(F.max("event_time").alias("newest"))
+    is_late = F.col("event_time") <= F.col("high_water_mark")
     return (
-        rows.join(marks.hint("broadcast"), "load_date")
+        rows.join(F.broadcast(loads.select("load_date", mark.alias("high_water_mark"))), "load_date")
         .groupBy("load_date", "feed", "high_water_mark")
         .agg(
-            *named(
-                accepted_rows="count_if(at > high_water_mark)",
-                late_rows="count_if(at <= high_water_mark)",
-                oldest_late="min(if(at <= high_water_mark, at, NULL))",
-            )
+            F.count_if(~is_late).alias("accepted_rows"),
+            F.count_if(is_late).alias("late_rows"),
+            F.min(F.when(is_late, F.col("event_time"))).alias("oldest_late"),
         )
     )
 
@@ -75,5 +72,5 @@ def changed_sources(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def late_data_policy(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How many sales rows a high-water mark would pass over, load by load."""
-    source = Derived(spark, archive_dir)
-    return late_rows_by_load({feed: source.raw(feed) for feed in SALES_FEEDS})
+    archive = Archive(spark, archive_dir)
+    return late_rows_by_load({feed: to_raw(archive.feed(feed), feed) for feed in SALES_FEEDS})

@@ -5,10 +5,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import days_between
+from tillhouse.functions.times import date_parts, days_between
 from tillhouse.model.silver import CLEANING, Cleaning, clean
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import outranks, upsert
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.lake import Lake, clean_table, raw_table
 from tillhouse.plans.steps import Outcome, Step, run_together
@@ -26,15 +27,15 @@ def upsert_raw_rows(
 ) -> Snapshot:
     """Clean `raw` and merge it into `table`. `days` are those of `raw`, if the caller knows them.
 
-    A stored row gives way only to one of greater precedence, so batches may come twice or out of order.
+    A stored row gives way only to one of greater precedence, so batches may come twice or out of order. A key
+    that can move to another day is looked for in the whole table, so it is never stored twice.
     """
     if not rules.key_fixes_day:
         days = None
     elif days is None and table.latest().folders:
-        days = days_of(raw)
-    new, old = (", ".join(f"{side}.{name}" for name in rules.precedence) for side in ("new", "old"))
-    newer = f"struct({new}) > struct({old})"
-    return upsert(table, _cleaned(rules, raw), rules.key, update_if=newer, days=days, progress=progress)
+        days = days_of(raw.withColumns(date_parts(rules.feed.time_column)))
+    rows = _cleaned(rules, raw)
+    return upsert(table, rows, rules.sort_key, update_if=outranks(rules.precedence), days=days, progress=progress)
 
 
 def refresh_clean_table(lake: Lake, rules: Cleaning) -> Outcome:
@@ -61,8 +62,10 @@ def replay_period(lake: Lake, rules: Cleaning, first: date, last: date) -> Snaps
     if not rules.key_fixes_day:
         raise ValueError(f"a key of feed {rules.feed.name} can move between days, so no period stands alone")
     days = days_between(first, last)
-    raw = lake.table(raw_table(rules.feed)).read(days)
-    return lake.table(clean_table(rules.feed)).overwrite(_cleaned(rules, raw), days)
+    raw, table = lake.table(raw_table(rules.feed)).latest(), lake.table(clean_table(rules.feed))
+    if lost := (table.latest().days & days) - raw.days:
+        raise ValueError(f"the raw table of feed {rules.feed.name} lacks {min(lost)}, so a replay would empty that day")
+    return table.overwrite(_cleaned(rules, raw.read(days)), days)
 
 
 def cleaning_report(outcomes: Sequence[Outcome]) -> DataFrame:
@@ -70,13 +73,13 @@ def cleaning_report(outcomes: Sequence[Outcome]) -> DataFrame:
 
     def line(outcome: Outcome) -> DataFrame:
         # A first load merges with nothing and so has no counts: all its rows are inserts.
-        inserted = 0 if outcome.skipped else outcome.counts.get("inserted", "count(*)")
-        return outcome.snapshot.read().selectExpr(
-            f"'{outcome.table}' AS table_name",
-            f"{outcome.skipped} AS skipped",
-            f"CAST({inserted} AS BIGINT) AS rows_inserted",
-            f"{outcome.counts.get('updated', 0)}L AS rows_updated",
-            "count(*) AS table_rows",
+        inserted = 0 if outcome.skipped else outcome.counts.get("inserted", F.count("*"))
+        return outcome.snapshot.read().select(
+            F.lit(outcome.table).alias("table_name"),
+            F.lit(outcome.skipped).alias("skipped"),
+            F.lit(inserted).cast("bigint").alias("rows_inserted"),
+            F.lit(outcome.counts.get("updated", 0)).cast("bigint").alias("rows_updated"),
+            F.count("*").alias("table_rows"),
         )
 
     return union_all(map(line, outcomes))

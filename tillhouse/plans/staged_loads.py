@@ -1,48 +1,41 @@
 """Backfills in several loads, reporting the stored tables as they stood after each.
 
 A load ends where a cut-off day begins, and the last load takes the rest. These jobs answer "what did the
-lake say back then", and they exercise the same incremental merges that run in production.
+lake say back then", with the same incremental merges that run in production.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.derived import Derived
 from tillhouse.model.facts import CUSTOMER_VERSION
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.operators.compaction import compact
 from tillhouse.operators.relational import union_all
-from tillhouse.plans.backfill import load_clean_tables, load_star
+from tillhouse.plans.backfill import load_clean_tables, load_raw_tables, load_star
 from tillhouse.plans.gold import control_totals, refresh_star
 from tillhouse.plans.lake import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALES, Lake, raw_table
 from tillhouse.plans.maintenance import commit_history, version_diff
 from tillhouse.plans.steps import require_success
+from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SALES_FEEDS, SHIPMENTS, WAREHOUSE, Feed
 
 MID_YEAR = date(2024, 7, 1)
 QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), MID_YEAR, date(2024, 10, 1), date(2025, 1, 1))
 
 
-def split_archive(spark: SparkSession, archive_dir: str, cutoffs: Sequence[date]) -> list[Derived]:
-    """The archive cut by landing time into one more part than there are `cutoffs`."""
-    periods = pairwise([None, *cutoffs, None])
-    return [Derived(spark, archive_dir, since=since, until=until) for since, until in periods]
-
-
 def numbered(reports: Iterable[DataFrame], counter: str) -> DataFrame:
     """The reports one below the other, told apart by a first column that counts them from 1."""
-    return union_all(report.selectExpr(f"{no} AS {counter}", "*") for no, report in enumerate(reports, 1))
+    return union_all(report.select(F.lit(number).alias(counter), "*") for number, report in enumerate(reports, 1))
 
 
-def _after_each(spark: SparkSession, table: str, loads: Sequence[tuple[Derived, Sequence[Feed]]]) -> DataFrame:
+def _after_each(spark: SparkSession, table: str, loads: Sequence[tuple[Archive, Sequence[Feed]]]) -> DataFrame:
     lake, states = Lake(spark), []
-    for source, feeds in loads:
-        load_star(lake, source, feeds, [table])
+    for part, feeds in loads:
+        load_star(lake, part, feeds, [table])
         states.append(lake.table(table).read())
     return numbered(states, "load_no")
 
@@ -51,28 +44,28 @@ def gold_dim_customer_incremental(
     spark: SparkSession, archive_dir: str, cutoffs: Sequence[date] = (date(2024, 5, 1), date(2024, 11, 1))
 ) -> DataFrame:
     """The customer dimension after each load. Late sales split versions, and corrections remove them."""
-    parts = split_archive(spark, archive_dir, cutoffs)
+    parts = Archive(spark, archive_dir).split(cutoffs)
     return _after_each(spark, DIM_CUSTOMER, [(part, SALES_FEEDS) for part in parts])
 
 
 def dim_product_incremental(spark: SparkSession, archive_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """The catalogue at `cutoff`, after the web shop alone has caught up, and after the other systems have."""
-    early, rest = split_archive(spark, archive_dir, [cutoff])
+    early, rest = Archive(spark, archive_dir).split([cutoff])
     loads = [(early, [ONLINE, POS, WAREHOUSE]), (rest, [ONLINE]), (rest, [POS, WAREHOUSE])]
     return _after_each(spark, DIM_PRODUCT, loads)
 
 
 def fact_sales_incremental(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
     """Monthly sales per channel and city at `cutoff`, with the later sales, and with the later shipments."""
-    early, rest = split_archive(spark, archive_dir, [cutoff])
+    early, rest = Archive(spark, archive_dir).split([cutoff])
     loads = [(early, [*SALES_FEEDS, SHIPMENTS]), (rest, SALES_FEEDS), (rest, [SHIPMENTS])]
-    totals = named(
-        line_count="count(*)",
-        customer_versions=f"count(DISTINCT {', '.join(CUSTOMER_VERSION)})",
-        revenue="sum(total_amount)",
-    )
     states = _after_each(spark, FACT_SALES, loads)
-    return as_doubles(states.groupBy("load_no", "year", "month", "source_channel", "city").agg(*totals))
+    totals = states.groupBy("load_no", "year", "month", "source_channel", "city").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct(*CUSTOMER_VERSION).alias("customer_versions"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    return as_doubles(totals)
 
 
 def gold_layer_run(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
@@ -81,7 +74,7 @@ def gold_layer_run(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEA
     The second refresh breaks off after the dimensions and is started again, as it would be after an outage.
     """
     lake = Lake(spark)
-    early, rest = split_archive(spark, archive_dir, [cutoff])
+    early, rest = Archive(spark, archive_dir).split([cutoff])
     first = load_star(lake, early)
     load_star(lake, rest, FEEDS, DIMENSIONS)
     resumed = require_success(refresh_star(lake))
@@ -91,18 +84,14 @@ def gold_layer_run(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEA
 
 def silver_version_diff(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
     """The online lines that rows landing from `cutoff` on inserted, or gave another price or customer."""
-    lake = Lake(spark)
-    before, after = (
-        load_clean_tables(lake, part, [ONLINE])[0].snapshot for part in split_archive(spark, archive_dir, [cutoff])
-    )
-    changes = version_diff(after.table, before.version, after.version, LINE_KEY, ["unit_price", "customer_id"])
-    return as_doubles(changes)
+    lake, parts = Lake(spark), Archive(spark, archive_dir).split([cutoff])
+    before, after = (load_clean_tables(lake, part, [ONLINE])[0].snapshot for part in parts)
+    return as_doubles(version_diff(before, after, LINE_KEY, ["unit_price", "customer_id"]))
 
 
 def table_history(spark: SparkSession, archive_dir: str, cutoffs: Sequence[date] = QUARTER_STARTS) -> DataFrame:
     """The last five commits of the raw online table, after one append per load and a compaction."""
-    table = Lake(spark).table(raw_table(ONLINE))
-    for part in split_archive(spark, archive_dir, cutoffs):
-        table.append(part.raw(ONLINE))
-    compact(table.latest())
-    return commit_history(table).drop("committed_at")
+    lake = Lake(spark)
+    for part in Archive(spark, archive_dir).split(cutoffs):
+        load_raw_tables(lake, part, [ONLINE])
+    return commit_history(compact(lake.table(raw_table(ONLINE)).latest())).drop("committed_at")

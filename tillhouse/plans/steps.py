@@ -8,7 +8,9 @@ from dataclasses import dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.plans.lake import Lake
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,12 @@ class Step:
     build: Callable[..., DataFrame]
     update: Callable[..., Snapshot] | None = None
 
+    @scratch_scope()
     def run(self, lake: Lake, pinned: dict[str, Snapshot] | None = None) -> Outcome:
-        """Catch up with the `pinned` input versions, or the latest ones. Unchanged inputs cost no Spark job.
+        """Catch up with the `pinned` input versions, or the latest ones, and compact the days that need it.
 
-        The input versions are saved in the same commit as the rows, so no stop can separate the two.
+        Unchanged inputs cost no Spark job. The input versions are saved in the same commit as the rows, so no
+        stop can separate the two.
         """
         inputs = {name: pinned[name] if pinned else lake.table(name).latest() for name in self.inputs}
         progress = {name: snapshot.version for name, snapshot in inputs.items()}
@@ -58,13 +62,13 @@ class Step:
         changes = [snapshot.since(stored.progress.get(name, 0)) for name, snapshot in inputs.items()]
         if stored.exists and not any(changes):
             return Outcome(self.table, stored, skipped=True)
-        if stored.exists and self.update:
+        if stored.folders and self.update:
             updated = self.update(table, progress, *changes)
         else:
             rows = self.build(*(snapshot.read() for snapshot in inputs.values()))
             updated = table.overwrite(rows, progress=progress)
         log.info("%s is at version %d %s", self.table, updated.version, updated.metrics)
-        return Outcome(self.table, updated, counts=updated.metrics)
+        return Outcome(self.table, compact_crowded_days(updated), counts=updated.metrics)
 
 
 def run_together(spark: SparkSession, jobs: dict[str, Callable[[], Outcome]]) -> list[Outcome]:
@@ -74,7 +78,7 @@ def run_together(spark: SparkSession, jobs: dict[str, Callable[[], Outcome]]) ->
         try:
             return jobs[table]()
         except Exception as error:
-            log.error("%s failed: %s", table, error)
+            log.exception("%s failed", table)
             return Outcome(table, error=error)
 
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

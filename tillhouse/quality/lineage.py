@@ -1,16 +1,18 @@
 """The lineage funnel: how many rows each table holds on the way from landing to the star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.model.derived import Derived
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.backfill import load_raw_tables
 from tillhouse.plans.gold import refresh_star
-from tillhouse.plans.lake import DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, Lake, clean_table, raw_table
+from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, RAW_TABLES, Lake
 from tillhouse.plans.silver import refresh_clean_tables
 from tillhouse.plans.steps import require_success
+from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.scratch import materialize
 
 _GOLD_TABLES = (DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES, FACT_INVENTORY)
 
@@ -21,7 +23,7 @@ def row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
     Dimensions describe the rows that flow through the funnel, so the gold total is that of the facts.
     """
     tables = {f"landing_{feed.name}": rows for feed, rows in landed.items()}
-    for name in (*map(raw_table, FEEDS), *map(clean_table, FEEDS), *_GOLD_TABLES):
+    for name in (*RAW_TABLES, *CLEAN_TABLES, *_GOLD_TABLES):
         stored = lake.table(name).latest()
         if stored.exists:
             tables[name] = stored.read()
@@ -30,23 +32,23 @@ def row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
     counts = []
     for name, rows in tables.items():
         layer, _, entity = name.partition("_")
-        counts.append(rows.selectExpr(f"'{layer.title()}' AS layer", f"'{entity}' AS entity", "count(*) AS row_count"))
-    flowing = "if(startswith(entity, 'dim_'), 0, row_count)"
-    return union_all(counts).selectExpr("*", f"sum({flowing}) OVER (PARTITION BY layer) AS layer_total")
+        counts.append(rows.select(F.lit(layer.title()), F.lit(entity), F.count("*")).toDF("layer", "entity", "row_count"))
+    flowing = F.when(F.col("entity").startswith("dim_"), 0).otherwise(F.col("row_count"))
+    return union_all(counts).withColumn("layer_total", F.sum(flowing).over(Window.partitionBy("layer")))
 
 
 def publish_row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
-    """Take the `row_counts`, add them as the next JSON report under `quality/lineage`, and return them."""
-    counts = materialize(row_counts(lake, landed))
-    reports = lake.journal("quality/lineage")
-    reports.write(reports.last_number() + 1, {"tables": [row.asDict() for row in counts.collect()]})
-    return counts
+    """Take the `row_counts`, add them as a JSON report under `quality/lineage`, and return them."""
+    counts = row_counts(lake, landed)
+    path = f"{lake.root}/quality/lineage/taken_at={datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    counts.repartition(1).write.json(path)
+    return lake.spark.read.schema(counts.schema).json(path)
 
 
 def lineage_counts(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store all three layers from the archive, and report the funnel."""
-    lake, source = Lake(spark, lake_dir), Derived(spark, archive_dir)
-    load_raw_tables(lake, source)
+    lake, archive = Lake(spark, lake_dir), Archive(spark, archive_dir)
+    load_raw_tables(lake, archive)
     require_success(refresh_clean_tables(lake))
     require_success(refresh_star(lake, _GOLD_TABLES))
-    return publish_row_counts(lake, {feed: source.archive.feed(feed) for feed in FEEDS})
+    return publish_row_counts(lake, {feed: archive.feed(feed) for feed in FEEDS})

@@ -1,148 +1,149 @@
-"""Checks on the star schema: references from facts to dimensions, and the soundness of customer history."""
+"""Checks on the star schema: the keys that tie facts to dimensions, and the soundness of customer history."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
+from tillhouse.functions.conditions import agrees_with
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.functions.numbers import as_doubles, rounded_ratio
-from tillhouse.model import dimensions, facts
-from tillhouse.model.derived import Derived
-from tillhouse.operators.history import same_values
+from tillhouse.functions.numbers import rounded_ratio, total
+from tillhouse.functions.times import DAY_COLUMNS
+from tillhouse.model.dimensions import ADDRESS, OBSERVED_COLUMNS
+from tillhouse.model.facts import with_customer_version, with_dimension_keys
 from tillhouse.operators.relational import lookup, union_all
 from tillhouse.operators.timeline import with_neighbours, with_position
 from tillhouse.plans.legacy import inherited_customers
+from tillhouse.plans.star import ArchiveStar, Star, open_star
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.feeds import WAREHOUSE
 from tillhouse.sources.scratch import materialize
 
-# The dimensions that each fact refers to. The key of dimension x is the column x_key.
-_REFERENCES = {"sales": ("customer", "product", "date"), "inventory": ("product", "date")}
-
-_HISTORY_RULES = {
-    "gap": "valid_to < next.valid_from",
-    "overlap": "next IS NOT NULL AND (valid_to IS NULL OR valid_to > next.valid_from)",
-    "empty_interval": "valid_to <= valid_from",
-    "flag_mismatch": "is_current != (valid_to IS NULL)",
-    "many_current": "is_current AND current_versions > 1",
-    "no_current": "next IS NULL AND current_versions = 0",
-    "no_change": f"previous IS NOT NULL AND {same_values(dimensions.ADDRESS, 'previous')}",
-}
+# The dimensions that each fact points to. The key of dimension x is the column x_key.
+_DIMENSIONS_OF = {"sales": ["customer", "product", "date"], "inventory": ["product", "date"]}
 
 
 def unknown_customer_rate(sales: DataFrame) -> DataFrame:
     """One row: how many sales lines are tied to the unknown member."""
-    counts = sales.selectExpr("count(*) AS total_sales", f"count_if(customer_id = '{UNKNOWN}') AS unknown_sales")
-    percent = rounded_ratio("(100 * unknown_sales)", "total_sales")
-    return as_doubles(counts.selectExpr("*", f"{percent} AS unknown_percent"))
+    unknown = F.count_if(F.col("customer_id") == UNKNOWN)
+    counts = sales.select(F.count("*").alias("total_sales"), unknown.alias("unknown_sales"))
+    percent = rounded_ratio(F.col("unknown_sales") * 100, F.col("total_sales"))
+    return counts.withColumn("unknown_percent", percent.cast("double"))
+
+
+def dimensions_of(star: Star) -> dict[str, DataFrame]:
+    return {"customer": star.customers(), "product": star.products(), "date": star.dates()}
 
 
-def orphan_keys(fact_tables: dict[str, DataFrame], states: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """Per reference from a fact to a dimension, the fact rows and keys that the dimension lacks.
+def orphan_keys(facts: dict[str, DataFrame], states: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Per link from a fact to a dimension, the fact rows and keys that the dimension lacks.
 
-    `fact_tables` has 'sales' and 'inventory'. Each of `states` is a set of 'customer', 'product' and 'date'
-    dimensions to check against. The facts are reduced to a count per key once, for all states.
+    `facts` has 'sales' and 'inventory'. Each of `states` is a set of `dimensions_of` a star to check against.
+    The facts are reduced to a count per key once, for all states.
     """
-    uses = []
-    for fact, rows in fact_tables.items():
-        keys = ", ".join(f"'{name}', CAST({name}_key AS BIGINT)" for name in _REFERENCES[fact])
-        names = ", ".join(f"'{name}'" for name in _REFERENCES[fact])
-        stacked = f"stack({len(_REFERENCES[fact])}, {keys}) AS (dimension, key)"
-        uses.append(rows.selectExpr(f"'{fact}' AS fact", stacked, "1 AS fact_rows"))
-        # A use by no rows gives a check its line even if the fact is empty.
-        unused = rows.sparkSession.range(0, 1, 1, 1)
-        uses.append(unused.selectExpr(f"'{fact}' AS fact", f"explode(array({names})) AS dimension", "0 AS fact_rows"))
     members = union_all(
-        rows.selectExpr(f"'{name}' AS dimension", f"CAST({name}_key AS BIGINT) AS key", f"'{state}' AS state")
+        rows.select(F.lit(name), F.col(f"{name}_key").cast("bigint"), F.lit(state)).toDF("dimension", "key", "state")
         for state, tables in states.items()
         for name, rows in tables.items()
     )
-    is_orphan = "fact_rows > 0 AND array_contains(known_in, dim_state) IS NOT TRUE"
+    known = members.groupBy("key", "dimension").agg(F.collect_set("state").alias("known_in"))
+    is_known = F.array_contains("known_in", F.col("dim_state")).eqNullSafe(True)
+    orphans = F.when(~is_known, F.col("fact_rows"))
     return (
-        union_all(uses)
-        .groupBy("fact", "dimension", "key")
-        .agg(*named(fact_rows="sum(fact_rows)"))
-        .join(members.groupBy("dimension", "key").agg(*named(known_in="collect_set(state)")), ["dimension", "key"], "left")
-        .selectExpr("*", f"explode(array({', '.join(map(repr, states))})) AS dim_state")
-        .groupBy("dim_state", *named(check_name="concat(fact, '_', dimension)"))
-        .agg(
-            *named(
-                fact_rows="sum(fact_rows)",
-                orphan_rows=f"sum(if({is_orphan}, fact_rows, 0))",
-                orphan_keys=f"count_if({is_orphan})",
-            )
-        )
+        union_all(_key_uses(name, rows) for name, rows in facts.items())
+        .groupBy("key", "dimension", "fact")
+        .agg(F.sum("fact_rows").alias("fact_rows"))
+        .join(known, ["key", "dimension"], "left")
+        .withColumn("dim_state", F.explode(F.lit(list(states))))
+        .groupBy("dim_state", F.concat_ws("_", "fact", "dimension").alias("check_name"))
+        .agg(total("fact_rows").alias("fact_rows"), total(orphans).alias("orphan_rows"), F.count(orphans).alias("orphan_keys"))
     )
 
 
+def _key_uses(fact: str, rows: DataFrame) -> DataFrame:
+    """One row per fact row and dimension. A further one without a count gives even an empty fact its checks."""
+    names = _DIMENSIONS_OF[fact]
+    keys = rows.select(F.lit(1).alias("fact_rows"), *(F.col(f"{name}_key").alias(name) for name in names))
+    unused = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(names)).alias("dimension"))
+    return union_all([keys.unpivot("fact_rows", names, "dimension", "key"), unused]).withColumn("fact", F.lit(fact))
+
+
 def address_histories(customers: DataFrame) -> DataFrame:
     """The numbered versions of every customer who has more than one."""
     return (
-        with_position(customers, ["customer_id"], ["valid_from"])
-        .where("key_rows > 1")
-        .selectExpr(
-            "customer_id",
-            "position AS version_no",
-            "key_rows AS versions",
-            *dimensions.ADDRESS,
-            "valid_from",
-            "valid_to",
-            "is_current",
-        )
+        with_position(customers, "customer_id", "valid_from")
+        .withColumnsRenamed({"position": "version_no", "key_rows": "versions"})
+        .where(F.col("versions") > 1)
+        .select("customer_id", "version_no", "versions", *ADDRESS, "valid_from", "valid_to", "is_current")
     )
 
 
 def history_violations(customers: DataFrame) -> DataFrame:
     """One row per customer version and history rule that it breaks. A sound dimension gives none."""
-    versions = customers.select(
-        "customer_id", "valid_from", "customer_key", *dimensions.ADDRESS, "valid_to", "is_current"
-    )
-    ordered = with_neighbours(versions, ["customer_id"], ["valid_from", "customer_key"], period="day")
-    current = versions.groupBy("customer_id").agg(*named(current_versions="count_if(is_current)"))
-    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in _HISTORY_RULES.items())
+    versions = customers.select("customer_id", "valid_from", "customer_key", *ADDRESS, "valid_to", "is_current")
+    ordered = with_neighbours(versions, "customer_id", ["valid_from", "customer_key"])
+    current = versions.groupBy("customer_id").agg(F.count_if("is_current").alias("current_versions"))
+    broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in _history_rules().items()))
     return (
-        lookup(ordered, current.where("current_versions != 1"), ["customer_id"])
-        .selectExpr("customer_key", "customer_id", f"explode(array({broken})) AS rule_name")
-        .where("rule_name IS NOT NULL")
+        lookup(ordered, current.where(F.col("current_versions") != 1), ["customer_id"])
+        .select("customer_key", "customer_id", F.explode(broken).alias("rule_name"))
+        .where(F.col("rule_name").isNotNull())
     )
 
 
-def dq_unknown_rate(spark: SparkSession, archive_dir: str) -> DataFrame:
+def _history_rules() -> dict[str, Column]:
+    """When a version breaks each rule. `current_versions` is null for a customer who has exactly one."""
+    valid_to, next_start, is_current = F.col("valid_to"), F.col("next.valid_from"), F.col("is_current")
+    return {
+        "gap": valid_to < next_start,
+        "overlap": next_start.isNotNull() & (valid_to.isNull() | (valid_to > next_start)),
+        "empty_interval": valid_to <= F.col("valid_from"),
+        "flag_mismatch": is_current != valid_to.isNull(),
+        "many_current": is_current & (F.col("current_versions") > 1),
+        "no_current": next_start.isNull() & (F.col("current_versions") == 0),
+        "no_change": F.col("previous").isNotNull() & agrees_with("previous", ADDRESS),
+    }
+
+
+def star_faults(star: Star) -> DataFrame:
+    """The broken invariants of a stored star schema, with how many `rows` break each. A sound one gives none.
+
+    A stock movement on a day without sales is no fault, although the date dimension lacks that day.
+    """
+    orphans = orphan_keys({"sales": star.lines(), "inventory": star.inventory()}, {"current": dimensions_of(star)})
+    orphans = orphans.where((F.col("orphan_rows") > 0) & (F.col("check_name") != "inventory_date"))
+    shared_keys = [
+        rows.groupBy(key).count().where(F.col("count") > 1).groupBy(F.lit(f"repeated_{key}")).sum("count")
+        for key, rows in (("customer_key", star.customers()), ("product_key", star.products()))
+    ]
+    faults = [
+        orphans.select(F.concat(F.lit("orphan_"), "check_name"), "orphan_rows"),
+        history_violations(star.customers()).groupBy(F.concat(F.lit("history_"), "rule_name")).count(),
+        *shared_keys,
+    ]
+    return union_all(found.toDF("fault", "rows") for found in faults)
+
+
+def dq_unknown_rate(spark: SparkSession, path: str) -> DataFrame:
     """How many sales lines could not be tied to a known customer."""
-    return unknown_customer_rate(Derived(spark, archive_dir).lines())
+    return unknown_customer_rate(open_star(spark, path).lines())
 
 
 def dq_orphan_keys(spark: SparkSession, archive_dir: str, stale_since: date = date(2024, 7, 1)) -> DataFrame:
     """Orphans against current dimensions, and against ones that were last refreshed before `stale_since`."""
-    source = Derived(spark, archive_dir)
-    sales, movements = _clean_rows(source)
-    current = _dimensions(sales, movements)
-    stale = _dimensions(*_clean_rows(Derived(spark, archive_dir, until=stale_since)))
-    fact_tables = {
-        "sales": facts.with_dimension_keys(facts.product_lines(sales), current["customer"]),
-        "inventory": facts.inventory_fact(movements),
-    }
-    return orphan_keys(fact_tables, {"current": current, "stale": stale})
+    columns = (*OBSERVED_COLUMNS, "product_id", "product_description", *DAY_COLUMNS)
+    star = ArchiveStar(Archive(spark, archive_dir)).keeping(*columns)
+    stale = ArchiveStar(Archive(spark, archive_dir, until=stale_since)).keeping(*columns)
+    current = dimensions_of(star)
+    current["customer"] = materialize(current["customer"])
+    sales = with_dimension_keys(with_customer_version(star.lines(), current["customer"]))
+    return orphan_keys({"sales": sales, "inventory": star.inventory()}, {"current": current, "stale": dimensions_of(stale)})
 
 
-def dq_scd_versions(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dq_scd_versions(spark: SparkSession, path: str) -> DataFrame:
     """The ordered address history of every customer who has moved."""
-    return address_histories(materialize(Derived(spark, archive_dir).customers()))
+    return address_histories(open_star(spark, path).customers())
 
 
 def dq_scd_integrity(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Gaps, overlaps, wrong current flags and needless versions in the inherited customer dimension."""
     return history_violations(inherited_customers(Archive(spark, archive_dir)))
-
-
-def _clean_rows(source: Derived) -> tuple[DataFrame, DataFrame]:
-    return source.customer_sales("product_description", "year", "month", "day"), source.clean(WAREHOUSE)
-
-
-def _dimensions(sales: DataFrame, movements: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "customer": dimensions.customer_dimension(dimensions.customer_observations(sales)),
-        "product": dimensions.product_dimension(dimensions.product_names(sales, movements)),
-        "date": dimensions.date_dimension(sales),
-    }

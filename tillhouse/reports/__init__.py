@@ -1,6 +1,6 @@
 """Business questions.
 
-Each report is a function of DataFrames, so it runs on the stored star schema as well as on any slice of it.
-Beside it stands a function of (spark, archive_dir) that answers straight from a feed archive. Cancelled lines
+Each report is a function of DataFrames, so it runs on any slice of the star schema. Beside it stands a function
+of (spark, path) that answers from the lake at `path`, or straight from the feed archive there. Cancelled lines
 count with the sign they have unless a report says otherwise.
 """

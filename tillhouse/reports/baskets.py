@@ -6,17 +6,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.derived import Derived
-from tillhouse.model.dimensions import product_dimension, product_names
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.pairs import frequent_pairs, heaviest_pairs
+from tillhouse.operators.pairs import frequent_pairs, heaviest_pairs, reaches_share
 from tillhouse.operators.relational import lookup
-from tillhouse.sources.feeds import WAREHOUSE
+from tillhouse.plans.star import open_star
 from tillhouse.sources.scratch import materialize
 
+# Prefixes that make a missing description an item like any other, and one that sorts last.
+_NAMED, _NAMELESS = "0", "1"
+
 
 def top_product_pairs(sales: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
     """The pairs of product descriptions whose lines most often share an invoice.
@@ -24,39 +24,40 @@ def top_product_pairs(sales: DataFrame, products: DataFrame, limit: int = 5) ->
     Two lines of one product and three of another are six pairs. Two products that go by the same description
     pair up too, but a product never pairs with itself.
     """
-    # The prefix makes a missing description an item like any other, and one that sorts last.
-    items = products.selectExpr("product_id", "coalesce(concat('0', product_description), '1') AS item")
-    lines = sales.groupBy("invoice_id", "product_id").agg(*named(lines="count(*)"))
+    item = F.coalesce(F.concat(F.lit(_NAMED), "product_description"), F.lit(_NAMELESS))
+    bought = sales.groupBy(F.col("invoice_id").alias("basket"), "product_id").agg(F.count("*").alias("lines"))
+    lines = F.col("lines")
+    pairs_among_namesakes = F.shiftright(F.sum(lines) * F.sum(lines) - F.sum(lines * lines), 1)
     members = materialize(
-        lookup(lines, items, ["product_id"], "inner")
-        .groupBy(*named(basket="invoice_id"), "item")
-        .agg(*named(weight="sum(lines)", namesakes="(sum(lines) * sum(lines) - sum(lines * lines)) DIV 2"))
+        lookup(bought, products.select("product_id", item.alias("item")), ["product_id"], "inner")
+        .groupBy("basket", "item")
+        .agg(F.sum(lines).alias("weight"), pairs_among_namesakes.alias("own_pairs"))
     )
-    namesakes = members.where("namesakes > 0").groupBy("item").agg(*named(weight="sum(namesakes)"))
-    best = heaviest_pairs(members, namesakes.selectExpr("item AS item_a", "item AS item_b", "weight"), limit)
-    descriptions = {name: f"if({name} = '1', NULL, substr({name}, 2))" for name in ("item_a", "item_b")}
-    return best.select("rank_no", *named(**descriptions, frequency="weight"))
+    namesakes = members.where(F.col("own_pairs") > 0).groupBy("item").agg(F.sum("own_pairs").alias("weight"))
+    best = heaviest_pairs(members, namesakes.select("item", "item", "weight").toDF("item_a", "item_b", "weight"), limit)
+    descriptions = {name: F.when(F.col(name) != _NAMELESS, F.substr(name, F.lit(2))) for name in ("item_a", "item_b")}
+    return best.withColumns(descriptions).withColumnRenamed("weight", "frequency")
 
 
-def association_rules(
-    sales: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 10)
-) -> DataFrame:
+def association_rules(sales: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 10)) -> DataFrame:
     """Cross-selling rules "who buys this also buys that", with support, confidence and lift."""
     members = _basket_members(sales)
+    directions = (F.struct(F.col(x).alias("premise"), F.col(y).alias("conclusion")) for x, y in ("ab", "ba"))
+    shared, everything = F.col("baskets"), F.col("all_baskets")
+    confidence = shared / F.col("premise.baskets")
     # A pair's stronger direction starts from its rarer product, so no rule is missed by asking for that one.
-    both_ways = frequent_pairs(members, min_baskets, min_confidence).selectExpr(
-        "baskets", "stack(2, a, b, b, a) AS (premise, conclusion)"
-    )
     return (
-        both_ways.where(f"baskets * {min_confidence.denominator} >= premise.baskets * {min_confidence.numerator}")
+        frequent_pairs(members, min_baskets, min_confidence)
+        .select("baskets", F.inline(F.array(*directions)))
+        .where(reaches_share(shared, F.col("premise.baskets"), min_confidence))
         .withColumn("all_baskets", _basket_count(members).scalar())
-        .selectExpr(
-            "premise.item AS if_product",
-            "conclusion.item AS then_product",
+        .select(
+            F.col("premise.item").alias("if_product"),
+            F.col("conclusion.item").alias("then_product"),
             "baskets",
-            "baskets / all_baskets AS support",
-            "baskets / premise.baskets AS confidence",
-            "(baskets / premise.baskets) / (conclusion.baskets / all_baskets) AS lift",
+            (shared / everything).alias("support"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("conclusion.baskets") / everything)).alias("lift"),
         )
     )
 
@@ -68,7 +69,7 @@ def frequent_product_sets(
     members = _basket_members(sales)
     (all_baskets,) = _basket_count(members).first()
     sets = frequent_sets(members, max(min_baskets, math.ceil(all_baskets * min_support)), max_size)
-    return sets.selectExpr("items AS product_ids", "size(items) AS set_size", "baskets")
+    return sets.select(F.col("items").alias("product_ids"), F.size("items").alias("set_size"), "baskets")
 
 
 def affinity_groups(sales: DataFrame, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 20)) -> DataFrame:
@@ -80,65 +81,66 @@ def affinity_groups(sales: DataFrame, min_baskets: int = 3, min_overlap: Fractio
     members = _basket_members(sales)
     # With an overlap of j, the shared baskets are at least 2j / (1 + j) of the rarer product's.
     pairs = frequent_pairs(members, min_baskets, 2 * min_overlap / (1 + min_overlap))
-    either = "(a.baskets + b.baskets - baskets)"
-    linked = pairs.where(f"baskets * {min_overlap.denominator} >= {either} * {min_overlap.numerator}")
-    links = materialize(linked.selectExpr("a.item AS a", "b.item AS b"))
-    degrees = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").agg(*named(links="count(*)"))
+    either = F.col("a.baskets") + F.col("b.baskets") - F.col("baskets")
+    linked = pairs.where(reaches_share(F.col("baskets"), either, min_overlap))
+    links = materialize(linked.select("a.item", "b.item").toDF("a", "b"))
+
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     groups = connected_components(links)
-    sizes = groups.groupBy("component").agg(*named(group_size="count(*)"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
     return (
-        members.selectExpr("item AS node")
+        members.select(F.col("item").alias("node"))
         .distinct()
         .join(lookup(groups, sizes, ["component"]).join(degrees, "node"), "node", "left")
-        .selectExpr(
-            "node AS product_id",
-            "coalesce(component, node) AS group_id",
-            "coalesce(group_size, 1) AS group_size",
-            "coalesce(links, 0) AS links",
-        )
+        .select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("group_id"), "group_size", "links")
+        .fillna({"group_size": 1, "links": 0})
     )
 
 
 def sample_invoices(sales: DataFrame, size: int = 2000) -> DataFrame:
     """A repeatable sample of whole invoices: those whose ids have the smallest MD5."""
     chosen = sales.select("invoice_id").distinct().orderBy(F.md5("invoice_id"), "invoice_id").limit(size)
-    contents = named(
-        line_count="count(*)", product_ids="sort_array(collect_set(product_id))", revenue="sum(total_amount)"
+    invoices = (
+        sales.join(F.broadcast(chosen), "invoice_id")
+        .groupBy("invoice_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sort_array(F.collect_set("product_id")).alias("product_ids"),
+            F.sum("total_amount").alias("revenue"),
+        )
     )
-    return as_doubles(sales.join(F.broadcast(chosen), "invoice_id").groupBy("invoice_id").agg(*contents))
+    return as_doubles(invoices)
 
 
 def _basket_members(sales: DataFrame) -> DataFrame:
-    return materialize(sales.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
+    return materialize(sales.select("invoice_id", "product_id").toDF("basket", "item").distinct())
 
 
 def _basket_count(members: DataFrame) -> DataFrame:
-    return members.selectExpr("count(DISTINCT basket)")
+    return members.select(F.count_distinct("basket"))
 
 
-def kpi_market_basket(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_market_basket(spark: SparkSession, path: str) -> DataFrame:
     """The five pairs of products most often bought on one invoice."""
-    source = Derived(spark, archive_dir)
-    lines = materialize(source.lines().select("invoice_id", "product_id", "product_description", "source_channel"))
-    return top_product_pairs(lines, product_dimension(product_names(lines, source.clean(WAREHOUSE))))
+    star = open_star(spark, path).keeping("invoice_id", "product_id", "product_description", "source_channel")
+    return top_product_pairs(star.lines(), star.products())
 
 
-def basket_association_rules(spark: SparkSession, archive_dir: str) -> DataFrame:
+def basket_association_rules(spark: SparkSession, path: str) -> DataFrame:
     """Cross-selling rules that rest on five baskets and hold one time in ten, or better."""
-    return association_rules(Derived(spark, archive_dir).lines())
+    return association_rules(open_star(spark, path).lines())
 
 
-def frequent_itemsets(spark: SparkSession, archive_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:
     """All frequently bought sets of up to four products."""
-    return frequent_product_sets(Derived(spark, archive_dir).lines())
+    return frequent_product_sets(open_star(spark, path).lines())
 
 
-def product_affinity_groups(spark: SparkSession, archive_dir: str) -> DataFrame:
+def product_affinity_groups(spark: SparkSession, path: str) -> DataFrame:
     """Products grouped by chains of being bought together."""
-    return affinity_groups(Derived(spark, archive_dir).lines())
+    return affinity_groups(open_star(spark, path).lines())
 
 
-def invoice_sample(spark: SparkSession, archive_dir: str) -> DataFrame:
+def invoice_sample(spark: SparkSession, path: str) -> DataFrame:
     """2,000 whole invoices for a quick look at baskets."""
-    lines = Derived(spark, archive_dir).lines().select("invoice_id", "product_id", "total_amount")
-    return sample_invoices(materialize(lines))
+    return sample_invoices(open_star(spark, path).keeping("invoice_id", "product_id", "total_amount").lines())

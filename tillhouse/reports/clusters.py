@@ -1,32 +1,37 @@
 """Customer segments learnt from recency, frequency and spend."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.derived import Derived
+from tillhouse.plans.star import open_star
 from tillhouse.reports.customers import purchase_totals
 from tillhouse.sources.scratch import materialize
 
-# Orders and revenue are taken in logarithms, or one reseller would be a cluster and everyone else another.
-_FEATURES = ("-unix_date(last_date)", "ln(1 + orders)", "ln(1 + greatest(revenue, 0))")
+# Fitting stops once no centre moves further than this many standard deviations.
+_TOLERANCE = 0.02
 
 
 def cluster_customers(sales: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Each known customer with a k-means `cluster_no` over the three standardised features."""
-    totals = purchase_totals(sales).selectExpr("customer_id", "CAST(last_order AS DATE) AS last_date", "orders", "revenue")
-    customers = materialize(as_doubles(totals))
-    spreads = (f"array(avg({x}), if(min({x}) = max({x}), 1, stddev_pop({x})))" for x in _FEATURES)
-    latest, *moments = customers.selectExpr("max(last_date)", *spreads).first()
-    columns = ("customer_id", f"datediff(try_cast('{latest}' AS DATE), last_date) AS recency_days", "orders", "revenue")
+    totals = materialize(as_doubles(purchase_totals(sales).select("customer_id", "last_order", "orders", "revenue")))
+    (latest,) = totals.select(F.max("last_order").cast("date")).first()
+    recency = F.datediff(F.lit(latest), "last_order").alias("recency_days")
+    customers = totals.select("customer_id", recency, "orders", "revenue")
     if latest is None:
-        return customers.selectExpr(*columns, "0 AS cluster_no")
-    scaled = (f"({x} - ({mean}D)) / {spread}D" for x, (mean, spread) in zip(_FEATURES, moments, strict=True))
-    points = customers.selectExpr(*columns, f"array({', '.join(scaled)}) AS features")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+        return customers.withColumn("cluster_no", F.lit(0))
 
+    # Orders and revenue are taken in logarithms, or one reseller would be a cluster and everyone else another.
+    point = F.array(F.col("recency_days"), F.log1p("orders"), F.log1p(F.greatest("revenue", F.lit(0))))
+    points = customers.withColumn("point", array_to_vector(point))
+    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=_TOLERANCE, predictionCol="cluster_no").fit(scaled)
+    return model.transform(scaled).drop("point", "features")
 
-def customer_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
+
+def customer_clusters(spark: SparkSession, path: str) -> DataFrame:
     """Four customer segments that go beyond new and returning."""
-    return cluster_customers(Derived(spark, archive_dir).lines())
+    return cluster_customers(open_star(spark, path).lines())

@@ -1,97 +1,84 @@
 """Customers as people rather than address versions: their value, their loyalty and where they live."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named
+from tillhouse.functions.conditions import first_match
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.functions.numbers import as_doubles
-from tillhouse.model import dimensions
-from tillhouse.model.derived import Derived
-from tillhouse.model.facts import CUSTOMER_VERSION, product_lines, with_customer_version
+from tillhouse.functions.numbers import as_doubles, total
+from tillhouse.model.dimensions import OBSERVED_COLUMNS
 from tillhouse.operators.relational import lookup
+from tillhouse.plans.star import open_star
 from tillhouse.sources.scratch import materialize
 
 
 def purchase_totals(sales: DataFrame) -> DataFrame:
-    """One row per known customer over all their versions and both channels."""
-    orders = (
-        sales.where(f"customer_id != '{UNKNOWN}'")
-        .groupBy("customer_id", "invoice_id")
+    """One row per known customer over all their versions and both channels. Revenue stays decimal."""
+    only = {channel: F.bool_and(F.col("source_channel") == channel) for channel in ("Online", "Store")}
+    return (
+        sales.where(F.col("customer_id") != UNKNOWN)
+        .groupBy("customer_id")
         .agg(
-            *named(
-                first_order="min(order_timestamp)",
-                last_order="max(order_timestamp)",
-                amount="sum(total_amount)",
-                online="bool_or(source_channel = 'Online')",
-                in_store="bool_or(source_channel = 'Store')",
-            )
-        )
-    )
-    return orders.groupBy("customer_id").agg(
-        *named(
-            first_order="min(first_order)",
-            last_order="max(last_order)",
-            orders="count(*)",
-            revenue="coalesce(sum(amount), 0)",
-            channels=first_match({"Online": "NOT bool_or(in_store)", "Store": "NOT bool_or(online)"}, "'Both'"),
-            segment="if(count(*) > 1, 'Returning', 'New')",
+            F.min("order_timestamp").alias("first_order"),
+            F.max("order_timestamp").alias("last_order"),
+            F.count_distinct("invoice_id").alias("orders"),
+            total("total_amount").alias("revenue"),
+            first_match(only, otherwise="Both").alias("channels"),
         )
+        .withColumn("segment", F.when(F.col("orders") > 1, "Returning").otherwise("New"))
     )
 
 
-def customer_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """`purchase_totals` with each customer's present home. Revenue stays decimal, for further sums."""
-    return purchase_totals(sales).join(dimensions.present_homes(customers), "customer_id")
+def customer_profiles(sales: DataFrame, homes: DataFrame) -> DataFrame:
+    """`purchase_totals` with each customer's present home."""
+    return purchase_totals(sales).join(homes, "customer_id")
 
 
 def loyalty_by_home(profiles: DataFrame) -> DataFrame:
     """Per present country and city, whatever their case: how many customers came back, and their revenue."""
-    returning = "segment = 'Returning'"
-    totals = profiles.groupBy(*named(country="upper(country)", city="upper(city)")).agg(
-        *named(
-            customers="count(*)",
-            returning_customers=f"count_if({returning})",
-            returning_share=f"count_if({returning}) / count(*)",
-            returning_revenue=f"sum(if({returning}, revenue, 0))",
-        )
+    is_returning = F.col("segment") == "Returning"
+    totals = profiles.groupBy(F.upper("country").alias("country"), F.upper("city").alias("city")).agg(
+        F.count("*").alias("customers"),
+        F.count_if(is_returning).alias("returning_customers"),
+        (F.count_if(is_returning) / F.count("*")).alias("returning_share"),
+        total(F.when(is_returning, F.col("revenue"))).alias("returning_revenue"),
     )
     return as_doubles(totals)
 
 
-def countries_then_and_now(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def countries_then_and_now(version_sales: DataFrame) -> DataFrame:
     """Lines and revenue by the customer's country at the time of sale, and by their country today."""
-    totals = sales.groupBy(*CUSTOMER_VERSION).agg(*named(lines="count(*)", amount="coalesce(sum(total_amount), 0)"))
-    then = customers.selectExpr("customer_id", "valid_from AS customer_valid_from", "country AS country_then")
-    now = dimensions.present_homes(customers).selectExpr("customer_id", "country AS country_now")
-    roles = lookup(totals.join(then, list(CUSTOMER_VERSION)), now, ["customer_id"]).selectExpr(
-        "lines", "amount", "stack(2, country_then, true, country_now, false) AS (country, is_then)"
+    stays = materialize(
+        version_sales.groupBy("customer_id", "country").agg(
+            F.bool_or("is_current").alias("is_current"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+        )
     )
-    figures = named(
-        lines_then="sum(if(is_then, lines, 0))",
-        revenue_then="sum(if(is_then, amount, 0))",
-        lines_now="sum(if(is_then, 0, lines))",
-        revenue_now="sum(if(is_then, 0, amount))",
+    today = stays.where("is_current").select("customer_id", F.col("country").alias("now"))
+    sold = stays.where(F.col("lines") > 0).withColumnRenamed("country", "then")
+    roles = lookup(sold, today, ["customer_id"]).unpivot(["lines", "revenue"], ["then", "now"], "role", "country")
+    figures = (
+        total(F.when(F.col("role") == role, F.col(name))).alias(f"{name}_{role}")
+        for role in ("then", "now")
+        for name in ("lines", "revenue")
     )
     return as_doubles(roles.groupBy("country").agg(*figures))
 
 
-def _profiles(source: Derived) -> DataFrame:
-    sales = source.customer_sales("invoice_id", "total_amount")
-    return customer_profiles(product_lines(sales), dimensions.customer_observations(sales))
+def _profiles(spark: SparkSession, path: str) -> DataFrame:
+    star = open_star(spark, path).keeping(*OBSERVED_COLUMNS, "invoice_id", "product_id", "total_amount")
+    return customer_profiles(star.lines(), star.homes())
 
 
-def customer_lifetime_value(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
     """One profile per customer: orders, revenue, first and last purchase, and present home."""
-    return as_doubles(_profiles(Derived(spark, archive_dir)))
+    return as_doubles(_profiles(spark, path))
 
 
-def returning_customers_by_home(spark: SparkSession, archive_dir: str) -> DataFrame:
+def returning_customers_by_home(spark: SparkSession, path: str) -> DataFrame:
     """How many returning customers there are, and where they live today."""
-    return loyalty_by_home(_profiles(Derived(spark, archive_dir)))
+    return loyalty_by_home(_profiles(spark, path))
 
 
-def revenue_by_country_then_and_now(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_by_country_then_and_now(spark: SparkSession, path: str) -> DataFrame:
     """Revenue by where customers lived when they bought, next to revenue by where they live today."""
-    sales = Derived(spark, archive_dir).customer_sales("total_amount")
-    customers = materialize(dimensions.customer_dimension(dimensions.customer_observations(sales)))
-    return countries_then_and_now(with_customer_version(product_lines(sales), customers), customers)
+    return countries_then_and_now(open_star(spark, path).version_sales())

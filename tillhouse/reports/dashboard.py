@@ -1,19 +1,21 @@
 """All dashboard panels as one stored table, so that a front end reads a few dozen rows and computes nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.derived import Derived
-from tillhouse.operators.relational import union_all
+from tillhouse.functions.times import DAY_COLUMNS, month_label
+from tillhouse.operators.relational import side_by_side, union_all
 from tillhouse.plans.backfill import load_star
-from tillhouse.plans.lake import DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, FACT_SHIPMENTS, FACTS, KPI_SUMMARY, Lake
+from tillhouse.plans.lake import DASHBOARD, KPI_SUMMARY, Lake
+from tillhouse.plans.star import StoredStar
 from tillhouse.reports import kpis
 from tillhouse.reports.baskets import top_product_pairs
+from tillhouse.sources.archive import Archive
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Snapshot
 
-DASHBOARD = "mart_dashboard"
-
 _DAILY_TRADING = """
 SELECT d.full_date, d.is_weekend, s.source_channel,
        count(*) AS line_count,
@@ -34,70 +36,61 @@ def daily_trading(spark: SparkSession) -> DataFrame:
     return spark.sql(_DAILY_TRADING)
 
 
-def star_overview(star: dict[str, Snapshot]) -> DataFrame:
+def star_overview(star: StoredStar) -> DataFrame:
     """One row for monitoring: the headline figures, the facts' sizes, and the lines that have no city yet."""
-    sales, inventory, shipments = (star[name].read() for name in FACTS)
-    parts = union_all(
-        [
-            star[KPI_SUMMARY].read(),
-            kpis.operations_metrics(sales, inventory, shipments),
-            sales.selectExpr("count(*) AS sales_rows"),
-            inventory.selectExpr("count(*) AS inventory_rows"),
-            shipments.selectExpr("count(*) AS shipment_rows"),
-            sales.selectExpr(f"count_if(city = '{UNKNOWN}') AS unplaced_rows"),
-        ]
-    )
-    return as_doubles(parts.selectExpr(*(f"max({name}) AS {name}" for name in parts.columns)))
-
-
-def panels(star: dict[str, Snapshot]) -> DataFrame:
+    sales, inventory, shipments = star.lines(), star.inventory(), star.deliveries()
+    parts = [
+        star.summary(),
+        kpis.operations_metrics(sales, inventory, shipments),
+        sales.select(F.count("*").alias("sales_rows")),
+        inventory.select(F.count("*").alias("inventory_rows")),
+        shipments.select(F.count("*").alias("shipment_rows")),
+        sales.select(F.count_if(F.col("city") == UNKNOWN).alias("unplaced_rows")),
+    ]
+    return as_doubles(side_by_side(parts))
+
+
+def panels(star: StoredStar) -> DataFrame:
     """One row per figure on the dashboard: its `panel`, one or two labels, and the `figure`."""
-    sales, inventory, products = (star[name].read() for name in (FACT_SALES, FACT_INVENTORY, DIM_PRODUCT))
-    best_sellers = kpis.top_products(kpis.per_product(sales, products, "quantity", "total_amount"))
-    stock = kpis.top_stock(kpis.per_product(inventory, products, "qty_change"))
+    # Five panels share one pass over the sales fact, and two share another.
+    by_place = star.lines().groupBy(*DAY_COLUMNS, "source_channel", "city")
+    revenue = materialize(by_place.agg(F.sum("total_amount").alias("total_amount")))
+    versions = materialize(star.version_sales().select("revenue", "first_invoice", "last_invoice"))
+    pairs = top_product_pairs(star.lines(), star.products())
     figures = {
-        KPI_SUMMARY: _each_column(star[KPI_SUMMARY].read()),
-        "kpi_operations_metrics": _each_column(
-            kpis.operations_metrics(sales, inventory, star[FACT_SHIPMENTS].read())
-        ),
-        "kpi_clv": _each_column(kpis.average_customer_value(sales)),
-        "kpi_revenue_trend_month": _each_row(
-            kpis.revenue_trend(sales), "revenue", "format_string('%04d-%02d', year, month)"
-        ),
-        "kpi_top_products": _each_row(best_sellers, "total_revenue", "product_description"),
-        "kpi_city_sales": _each_row(kpis.top_cities(sales), "revenue", "city"),
-        "kpi_seasonal_demand": _each_row(kpis.revenue_by(sales, "month"), "revenue", "month"),
-        "kpi_customer_segments": _each_row(kpis.customer_segments(sales), "customer_count", "segment"),
-        "kpi_sales_channel": _each_row(kpis.revenue_by(sales, "source_channel"), "revenue", "source_channel"),
-        "kpi_inventory_status": _each_row(stock, "current_stock", "product_description"),
-        "kpi_market_basket": _each_row(top_product_pairs(sales, products), "frequency", "item_a", "item_b"),
+        KPI_SUMMARY: _each_column(star.summary()),
+        "kpi_operations_metrics": _each_column(kpis.operations_metrics(revenue, star.inventory(), star.deliveries())),
+        "kpi_clv": _each_column(kpis.average_customer_value(versions)),
+        "kpi_revenue_trend_month": _each_row(kpis.revenue_trend(revenue), "revenue", month_label()),
+        "kpi_top_products": _each_row(kpis.top_products(star.product_sales()), "total_revenue", "product_description"),
+        "kpi_city_sales": _each_row(kpis.top_cities(revenue), "revenue", "city"),
+        "kpi_seasonal_demand": _each_row(kpis.revenue_by(revenue, "month"), "revenue", "month"),
+        "kpi_customer_segments": _each_row(kpis.customer_segments(versions), "customer_count", "segment"),
+        "kpi_sales_channel": _each_row(kpis.revenue_by(revenue, "source_channel"), "revenue", "source_channel"),
+        "kpi_inventory_status": _each_row(kpis.top_stock(star.product_stock()), "current_stock", "product_description"),
+        "kpi_market_basket": _each_row(pairs, "frequency", "item_a", "item_b"),
     }
-    return union_all(rows.selectExpr(f"'{panel}' AS panel", "*") for panel, rows in figures.items())
+    return union_all(rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in figures.items())
 
 
+@scratch_scope()
 def refresh_dashboard(lake: Lake) -> Snapshot:
     """Replace the stored panels with those of the last released state of the star schema."""
-    star = lake.star()
-    if not star:
-        raise FileNotFoundError(f"{lake.root} has no complete star schema yet")
-    return lake.table(DASHBOARD).overwrite(panels(star))
+    return lake.table(DASHBOARD).overwrite(panels(StoredStar(lake)))
 
 
 def dashboard_refresh(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the star schema from the archive, and store and return all panels."""
     lake = Lake(spark, lake_dir)
-    load_star(lake, Derived(spark, archive_dir))
+    load_star(lake, Archive(spark, archive_dir))
     return refresh_dashboard(lake).read()
 
 
-def _each_row(report: DataFrame, figure: str, label: str, label_b: str = "NULL") -> DataFrame:
-    return report.selectExpr(
-        f"CAST({label} AS STRING) AS label",
-        f"CAST({label_b} AS STRING) AS label_b",
-        f"CAST({figure} AS DOUBLE) AS figure",
-    )
+def _each_row(report: DataFrame, figure: str, label: Column | str, label_b: str | None = None) -> DataFrame:
+    types = {"label": "string", "label_b": "string", "figure": "double"}
+    figures = report.select(label, label_b or F.lit(None), figure).toDF(*types)
+    return figures.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def _each_column(report: DataFrame) -> DataFrame:
-    entries = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in report.columns)
-    return _each_row(report.selectExpr(f"explode(map({entries}))"), "value", "key")
+    return _each_row(as_doubles(report).unpivot([], None, "name", "value"), "value", "name")

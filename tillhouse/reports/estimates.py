@@ -1,15 +1,17 @@
 """Sketch-based figures, for when a close answer is worth more than an exact one that shuffles every id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.model.derived import Derived
+from tillhouse.functions.times import month_label
+from tillhouse.plans.star import open_star
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 # A percentile is off by at most one part in this many of the ranks.
 _RANK_ACCURACY = 1000
+_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def distinct_counts(sales: DataFrame) -> DataFrame:
@@ -17,22 +19,20 @@ def distinct_counts(sales: DataFrame) -> DataFrame:
 
     Lines are sketched once, at the finest grain. The totals merge those sketches.
     """
+    known_customer = F.when(F.col("customer_id") != UNKNOWN, F.col("customer_id"))
     sketches = sales.groupBy("year", "month", "source_channel").agg(
-        *named(
-            lines="count(*)",
-            orders=f"hll_sketch_agg(invoice_id, {_SKETCH_BITS})",
-            customers=f"hll_sketch_agg(nullif(customer_id, '{UNKNOWN}'), {_SKETCH_BITS})",
-        )
-    )
-    totals = named(
-        line_count="sum(lines)",
-        approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
-        approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
+        F.count("*").alias("lines"),
+        F.hll_sketch_agg("invoice_id", _SKETCH_BITS).alias("orders"),
+        F.hll_sketch_agg(known_customer, _SKETCH_BITS).alias("customers"),
     )
     return (
-        sketches.selectExpr("*", "format_string('%04d-%02d', year, month) AS period")
+        sketches.withColumn("period", month_label())
         .cube("period", "source_channel")
-        .agg(*totals)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        )
         .fillna("all", ["period", "source_channel"])
     )
 
@@ -43,22 +43,21 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
     Cancelled lines are left out, and an order belongs to the month of its first line.
     """
     orders = (
-        sales.where("NOT is_cancelled AND total_amount IS NOT NULL")
+        sales.where(~F.col("is_cancelled") & F.col("total_amount").isNotNull())
         .groupBy("source_channel", "invoice_id")
-        .agg(*named(value="CAST(sum(total_amount) AS DOUBLE)", placed="min(order_timestamp)"))
+        .agg(F.sum("total_amount").cast("double").alias("value"), F.min("order_timestamp").alias("placed"))
     )
-    return (
-        orders.groupBy(*named(year="year(placed)", month="month(placed)"), "source_channel")
-        .agg(*named(orders="count(*)", p=f"percentile_approx(value, array(0.5, 0.9, 0.99), {_RANK_ACCURACY})"))
-        .selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
+    estimates = F.percentile_approx("value", list(_PERCENTILES.values()), _RANK_ACCURACY)
+    return orders.groupBy(F.year("placed").alias("year"), F.month("placed").alias("month"), "source_channel").agg(
+        F.count("*").alias("orders"), *(estimates[position].alias(name) for position, name in enumerate(_PERCENTILES))
     )
 
 
-def approx_orders_and_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_orders_and_customers(spark: SparkSession, path: str) -> DataFrame:
     """Estimated distinct orders and customers for every month and channel, and their totals."""
-    return distinct_counts(Derived(spark, archive_dir).lines())
+    return distinct_counts(open_star(spark, path).lines())
 
 
-def approx_order_value_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """The estimated median and upper percentiles of order value for each month and channel."""
-    return order_value_percentiles(Derived(spark, archive_dir).lines())
+    return order_value_percentiles(open_star(spark, path).lines())

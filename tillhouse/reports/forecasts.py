@@ -4,20 +4,22 @@ Both models are fitted in closed form by aggregation. Their sums are decimal, so
 figures however the rows are partitioned.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.functions.numbers import as_doubles, ratio
-from tillhouse.model.derived import Derived
-from tillhouse.reports.inventory import DEMAND
+from tillhouse.functions.numbers import as_doubles, ratio, total
+from tillhouse.functions.times import partition_date
+from tillhouse.model.facts import demanded_units
+from tillhouse.plans.star import open_star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import PARTITION_DATE
 
 _WEEKS_PER_YEAR = 52
 _GROWTH_WEEKS = 13
+_BASELINE_WEEKS = 4
 
 
 def weekly_demand_forecast(sales: DataFrame, start: date, weeks: int = 4, half_life_weeks: int = 26) -> DataFrame:
@@ -27,31 +29,29 @@ def weekly_demand_forecast(sales: DataFrame, start: date, weeks: int = 4, half_l
     whole range, times the product's share of demand with older weeks fading out. `baseline_units` is the
     plain average of the last four weeks, for comparison.
     """
-    week = f"CAST(floor(datediff({PARTITION_DATE}, DATE '{start}') / 7) AS INT)"
-    demand = sales.groupBy("product_id", *named(week=week)).agg(*named(units=f"sum({DEMAND})"))
-    demand = materialize(demand.where(f"units > 0 AND week < {weeks}"))
-    history = demand.where("week < 0")
-    faded_units = f"sum(units * {_fade('-week', half_life_weeks)}) FILTER (WHERE week < 0)"
-    actuals = ", ".join(f"sum(if(week = {ahead}, units, 0))" for ahead in range(weeks))
+    week, units = F.col("week"), F.col("units")
+    weeks_from_start = F.floor(F.datediff(partition_date(), F.lit(start)) / 7).cast("int")
+    demand = sales.groupBy("product_id", weeks_from_start.alias("week")).agg(F.sum(demanded_units()).alias("units"))
+    demand = materialize(demand.where((units > 0) & (week < weeks)))
+    history = demand.where(week < 0)
+
+    faded_units = F.sum(F.when(week < 0, units * _fade(-week, half_life_weeks)))
+    products = demand.groupBy("product_id").agg(
+        faded_units.alias("faded_units"),
+        (total(F.when(week.between(-_BASELINE_WEEKS, -1), units)) / _BASELINE_WEEKS).alias("baseline_units"),
+        F.array(*(total(F.when(week == ahead, units)) for ahead in range(weeks))).alias("actuals"),
+    )
+    share = F.coalesce(ratio(F.col("faded_units"), history.select(faded_units).scalar()), F.lit(0))
     return (
-        demand.groupBy("product_id")
-        .agg(
-            *named(
-                faded_units=faded_units,
-                baseline_units="sum(if(week BETWEEN -4 AND -1, units, 0)) / 4",
-                actuals=f"array({actuals})",
-            )
-        )
-        .where("faded_units IS NOT NULL")
-        .withColumn("all_faded_units", history.selectExpr(faded_units).scalar())
-        .withColumn("outlook", _range_outlook(history, weeks).scalar())
-        .selectExpr("*", "posexplode(actuals) AS (week, actual_units)")
-        .selectExpr(
+        products.where(F.col("faded_units").isNotNull())
+        .withColumns({"share": share, "outlook": _range_outlook(history, weeks).scalar()})
+        .select("*", F.posexplode("actuals").alias("week", "actual_units"))
+        .select(
             "product_id",
-            f"date_add(DATE '{start}', 7 * week) AS week_start",
+            F.date_add(F.lit(start), week * 7).alias("week_start"),
             "actual_units",
             "baseline_units",
-            f"outlook[week] * coalesce({ratio('faded_units', 'all_faded_units')}, 0) AS forecast_units",
+            (F.col("outlook")[week] * F.col("share")).alias("forecast_units"),
         )
     )
 
@@ -62,18 +62,24 @@ def _range_outlook(history: DataFrame, weeks: int) -> DataFrame:
     That is the three weeks around the same time last year, scaled by the growth of the last quarter over the
     same weeks a year before. With less than a year of history it is the median week.
     """
+    week, units = F.col("week"), F.col("units")
+    # One row per calendar week, so the unpartitioned window is small.
+    in_order = Window.orderBy("week")
+    a_year_earlier = in_order.rangeBetween(-_WEEKS_PER_YEAR, -_WEEKS_PER_YEAR)
     # The first week of the history is seldom whole, and would make the year after it look like growth.
-    totals = history.groupBy("week").agg(*named(units="sum(units)"))
-    year_before = f"ORDER BY week RANGE BETWEEN {_WEEKS_PER_YEAR} PRECEDING AND {_WEEKS_PER_YEAR} PRECEDING"
-    compared = totals.selectExpr("*", "if(week > min(week) OVER (), units, NULL) AS whole_week").selectExpr(
-        "*", f"if(week >= -{_GROWTH_WEEKS}, max(whole_week) OVER ({year_before}), NULL) AS year_before"
-    )
-    growth = f"coalesce({ratio('sum(units) FILTER (WHERE year_before > 0)', 'sum(year_before)')}, 1)"
-    outlook = (
-        f"coalesce({growth} * avg(whole_week) FILTER (WHERE abs(week + {_WEEKS_PER_YEAR - ahead}) <= 1), median(units))"
-        for ahead in range(weeks)
+    totals = (
+        history.groupBy("week")
+        .agg(F.sum(units).alias("units"))
+        .withColumn("whole_week", F.when(F.row_number().over(in_order) > 1, units))
+        .withColumn("year_before", F.when(week >= -_GROWTH_WEEKS, F.max("whole_week").over(a_year_earlier)))
     )
-    return compared.selectExpr(f"array({', '.join(outlook)})")
+    growth = F.coalesce(ratio(F.sum(F.when(F.col("year_before") > 0, units)), F.sum("year_before")), F.lit(1))
+
+    def expected(ahead: int) -> Column:
+        last_year = F.avg(F.when(F.abs(week + _WEEKS_PER_YEAR - ahead) <= 1, F.col("whole_week")))
+        return F.coalesce(growth * last_year, F.median(units))
+
+    return totals.select(F.array(*map(expected, range(weeks))))
 
 
 def customer_spend_forecast(sales: DataFrame, first: date, last: date, half_life_days: int = 180) -> DataFrame:
@@ -83,59 +89,59 @@ def customer_spend_forecast(sales: DataFrame, first: date, last: date, half_life
     old orders fade, so a customer who has gone quiet is marked down. Rate and value are both pulled towards
     the average over all customers, with the weight of one order.
     """
-    horizon = (last - first).days + 1
-    lines = sales.where(f"customer_id != '{UNKNOWN}'").selectExpr(
-        "customer_id", "invoice_id", "total_amount", f"datediff(DATE '{first}', {PARTITION_DATE}) AS age"
+    customers = materialize(_order_histories(sales, first, last, half_life_days))
+    average = F.struct(
+        ratio(F.sum("exposure"), F.sum("repeats") + 1).alias("days_per_order"),
+        ratio(F.sum("past_revenue"), F.sum("past_orders")).alias("order_value"),
     )
-    orders = lines.groupBy("customer_id", "invoice_id").agg(
-        *named(
-            age="max(age) FILTER (WHERE age > 0)",
-            past="sum(total_amount) FILTER (WHERE age > 0)",
-            actual=f"sum(total_amount) FILTER (WHERE age <= 0 AND -age < {horizon})",
+    rate = ratio(F.col("repeats") + 1, F.col("exposure") + F.col("average.days_per_order"))
+    value = ratio(F.col("past_revenue") + F.col("average.order_value"), F.col("past_orders") + 1)
+    predicted = F.greatest(rate * value * ((last - first).days + 1), F.lit(0))
+    return as_doubles(
+        customers.withColumn("average", customers.select(average).scalar()).select(
+            "customer_id", "past_orders", "past_revenue", "actual_revenue", predicted.alias("predicted_revenue")
         )
     )
-    first_order = _fade("max(age)", half_life_days)
-    customers = materialize(
-        orders.groupBy("customer_id")
+
+
+def _order_histories(sales: DataFrame, first: date, last: date, half_life_days: int) -> DataFrame:
+    """Per customer with orders before `first`: their faded `repeats`, and the faded days since their first order."""
+    order_date, amount = partition_date(), F.col("total_amount")
+    is_past = order_date < F.lit(first)
+    orders = (
+        sales.where(F.col("customer_id") != UNKNOWN)
+        .groupBy("customer_id", "invoice_id")
         .agg(
-            *named(
-                past_orders="count(age)",
-                past_revenue="coalesce(sum(past), 0)",
-                actual_revenue="coalesce(sum(actual), 0)",
-                repeats=f"sum({_fade('age', half_life_days)}) - {first_order}",
-                exposure=f"CAST((1 - {first_order}) * {half_life_days} / ln(2) AS DECIMAL(18, 9))",
-            )
+            F.datediff(F.lit(first), F.min(F.when(is_past, order_date))).alias("age"),
+            F.sum(F.when(is_past, amount)).alias("past"),
+            F.sum(F.when(order_date.between(first, last), amount)).alias("actual"),
         )
-        .where("past_orders > 0")
     )
-    average = customers.selectExpr(
-        f"struct({ratio('sum(exposure)', '1 + sum(repeats)')} AS days_per_order,"
-        f" {ratio('sum(past_revenue)', 'sum(past_orders)')} AS order_value)"
-    )
-    rate = ratio("repeats + 1", "exposure + average.days_per_order")
-    value = ratio("past_revenue + average.order_value", "past_orders + 1")
-    return as_doubles(
-        customers.withColumn("average", average.scalar()).selectExpr(
-            "customer_id",
-            "past_orders",
-            "past_revenue",
-            "actual_revenue",
-            f"greatest({horizon} * {rate} * {value}, 0) AS predicted_revenue",
+    first_order = _fade(F.max("age"), half_life_days)
+    return (
+        orders.groupBy("customer_id")
+        .agg(
+            F.count("age").alias("past_orders"),
+            total("past").alias("past_revenue"),
+            total("actual").alias("actual_revenue"),
+            (F.sum(_fade(F.col("age"), half_life_days)) - first_order).alias("repeats"),
+            ((1 - first_order) * (half_life_days / math.log(2))).cast("decimal(18, 9)").alias("exposure"),
         )
+        .where(F.col("past_orders") > 0)
     )
 
 
-def _fade(age: str, half_life: int) -> str:
-    return f"CAST(power(0.5, {age} / {half_life}) AS DECIMAL(10, 9))"
+def _fade(age: Column, half_life: int) -> Column:
+    return F.pow(0.5, age / half_life).cast("decimal(10, 9)")
 
 
-def demand_forecast(spark: SparkSession, archive_dir: str, start: date = date(2025, 1, 4)) -> DataFrame:
+def demand_forecast(spark: SparkSession, path: str, start: date = date(2025, 1, 4)) -> DataFrame:
     """Each product's demand in the four weeks from `start`, to plan stock."""
-    return weekly_demand_forecast(Derived(spark, archive_dir).lines(), start)
+    return weekly_demand_forecast(open_star(spark, path).lines(), start)
 
 
 def projected_customer_value(
-    spark: SparkSession, archive_dir: str, first: date = date(2024, 11, 1), last: date = date(2025, 1, 31)
+    spark: SparkSession, path: str, first: date = date(2024, 11, 1), last: date = date(2025, 1, 31)
 ) -> DataFrame:
     """What each customer is expected to spend in the quarter from `first` to `last`."""
-    return customer_spend_forecast(Derived(spark, archive_dir).lines(), first, last)
+    return customer_spend_forecast(open_star(spark, path).lines(), first, last)

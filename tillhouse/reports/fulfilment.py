@@ -1,14 +1,14 @@
 """What becomes of online orders: shipments, deliveries and cancellations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import first_match, named
+from tillhouse.functions.conditions import first_match
 from tillhouse.functions.numbers import as_doubles, ratio
-from tillhouse.model.derived import Derived
-from tillhouse.model.facts import with_delivery_days
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.operators.relational import latest_per_key, restrict
 from tillhouse.operators.timeline import as_of_join
+from tillhouse.plans.star import open_star
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
 from tillhouse.sources.scratch import materialize
 
@@ -16,45 +16,52 @@ from tillhouse.sources.scratch import materialize
 def online_orders(online: DataFrame) -> DataFrame:
     """One row per online invoice, over its lines that are not cancellations."""
     return (
-        online.where("NOT is_cancelled")
+        online.where(~F.col("is_cancelled"))
         .groupBy("invoice_id")
-        .agg(*named(order_timestamp="min(order_timestamp)", line_count="count(*)", order_value="sum(total_amount)"))
+        .agg(
+            F.min("order_timestamp").alias("order_timestamp"),
+            F.count("*").alias("line_count"),
+            F.sum("total_amount").alias("order_value"),
+        )
     )
 
 
 def unshipped_orders(online: DataFrame, shipments: DataFrame) -> DataFrame:
     """The online orders of which the carrier has reported nothing."""
-    return as_doubles(online_orders(online).join(shipments, "invoice_id", "left_anti"))
+    # An anti join would be pushed below the aggregate, where all lines of a huge invoice meet in one task.
+    notices = shipments.select("invoice_id", "ship_timestamp")
+    orders = online_orders(online).join(notices, "invoice_id", "left")
+    return as_doubles(orders.where(F.isnull("ship_timestamp")).drop("ship_timestamp"))
 
 
 def shipping_status(online: DataFrame, shipments: DataFrame, promised_hours: int = 48) -> DataFrame:
     """Each online order with its newest shipment, and whether that left within `promised_hours`."""
-    notices = shipments.selectExpr("invoice_id", "ship_timestamp AS shipped_at", "city")
-    orders = online_orders(online).selectExpr("invoice_id", "order_timestamp AS ordered_at")
+    orders = online_orders(online).select("invoice_id", F.col("order_timestamp").alias("ordered_at"))
+    notices = shipments.select("invoice_id", F.col("ship_timestamp").alias("shipped_at"), "city")
+    ordered_at, shipped_at = F.col("ordered_at"), F.col("shipped_at")
     status = first_match(
         {
-            "pending": "shipped_at IS NULL",
-            "before_order": "shipped_at < ordered_at",
-            "on_time": f"shipped_at <= ordered_at + INTERVAL {promised_hours} HOURS",
+            "pending": shipped_at.isNull(),
+            "before_order": shipped_at < ordered_at,
+            "on_time": shipped_at <= ordered_at + F.make_dt_interval(hours=F.lit(promised_hours)),
         },
-        otherwise="'late'",
+        otherwise="late",
     )
-    return orders.join(notices, "invoice_id", "left").selectExpr("*", f"{status} AS status")
+    return orders.join(notices, "invoice_id", "left").withColumn("status", status)
 
 
 def match_cancellations(online: DataFrame) -> DataFrame:
     """Each cancellation with the latest earlier order line of the same invoice and product, if any."""
     item = ["invoice_id", "product_id"]
-    cancellations = online.where("is_cancelled").selectExpr(
-        "row_no", *item, "quantity", "order_timestamp AS cancelled_at"
-    )
-    ordered = online.where("NOT is_cancelled AND product_id IS NOT NULL").selectExpr(
-        *item, "row_no AS original_row_no", "quantity AS original_quantity", "order_timestamp AS ordered_at"
+    cancelled = online.where("is_cancelled").select("row_no", *LINE_KEY)
+    ordered = online.where(~F.col("is_cancelled") & F.col("product_id").isNotNull()).select("row_no", *LINE_KEY)
+    relevant = restrict(ordered, cancelled.select(*item).distinct())
+    originals = latest_per_key(relevant, ["order_timestamp", *item], ["row_no"]).withColumnsRenamed(
+        {"row_no": "original_row_no", "quantity": "original_quantity", "order_timestamp": "ordered_at"}
     )
-    relevant = restrict(ordered, cancellations.select(*item).distinct())
-    originals = latest_per_key(relevant, [*item, "ordered_at"], ["original_row_no"])
+    cancellations = cancelled.withColumnRenamed("order_timestamp", "cancelled_at")
     matched = as_of_join(cancellations, originals, item, "cancelled_at", "ordered_at")
-    return matched.selectExpr("*", "datediff(cancelled_at, ordered_at) AS days_to_cancel")
+    return matched.withColumn("days_to_cancel", F.datediff("cancelled_at", "ordered_at"))
 
 
 def delivery_promise(shipments: DataFrame, promised_days: int = 2) -> DataFrame:
@@ -62,34 +69,30 @@ def delivery_promise(shipments: DataFrame, promised_days: int = 2) -> DataFrame:
 
     A shipment without a delivery time, or delivered before it left, is counted but not measured.
     """
-    timed = shipments.selectExpr(
-        "upper(country) AS country", "year", "month", "if(delivery_days >= 0, delivery_days, NULL) AS days"
-    )
-    on_time = f"count_if(days <= {promised_days})"
-    return timed.groupBy("country", "year", "month").agg(
-        *named(
-            shipment_count="count(*)",
-            measured="count(days)",
-            on_time=on_time,
-            on_time_share=ratio(on_time, "count(days)"),
-            avg_delivery_days=ratio("sum(days)", "count(days)"),
-            max_delivery_days="max(days)",
-        )
+    days = F.when(F.col("delivery_days") >= 0, F.col("delivery_days"))
+    measured, on_time = F.count(days), F.count_if(days <= promised_days)
+    return shipments.groupBy(F.upper("country").alias("country"), "year", "month").agg(
+        F.count("*").alias("shipment_count"),
+        measured.alias("measured"),
+        on_time.alias("on_time"),
+        ratio(on_time, measured).alias("on_time_share"),
+        ratio(F.sum(days), measured).alias("avg_delivery_days"),
+        F.max(days).alias("max_delivery_days"),
     )
 
 
-def pending_shipments(spark: SparkSession, archive_dir: str) -> DataFrame:
+def pending_shipments(spark: SparkSession, path: str) -> DataFrame:
     """The online invoices that still have no shipment, with their first order time."""
-    source = Derived(spark, archive_dir)
-    return unshipped_orders(source.clean(ONLINE), source.clean(SHIPMENTS))
+    star = open_star(spark, path)
+    return unshipped_orders(star.clean(ONLINE), star.clean(SHIPMENTS))
 
 
-def cancellation_matching(spark: SparkSession, archive_dir: str) -> DataFrame:
+def cancellation_matching(spark: SparkSession, path: str) -> DataFrame:
     """Each online cancellation tied to the order line that it cancels."""
-    online = Derived(spark, archive_dir).clean(ONLINE)
+    online = open_star(spark, path).clean(ONLINE)
     return match_cancellations(materialize(online.select("row_no", *LINE_KEY, "is_cancelled")))
 
 
-def delivery_promise_by_country(spark: SparkSession, archive_dir: str) -> DataFrame:
+def delivery_promise_by_country(spark: SparkSession, path: str) -> DataFrame:
     """Whether the two-day delivery promise is being met in every country, month by month."""
-    return delivery_promise(with_delivery_days(Derived(spark, archive_dir).clean(SHIPMENTS)))
+    return delivery_promise(open_star(spark, path).deliveries())

@@ -1,89 +1,74 @@
 """Stock on hand. Windows run over daily totals, so they hold at most one row per calendar day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.numbers import ratio
-from tillhouse.model.derived import Derived
-from tillhouse.model.dimensions import product_dimension, stocked_product_names
-from tillhouse.sources.feeds import WAREHOUSE
+from tillhouse.functions.times import partition_date
+from tillhouse.model.facts import demanded_units, stock_change
+from tillhouse.plans.star import open_star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import PARTITION_DATE
 
+# One product in one warehouse.
 SHELF = ("warehouse_id", "product_id")
-# The warehouse logs outward movements as positive numbers.
-SIGNED_QUANTITY = "coalesce(if(movement_type <=> 'OUTWARD', -qty_change, qty_change), 0)"
-# Cancellations and returns are not demand.
-DEMAND = "if(NOT is_cancelled AND quantity > 0, quantity, 0)"
-
-_BY_DAY = f"PARTITION BY {', '.join(SHELF)} ORDER BY stock_date"
 
 
 def daily_balances(inventory: DataFrame) -> DataFrame:
     """The running stock of each product in each warehouse, on the days when it moved."""
-    days = inventory.groupBy(*SHELF, *named(stock_date=PARTITION_DATE)).agg(
-        *named(movements="count(*)", net_change=f"sum({SIGNED_QUANTITY})")
+    return (
+        inventory.groupBy(*SHELF, partition_date().alias("stock_date"))
+        .agg(F.count("*").alias("movements"), F.sum(stock_change()).alias("net_change"))
+        .withColumn("closing_stock", F.sum("net_change").over(Window.partitionBy(*SHELF).orderBy("stock_date")))
     )
-    return days.selectExpr("*", f"sum(net_change) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING) AS closing_stock")
 
 
 def out_of_stock_spells(balances: DataFrame) -> DataFrame:
     """The unbroken runs of daily balances at or below zero, with the day on which stock was back."""
-    # Days in stock so far: constant within a spell, and greater for each later one.
-    marked = balances.selectExpr(
-        "*",
-        f"count_if(closing_stock > 0) OVER ({_BY_DAY} ROWS UNBOUNDED PRECEDING) AS spell",
-        f"lead(stock_date) OVER ({_BY_DAY}) AS next_date",
-    )
-    spells = (
-        marked.where("closing_stock <= 0")
+    by_day = Window.partitionBy(*SHELF).orderBy("stock_date")
+    in_stock = F.col("closing_stock") > 0
+    out_from, back_on = F.min("stock_date"), F.max_by("next_date", "stock_date")
+    # The number of days in stock so far is constant within a spell, and greater for each later one.
+    return (
+        balances.withColumns({"spell": F.count_if(in_stock).over(by_day), "next_date": F.lead("stock_date").over(by_day)})
+        .where(~in_stock)
         .groupBy(*SHELF, "spell")
-        .agg(*named(out_from="min(stock_date)", back_on="max_by(next_date, stock_date)", lowest="min(closing_stock)"))
-    )
-    return spells.selectExpr(
-        *SHELF, "out_from", "back_on", "datediff(back_on, out_from) AS days_out", "lowest AS lowest_stock"
+        .agg(
+            out_from.alias("out_from"),
+            back_on.alias("back_on"),
+            F.datediff(back_on, out_from).alias("days_out"),
+            F.min("closing_stock").alias("lowest_stock"),
+        )
+        .drop("spell")
     )
 
 
-def stock_on_hand(movements: DataFrame) -> DataFrame:
-    """Each product's catalogue description and `stock` over all warehouses, from the clean movements."""
-    names = stocked_product_names(movements, "movement_type", "qty_change")
-    return product_dimension(names, stock=f"sum({SIGNED_QUANTITY})").select("product_id", "product_description", "stock")
-
-
-def stock_cover(stock: DataFrame, sales: DataFrame, days: int = 90) -> DataFrame:
+def stock_cover(product_stock: DataFrame, sales: DataFrame, days: int = 90) -> DataFrame:
     """For each product in stock, how long it would last at the pace of the last `days` days of trading."""
     daily = materialize(
-        sales.groupBy("product_id", *named(order_date=PARTITION_DATE)).agg(*named(units=f"sum({DEMAND})"))
+        sales.groupBy("product_id", partition_date().alias("order_date")).agg(F.sum(demanded_units()).alias("units"))
     )
     recent = (
-        daily.withColumn("last_date", daily.selectExpr("max(order_date)").scalar())
-        .where(f"datediff(last_date, order_date) < {days}")
+        daily.where(F.col("order_date") > daily.select(F.date_sub(F.max("order_date"), days)).scalar())
         .groupBy("product_id")
-        .agg(*named(units="sum(units)"))
-    )
-    stocked = stock.where("stock > 0").join(recent, "product_id", "left")
-    return stocked.selectExpr(*stock.columns, "coalesce(units, 0) AS units_sold").select(
-        "*",
-        *named(
-            turnover=ratio("units_sold", "stock"),
-            days_of_cover=ratio(f"{days} * stock", "units_sold"),
-            is_overstocked="stock > units_sold",
-        ),
+        .agg(F.sum("units").alias("units_sold"))
     )
+    stock, sold = F.col("stock"), F.col("units_sold")
+    cover = {"turnover": ratio(sold, stock), "days_of_cover": ratio(stock * days, sold), "is_overstocked": stock > sold}
+    stocked = product_stock.where(stock > 0).select("product_id", "product_description", "stock")
+    return stocked.join(recent, "product_id", "left").fillna(0, ["units_sold"]).withColumns(cover)
 
 
-def stock_balance_daily(spark: SparkSession, archive_dir: str) -> DataFrame:
+def stock_balance_daily(spark: SparkSession, path: str) -> DataFrame:
     """The running stock of every product in every warehouse, with outward movements subtracted."""
-    return daily_balances(Derived(spark, archive_dir).inventory())
+    return daily_balances(open_star(spark, path).inventory())
 
 
-def stockout_spells(spark: SparkSession, archive_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, path: str) -> DataFrame:
     """Every period in which a warehouse had run out of a product."""
-    return out_of_stock_spells(stock_balance_daily(spark, archive_dir))
+    return out_of_stock_spells(stock_balance_daily(spark, path))
 
 
-def slow_moving_stock(spark: SparkSession, archive_dir: str) -> DataFrame:
+def slow_moving_stock(spark: SparkSession, path: str) -> DataFrame:
     """Stock on hand compared with the sales of the last 90 days, to find what is overstocked."""
-    source = Derived(spark, archive_dir)
-    return stock_cover(stock_on_hand(source.clean(WAREHOUSE)), source.lines())
+    star = open_star(spark, path)
+    return stock_cover(star.product_stock(), star.lines())

@@ -1,45 +1,35 @@
 """The figures on the dashboard."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.numbers import as_doubles, rounded_ratio
-from tillhouse.model.derived import Derived
-from tillhouse.model.dimensions import product_dimension, product_names, stocked_product_names
-from tillhouse.model.facts import CUSTOMER_VERSION, with_delivery_days
-from tillhouse.operators.relational import top_ranked, union_all
-from tillhouse.sources.feeds import SHIPMENTS, WAREHOUSE
-from tillhouse.sources.table import PARTITION_DATE
+from tillhouse.functions.times import partition_date
+from tillhouse.operators.relational import side_by_side, top_ranked
+from tillhouse.plans.star import open_star
 
-_PERIODS = {"month": {"year": "year", "month": "month"}, "day": {"full_date": PARTITION_DATE}}
+_PERIOD_COLUMNS = {"month": ("year", "month"), "day": ("full_date",)}
 
 
 def revenue_by(sales: DataFrame, *columns: str) -> DataFrame:
     """The exact revenue per value of `columns`; null where no line has an amount."""
-    return sales.groupBy(*columns).agg(*named(revenue="sum(total_amount)"))
+    return sales.groupBy(*columns).agg(F.sum("total_amount").alias("revenue"))
 
 
 def revenue_trend(sales: DataFrame, period: str = "month", periods: int = 12) -> DataFrame:
     """Revenue of the latest months or days that have sales, numbered from the oldest."""
-    if period not in _PERIODS:
-        raise ValueError(f"period must be one of {', '.join(_PERIODS)}, not {period!r}")
-    columns = _PERIODS[period]
-    totals = revenue_by(sales.select(*named(**columns), "total_amount"), *columns)
+    if period not in _PERIOD_COLUMNS:
+        raise ValueError(f"period must be one of {', '.join(_PERIOD_COLUMNS)}, not {period!r}")
+    columns = _PERIOD_COLUMNS[period]
+    totals = revenue_by(sales.withColumn("full_date", partition_date()), *columns)
     latest = totals.orderBy(*map(F.desc, columns)).limit(periods)
-    return as_doubles(latest.selectExpr(f"row_number() OVER (ORDER BY {', '.join(columns)}) AS period_no", "*"))
-
-
-def per_product(fact: DataFrame, products: DataFrame, *measures: str) -> DataFrame:
-    """The sums of `measures` per product, with its description. Summing first keeps best sellers out of the join."""
-    totals = fact.groupBy("product_id").agg(*named(**{name: f"sum({name})" for name in measures}))
-    return totals.join(products.select("product_id", "product_description"), "product_id")
+    return as_doubles(latest.select(F.row_number().over(Window.orderBy(*columns)).alias("period_no"), "*"))
 
 
 def top_products(product_sales: DataFrame, limit: int = 5) -> DataFrame:
-    """The product descriptions with the greatest revenue, from `quantity` and `total_amount` per product."""
+    """The product descriptions with the greatest revenue, from `Star.product_sales`."""
     totals = product_sales.groupBy("product_description").agg(
-        *named(total_quantity="sum(quantity)", total_revenue="sum(total_amount)")
+        F.sum("quantity").alias("total_quantity"), F.sum("total_amount").alias("total_revenue")
     )
     return as_doubles(top_ranked(totals, limit, "total_revenue", "product_description"))
 
@@ -49,97 +39,91 @@ def top_cities(sales: DataFrame, limit: int = 10) -> DataFrame:
     return as_doubles(top_ranked(revenue_by(sales, "city"), limit, "revenue", "city"))
 
 
-def top_stock(product_movements: DataFrame, limit: int = 10) -> DataFrame:
-    """The product descriptions with the greatest logged stock, from `qty_change` per product.
+def top_stock(product_stock: DataFrame, limit: int = 10, *, signed: bool = False) -> DataFrame:
+    """The product descriptions with the greatest stock, from `Star.product_stock`.
 
-    Quantities are added as logged; `reports.inventory` has the stock with outward movements subtracted.
+    Quantities are added as logged, unless `signed` asks for outward movements to be subtracted.
     """
-    totals = product_movements.groupBy("product_description").agg(*named(current_stock="sum(qty_change)"))
-    return top_ranked(totals.where("current_stock > 0"), limit, "current_stock", "product_description")
+    current_stock = F.sum("stock" if signed else "logged").alias("current_stock")
+    totals = product_stock.groupBy("product_description").agg(current_stock).where(F.col("current_stock") > 0)
+    return top_ranked(totals, limit, "current_stock", "product_description")
 
 
 def operations_metrics(sales: DataFrame, inventory: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row: the average days of delivery, and the revenue per unit that the warehouses moved."""
-    totals = union_all(
+    totals = side_by_side(
         [
-            shipments.selectExpr("sum(delivery_days) AS days", "count(delivery_days) AS deliveries"),
-            sales.selectExpr("sum(total_amount) AS revenue"),
-            inventory.selectExpr("greatest(sum(abs(qty_change)), 1) AS moved"),
+            shipments.select(F.sum("delivery_days").alias("days"), F.count("delivery_days").alias("deliveries")),
+            sales.select(F.sum("total_amount").alias("revenue")),
+            inventory.select(F.greatest(F.sum(F.abs("qty_change")), F.lit(1)).alias("moved")),
         ]
     )
-    figures = named(
-        avg_delivery_days=f"coalesce({rounded_ratio('max(days)', 'max(deliveries)')}, 0)",
-        turnover_ratio=f"coalesce({rounded_ratio('max(revenue)', 'max(moved)')}, 0)",
+    figures = totals.select(
+        rounded_ratio(F.col("days"), F.col("deliveries")).alias("avg_delivery_days"),
+        rounded_ratio(F.col("revenue"), F.col("moved")).alias("turnover_ratio"),
     )
-    return as_doubles(totals.agg(*figures))
+    return as_doubles(figures).fillna(0.0)
 
 
-def customer_segments(sales: DataFrame) -> DataFrame:
+def customer_segments(version_sales: DataFrame) -> DataFrame:
     """How many customer versions placed one order (New) and how many several (Returning)."""
-    segment = "if(min(invoice_id) = max(invoice_id), 'New', 'Returning')"
-    versions = sales.groupBy(*CUSTOMER_VERSION).agg(*named(segment=segment))
-    return versions.groupBy("segment").agg(*named(customer_count="count(*)"))
+    segment = F.when(F.col("first_invoice") == F.col("last_invoice"), "New").otherwise("Returning")
+    buyers = version_sales.where(F.col("first_invoice").isNotNull())
+    return buyers.groupBy(segment.alias("segment")).agg(F.count("*").alias("customer_count"))
 
 
-def average_customer_value(sales: DataFrame) -> DataFrame:
-    """One row: the mean revenue per customer version."""
-    mean = rounded_ratio("sum(revenue)", "count(revenue)")
-    return as_doubles(revenue_by(sales, *CUSTOMER_VERSION).selectExpr(f"coalesce({mean}, 0) AS clv"))
+def average_customer_value(version_sales: DataFrame) -> DataFrame:
+    """One row: the mean revenue of the customer versions that have any amount."""
+    mean = rounded_ratio(F.sum("revenue"), F.count("revenue"))
+    return version_sales.select(mean.cast("double").alias("clv")).fillna(0.0)
 
 
-def kpi_revenue_trend_month(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_revenue_trend_month(spark: SparkSession, path: str) -> DataFrame:
     """Revenue of the twelve latest months with sales."""
-    return revenue_trend(Derived(spark, archive_dir).lines(), "month")
+    return revenue_trend(open_star(spark, path).lines(), "month")
 
 
-def kpi_revenue_trend_day(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_revenue_trend_day(spark: SparkSession, path: str) -> DataFrame:
     """Revenue of the twelve latest days with sales."""
-    return revenue_trend(Derived(spark, archive_dir).lines(), "day")
+    return revenue_trend(open_star(spark, path).lines(), "day")
 
 
-def kpi_top_products(spark: SparkSession, archive_dir: str, limit: int = 5) -> DataFrame:
+def kpi_top_products(spark: SparkSession, path: str, limit: int = 5) -> DataFrame:
     """The best-selling product descriptions by revenue, with units sold."""
-    source = Derived(spark, archive_dir)
-    names = product_names(source.sales(), source.clean(WAREHOUSE), "quantity", "total_amount")
-    totals = product_dimension(
-        names, quantity="sum(quantity)", total_amount="sum(total_amount)", sold="bool_or(source_system != 'WMS')"
-    )
-    return top_products(totals.where("sold"), limit)
+    return top_products(open_star(spark, path).product_sales(), limit)
 
 
-def kpi_city_sales(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_city_sales(spark: SparkSession, path: str) -> DataFrame:
     """The ten cities with the greatest revenue; online sales count where they were shipped to."""
-    return top_cities(Derived(spark, archive_dir).placed_revenue())
+    return top_cities(open_star(spark, path).placed_revenue())
 
 
-def kpi_operations_metrics(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_operations_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Average delivery time and inventory turnover of the whole business."""
-    source = Derived(spark, archive_dir)
-    return operations_metrics(source.lines(), source.inventory(), with_delivery_days(source.clean(SHIPMENTS)))
+    star = open_star(spark, path)
+    return operations_metrics(star.lines(), star.inventory(), star.deliveries())
 
 
-def kpi_seasonal_demand(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_seasonal_demand(spark: SparkSession, path: str) -> DataFrame:
     """Revenue by month of the year, all years together."""
-    return as_doubles(revenue_by(Derived(spark, archive_dir).lines(), "month"))
+    return as_doubles(revenue_by(open_star(spark, path).lines(), "month"))
 
 
-def kpi_sales_channel(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_sales_channel(spark: SparkSession, path: str) -> DataFrame:
     """Revenue of the web shop and of the stores."""
-    return as_doubles(revenue_by(Derived(spark, archive_dir).lines(), "source_channel"))
+    return as_doubles(revenue_by(open_star(spark, path).lines(), "source_channel"))
 
 
-def kpi_customer_segments(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_customer_segments(spark: SparkSession, path: str) -> DataFrame:
     """New and returning customers. Someone who moved counts once per address."""
-    return customer_segments(Derived(spark, archive_dir).attributed_lines("invoice_id"))
+    return customer_segments(open_star(spark, path).version_sales())
 
 
-def kpi_clv(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_clv(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's customer lifetime value. Someone who moved counts once per address."""
-    return average_customer_value(Derived(spark, archive_dir).attributed_lines("total_amount"))
+    return average_customer_value(open_star(spark, path).version_sales())
 
 
-def kpi_inventory_status(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_inventory_status(spark: SparkSession, path: str) -> DataFrame:
     """The ten product descriptions with the greatest logged stock."""
-    # The warehouse's names outrank all others, so its products need no look at the sales feeds.
-    names = stocked_product_names(Derived(spark, archive_dir).clean(WAREHOUSE), "qty_change")
-    return top_stock(product_dimension(names, qty_change="sum(qty_change)"))
+    return top_stock(open_star(spark, path).product_stock())

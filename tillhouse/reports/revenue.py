@@ -1,36 +1,42 @@
 """Revenue and profit by product, place and time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
-from tillhouse.functions.numbers import as_doubles, line_amount, ratio
-from tillhouse.model.derived import Derived
+from tillhouse.functions.numbers import as_doubles, line_amount, ratio, total
+from tillhouse.functions.times import partition_date
 from tillhouse.model.dimensions import continuous_calendar
+from tillhouse.plans.star import open_star
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import PARTITION_DATE
 
-_REVENUE = "coalesce(sum(total_amount), 0)"
+_CHANNELS = ["Online", "Store"]
 
 
 def product_margins(sales: DataFrame) -> DataFrame:
     """Revenue, cost, profit and margin per product and channel, over the lines whose cost is known."""
     totals = (
-        sales.where("quantity IS NOT NULL AND cost_price IS NOT NULL")
+        sales.dropna(subset=["quantity", "cost_price"])
         .groupBy("product_id", "source_channel")
-        .agg(*named(units="sum(quantity)", revenue=_REVENUE, cost=f"sum({line_amount('quantity', 'cost_price')})"))
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum("total_amount").alias("revenue"),
+            F.sum(line_amount(F.col("quantity"), F.col("cost_price"))).alias("cost"),
+        )
     )
-    return as_doubles(totals.select("*", *named(profit="revenue - cost", margin=ratio("revenue - cost", "revenue"))))
+    profit = F.col("revenue") - F.col("cost")
+    return as_doubles(totals.withColumns({"profit": profit, "margin": ratio(profit, F.col("revenue"))}))
 
 
 def best_cities(sales: DataFrame, places: int = 3) -> DataFrame:
     """Each month's leading cities, whatever their case, with their share of all the month's revenue."""
-    cities = sales.groupBy("year", "month", *named(city="upper(city)")).agg(*named(revenue=_REVENUE))
-    month = "PARTITION BY year, month"
+    month = Window.partitionBy("year", "month")
     ranked = (
-        cities.selectExpr("*", f"{ratio('revenue', f'sum(revenue) OVER ({month})')} AS revenue_share")
-        .where("city NOT IN ('UNKNOWN', '')")
-        .selectExpr("*", f"row_number() OVER ({month} ORDER BY revenue DESC, city) AS rank_no")
-        .where(f"rank_no <= {places}")
+        sales.groupBy("year", "month", F.upper("city").alias("city"))
+        .agg(total("total_amount").alias("revenue"))
+        .withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(month)))
+        .where(~F.col("city").isin("UNKNOWN", ""))
+        .withColumn("rank_no", F.row_number().over(month.orderBy(F.desc("revenue"), "city")))
+        .where(F.col("rank_no") <= places)
     )
     return as_doubles(ranked.select("year", "month", "rank_no", "city", "revenue", "revenue_share"))
 
@@ -40,78 +46,81 @@ def channel_calendar(sales: DataFrame) -> DataFrame:
 
     `sales` may hold clean lines without a product. They extend the calendar but add nothing to it.
     """
-    orders = sales.groupBy(*named(full_date=PARTITION_DATE), "source_channel", "invoice_id").agg(
-        *named(is_order="count(product_id) > 0", total_amount="sum(if(product_id IS NULL, NULL, total_amount))")
-    )
+    has_product = F.col("product_id").isNotNull()
+    by_channel = F.map_from_entries(F.collect_list(F.struct("source_channel", F.struct("orders", "revenue"))))
     days = (
-        orders.groupBy("full_date", "source_channel")
-        .agg(*named(orders="count_if(is_order)", revenue=_REVENUE))
+        sales.groupBy(partition_date().alias("full_date"), "source_channel")
+        .agg(
+            F.count_distinct(F.when(has_product, F.col("invoice_id"))).alias("orders"),
+            F.sum(F.when(has_product, F.col("total_amount"))).alias("revenue"),
+        )
         .groupBy("full_date")
-        .agg(*named(trade="map_from_entries(collect_list(struct(source_channel, struct(orders, revenue))))"))
+        .agg(by_channel.alias("by_channel"))
     )
+    own = F.col("by_channel")[F.col("source_channel")]
     return (
-        continuous_calendar(days, "trade")
-        .selectExpr("*", "explode(array('Online', 'Store')) AS source_channel")
-        .selectExpr(
-            "full_date",
-            "weekday_no",
-            "is_weekend",
-            "source_channel",
-            "coalesce(trade[source_channel].orders, 0) AS orders",
-            "coalesce(trade[source_channel].revenue, 0) AS revenue",
-        )
+        continuous_calendar(days, "by_channel")
+        .withColumn("source_channel", F.explode(F.lit(_CHANNELS)))
+        .withColumns({name: F.coalesce(own[name], F.lit(0)) for name in ("orders", "revenue")})
+        .select("full_date", "weekday_no", "is_weekend", "source_channel", "orders", "revenue")
     )
 
 
 def day_over_day(sales: DataFrame) -> DataFrame:
     """Each channel's daily revenue and its change from the calendar day before."""
-    before = "lag(revenue) OVER (PARTITION BY source_channel ORDER BY full_date) AS day_before"
-    change = named(revenue_change="revenue - day_before", change_ratio=ratio("revenue - day_before", "day_before"))
-    days = channel_calendar(sales).selectExpr("*", before)
-    return as_doubles(days.select("full_date", "source_channel", "orders", "revenue", *change))
+    day_before = F.lag("revenue").over(Window.partitionBy("source_channel").orderBy("full_date"))
+    change = F.col("revenue") - day_before
+    days = channel_calendar(sales).select("full_date", "source_channel", "orders", "revenue")
+    return as_doubles(days.withColumns({"revenue_change": change, "change_ratio": ratio(change, day_before)}))
 
 
 def weekday_averages(sales: DataFrame) -> DataFrame:
     """Each channel's average revenue per day of the week. Days without sales lower the average."""
-    totals = named(day_count="count(*)", revenue="sum(revenue)", revenue_per_day=ratio("sum(revenue)", "count(*)"))
-    return as_doubles(channel_calendar(sales).groupBy("weekday_no", "source_channel", "is_weekend").agg(*totals))
+    totals = (
+        channel_calendar(sales)
+        .groupBy("weekday_no", "source_channel", "is_weekend")
+        .agg(F.count("*").alias("day_count"), F.sum("revenue").alias("revenue"))
+    )
+    return as_doubles(totals.withColumn("revenue_per_day", ratio(F.col("revenue"), F.col("day_count"))))
 
 
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Each product's monthly revenue beside that of a year earlier, where both months have any sales."""
-    monthly = materialize(sales.groupBy("product_id", "year", "month").agg(*named(amount=_REVENUE)))
-    months = monthly.select("year", "month").distinct()
-    comparable = months.intersect(months.selectExpr("year + 1", "month"))
+    monthly = materialize(sales.groupBy("product_id", "year", "month").agg(F.sum("total_amount").alias("revenue")))
+    a_year_on = monthly.withColumn("year", F.col("year") + 1).withColumnRenamed("revenue", "revenue_last_year")
+    # One row per calendar month, so the broadcast is small.
+    comparable = monthly.select("year", "month").intersect(a_year_on.select("year", "month").distinct())
     compared = (
-        monthly.selectExpr("product_id", "month", "amount", "stack(2, year, true, year + 1, false) AS (year, is_own)")
-        .join(comparable.hint("broadcast"), ["year", "month"])
+        monthly.unionByName(a_year_on, allowMissingColumns=True)
+        .join(F.broadcast(comparable), ["year", "month"])
         .groupBy("product_id", "year", "month")
-        .agg(*named(revenue="sum(if(is_own, amount, 0))", revenue_last_year="sum(if(is_own, 0, amount))"))
+        .agg(total("revenue").alias("revenue"), total("revenue_last_year").alias("revenue_last_year"))
     )
-    growth = ratio("revenue - revenue_last_year", "revenue_last_year")
-    return as_doubles(compared.selectExpr("*", f"if(revenue_last_year > 0, {growth}, NULL) AS growth"))
+    last_year = F.col("revenue_last_year")
+    growth = F.when(last_year > 0, ratio(F.col("revenue") - last_year, last_year))
+    return as_doubles(compared.withColumn("growth", growth))
 
 
-def profit_margin_by_product(spark: SparkSession, archive_dir: str) -> DataFrame:
+def profit_margin_by_product(spark: SparkSession, path: str) -> DataFrame:
     """Revenue, cost, profit and margin of each product in each channel."""
-    return product_margins(Derived(spark, archive_dir).lines())
+    return product_margins(open_star(spark, path).lines())
 
 
-def best_city_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
+def best_city_by_month(spark: SparkSession, path: str) -> DataFrame:
     """The three best-performing cities of every month."""
-    return best_cities(Derived(spark, archive_dir).placed_revenue("year", "month"))
+    return best_cities(open_star(spark, path).placed_revenue("year", "month"))
 
 
-def revenue_day_over_day(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_day_over_day(spark: SparkSession, path: str) -> DataFrame:
     """Daily revenue per channel on an unbroken calendar, with the change from the day before."""
-    return day_over_day(Derived(spark, archive_dir).sales())
+    return day_over_day(open_star(spark, path).sales())
 
 
-def revenue_by_weekday(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_by_weekday(spark: SparkSession, path: str) -> DataFrame:
     """Weekdays, Saturdays and Sundays compared by average daily revenue."""
-    return weekday_averages(Derived(spark, archive_dir).sales())
+    return weekday_averages(open_star(spark, path).sales())
 
 
-def revenue_year_over_year(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_year_over_year(spark: SparkSession, path: str) -> DataFrame:
     """This Christmas against the last, for every product and every month that can be compared."""
-    return year_over_year(Derived(spark, archive_dir).lines())
+    return year_over_year(open_star(spark, path).lines())

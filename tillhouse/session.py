@@ -1,21 +1,27 @@
 """Spark session settings that the jobs rely on."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the library's runtime defaults. A value that the cluster or the caller has set always wins."""
+    """Apply the library's runtime defaults. They never change a result, and a value that is already set wins."""
     defaults = {
-        # Split the hot partition of a join even where the next step would have reused its partitioning.
+        # Split the hot partition of a join early, even where the next step would have reused its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
         # A small batch can still write hundreds of day partitions, which is too much for one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List a table's folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(value))
+            spark.conf.set(key, value)
     return spark
 
 
@@ -30,5 +36,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # A refresh runs several hundred distinct stages, and the next refresh runs the same ones again.
         "spark.sql.codegen.cache.maxEntries": "4000",
+        # Recording the Python call site of every Column doubles the time that it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return tune(builder.config(map=defaults | (settings or {})).getOrCreate())
+
+
+def once_per_application[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the Columns that `build` returns. Each one takes several calls into the JVM, and lives there."""
+    remembered = lru_cache(maxsize=64)(lambda _application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

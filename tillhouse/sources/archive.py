@@ -1,8 +1,11 @@
 """The feed archive: a folder with one Parquet table per feed, holding every row as it was delivered."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
 from tillhouse.session import tune
@@ -12,9 +15,7 @@ from tillhouse.sources.feeds import Feed
 class Archive:
     """The archive's tables, optionally limited to rows that landed from `since` on and before `until`."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, *, since: date | None = None, until: date | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, *, since: date | None = None, until: date | None = None):
         self.spark = tune(spark)
         self._folder = str(folder).rstrip("/")
         self._since = since
@@ -22,19 +23,23 @@ class Archive:
 
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's rows in its approved columns."""
-        reader = self.spark.read.schema(feed.layout())
-        return self._in_period(reader.parquet(self._path(feed.archive_table)))
+        return self._in_period(self.spark.read.schema(feed.layout()).parquet(self._path(feed.archive_table)))
 
     def table(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
         return self._in_period(self.spark.read.parquet(self._path(name)))
 
+    def split(self, cutoffs: Sequence[date]) -> list["Archive"]:
+        """The archive cut by landing time: each part ends where a cut-off day begins, and the last takes the rest."""
+        periods = pairwise([self._since, *cutoffs, self._until])
+        return [Archive(self.spark, self._folder, since=since, until=until) for since, until in periods]
+
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 
     def _in_period(self, rows: DataFrame) -> DataFrame:
         if self._since:
-            rows = rows.where(f"landed_at >= {midnight(self._since)}")
+            rows = rows.where(F.col("landed_at") >= midnight(self._since))
         if self._until:
-            rows = rows.where(f"landed_at < {midnight(self._until)}")
+            rows = rows.where(F.col("landed_at") < midnight(self._until))
         return rows

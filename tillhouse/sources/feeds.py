@@ -3,17 +3,11 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
-from tillhouse.functions import quoted
-from tillhouse.functions.times import (
-    DAY_FIRST_DATE,
-    ISO_TIME,
-    NAMED_MONTH_DATE,
-    SLASHED_DATE,
-    TimeFormat,
-    parse_time,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.times import DAY_FIRST_DATE, ISO_TIME, NAMED_MONTH_DATE, SLASHED_DATE, TimeFormat, parse_time
+from tillhouse.session import once_per_application
 
 # Every row carries its arrival number within the feed and the time at which it landed.
 ARRIVAL_COLUMNS = {"row_no": "BIGINT", "landed_at": "TIMESTAMP_NTZ"}
@@ -40,11 +34,13 @@ class Feed:
     def __post_init__(self) -> None:
         if self.time_column not in self.columns:
             raise MissingColumnError(f"feed {self.name} does not approve its time column {self.time_column}")
+        if not all(map(str.isidentifier, self.columns)):
+            raise ValueError(f"the columns of feed {self.name} must be named with letters, digits and underscores")
 
-    @property
-    def event_time(self) -> str:
-        """SQL for the event time of a delivered row; null if it is missing or unreadable."""
-        return parse_time(self.time_column, self.time_formats)
+    @once_per_application
+    def event_time(self) -> Column:
+        """The event time of a delivered row; null if it is missing or unreadable."""
+        return parse_time(F.col(self.time_column), self.time_formats)
 
     def approving(self, *columns: str) -> "Feed":
         """This feed with further trailing fields approved."""
@@ -52,8 +48,18 @@ class Feed:
 
     def layout(self, **types: str) -> str:
         """DDL of the feed's rows, with text for every source column that `types` does not mention."""
-        columns = ARRIVAL_COLUMNS | dict.fromkeys(self.columns, "STRING") | types
-        return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        return ddl(ARRIVAL_COLUMNS | dict.fromkeys(self.columns, "STRING") | types)
+
+
+def ddl(types: dict[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
+def require_columns(rows: DataFrame, columns: Iterable[str], source: str) -> None:
+    """Raise `MissingColumnError` unless `rows` has all of `columns`."""
+    missing = [name for name in columns if name not in rows.columns]
+    if missing:
+        raise MissingColumnError(f"{source} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -98,10 +104,3 @@ SHIPMENTS = Feed(
 
 FEEDS = (ONLINE, POS, WAREHOUSE, SHIPMENTS)
 SALES_FEEDS = (ONLINE, POS)
-
-
-def require_columns(rows: DataFrame, columns: Iterable[str], source: str) -> None:
-    """Raise `MissingColumnError` unless `rows` has all of `columns`."""
-    missing = [name for name in columns if name not in rows.columns]
-    if missing:
-        raise MissingColumnError(f"{source} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,26 +11,22 @@ class Directory:
     """A directory on the file system that its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = str(path).rstrip("/")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._child(name))
 
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
     def glob(self, pattern: str) -> list[str]:
         """Matching paths, relative to the directory and sorted."""
-        matches = self._fs.globStatus(self._child(pattern))
-        if not matches:
-            return []
-        lines = [status.getPath().toString() for status in matches]
         depth = pattern.count("/") + 1
-        return sorted("/".join(line.split("/")[-depth:]) for line in lines)
+        matches = (status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in matches)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -39,13 +37,13 @@ class Directory:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft, target = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        draft = self._child(f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
@@ -64,3 +62,31 @@ class TemporaryDirectory(Directory):
     def remove(self) -> None:
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)
+
+
+class Journal:
+    """Small JSON notes in one directory, numbered from 1 without gaps."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._directory = Directory(spark, path)
+
+    def last_number(self) -> int:
+        """Found by bisection, because listing a year of notes, one for each minute, would be slow."""
+
+        def is_free(number: int) -> bool:
+            return not self._directory.exists(_note_name(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._directory.read_text(_note_name(number)))
+
+    def write(self, number: int, note: dict) -> None:
+        self._directory.publish_text(_note_name(number), json.dumps(note))
+
+
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -9,14 +9,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillhouse.functions import named, quoted
+from tillhouse.functions.numbers import total
 from tillhouse.operators.relational import lookup, union_all
 from tillhouse.session import tune
-from tillhouse.sources.feeds import ARRIVAL_COLUMNS, Feed, MissingColumnError
+from tillhouse.sources.feeds import ARRIVAL_COLUMNS, Feed, MissingColumnError, ddl
 from tillhouse.sources.files import Directory
+from tillhouse.sources.table import Snapshot
+
+log = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and a quoted field may span lines.
 _CSV_OPTIONS = {"escape": '"', "multiLine": "true", "pathGlobFilter": "*.csv"}
@@ -30,7 +34,10 @@ class UnsupportedFileError(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of one feed in one micro-batch. After a stop, the same batch is delivered again."""
+    """The rows of one feed in one micro-batch. After a stop, the same batch is delivered again.
+
+    `rows_dropped` of the `rows_read` have no readable event time, and `days` are the days of the others.
+    """
 
     feed: Feed
     rows: DataFrame
@@ -44,6 +51,16 @@ class Delivery:
     def counts(self) -> dict[str, int]:
         return {"rows_read": self.rows_read, "rows_dropped": self.rows_dropped}
 
+    @property
+    def progress(self) -> dict:
+        """What a table saves along with these rows, so that it knows them if they come again."""
+        return {"stream_id": self.stream_id, "batch_id": self.batch_id}
+
+    def is_new_to(self, stored: Snapshot) -> bool:
+        """Whether there are rows with a time here that `stored` does not have from an attempt that was stopped."""
+        is_known = stored.progress.get("stream_id") == self.stream_id and stored.progress["batch_id"] >= self.batch_id
+        return bool(self.days) and not is_known
+
 
 class Landing:
     """The files under `<root>/<feed name>/`.
@@ -65,17 +82,15 @@ class Landing:
         """Whether the feed has delivered anything. Raises `UnsupportedFileError` for other file types."""
         if not Directory(self.spark, self.folder(feed)).exists():
             return False
-        listing = self.spark.read.format("binaryFile").load(self.folder(feed))
-        found = listing.selectExpr("count(*) AS files", "min(path) FILTER (WHERE path NOT LIKE '%.csv') AS stray")
-        files, stray = found.first()
+        listing, path = self.spark.read.format("binaryFile").load(self.folder(feed)), F.col("path")
+        files, stray = listing.select(F.count("*"), F.min(F.when(~path.endswith(".csv"), path))).first()
         if stray:
             raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files, not {stray}")
         return files > 0
 
     def read(self, feed: Feed) -> DataFrame:
         """The source columns of everything that the feed has delivered so far."""
-        records = self._records(self.spark.read, feed)
-        return records.where("NOT _is_header").selectExpr(*map(quoted, feed.columns))
+        return self._records(self.spark.read, feed).where(~F.col("_is_header")).select(*feed.columns)
 
     def follow(
         self,
@@ -87,13 +102,13 @@ class Landing:
         """Start one stream over `feeds` that passes each batch of new files to `handle`.
 
         Without `every_seconds` the stream consumes what has landed and ends. Progress is saved in
-        `checkpoint` after `handle` returns, so `handle` must tolerate seeing a batch twice.
+        `checkpoint` after `handle` returns, so `handle` must tolerate seeing a batch twice. A file whose header
+        lacks the time column stops the stream until the file is corrected.
         """
         streams = []
         for feed in feeds:
             Directory(self.spark, self.folder(feed)).create()
-            reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
-            streams.append(self._records(reader, feed).selectExpr(f"struct(*) AS {feed.name}"))
+            streams.append(self._records(self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch), feed))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
@@ -106,59 +121,38 @@ class Landing:
         writer = union_all(streams).writeStream.foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
-    def _records(self, reader, feed: Feed) -> DataFrame:
+    def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         """The files' records as text, by position. Headers are kept, so that they can be checked."""
         columns = [*(ARRIVAL_COLUMNS if self._stamped else ()), *feed.columns]
         wording = feed.time_column.replace("_", "[_ ]?")
-        is_header = rf"({feed.time_column} RLIKE r'(?i)\A\W*{wording}\W*\z') IS TRUE"
+        is_header = F.col(feed.time_column).rlike(rf"(?i)\A\W*{wording}\W*\z").eqNullSafe(True)
         if self._stamped:
-            is_header = f"try_cast(row_no AS BIGINT) IS NULL AND {is_header}"
-        return (
-            reader.schema(", ".join(f"{quoted(name)} STRING" for name in columns))
-            .options(**_CSV_OPTIONS)
-            .csv(self.folder(feed))
-            .selectExpr(
-                "*",
-                f"{is_header} AS _is_header",
-                "_metadata.file_path AS _file",
-                "_metadata.file_modification_time AS _file_time",
-            )
+            is_header = F.col("row_no").try_cast("bigint").isNull() & is_header
+        records = reader.schema(ddl(dict.fromkeys(columns, "STRING"))).options(**_CSV_OPTIONS).csv(self.folder(feed))
+        return records.withColumns(
+            {
+                "_feed": F.lit(feed.name),
+                "_is_header": is_header,
+                "_file": F.col("_metadata.file_name"),
+                "_file_time": F.col("_metadata.file_modification_time"),
+            }
         )
 
     def _receive(self, batch: DataFrame, feed: Feed, batch_id: int) -> Delivery:
-        """Check and count one feed's part of a batch in a single pass."""
-        records = batch.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")
+        """Check and count one feed's part of a batch."""
+        records = batch.where(F.col("_feed") == feed.name)
         records = _with_given_stamps(records) if self._stamped else _with_new_stamps(records, batch_id)
-        per_file = (
-            records.selectExpr("*", f"CAST({feed.event_time} AS DATE) AS _day")
-            .groupBy("_file")
-            .agg(
-                *named(
-                    has_header="bool_or(_is_header)",
-                    is_stamped="bool_and(_is_header OR row_no IS NOT NULL AND landed_at IS NOT NULL)",
-                    rows_read="count_if(NOT _is_header)",
-                    rows_timed="count(_day)",
-                    days="collect_set(_day)",
-                )
-            )
-        )
-        found = per_file.selectExpr(
-            "min(_file) FILTER (WHERE NOT has_header) AS headless",
-            "min(_file) FILTER (WHERE NOT is_stamped) AS unstamped",
-            "coalesce(sum(rows_read), 0) AS rows_read",
-            "coalesce(sum(rows_read - rows_timed), 0) AS rows_dropped",
-            "array_distinct(flatten(collect_set(days))) AS days",
-        ).first()
+        found = _inspection(records, feed).first()
         if found.headless:
-            raise MissingColumnError(f"{found.headless} lacks the time column {feed.time_column} in its header")
+            problem = f"lacks the time column {feed.time_column} in its header"
+            raise MissingColumnError(f"{self.folder(feed)}/{found.headless} {problem}")
         if found.unstamped:
-            raise MissingColumnError(f"{found.unstamped} has rows without a readable row_no and landed_at")
-        logging.getLogger(__name__).info(
-            "%s batch %d: %d rows, %d without a time", feed.name, batch_id, found.rows_read, found.rows_dropped
-        )
+            problem = "has rows without a readable row_no and landed_at"
+            raise MissingColumnError(f"{self.folder(feed)}/{found.unstamped} {problem}")
+        log.info("%s batch %d: %d rows, %d without a time", feed.name, batch_id, found.rows_read, found.rows_dropped)
         return Delivery(
             feed=feed,
-            rows=records.where("NOT _is_header").selectExpr(*ARRIVAL_COLUMNS, *map(quoted, feed.columns)),
+            rows=records.where(~F.col("_is_header")).select(*ARRIVAL_COLUMNS, *feed.columns),
             stream_id=self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"),
             batch_id=batch_id,
             rows_read=found.rows_read,
@@ -167,22 +161,47 @@ class Landing:
         )
 
 
+def _inspection(records: DataFrame, feed: Feed) -> DataFrame:
+    """One row, from a single pass: the first faulty file of each kind, the row counts, and the event days."""
+    is_header = F.col("_is_header")
+    is_stamped = F.col("row_no").isNotNull() & F.col("landed_at").isNotNull()
+    files = (
+        records.withColumn("_day", feed.event_time().cast("date"))
+        .groupBy("_file")
+        .agg(
+            F.bool_or(is_header).alias("has_header"),
+            F.bool_and(is_header | is_stamped).alias("is_stamped"),
+            F.count_if(~is_header).alias("rows_read"),
+            F.count("_day").alias("rows_timed"),
+            F.collect_set("_day").alias("days"),
+        )
+    )
+    return files.select(
+        F.min(F.when(~F.col("has_header"), F.col("_file"))).alias("headless"),
+        F.min(F.when(~F.col("is_stamped"), F.col("_file"))).alias("unstamped"),
+        total("rows_read").alias("rows_read"),
+        (total("rows_read") - total("rows_timed")).alias("rows_dropped"),
+        F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
+    )
+
+
 def _with_given_stamps(records: DataFrame) -> DataFrame:
-    stamps = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in ARRIVAL_COLUMNS.items())
-    return records.selectExpr(*stamps, f"* EXCEPT ({', '.join(ARRIVAL_COLUMNS)})")
+    return records.withColumns({name: F.col(name).try_cast(kind) for name, kind in ARRIVAL_COLUMNS.items()})
 
 
 def _with_new_stamps(records: DataFrame, batch_id: int) -> DataFrame:
-    """Number rows by batch, then file, then line. One task reads a whole file, so its ids are consecutive."""
-    records = records.selectExpr("*", "monotonically_increasing_id() AS _id")
+    """Number rows by batch, then file, then line.
+
+    One task reads a whole file in order, so its ids are consecutive, and a retry arrives at the same numbers.
+    """
+    records = records.withColumn("_id", F.monotonically_increasing_id())
+    files = records.groupBy("_file", "_file_time").agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
     # The window runs over the files of one batch, of which there are at most `files_per_batch`.
-    offsets = (
-        records.groupBy("_file", "_file_time")
-        .agg(*named(first_id="min(_id)", size="count(*)"))
-        .selectExpr("_file", "sum(size) OVER (ORDER BY _file_time, _file) - size - first_id AS _offset")
-    )
-    return lookup(records, offsets, ["_file"]).selectExpr(
-        f"{batch_id * _ROWS_PER_BATCH}L + _offset + _id AS row_no",
-        "CAST(_file_time AS TIMESTAMP_NTZ) AS landed_at",
-        "*",
+    earlier_rows = F.sum("size").over(Window.orderBy("_file_time", "_file")) - F.col("size")
+    offsets = files.select("_file", (earlier_rows - F.col("first_id")).alias("_offset"))
+    return lookup(records, offsets, ["_file"]).withColumns(
+        {
+            "row_no": F.col("_offset") + F.col("_id") + batch_id * _ROWS_PER_BATCH,
+            "landed_at": F.col("_file_time").cast("timestamp_ntz"),
+        }
     )

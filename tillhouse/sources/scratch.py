@@ -4,12 +4,16 @@ A written table cuts lineage, outlives any executor, and gives the next plan col
 """
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import TemporaryDirectory
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without that setting."""
@@ -23,27 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch:
-    """A private work folder. Used as a context manager, it is removed at the end of the block."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._directory = TemporaryDirectory(spark, shared_folder(spark))
-        self.path = self._directory.path
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` now and return the stored result."""
-        path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *exception) -> None:
-        self._directory.remove()
+def scratch_folder(spark: SparkSession) -> str:
+    """A new work folder. It lasts until the enclosing `scratch_scope` ends, or else the application."""
+    directory = TemporaryDirectory(spark, shared_folder(spark))
+    if cleanups := _cleanups.get():
+        cleanups.callback(directory.remove)
+    return directory.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once for several readers. The result stays readable until the application ends."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute `rows` now, into a `scratch_folder`, for a job that reads them more than once."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders of a block or a decorated function at its end, so that long runs leave none."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield

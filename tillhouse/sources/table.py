@@ -7,11 +7,10 @@ every batch to a new folder, and a small numbered JSON note then says which fold
     <table>/_commits/000000000042.json
 
 Readers go by the notes. A failed job therefore changes nothing, earlier versions stay readable, and a job's
-progress is saved in the same note as its rows. Notes name folders rather than files, so their size follows
-the calendar and not the data. A table has one writer at a time.
+progress is saved in the same note as its rows. Notes name folders rather than files, so their size does not
+grow with the rows of a load. A table has one writer at a time.
 """
 
-import json
 import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
@@ -19,16 +18,16 @@ from datetime import UTC, date, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions import named, quoted
-from tillhouse.sources.files import Directory
-
-PARTITION_COLUMNS = ("year", "month", "day")
-PARTITION_DATE = "make_date(year, month, day)"
+from tillhouse.functions.times import DAY_COLUMNS, partition_date
+from tillhouse.sources.files import Directory, Journal
 
 _DAY_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)")
+# Enough shuffle partitions for most days to have one of their own. Spark joins small ones and splits large ones.
+_DAY_BUCKETS = 1000
 
 
 class SchemaChangeError(ValueError):
@@ -57,34 +56,77 @@ class Folder(NamedTuple):
         return cls(write_id, date(*map(int, match.groups())))
 
 
-class Journal:
-    """Numbered JSON notes in one directory, counted from 1."""
+class Table:
+    """A stored table. A `daily` one is partitioned by year, month and day."""
+
+    def __init__(self, spark: SparkSession, path: str, *, daily: bool = False, layout: str | None = None):
+        """`layout` is the DDL of the columns that the table has even before its first commit."""
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.daily = daily
+        self.journal = Journal(spark, f"{self.path}/_commits")
+        self._layout = layout
+
+    def latest(self) -> "Snapshot":
+        return self.at(self.journal.last_number())
+
+    def at(self, version: int) -> "Snapshot":
+        if version == 0:
+            return Snapshot(self, StructType.fromDDL(self._layout) if self._layout else StructType())
+        note = self.journal.read(version)
+        note |= {"schema": StructType.fromJson(note["schema"]), "folders": frozenset(map(Folder.at, note["folders"]))}
+        return Snapshot(self, **note)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return self.latest().read(days)
+
+    def append(self, rows: DataFrame, **notes) -> "Snapshot":
+        return self.latest().commit("append", rows, **notes)
+
+    def overwrite(self, rows: DataFrame, days: Collection[date] | None = None, **notes) -> "Snapshot":
+        """Replace the whole table, or only the partitions in `days`, with `rows`."""
+        base = self.latest()
+        return base.commit("overwrite", rows, replacing=base.folders_of(days), **notes)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.directory = Directory(spark, path)
+    def folder_day(self) -> Column:
+        """The `Folder.day` of a row."""
+        return partition_date() if self.daily else F.lit(None).cast("date")
 
-    def last_number(self) -> int:
-        names = self.directory.glob("[0-9]*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """`rows` arranged so that a small day becomes one file and a hot day is written by many tasks."""
+        return rows.hint("rebalance", _DAY_BUCKETS, *DAY_COLUMNS) if self.daily else rows.hint("rebalance")
 
-    def read(self, number: int) -> dict:
-        return json.loads(self.directory.read_text(f"{number:012d}.json"))
+    def write(self, operation: str, rows: DataFrame) -> frozenset[Folder]:
+        """Write `rows` where no reader looks yet, and return the new folders."""
+        write_id = f"{operation}-{uuid4().hex[:16]}"
+        writer = rows.write.partitionBy(*DAY_COLUMNS) if self.daily else rows.write
+        writer.parquet(f"{self.path}/{Folder(write_id, None).path}")
+        return self.written_folders(write_id)
 
-    def write(self, number: int, note: dict) -> None:
-        self.directory.publish_text(f"{number:012d}.json", json.dumps(note))
+    def written_folders(self, write_id: str = "*") -> frozenset[Folder]:
+        """The folders on the file system, whether or not a version of the table has them."""
+        pattern = f"write_id={write_id}" + ("/year=*/month=*/day=*" if self.daily else "")
+        return frozenset(map(Folder.at, Directory(self.spark, self.path).glob(pattern)))
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. Version 0 is the empty table before its first commit."""
+    """One version of a table. Version 0 is the empty table before its first commit.
+
+    `rows_version` is the last version that changed a row, `progress` says how far the table's writer has read
+    its inputs, and `metrics` are the counts that this commit reported.
+    """
 
-    table: "Table"
+    table: Table
     schema: StructType
     version: int = 0
     rows_version: int = 0
+    operation: str | None = None
+    committed_at: str | None = None
     folders: frozenset[Folder] = frozenset()
     progress: dict = field(default_factory=dict)
     metrics: dict = field(default_factory=dict)
+    _listed: dict[frozenset[Folder], DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def exists(self) -> bool:
@@ -103,13 +145,15 @@ class Snapshot:
 
     def scan(self, folders: Iterable[Folder]) -> DataFrame:
         """The rows in `folders` under this version's schema, each with the `write_id` that stored it."""
-        paths = sorted(f"{self.table.path}/{folder.path}" for folder in folders)
+        folders = frozenset(folders)
         schema = StructType(list(self.schema)).add("write_id", "string")
-        reader = self.table.spark.read.schema(schema)
-        if not paths:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.table.path).parquet(*paths)
-        return rows.selectExpr(*map(quoted, schema.names))
+        if not folders:
+            return self.table.spark.createDataFrame([], schema).limit(0)
+        if folders not in self._listed:
+            reader = self.table.spark.read.schema(schema).option("basePath", self.table.path)
+            paths = sorted(f"{self.table.path}/{folder.path}" for folder in folders)
+            self._listed[folders] = reader.parquet(*paths).to(schema)
+        return self._listed[folders]
 
     def since(self, version: int) -> "Changes":
         """What happened to the table's rows between `version` and this one."""
@@ -138,23 +182,22 @@ class Snapshot:
         if rows is not None:
             schema = _widened(schema, rows.schema)
             folders |= self.table.write(operation, rows if layout_only else self.table.balanced(rows))
-        progress, metrics = self.progress | (progress or {}), metrics or {}
+        progress = self.progress | (progress or {})
         if self.exists and (schema, folders, progress) == (self.schema, self.folders, self.progress):
             return self
         version = self.version + 1
-        rows_version = self.rows_version if layout_only or folders == self.folders else version
         note = {
             "version": version,
+            "rows_version": self.rows_version if layout_only or folders == self.folders else version,
             "operation": operation,
             "committed_at": datetime.now(UTC).isoformat(),
-            "rows_version": rows_version,
             "progress": progress,
-            "metrics": metrics,
+            "metrics": metrics or {},
             "schema": schema.jsonValue(),
             "folders": sorted(folder.path for folder in folders),
         }
         self.table.journal.write(version, note)
-        return Snapshot(self.table, schema, version, rows_version, folders, progress, metrics)
+        return self.table.at(version)
 
 
 @dataclass(frozen=True)
@@ -176,86 +219,27 @@ class Changes:
         """Every new or changed row, along with any row that was only copied into a new folder."""
         return self.current.scan(self.added).drop("write_id")
 
-    def signed_rows(self, *columns: str) -> DataFrame:
-        """`columns` of the rows in gained folders with `weight` 1, and of those in lost folders with -1."""
-        gained = self.current.scan(self.added).selectExpr(*map(quoted, columns), "1 AS weight")
-        lost = self.current.scan(self.removed).selectExpr(*map(quoted, columns), "-1 AS weight")
-        return gained.union(lost)
+    def signed_rows(self) -> DataFrame:
+        """The rows in gained folders with `weight` 1, and those in lost folders with -1."""
+        gained = self.current.scan(self.added).withColumn("weight", F.lit(1))
+        lost = self.current.scan(self.removed).withColumn("weight", F.lit(-1))
+        return gained.union(lost).drop("write_id")
 
     def delta(self, *columns: str) -> DataFrame:
         """The combinations of `columns` that gained or lost rows; `weight` is the net difference."""
-        net = self.signed_rows(*columns).groupBy(*map(quoted, columns)).agg(*named(weight="sum(weight)"))
-        return net.where("weight != 0")
-
-
-class Table:
-    """A stored table. A `daily` one is partitioned by year, month and day."""
-
-    def __init__(self, spark: SparkSession, path: str, *, daily: bool = False, layout: str | None = None):
-        """`layout` is the DDL of the columns that the table has even before its first commit."""
-        self.spark = spark
-        self.directory = Directory(spark, path)
-        self.path = self.directory.path
-        self.daily = daily
-        self.journal = Journal(spark, f"{self.path}/_commits")
-        self._layout = layout
-
-    @property
-    def partition_date(self) -> str:
-        """SQL for the `Folder.day` of a row."""
-        return PARTITION_DATE if self.daily else "CAST(NULL AS DATE)"
-
-    def latest(self) -> Snapshot:
-        return self.at(self.journal.last_number())
-
-    def at(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot(self, StructType.fromDDL(self._layout) if self._layout else StructType())
-        note = self.journal.read(version)
-        return Snapshot(
-            table=self,
-            schema=StructType.fromJson(note["schema"]),
-            version=version,
-            rows_version=note["rows_version"],
-            folders=frozenset(map(Folder.at, note["folders"])),
-            progress=note["progress"],
-            metrics=note["metrics"],
-        )
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self.latest().read(days)
-
-    def append(self, rows: DataFrame, **notes) -> Snapshot:
-        return self.latest().commit("append", rows, **notes)
-
-    def overwrite(self, rows: DataFrame, days: Collection[date] | None = None, **notes) -> Snapshot:
-        """Replace the whole table, or only the partitions in `days`, with `rows`."""
-        base = self.latest()
-        return base.commit("overwrite", rows, replacing=base.folders_of(days), **notes)
-
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """`rows` arranged so that a small day becomes one file and a hot day is written by many tasks."""
-        return rows.hint("rebalance", *(PARTITION_COLUMNS if self.daily else ()))
-
-    def write(self, operation: str, rows: DataFrame) -> frozenset[Folder]:
-        """Write `rows` where no reader looks yet, and return the new folders."""
-        root = Folder(f"{operation}-{uuid4().hex[:16]}", None)
-        if not self.daily:
-            rows.write.parquet(f"{self.path}/{root.path}")
-            return frozenset([root])
-        rows.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/{root.path}")
-        return frozenset(map(Folder.at, self.directory.glob(f"{root.path}/year=*/month=*/day=*")))
+        net = self.signed_rows().groupBy(*columns).agg(F.sum("weight").alias("weight"))
+        return net.where(F.col("weight") != 0)
 
 
 def days_of(rows: DataFrame) -> set[date]:
-    """The day partitions that `rows` belong to."""
-    return {row[0] for row in rows.selectExpr(PARTITION_DATE).distinct().collect()}
+    """The day partitions that `rows` belong to. Only one value per calendar day is collected."""
+    return {day for (day,) in rows.select(partition_date()).distinct().collect()}
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name.lower(): column.dataType.simpleString() for column in stored}
     widened = StructType(list(stored))
-    for column in incoming:
+    for column in incoming.toNullable():
         old, new = types.get(column.name.lower()), column.dataType.simpleString()
         if old is None:
             widened.add(column.name, column.dataType)

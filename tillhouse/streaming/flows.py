@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import CLEANING, clean
+from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import DeliveryListener
 from tillhouse.plans.lake import Lake, clean_table
@@ -34,15 +35,20 @@ def start_cleaning(
 
     def store(delivery: Delivery) -> Outcome:
         name, raw = clean_table(delivery.feed), to_raw(delivery.rows, delivery.feed)
-        return Outcome(name, upsert_raw_rows(lake.table(name), raw, CLEANING[delivery.feed.name], days=delivery.days))
+        stored = lake.table(name).latest()
+        if delivery.is_new_to(stored):
+            rules = CLEANING[delivery.feed.name]
+            stored = upsert_raw_rows(stored.table, raw, rules, days=delivery.days, progress=delivery.progress)
+        return Outcome(name, compact_crowded_days(stored))
 
     def handle(deliveries: list[Delivery]) -> None:
-        jobs = {clean_table(delivery.feed): partial(store, delivery) for delivery in deliveries if delivery.days}
+        jobs = {clean_table(delivery.feed): partial(store, delivery) for delivery in deliveries}
         require_success(run_together(lake.spark, jobs))
         for step in then:
             step.run(lake)
-        for delivery in deliveries if on_stored else ():
-            on_stored(delivery)
+        if on_stored:
+            for delivery in deliveries:
+                on_stored(delivery)
 
     stream = "_".join(["silver", *(feed.name for feed in feeds)])
     return landing.follow(feeds, lake.checkpoint(stream), handle, every_seconds)
@@ -61,7 +67,7 @@ def start_deduplication(
     every_seconds: float | None = None,
     on_stored: DeliveryListener | None = None,
 ) -> StreamingQuery:
-    """Append each clean row's key the first time that it is seen, and never again.
+    """Append each clean row the first time that its key is seen, and never again.
 
     The table is its own memory. For sales, a batch is compared only with the days on which it has lines.
     """
@@ -69,9 +75,11 @@ def start_deduplication(
 
     def handle(deliveries: list[Delivery]) -> None:
         (delivery,) = deliveries
-        if delivery.days:
+        if delivery.is_new_to(table.latest()):
             rows = clean(to_raw(delivery.rows, feed), rules)
-            upsert(table, rows, rules.key, update_if="false", days=delivery.days if rules.key_fixes_day else None)
+            days = delivery.days if rules.key_fixes_day else None
+            stored = upsert(table, rows, rules.sort_key, update_if=False, days=days, progress=delivery.progress)
+            compact_crowded_days(stored)
         if on_stored:
             on_stored(delivery)
 

@@ -1,104 +1,128 @@
-"""Small live tables that follow the clean tables by their changes alone."""
+"""Live tables that follow the clean tables by their changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions import named
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.facts import product_lines
+from tillhouse.functions.times import DAY_COLUMNS, date_parts, partition_date
+from tillhouse.model.facts import product_lines, stock_change
 from tillhouse.model.silver import both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
 from tillhouse.operators.merge import reconcile
 from tillhouse.operators.relational import restrict
-from tillhouse.plans.lake import Lake, clean_table
+from tillhouse.plans.lake import CLEAN_TABLES, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, Lake
 from tillhouse.plans.steps import Step
 from tillhouse.reports.fulfilment import shipping_status
-from tillhouse.reports.inventory import SHELF, SIGNED_QUANTITY
-from tillhouse.sources.feeds import ONLINE, POS, SHIPMENTS, WAREHOUSE
-from tillhouse.sources.scratch import Scratch
+from tillhouse.reports.inventory import SHELF
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Changes, Snapshot, Table
 
-_REVENUE_INPUT = ("product_id", "order_timestamp", "source_channel", "quantity", "total_amount")
-_STOCK_INPUT = (*SHELF, "log_timestamp", "movement_type", "qty_change")
+_ONLINE, _POS, _WAREHOUSE, _SHIPMENTS = CLEAN_TABLES
 
 
-def _revenue_terms(sales: DataFrame, weight: str = "1") -> DataFrame:
+def _counted_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("weight", F.lit(1))
+
+
+def _revenue_terms(sales: DataFrame) -> DataFrame:
     """What each line adds to its day's totals or, with a negative `weight`, takes from them."""
-    return product_lines(sales).selectExpr(
-        "CAST(order_timestamp AS DATE) AS full_date",
+    weight = F.col("weight")
+    return product_lines(sales).select(
+        partition_date().alias("full_date"),
         "source_channel",
-        f"{weight} AS line_count",
-        f"if(quantity IS NULL, 0, {weight}) AS counted_lines",
-        f"{weight} * quantity AS units",
-        f"{weight} * total_amount AS revenue",
+        weight.alias("line_count"),
+        F.when(F.col("quantity").isNotNull(), weight).alias("counted_lines"),
+        (weight * F.col("quantity")).alias("units"),
+        (weight * F.col("total_amount")).alias("revenue"),
     )
 
 
 def _sum_revenue(terms: DataFrame) -> DataFrame:
     # `counted_lines` tells a total that has gone back to nothing from one that adds up to zero.
-    totals = named(
-        line_count="sum(line_count)",
-        counted_lines="sum(counted_lines)",
-        units="if(sum(counted_lines) > 0, sum(units), NULL)",
-        revenue="CAST(if(sum(counted_lines) > 0, sum(revenue), NULL) AS DECIMAL(38, 2))",
+    has_values = F.sum("counted_lines") > 0
+    totals = terms.groupBy("full_date", "source_channel").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("counted_lines").alias("counted_lines"),
+        F.when(has_values, F.sum("units")).alias("units"),
+        F.when(has_values, F.sum("revenue")).cast("decimal(38, 2)").alias("revenue"),
     )
-    return terms.groupBy("full_date", "source_channel").agg(*totals).where("line_count > 0")
+    return totals.where(F.col("line_count") > 0)
 
 
 def _build_revenue(online: DataFrame, pos: DataFrame) -> DataFrame:
-    return _sum_revenue(_revenue_terms(both_channels(online, pos)))
+    return _sum_revenue(_revenue_terms(_counted_once(both_channels(online, pos))))
 
 
 def _update_revenue(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
-    changed = online.signed_rows(*_REVENUE_INPUT).union(pos.signed_rows(*_REVENUE_INPUT))
-    return table.overwrite(_sum_revenue(table.read().union(_revenue_terms(changed, "weight"))), progress=progress)
-
-
-def _stock_terms(movements: DataFrame, weight: str = "1") -> DataFrame:
-    return movements.selectExpr(
-        *SHELF, f"{weight} AS movements", f"{weight} * {SIGNED_QUANTITY} AS stock", "log_timestamp AS last_movement"
+    terms = _revenue_terms(both_channels(online.signed_rows(), pos.signed_rows()))
+    return table.overwrite(_sum_revenue(table.read().union(terms)), progress=progress)
+
+
+def _stock_terms(movements: DataFrame) -> DataFrame:
+    """What each movement adds to its shelf or, with a negative `weight`, takes from it."""
+    weight = F.col("weight")
+    return movements.select(
+        *SHELF,
+        weight.alias("movements"),
+        (weight * stock_change()).alias("stock"),
+        F.col("log_timestamp").alias("last_movement"),
     )
 
 
 def _sum_stock(terms: DataFrame) -> DataFrame:
-    totals = named(movements="sum(movements)", stock="sum(stock)", last_movement="max(last_movement)")
-    return terms.groupBy(*SHELF).agg(*totals)
+    return terms.groupBy(*SHELF).agg(
+        F.sum("movements").alias("movements"),
+        F.sum("stock").alias("stock"),
+        F.max("last_movement").alias("last_movement"),
+    )
 
 
 def _build_stock(warehouse: DataFrame) -> DataFrame:
-    return _sum_stock(_stock_terms(warehouse))
+    return _sum_stock(_stock_terms(_counted_once(warehouse)))
 
 
 def _update_stock(table: Table, progress: dict, warehouse: Changes) -> Snapshot:
-    with Scratch(table.spark) as scratch:
-        terms = scratch.keep(_stock_terms(warehouse.delta(*_STOCK_INPUT), "weight"))
-        return refresh_aggregate(
-            table,
-            SHELF,
-            combine=_sum_stock,
-            increments=terms,
-            withdrawn=terms.where("movements < 0").select(*SHELF, "last_movement"),
-            whole_input=lambda: _stock_terms(warehouse.current.read()),
-            progress=progress,
-        )
+    terms = materialize(_stock_terms(warehouse.delta(*SHELF, "log_timestamp", "movement_type", "qty_change")))
+    return refresh_aggregate(
+        table,
+        SHELF,
+        combine=_sum_stock,
+        increments=terms,
+        withdrawn=terms.where(F.col("movements") < 0).select(*SHELF, "last_movement"),
+        whole_input=lambda: _stock_terms(_counted_once(warehouse.current.read())),
+        progress=progress,
+    )
+
+
+def _build_status(online: DataFrame, shipments: DataFrame) -> DataFrame:
+    # Shipments follow their orders within days, so a batch rewrites only the latest partitions.
+    return shipping_status(online, shipments).withColumns(date_parts("ordered_at"))
 
 
 def _update_status(table: Table, progress: dict, online: Changes, shipments: Changes) -> Snapshot:
     orders = online.delta("invoice_id", "order_timestamp", "is_cancelled")
     notices = shipments.delta("invoice_id", "ship_timestamp", "city")
-    with Scratch(table.spark) as scratch:
-        invoices = scratch.keep(orders.select("invoice_id").union(notices.select("invoice_id")).distinct())
-        wanted = shipping_status(*(restrict(side.current.read(), invoices) for side in (online, shipments)))
-        return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
+    invoices = materialize(orders.select("invoice_id").union(notices.select("invoice_id")).distinct())
+    wanted = _build_status(restrict(online.current.read(), invoices), restrict(shipments.current.read(), invoices))
+    return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
 
 
-DAILY_REVENUE = Step("mart_daily_revenue", (clean_table(ONLINE), clean_table(POS)), _build_revenue, _update_revenue)
-STOCK_LEVELS = Step("mart_stock_levels", (clean_table(WAREHOUSE),), _build_stock, _update_stock)
-ORDER_STATUS = Step(
-    "mart_order_status", (clean_table(ONLINE), clean_table(SHIPMENTS)), shipping_status, _update_status
-)
-MARTS = (DAILY_REVENUE, STOCK_LEVELS, ORDER_STATUS)
+REVENUE_MART = Step(DAILY_REVENUE, (_ONLINE, _POS), _build_revenue, _update_revenue)
+STOCK_MART = Step(STOCK_LEVELS, (_WAREHOUSE,), _build_stock, _update_stock)
+ORDER_MART = Step(ORDER_STATUS, (_ONLINE, _SHIPMENTS), _build_status, _update_status)
+MARTS = (REVENUE_MART, STOCK_MART, ORDER_MART)
 
 
 def daily_revenue(lake: Lake) -> DataFrame:
-    """The stored lines, units and revenue per day and channel."""
-    return as_doubles(lake.table(DAILY_REVENUE.table).read().drop("counted_lines"))
+    """The stored lines, units and revenue per day and channel, with repeats ignored and corrections applied."""
+    return as_doubles(lake.table(DAILY_REVENUE).read().drop("counted_lines"))
+
+
+def stock_levels(lake: Lake) -> DataFrame:
+    """The stored stock per warehouse and product. A movement that was issued again counts once."""
+    return lake.table(STOCK_LEVELS).read()
+
+
+def order_status(lake: Lake) -> DataFrame:
+    """The stored shipping status of each online order, whichever of order and shipment came first."""
+    return lake.table(ORDER_STATUS).read().drop(*DAY_COLUMNS)
