@@ -46,7 +46,7 @@ def load_raw_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS)
         if mark := stored.progress.get("landed_through"):
             rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
         (newest,) = rows.select(F.max("landed_at").cast("string")).first()
-        if not newest:
+        if stored.exists and not newest:
             return Outcome(raw_table(feed), stored, skipped=True)
         appended = stored.commit("append", to_raw(rows, feed), progress={"landed_through": newest})
         return Outcome(raw_table(feed), compact_crowded_days(appended))

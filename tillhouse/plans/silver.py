@@ -42,7 +42,7 @@ def refresh_clean_table(lake: Lake, rules: Cleaning) -> Outcome:
     """Merge in the raw rows that were appended since the clean table's last load."""
     source, target = raw_table(rules.feed), clean_table(rules.feed)
     raw = lake.table(source).latest()
-    if not raw.folders:
+    if not raw.exists:
         return Outcome(target, lake.table(target).latest(), skipped=True)
 
     def update(table: Table, progress: dict, changes: Changes) -> Snapshot:

@@ -21,13 +21,18 @@ def cluster_customers(sales: DataFrame, clusters: int = 4, seed: int = 1) -> Dat
     (latest,) = totals.select(F.max("last_order").cast("date")).first()
     recency = F.datediff(F.lit(latest), "last_order").alias("recency_days")
     customers = totals.select("customer_id", recency, "orders", "revenue")
+    # MLlib cannot fit fewer than two distinct points.
+    all_alike = customers.withColumn("cluster_no", F.lit(0))
     if latest is None:
-        return customers.withColumn("cluster_no", F.lit(0))
+        return all_alike
 
     # Orders and revenue are taken in logarithms, or one reseller would be a cluster and everyone else another.
     point = F.array(F.col("recency_days"), F.log1p("orders"), F.log1p(F.greatest("revenue", F.lit(0))))
     points = customers.withColumn("point", array_to_vector(point))
-    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if not scaler.std.numNonzeros():
+        return all_alike
+    scaled = scaler.transform(points)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=_TOLERANCE, predictionCol="cluster_no").fit(scaled)
     return model.transform(scaled).drop("point", "features")
 
