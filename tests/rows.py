@@ -94,7 +94,7 @@ def _messy_fields(random: Random, feed: Feed, moment: datetime) -> dict:
         return _BAD_TIMES if random.random() < 0.08 else [at.strftime(form) for form in formats or (_ISO, f" {_ISO} ")]
 
     choices = {
-        ONLINE: [_INVOICES, _PRODUCTS, _NAMES, _QUANTITIES, time(moment), _PRICES, _CUSTOMERS, _COUNTRIES, _CITIES, _PRICES],
+        ONLINE: [_INVOICES, _PRODUCTS, _NAMES, _QUANTITIES, time(moment), _PRICES, _CUSTOMERS, _COUNTRIES, _CITIES],
         POS: [
             [*_INVOICES, "B1", "B2", "B3"],
             [*_PRODUCTS[:5], "S1", None],
@@ -105,7 +105,6 @@ def _messy_fields(random: Random, feed: Feed, moment: datetime) -> dict:
             _CUSTOMERS,
             _COUNTRIES,
             _CITIES,
-            _PRICES,
         ],
         WAREHOUSE: [
             [*(f"L{number}" for number in range(70)), " L1", "", None],
@@ -154,8 +153,9 @@ def _messy_lines(random: Random) -> list[dict]:
         for line_no in range(1, 12):
             line = [field if random.random() < 0.95 else random.choice(fields) for field in usual]
             text = ",".join(line[: random.choice([3, 6, 12, 13, 14, 14, 15, 16])])
-            line = {"file_id": file_id, "feed": feed, "line_no": line_no, "landed_at": landed_at}
-            lines.append(line | {"line_id": len(lines), "raw_line": text if random.random() < 0.8 else random.choice(broken)})
+            place = {"line_id": len(lines), "file_id": file_id, "feed": feed, "line_no": line_no}
+            raw_line = text if random.random() < 0.8 else random.choice(broken)
+            lines.append(place | {"landed_at": landed_at, "raw_line": raw_line})
     return lines
 
 

@@ -81,5 +81,5 @@ def test_components_follow_long_chains_and_stars(spark):
 
 def test_namesakes_pair_up_and_missing_names_come_last(spark):
     products = frame(spark, "product_id string, product_description string", [("A", "MUG"), ("B", "MUG"), ("C", None)])
-    sales = frame(spark, "invoice_id string, product_id string", [("1", product) for product in "AABBBC"] + [("2", "C")])
+    sales = frame(spark, "invoice_id string, product_id string", zip("1111112", "AABBBCC", strict=True))
     assert values(top_product_pairs(sales, products)) == [(1, "MUG", "MUG", 6), (2, "MUG", None, 5)]

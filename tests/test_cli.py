@@ -38,7 +38,7 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
 
     assert "100 pending" in run("sql", "SELECT invoice_id, status FROM mart_order_status")
     run("report", "kpi_sales_channel", "--output", tmp_path / "channels", "--format", "json")
-    assert {row["source_channel"]: row["revenue"] for row in read_json(tmp_path / "channels")} == {"Online": 3, "Store": 2}
+    assert sorted(tuple(row.values()) for row in read_json(tmp_path / "channels")) == [("Online", 3), ("Store", 2)]
     assert run("check") == "the star schema is sound"
     assert "Landing online 3 4" in run("lineage", *zone)
     assert {"layer": "Bronze", "entity": "online", "row_count": 2, "layer_total": 3} in read_json(Path(lake.root))

@@ -37,7 +37,7 @@ def test_distinct_counts_are_within_five_percent(sales, lines):
     estimates = distinct_counts(sales).collect()
     assert len(estimates) == (lines.period.nunique() + 1) * 3
     for row in estimates:
-        group = lines[((lines.period == row.period) | (row.period == "all"))]
+        group = lines[(lines.period == row.period) | (row.period == "all")]
         group = group[(group.source_channel == row.source_channel) | (row.source_channel == "all")]
         assert row.line_count == len(group)
         assert row.approx_orders == pytest.approx(group.invoice_id.nunique(), rel=0.05, abs=2)
@@ -45,8 +45,8 @@ def test_distinct_counts_are_within_five_percent(sales, lines):
 
 
 def test_percentiles_are_order_values_of_about_the_right_rank(sales, lines):
-    counted = lines[~lines.is_cancelled & lines.amount.notna()].groupby(["source_channel", "invoice_id"], as_index=False)
-    orders = counted.agg(value=("amount", "sum"), placed=("order_timestamp", "min"))
+    counted = lines[~lines.is_cancelled & lines.amount.notna()].groupby(["source_channel", "invoice_id"])
+    orders = counted.agg(value=("amount", "sum"), placed=("order_timestamp", "min")).reset_index()
     groups = orders.value.round(2).groupby([orders.placed.dt.year, orders.placed.dt.month, orders.source_channel])
     estimates = order_value_percentiles(sales).collect()
     assert len(estimates) == groups.ngroups
@@ -111,4 +111,5 @@ def test_clusters_are_tight_and_customers_are_nearest_to_their_own(sales, sample
 
 
 def test_a_single_customer_is_a_cluster(sales):
-    assert values(cluster_customers(sales.withColumn("customer_id", F.lit("7"))), "recency_days", "cluster_no") == [(0, 0)]
+    alone = cluster_customers(sales.withColumn("customer_id", F.lit("7")))
+    assert values(alone, "recency_days", "cluster_no") == [(0, 0)]

@@ -40,7 +40,8 @@ def test_line_amounts_are_exact(check):
 
 
 def test_the_largest_line_amount_fits(check):
-    check(lambda n: numbers.line_amount(numbers.whole_number(n), numbers.number(n)), {"999999999.5": 999999999500000000})
+    expected = {"999999999.999999999999999999": 10**18}
+    check(lambda value: numbers.line_amount(numbers.whole_number(value), numbers.number(value)), expected)
 
 
 def test_a_quotient_is_rounded_only_once(spark):
@@ -63,7 +64,10 @@ def test_a_time_must_be_padded_and_real(check):
         "0000-01-01 00:00:00",
         None,
     ]
-    readable = {" 2024-02-29 23:59:59 ": datetime(2024, 2, 29, 23, 59, 59), "1582-10-10 00:00:00": datetime(1582, 10, 10)}
+    readable = {
+        " 2024-02-29 23:59:59 ": datetime(2024, 2, 29, 23, 59, 59),
+        "1582-10-10 00:00:00": datetime(1582, 10, 10),
+    }
     check(times.parse_time, readable | dict.fromkeys(unreadable))
 
 

@@ -1,6 +1,7 @@
 """From landing files to the raw tables. The addresses and broken files here are made up for the tests."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,7 @@ def test_fields_beyond_the_approved_ones_are_never_stored(lake, landing):
     row = bill(1) | {"coupon": "SPRING", "mail": "someone@example.invalid"}
     deliver(landing, POS, [row], header=[name.title().replace("_", "") for name in row])
     require_success(ingest(lake, landing))
-    assert stored(lake, POS) == [(*(bill(1) | {"bill_date": stored(lake, POS, "bill_date")[0][0]}).values(), 2024, 3, 1)]
+    assert stored(lake, POS) == [(*(bill(1) | {"bill_date": datetime(2024, 3, 1, 11)}).values(), 2024, 3, 1)]
 
     deliver(landing, POS, [row | {"row_no": 2}])
     require_success(ingest(lake, landing, [POS.approving("coupon_code")]))

@@ -1,6 +1,7 @@
 """Upserts, conditional merges and incrementally kept aggregates."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -93,10 +94,11 @@ def test_an_aggregate_reads_its_whole_input_only_when_an_extreme_is_withdrawn(sp
     def pairs(*rows):
         return frame(spark, "id string, peak int", rows)
 
-    def refresh(**changes):
-        return refresh_aggregate(table, ["id"], combine=lambda r: r.groupBy("id").agg(F.max("peak").alias("peak")), **changes)
+    def peaks(rows):
+        return rows.groupBy("id").agg(F.max("peak").alias("peak"))
 
     table = Table(spark, tmp_path / "peaks")
+    refresh = partial(refresh_aggregate, table, ["id"], combine=peaks)
     table.append(pairs(("a", 5), ("b", 5), ("c", 5)))
     cheap = refresh(increments=pairs(("a", 6), ("b", 1)), withdrawn=pairs(("c", 2)), whole_input=pytest.fail)
     assert values(cheap.read()) == [("a", 6), ("b", 5), ("c", 5)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bill, movement, notice, order
-from tests.support import data_files, deliver, frame, values
+from tests.support import data_files, deliver, frame, values, write_archive
 from tillhouse.functions.text import canonical
 from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import POS_CLEANING, WAREHOUSE_CLEANING, From
@@ -118,7 +118,8 @@ def test_a_late_sale_splits_a_version_and_its_correction_heals_it(lake):
     late = order(3, invoice_no="105", invoice_date=on(5), country="Sudland")
     append_raw(lake, ONLINE, late)
     refresh(lake, FACT_SALES)
-    assert state() == ([(1, 5, "Norland"), (5, 9, "Sudland"), (9, None, "Norland")], [(1, "7", 1), (5, "7", 5), (9, "7", 9)])
+    split = [(1, 5, "Norland"), (5, 9, "Sudland"), (9, None, "Norland")]
+    assert state() == (split, [(1, "7", 1), (5, "7", 5), (9, "7", 9)])
 
     append_raw(lake, ONLINE, late | {"row_no": 4, "customer_id": "8"})
     refresh(lake, FACT_SALES)
@@ -186,8 +187,8 @@ def test_a_sync_stops_at_the_first_failing_layer_and_resumes_there(spark, lake,
     assert star_faults(StoredStar(lake)).collect() == []
 
     customers = lake.table(DIM_CUSTOMER)
-    damaged = customers.overwrite(customers.read().where("source != 'POS'").withColumn("customer_key", F.lit(0).cast("long")))
-    lake.release(lake.released() | {DIM_CUSTOMER: damaged})
+    damaged = customers.read().where("source != 'POS'").withColumn("customer_key", F.lit(0).cast("bigint"))
+    lake.release(lake.released() | {DIM_CUSTOMER: customers.overwrite(damaged)})
     expected = [("history_no_current", 1), ("orphan_sales_customer", 2), ("repeated_customer_key", 2)]
     assert values(star_faults(StoredStar(lake))) == expected
 

@@ -34,7 +34,8 @@ def plan_of(capsys):
 def one_busy_customer(spark):
     """A purchase every two minutes, each in another city than the last."""
     time = F.timestamp_add("minute", F.col("id") * 2, F.lit("2024-01-01").cast("timestamp_ntz"))
-    return spark.range(0, ROWS, numPartitions=8).withColumns({"key": F.lit("7"), "valid_from": time, "city": F.col("id") % 2})
+    purchase = {"key": F.lit("7"), "valid_from": time, "city": F.col("id") % 2}
+    return spark.range(0, ROWS, numPartitions=8).withColumns(purchase)
 
 
 def largest_share(rows, column: str) -> float:

@@ -57,7 +57,8 @@ def test_each_line_is_emitted_once_and_never_withdrawn(lake, landing, messy_dir)
 
     emitted = first_sightings(lake, POS).latest()
     assert early.folders < emitted.folders
-    assert_matches(emitted.read().select(*LINE_KEY), expand(f"SELECT {', '.join(LINE_KEY)} FROM ${{clean_pos}}"), messy_dir)
+    lines = expand("SELECT invoice_id, product_id, quantity, order_timestamp FROM ${clean_pos}")
+    assert_matches(emitted.read().select(*LINE_KEY), lines, messy_dir)
 
 
 def test_the_platform_catches_up_after_a_stop(spark, lake, landing, messy_dir):

@@ -13,12 +13,13 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def is_well_formed(line: Column) -> Column:
-    return line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return ~line.contains('"') | line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed line as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

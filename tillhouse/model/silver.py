@@ -56,6 +56,11 @@ class Cleaning:
         """The key with its time first, because Spark sorts fastest when the leading column rarely ties."""
         return sorted(self.key, key=lambda name: name != self.time_column)
 
+    def conditions(self) -> dict[str, Column]:
+        """All that a mapped row must meet, by the reason for which it is rejected otherwise."""
+        own = {reason: requirement() for reason, requirement in self.requirements.items()}
+        return {"bad_time": F.col(self.time_column).isNotNull()} | own
+
     def corrected(self, **mapping: From) -> "Cleaning":
         """These rules with some columns mapped differently."""
         return replace(self, mapping=self.mapping | mapping)
@@ -232,8 +237,8 @@ def clean(raw: DataFrame, rules: Cleaning, carry: Sequence[str] = ()) -> DataFra
     mapping and parse every field twice. Derived and partition columns are computed after the shuffle, so a raw
     row that lacks its partition values still finds its day.
     """
-    judged = map_columns(raw, rules, carry).withColumn("_is_valid", _is_valid(rules))
-    winners = latest_per_key(judged, rules.sort_key, ["_is_valid", *rules.precedence]).where("_is_valid")
+    mapped = map_columns(raw, rules, carry).withColumn("_is_valid", _is_valid(rules))
+    winners = latest_per_key(mapped, rules.sort_key, ["_is_valid", *rules.precedence]).where("_is_valid")
     return winners.select(*_table_columns(rules), *carry)
 
 
@@ -250,7 +255,7 @@ def _mapped_columns(rules: Cleaning) -> list[Column]:
 
 @once_per_application
 def _is_valid(rules: Cleaning) -> Column:
-    return all_of(requirement() for requirement in rules.requirements.values())
+    return all_of(rules.conditions().values())
 
 
 @once_per_application

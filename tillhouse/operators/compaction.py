@@ -41,15 +41,12 @@ def compact(
     if not plan:
         return snapshot
     folders = [Folder(write_id, day.folder_day) for day in plan for write_id in day.writes]
-    large_days = {day.folder_day: day.wanted for day in plan if day.wanted > 1}
-
-    folder_day = snapshot.table.folder_day()
-    files_wanted = F.when(F.lit(False), 1)
-    for day, wanted in large_days.items():
-        files_wanted = files_wanted.when(folder_day.eqNullSafe(day), wanted)
+    folder_day, cores = snapshot.table.folder_day(), snapshot.table.spark.sparkContext.defaultParallelism
+    large_days = (F.when(folder_day.eqNullSafe(day.folder_day), day.wanted) for day in plan if day.wanted > 1)
     # Whole input files are dealt out to a day's output files, which is even and the same on every retry.
-    output_file = F.pmod(F.xxhash64("_metadata.file_path"), files_wanted.otherwise(1))
-    tasks = max(sum(day.bytes for day in plan) * 2 // target_bytes, snapshot.table.spark.sparkContext.defaultParallelism)
+    output_file = F.pmod(F.xxhash64("_metadata.file_path"), F.coalesce(*large_days, F.lit(1)))
+    # With more tasks than full files, two files of one day seldom end up in the same task.
+    tasks = max(2 * sum(day.bytes for day in plan) // target_bytes, cores)
     rows = snapshot.scan(folders).withColumn("_file", output_file).repartition(tasks, folder_day, "_file")
     return snapshot.commit(_OPERATION, rows.drop("write_id", "_file"), replacing=folders, layout_only=True)
 

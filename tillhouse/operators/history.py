@@ -27,7 +27,7 @@ def versions(observations: DataFrame, key: str, tracked: Sequence[str], totals:
     day = {"valid_to": F.lit(None).cast("timestamp_ntz"), "_day": F.col("valid_from").cast("date")}
     within_days = _join_runs(observations.withColumns(day), key, tracked, totals)
     is_inner = ~F.col("is_first") & F.col("valid_to").isNotNull()
-    regrouped = within_days.withColumn("_day", F.when(is_inner, F.col("_day"))).drop("is_first")
+    regrouped = within_days.withColumn("_day", F.when(is_inner, F.col("_day")))
     flags = {"is_first": F.col("is_first") & F.col("_day").isNull(), "is_current": F.col("valid_to").isNull()}
     return _join_runs(regrouped, key, tracked, totals).withColumns(flags).drop("_day")
 
@@ -35,20 +35,16 @@ def versions(observations: DataFrame, key: str, tracked: Sequence[str], totals:
 def _join_runs(runs: DataFrame, key: str, tracked: Sequence[str], totals: Totals) -> DataFrame:
     """Per key and `_day`, let an open run absorb the next one if they agree, and else end where that begins."""
     in_order = Window.partitionBy(key, "_day").orderBy("valid_from")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = F.struct(*tracked)
-    is_absorbed = F.lag(F.when(F.col("valid_to").isNull(), values)).over(in_order).eqNullSafe(values)
-    own_columns = F.struct(*(name for name in runs.columns if name not in (key, "_day", "valid_to", *totals)))
+    values, valid_to, is_absorbed = F.struct(*tracked), F.col("valid_to"), F.col("_is_absorbed")
+    joined_run = Window.partitionBy(key, "_day", "_run")
+    # An absorbed run is needed only if it is closed, to hand its end to the run that absorbed it.
+    end = F.lead(F.when(is_absorbed, valid_to).otherwise(F.col("valid_from"))).over(in_order)
     return (
-        runs.withColumn("_opening", F.when(~is_absorbed, own_columns))
-        .withColumn("_opening", F.last("_opening", ignorenulls=True).over(so_far))
-        .groupBy(key, "_day", "_opening")
-        .agg(F.max("valid_to").alias("valid_to"), *aggregated(totals))
-        .select(key, "_day", "_opening.*", "valid_to", *totals)
-        .withColumns(
-            {
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
-                "is_first": F.row_number().over(in_order) == 1,
-            }
-        )
+        runs.withColumn("_is_absorbed", F.lag(F.when(valid_to.isNull(), values)).over(in_order).eqNullSafe(values))
+        .withColumn("_run", F.count_if(~is_absorbed).over(in_order))
+        .withColumns({name: combine(name).over(joined_run) for name, combine in totals.items()})
+        .where(~is_absorbed | valid_to.isNotNull())
+        .withColumns({"valid_to": F.coalesce(valid_to, end), "is_first": F.row_number().over(in_order) == 1})
+        .where(~is_absorbed)
+        .drop("_is_absorbed", "_run")
     )

@@ -4,12 +4,12 @@ A merge first joins the source to the stored rows to find what really changes. I
 folders that hold an updated or deleted row, and writes inserts beside them. Everything is published in one
 commit, together with the caller's `progress` and the numbers of rows inserted, updated and deleted.
 
-Keys are compared with nulls equal. Where the key determines the partition, `days` limits the search for
-matches to those partitions.
+Keys are compared with nulls equal. Where the source is small enough for Spark to broadcast, the stored table
+is filtered as it is read and is not shuffled.
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -47,25 +47,31 @@ def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
         raise RepeatedKeyError(f"the source repeats the key {repeated.asDict()}")
 
 
+@scratch_scope()
 def upsert(
     table: Table,
     source: DataFrame,
     keys: Sequence[str],
     *,
     update_if: Column | bool = True,
-    days: Collection[date] | None = None,
+    keys_fix_day: bool = False,
     progress: dict | None = None,
 ) -> Snapshot:
-    """Insert new keys, and replace matched rows whole where `update_if` holds. `source` has one row per key."""
+    """Insert new keys, and replace matched rows whole where `update_if` holds. `source` has one row per key.
+
+    If `keys_fix_day`, matches are looked for only in the partitions of the source's rows.
+    """
     base = table.latest()
     if not base.folders:
         return base.commit("load", source, progress=progress)
-    pairs = _pair(source, _stored(base, days), keys, "left")
-    actions = {"inserted": old("write_id").isNull(), "updated": F.lit(update_if)}
-    return _apply(base, pairs, keys, actions, [*map(new, source.columns)], progress)
+    source = materialize(source)
+    stored = _stored(base, days_of(source) if keys_fix_day else None)
+    action = first_match({"updated": F.lit(update_if)}, otherwise="ignored")
+    matches = _labelled(_pair(source, stored, keys, "inner"), map(new, keys), action)
+    changes = lookup(source, matches, keys).fillna("inserted", "_action").where(F.col("_action") != "ignored")
+    return _commit(base, changes, keys, progress)
 
 
-@scratch_scope()
 def upsert_by_partition(table: Table, source: DataFrame, keys: Sequence[str]) -> Snapshot:
     """Upsert a source from outside into a daily table, matching on `keys` and on year, month and day.
 
@@ -73,11 +79,11 @@ def upsert_by_partition(table: Table, source: DataFrame, keys: Sequence[str]) ->
     row. A source that repeats a match key is refused.
     """
     match = [*keys, *DAY_COLUMNS]
-    source = materialize(source)
     require_unique(source, match)
-    return upsert(table, source, match, days=days_of(source))
+    return upsert(table, source, match, keys_fix_day=True)
 
 
+@scratch_scope()
 def reconcile(
     table: Table,
     wanted: DataFrame,
@@ -90,38 +96,44 @@ def reconcile(
     """Make the stored rows of the groups listed in `within` equal to `wanted`, and leave all others alone.
 
     This is an upsert that skips the rows that are already right, and deletes the rows of those groups that
-    `wanted` lacks.
+    `wanted` lacks. With `days`, only those partitions are looked at.
     """
     base = table.latest()
     stored = union_all([_stored(base, days), wanted.limit(0)])
     pairs = _pair(wanted.withColumn("_is_wanted", F.lit(True)), restrict(stored, within), keys, "full")
-    actions = {
-        "inserted": old("write_id").isNull(),
-        "deleted": new("_is_wanted").isNull(),
-        "updated": ~_equal(wanted.columns),
-    }
-    values = [F.coalesce(new(name), old(name)).alias(name) if name in keys else new(name) for name in wanted.columns]
-    return _apply(base, pairs, keys, actions, values, progress)
+    action = first_match(
+        {
+            "inserted": old("write_id").isNull(),
+            "deleted": new("_is_wanted").isNull(),
+            "updated": ~_equal(wanted.columns),
+        }
+    )
+    values = (F.coalesce(new(name), old(name)).alias(name) if name in keys else new(name) for name in wanted.columns)
+    return _commit(base, _labelled(pairs, values, action), keys, progress)
 
 
+@scratch_scope()
 def apply_actions(table: Table, source: DataFrame, keys: Sequence[str], updates: Sequence[str]) -> Snapshot:
     """A conditional merge, steered by the source's `merge_action`.
 
     'UPDATE' sets the columns in `updates` of a matched row, and 'INSERT' adds a row that matches nothing.
     Other source rows are ignored, and source columns that the table lacks are not stored.
     """
+    base, source = table.latest(), materialize(source)
     require_unique(source, keys)
-    base = table.latest()
+    pairs = _pair(source, restrict(_stored(base, None), source.select(*keys)), keys, "left")
     is_matched = old("write_id").isNotNull()
-    actions = {
-        "inserted": (new("merge_action") == "INSERT") & ~is_matched,
-        "updated": (new("merge_action") == "UPDATE") & is_matched & ~_equal(updates),
-    }
-    values = [
+    action = first_match(
+        {
+            "inserted": (new("merge_action") == "INSERT") & ~is_matched,
+            "updated": (new("merge_action") == "UPDATE") & is_matched & ~_equal(updates),
+        }
+    )
+    values = (
         new(name) if name in updates else F.when(is_matched, old(name)).otherwise(new(name)).alias(name)
         for name in base.schema.names
-    ]
-    return _apply(base, _pair(source, _stored(base, None), keys, "left"), keys, actions, values, None)
+    )
+    return _commit(base, _labelled(pairs, values, action), keys, None)
 
 
 def with_merge_action(merged: DataFrame, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -145,20 +157,15 @@ def _pair(source: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -
     return source.alias("new").join(stored.alias("old"), _equal(keys), how)
 
 
-@scratch_scope()
-def _apply(
-    base: Snapshot,
-    pairs: DataFrame,
-    keys: Sequence[str],
-    actions: dict[str, Column],
-    values: Sequence[Column],
-    progress: dict | None,
-) -> Snapshot:
-    """Carry out the first of `actions` that holds for each pair. `values` are the columns of the row to write."""
-    action = F.col("_action")
-    labelled = pairs.select(*values, first_match(actions).alias("_action"), old("write_id"), old("_day"))
-    changes = materialize(labelled.where(action.isNotNull()))
+def _labelled(pairs: DataFrame, values: Iterable[Column], action: Column) -> DataFrame:
+    """The `values` of each pair that has an `action`, with the folder of its stored row."""
+    labelled = pairs.select(*values, action.alias("_action"), old("write_id"), old("_day"))
+    return materialize(labelled.dropna(subset="_action"))
 
+
+def _commit(base: Snapshot, changes: DataFrame, keys: Sequence[str], progress: dict | None) -> Snapshot:
+    """Carry out labelled `changes`. Only their counts per folder are collected."""
+    action = F.col("_action")
     metrics, touched = Counter(inserted=0, updated=0, deleted=0), set()
     for kind, write_id, day, count in changes.groupBy("_action", "write_id", "_day").count().collect():
         metrics[kind] += count

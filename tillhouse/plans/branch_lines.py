@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 _LINES = "landing_lines"
 _BRANCH_BILLS = "bronze_branch_pos"
+# One bit for each kind of value that a field may hold.
+_WHOLE, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 
 
 def approved_fields(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -45,7 +47,6 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file, how many lines fit the feed's layout and how the others miss it."""
     line, expected, found = F.col("raw_line"), F.col("expected"), F.col("found")
     widths = F.create_map(*chain.from_iterable((F.lit(feed.name), F.lit(len(feed.columns))) for feed in FEEDS))
-    field_counts = {"expected": widths[F.col("feed")], "found": F.when(is_well_formed(line), F.size(split_fields(line)))}
     status = first_match(
         {
             "unsupported": expected.isNull(),
@@ -58,7 +59,8 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         otherwise="ok",
     )
     return (
-        lines.withColumns(field_counts)
+        lines.withColumn("expected", widths[F.col("feed")])
+        .withColumn("found", F.when(is_well_formed(line), F.size(split_fields(line))))
         .groupBy("file_id", "feed", status.alias("status"))
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
@@ -66,24 +68,30 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each field of each file, found in one pass over all files."""
-    value = F.col("value")
-    values = (
-        _with_fields(lines)
-        .select("file_id", "feed", F.posexplode("fields").alias("position", "value"))
-        .withColumn("value", F.trim(unquote(value)))
-        .withColumn("value", F.when(value != "", value))
+    value, kinds = F.col("value"), F.bit_or("kind")
+    kind = (
+        F.when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), _WHOLE)
+        .when(value.rlike(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"), _DECIMAL)
+        .when(parse_time(value).isNotNull(), _TIME)
+        .when(value != "", _TEXT)
     )
     inferred_type = first_match(
         {
-            "empty": F.count(value) == 0,
-            "bigint": F.bool_and(value.rlike(r"\A[+-]?[0-9]{1,18}\z")),
-            "double": F.bool_and(value.rlike(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z")),
-            "timestamp": F.count(parse_time(value)) == F.count(value),
+            "empty": kinds.isNull(),
+            "bigint": kinds == _WHOLE,
+            "double": kinds.isin(_DECIMAL, _DECIMAL | _WHOLE),
+            "timestamp": kinds == _TIME,
         },
         otherwise="string",
     )
-    field_no = (F.col("position") + 1).alias("field_no")
-    return values.groupBy("file_id", "feed", field_no).agg(inferred_type.alias("inferred_type"))
+    return (
+        _with_fields(lines)
+        .select("file_id", "feed", F.posexplode("fields").alias("position", "field"))
+        .withColumn("value", F.trim(unquote(F.col("field"))))
+        .withColumn("kind", kind)
+        .groupBy("file_id", "feed", (F.col("position") + 1).alias("field_no"))
+        .agg(inferred_type.alias("inferred_type"))
+    )
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

@@ -1,41 +1,30 @@
 """Cleaning: upsert new raw rows into the clean tables, or rebuild a period under corrected rules."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_parts, days_between
+from tillhouse.functions.times import days_between
 from tillhouse.model.silver import CLEANING, Cleaning, clean
 from tillhouse.operators.merge import outranks, upsert
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.lake import Lake, clean_table, raw_table
 from tillhouse.plans.steps import Outcome, Step, run_together
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.table import Changes, Snapshot, Table, days_of
+from tillhouse.sources.table import Changes, Snapshot, Table
 
 
-def upsert_raw_rows(
-    table: Table,
-    raw: DataFrame,
-    rules: Cleaning,
-    *,
-    days: Collection[date] | None = None,
-    progress: dict | None = None,
-) -> Snapshot:
-    """Clean `raw` and merge it into `table`. `days` are those of `raw`, if the caller knows them.
+def upsert_raw_rows(table: Table, raw: DataFrame, rules: Cleaning, progress: dict | None = None) -> Snapshot:
+    """Clean `raw` and merge it into `table`.
 
     A stored row gives way only to one of greater precedence, so batches may come twice or out of order. A key
     that can move to another day is looked for in the whole table, so it is never stored twice.
     """
-    if not rules.key_fixes_day:
-        days = None
-    elif days is None and table.latest().folders:
-        days = days_of(raw.withColumns(date_parts(rules.feed.time_column)))
-    rows = _cleaned(rules, raw)
-    return upsert(table, rows, rules.sort_key, update_if=outranks(rules.precedence), days=days, progress=progress)
+    rows, is_later = _cleaned(rules, raw), outranks(rules.precedence)
+    return upsert(table, rows, rules.sort_key, update_if=is_later, keys_fix_day=rules.key_fixes_day, progress=progress)
 
 
 def refresh_clean_table(lake: Lake, rules: Cleaning) -> Outcome:
@@ -46,7 +35,7 @@ def refresh_clean_table(lake: Lake, rules: Cleaning) -> Outcome:
         return Outcome(target, lake.table(target).latest(), skipped=True)
 
     def update(table: Table, progress: dict, changes: Changes) -> Snapshot:
-        return upsert_raw_rows(table, changes.written_rows(), rules, days=changes.days, progress=progress)
+        return upsert_raw_rows(table, changes.written_rows(), rules, progress)
 
     return Step(target, (source,), partial(_cleaned, rules), update).run(lake, {source: raw})
 

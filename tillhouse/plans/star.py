@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import dimensions, facts
-from tillhouse.model.bronze import to_raw
+from tillhouse.model.bronze import with_raw_values
 from tillhouse.model.silver import CLEANING, both_channels, clean
 from tillhouse.operators.history import aggregated
 from tillhouse.plans.lake import (
@@ -156,7 +156,7 @@ class ArchiveStar(Star):
         self._sales = sales
 
     def clean(self, feed: Feed) -> DataFrame:
-        return clean(to_raw(self._archive.feed(feed), feed), CLEANING[feed.name])
+        return clean(with_raw_values(self._archive.feed(feed), feed), CLEANING[feed.name])
 
     def sales(self) -> DataFrame:
         return super().sales() if self._sales is None else self._sales
@@ -200,7 +200,8 @@ class ArchiveStar(Star):
 
     def product_stock(self) -> DataFrame:
         # The warehouse's names outrank all others, so its products need no look at the sales feeds.
-        return dimensions.product_dimension(dimensions.stocked_product_names(self.clean(WAREHOUSE)), **_stock_measures())
+        names = dimensions.stocked_product_names(self.clean(WAREHOUSE))
+        return dimensions.product_dimension(names, **_stock_measures())
 
     def version_sales(self) -> DataFrame:
         observations = dimensions.customer_observations(_with_version_terms(self.sales()), _VERSION_TOTALS)

@@ -32,9 +32,10 @@ def row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
     counts = []
     for name, rows in tables.items():
         layer, _, entity = name.partition("_")
-        counts.append(rows.select(F.lit(layer.title()), F.lit(entity), F.count("*")).toDF("layer", "entity", "row_count"))
+        counts.append(rows.select(F.lit(layer.title()), F.lit(entity), F.count("*")))
+    funnel = union_all(count.toDF("layer", "entity", "row_count") for count in counts)
     flowing = F.when(F.col("entity").startswith("dim_"), 0).otherwise(F.col("row_count"))
-    return union_all(counts).withColumn("layer_total", F.sum(flowing).over(Window.partitionBy("layer")))
+    return funnel.withColumn("layer_total", F.sum(flowing).over(Window.partitionBy("layer")))
 
 
 def publish_row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:

@@ -55,7 +55,11 @@ def orphan_keys(facts: dict[str, DataFrame], states: dict[str, dict[str, DataFra
         .join(known, ["key", "dimension"], "left")
         .withColumn("dim_state", F.explode(F.lit(list(states))))
         .groupBy("dim_state", F.concat_ws("_", "fact", "dimension").alias("check_name"))
-        .agg(total("fact_rows").alias("fact_rows"), total(orphans).alias("orphan_rows"), F.count(orphans).alias("orphan_keys"))
+        .agg(
+            total("fact_rows").alias("fact_rows"),
+            total(orphans).alias("orphan_rows"),
+            F.count(orphans).alias("orphan_keys"),
+        )
     )
 
 
@@ -136,7 +140,8 @@ def dq_orphan_keys(spark: SparkSession, archive_dir: str, stale_since: date = da
     current = dimensions_of(star)
     current["customer"] = materialize(current["customer"])
     sales = with_dimension_keys(with_customer_version(star.lines(), current["customer"]))
-    return orphan_keys({"sales": sales, "inventory": star.inventory()}, {"current": current, "stale": dimensions_of(stale)})
+    facts = {"sales": sales, "inventory": star.inventory()}
+    return orphan_keys(facts, {"current": current, "stale": dimensions_of(stale)})
 
 
 def dq_scd_versions(spark: SparkSession, path: str) -> DataFrame:

@@ -92,7 +92,8 @@ def affinity_groups(sales: DataFrame, min_baskets: int = 3, min_overlap: Fractio
         members.select(F.col("item").alias("node"))
         .distinct()
         .join(lookup(groups, sizes, ["component"]).join(degrees, "node"), "node", "left")
-        .select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("group_id"), "group_size", "links")
+        .select("node", F.coalesce("component", "node").alias("group_id"), "group_size", "links")
+        .withColumnRenamed("node", "product_id")
         .fillna({"group_size": 1, "links": 0})
     )
 

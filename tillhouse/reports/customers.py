@@ -50,7 +50,9 @@ def countries_then_and_now(version_sales: DataFrame) -> DataFrame:
     """Lines and revenue by the customer's country at the time of sale, and by their country today."""
     stays = materialize(
         version_sales.groupBy("customer_id", "country").agg(
-            F.bool_or("is_current").alias("is_current"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+            F.bool_or("is_current").alias("is_current"),
+            F.sum("lines").alias("lines"),
+            F.sum("revenue").alias("revenue"),
         )
     )
     today = stays.where("is_current").select("customer_id", F.col("country").alias("now"))

@@ -1,10 +1,9 @@
 """Forecasts of product demand and customer spend, each shown beside what then really happened.
 
-Both models are fitted in closed form by aggregation. Their sums are decimal, so a rerun gives the same
+Both models are fitted in closed form by aggregation. Their sums are exact, so a rerun gives the same
 figures however the rows are partitioned.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +34,7 @@ def weekly_demand_forecast(sales: DataFrame, start: date, weeks: int = 4, half_l
     demand = materialize(demand.where((units > 0) & (week < weeks)))
     history = demand.where(week < 0)
 
-    faded_units = F.sum(F.when(week < 0, units * _fade(-week, half_life_weeks)))
+    faded_units = F.sum(F.when(week < 0, units * F.pow(2, week / half_life_weeks).cast("decimal(10, 9)")))
     products = demand.groupBy("product_id").agg(
         faded_units.alias("faded_units"),
         (total(F.when(week.between(-_BASELINE_WEEKS, -1), units)) / _BASELINE_WEEKS).alias("baseline_units"),
@@ -82,30 +81,36 @@ def _range_outlook(history: DataFrame, weeks: int) -> DataFrame:
     return totals.select(F.array(*map(expected, range(weeks))))
 
 
-def customer_spend_forecast(sales: DataFrame, first: date, last: date, half_life_days: int = 180) -> DataFrame:
+def customer_spend_forecast(
+    sales: DataFrame, first: date, last: date, leaving_odds: float = 0.1, prior_orders: int = 20
+) -> DataFrame:
     """What each known customer will spend from `first` to `last`, learnt only from earlier orders.
 
-    Spend is an order rate times an order value. The rate is a gamma-Poisson estimate from repeat orders in which
-    old orders fade, so a customer who has gone quiet is marked down. Rate and value are both pulled towards
-    the average over all customers, with the weight of one order.
+    Spend is the chance of still being a customer, times an order rate, times an order value, after the BG/NBD
+    model (Fader, Hardie and Lee, 2005). A customer leaves after any order with `leaving_odds`, so a silence counts
+    the more against them the more often they used to buy. Their rate is pulled towards the average over all
+    customers with the weight of one order, and their order value, which is mostly noise, with `prior_orders`.
     """
-    customers = materialize(_order_histories(sales, first, last, half_life_days))
+    customers = materialize(_order_histories(sales, first, last))
+    orders, revenue = F.col("past_orders"), F.col("past_revenue")
     average = F.struct(
-        ratio(F.sum("exposure"), F.sum("repeats") + 1).alias("days_per_order"),
-        ratio(F.sum("past_revenue"), F.sum("past_orders")).alias("order_value"),
+        ratio(F.sum("days_known"), F.sum(orders - 1) + 1).alias("days_per_order"),
+        ratio(F.sum(revenue), F.sum(orders)).alias("order_value"),
     )
-    rate = ratio(F.col("repeats") + 1, F.col("exposure") + F.col("average.days_per_order"))
-    value = ratio(F.col("past_revenue") + F.col("average.order_value"), F.col("past_orders") + 1)
-    predicted = F.greatest(rate * value * ((last - first).days + 1), F.lit(0))
+    exposure = F.col("days_known") + F.col("average.days_per_order")
+    chance_of_silence = F.pow(1 - F.col("days_silent") / exposure, orders)
+    still_buying = chance_of_silence / (chance_of_silence + leaving_odds)
+    value = ratio(revenue + F.col("average.order_value") * prior_orders, orders + prior_orders)
+    predicted = still_buying * orders / exposure * ((last - first).days + 1) * F.greatest(value, F.lit(0))
     return as_doubles(
         customers.withColumn("average", customers.select(average).scalar()).select(
-            "customer_id", "past_orders", "past_revenue", "actual_revenue", predicted.alias("predicted_revenue")
+            "customer_id", orders, revenue, "actual_revenue", predicted.alias("predicted_revenue")
         )
     )
 
 
-def _order_histories(sales: DataFrame, first: date, last: date, half_life_days: int) -> DataFrame:
-    """Per customer with orders before `first`: their faded `repeats`, and the faded days since their first order."""
+def _order_histories(sales: DataFrame, first: date, last: date) -> DataFrame:
+    """Per customer with orders before `first`: their totals, and the days since their first and last such order."""
     order_date, amount = partition_date(), F.col("total_amount")
     is_past = order_date < F.lit(first)
     orders = (
@@ -117,24 +122,19 @@ def _order_histories(sales: DataFrame, first: date, last: date, half_life_days:
             F.sum(F.when(order_date.between(first, last), amount)).alias("actual"),
         )
     )
-    first_order = _fade(F.max("age"), half_life_days)
     return (
         orders.groupBy("customer_id")
         .agg(
             F.count("age").alias("past_orders"),
             total("past").alias("past_revenue"),
             total("actual").alias("actual_revenue"),
-            (F.sum(_fade(F.col("age"), half_life_days)) - first_order).alias("repeats"),
-            ((1 - first_order) * (half_life_days / math.log(2))).cast("decimal(18, 9)").alias("exposure"),
+            F.max("age").alias("days_known"),
+            F.min("age").alias("days_silent"),
         )
         .where(F.col("past_orders") > 0)
     )
 
 
-def _fade(age: Column, half_life: int) -> Column:
-    return F.pow(0.5, age / half_life).cast("decimal(10, 9)")
-
-
 def demand_forecast(spark: SparkSession, path: str, start: date = date(2025, 1, 4)) -> DataFrame:
     """Each product's demand in the four weeks from `start`, to plan stock."""
     return weekly_demand_forecast(open_star(spark, path).lines(), start)

@@ -29,7 +29,8 @@ def out_of_stock_spells(balances: DataFrame) -> DataFrame:
     out_from, back_on = F.min("stock_date"), F.max_by("next_date", "stock_date")
     # The number of days in stock so far is constant within a spell, and greater for each later one.
     return (
-        balances.withColumns({"spell": F.count_if(in_stock).over(by_day), "next_date": F.lead("stock_date").over(by_day)})
+        balances.withColumn("spell", F.count_if(in_stock).over(by_day))
+        .withColumn("next_date", F.lead("stock_date").over(by_day))
         .where(~in_stock)
         .groupBy(*SHELF, "spell")
         .agg(

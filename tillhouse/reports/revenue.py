@@ -29,16 +29,17 @@ def product_margins(sales: DataFrame) -> DataFrame:
 
 def best_cities(sales: DataFrame, places: int = 3) -> DataFrame:
     """Each month's leading cities, whatever their case, with their share of all the month's revenue."""
-    month = Window.partitionBy("year", "month")
-    ranked = (
-        sales.groupBy("year", "month", F.upper("city").alias("city"))
-        .agg(total("total_amount").alias("revenue"))
-        .withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(month)))
-        .where(~F.col("city").isin("UNKNOWN", ""))
-        .withColumn("rank_no", F.row_number().over(month.orderBy(F.desc("revenue"), "city")))
+    month = ["year", "month"]
+    by_city = sales.groupBy(*month, F.upper("city").alias("city"))
+    cities = materialize(by_city.agg(total("total_amount").alias("revenue")))
+    leaders = (
+        cities.where(~F.col("city").isin("UNKNOWN", ""))
+        .withColumn("rank_no", F.row_number().over(Window.partitionBy(month).orderBy(F.desc("revenue"), "city")))
         .where(F.col("rank_no") <= places)
+        .join(cities.groupBy(month).agg(F.sum("revenue").alias("month_revenue")), month)
     )
-    return as_doubles(ranked.select("year", "month", "rank_no", "city", "revenue", "revenue_share"))
+    share = ratio(F.col("revenue"), F.col("month_revenue"))
+    return as_doubles(leaders.select(*month, "rank_no", "city", "revenue", share.alias("revenue_share")))
 
 
 def channel_calendar(sales: DataFrame) -> DataFrame:

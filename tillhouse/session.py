@@ -16,6 +16,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
         # A small batch can still write hundreds of day partitions, which is too much for one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Daily tables consist of many small files, and a small feed file is costly enough to parse to be split.
+        "spark.sql.files.openCostInBytes": "1m",
         # List a table's folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -7,7 +7,6 @@ name that starts with a dot or an underscore, which Spark ignores, and rename it
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ class UnsupportedFileError(ValueError):
 class Delivery:
     """The rows of one feed in one micro-batch. After a stop, the same batch is delivered again.
 
-    `rows_dropped` of the `rows_read` have no readable event time, and `days` are the days of the others.
+    `rows_dropped` of the `rows_read` have no readable event time.
     """
 
     feed: Feed
@@ -45,7 +44,6 @@ class Delivery:
     batch_id: int
     rows_read: int
     rows_dropped: int
-    days: frozenset[date]
 
     @property
     def counts(self) -> dict[str, int]:
@@ -59,7 +57,7 @@ class Delivery:
     def is_new_to(self, stored: Snapshot) -> bool:
         """Whether there are rows with a time here that `stored` does not have from an attempt that was stopped."""
         is_known = stored.progress.get("stream_id") == self.stream_id and stored.progress["batch_id"] >= self.batch_id
-        return bool(self.days) and not is_known
+        return self.rows_read > self.rows_dropped and not is_known
 
 
 class Landing:
@@ -108,7 +106,8 @@ class Landing:
         streams = []
         for feed in feeds:
             Directory(self.spark, self.folder(feed)).create()
-            streams.append(self._records(self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch), feed))
+            reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
+            streams.append(self._records(reader, feed))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
@@ -157,31 +156,24 @@ class Landing:
             batch_id=batch_id,
             rows_read=found.rows_read,
             rows_dropped=found.rows_dropped,
-            days=frozenset(found.days),
         )
 
 
 def _inspection(records: DataFrame, feed: Feed) -> DataFrame:
-    """One row, from a single pass: the first faulty file of each kind, the row counts, and the event days."""
+    """One row, from a single pass: the first faulty file of each kind, and the row counts."""
     is_header = F.col("_is_header")
     is_stamped = F.col("row_no").isNotNull() & F.col("landed_at").isNotNull()
-    files = (
-        records.withColumn("_day", feed.event_time().cast("date"))
-        .groupBy("_file")
-        .agg(
-            F.bool_or(is_header).alias("has_header"),
-            F.bool_and(is_header | is_stamped).alias("is_stamped"),
-            F.count_if(~is_header).alias("rows_read"),
-            F.count("_day").alias("rows_timed"),
-            F.collect_set("_day").alias("days"),
-        )
+    files = records.groupBy("_file").agg(
+        F.bool_or(is_header).alias("has_header"),
+        F.bool_and(is_header | is_stamped).alias("is_stamped"),
+        F.count_if(~is_header).alias("rows_read"),
+        F.count(feed.event_time()).alias("rows_timed"),
     )
     return files.select(
         F.min(F.when(~F.col("has_header"), F.col("_file"))).alias("headless"),
         F.min(F.when(~F.col("is_stamped"), F.col("_file"))).alias("unstamped"),
         total("rows_read").alias("rows_read"),
         (total("rows_read") - total("rows_timed")).alias("rows_dropped"),
-        F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
     )
 
 

@@ -37,8 +37,7 @@ def start_cleaning(
         name, raw = clean_table(delivery.feed), to_raw(delivery.rows, delivery.feed)
         stored = lake.table(name).latest()
         if delivery.is_new_to(stored):
-            rules = CLEANING[delivery.feed.name]
-            stored = upsert_raw_rows(stored.table, raw, rules, days=delivery.days, progress=delivery.progress)
+            stored = upsert_raw_rows(stored.table, raw, CLEANING[delivery.feed.name], delivery.progress)
         return Outcome(name, compact_crowded_days(stored))
 
     def handle(deliveries: list[Delivery]) -> None:
@@ -72,14 +71,13 @@ def start_deduplication(
     The table is its own memory. For sales, a batch is compared only with the days on which it has lines.
     """
     table, rules = first_sightings(lake, feed), CLEANING[feed.name]
+    insert_unseen = partial(upsert, table, keys=rules.sort_key, update_if=False, keys_fix_day=rules.key_fixes_day)
 
     def handle(deliveries: list[Delivery]) -> None:
         (delivery,) = deliveries
         if delivery.is_new_to(table.latest()):
             rows = clean(to_raw(delivery.rows, feed), rules)
-            days = delivery.days if rules.key_fixes_day else None
-            stored = upsert(table, rows, rules.sort_key, update_if=False, days=days, progress=delivery.progress)
-            compact_crowded_days(stored)
+            compact_crowded_days(insert_unseen(rows, progress=delivery.progress))
         if on_stored:
             on_stored(delivery)
 
