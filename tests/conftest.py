@@ -22,11 +22,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the session's zone, so the tests run in one with a summer time.
         "spark.sql.session.timeZone": "America/New_York",
-        # Test data is tiny, so compiling each plan and clearing large memory pages would only cost time.
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        # Test data is tiny, so long plan descriptions, a task per file and large memory pages would only cost time.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.files.minPartitionNum": "2",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
