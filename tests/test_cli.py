@@ -32,8 +32,10 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
     zone = ("--landing", tmp_path / "landing")
     deliver(landing, ONLINE, [order(1), order(1), order(2, invoice_date="never")])
     deliver(landing, POS, [bill(1, buy_price="?")])
-    assert "bronze_pos failed" in run("sync", *zone, "--strict", code=1)
-    assert "gold_kpi_summary done" in run("sync", *zone)
+    assert "bronze_pos failed" in run("ingest", *zone, "--strict", code=1)
+    assert "silver_pos done" in run("clean", *zone)
+    assert "gold_kpi_summary done" in run("refresh")
+    assert "gold_kpi_summary skipped" in run("sync", *zone)
     run("stream", *zone, "--once")
 
     assert "100 pending" in run("sql", "SELECT invoice_id, status FROM mart_order_status")
@@ -49,9 +51,11 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
     assert run("expired", "silver_pos", "--keep", 1) == ""
 
 
-def test_a_backfill_can_be_limited_to_a_period_of_landing(run, tmp_path):
+def test_working_from_an_archive(run, tmp_path):
     rows = [order(day, invoice_no=f"day-{day}", landed_at=datetime(2024, 3, day)) for day in (1, 2, 3, 4)]
-    archive = write_archive(tmp_path / "archive", {ONLINE.archive_table: rows})
+    archive = write_archive(tmp_path / "archive", {ONLINE.archive_table: [*rows, order(9, unit_price=" free ")]})
     assert "gold_fact_sales done" in run("backfill", "--archive", archive, "--since=2024-03-02", "--until=2024-03-04")
     assert "day-2 day-3" in run("sql", "SELECT min(invoice_id), max(invoice_id) FROM gold_fact_sales")
     assert "kpi_revenue_trend_month 2024-03 NULL 6.0" in run("dashboard")
+    assert "online bad_price 1" in run("quarantine", "--archive", archive)
+    assert '"unit_price":" free "' in run("sql", "SELECT raw_values FROM quality_quarantine")

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from tests.rows import bill, messy_tables, notice, order
-from tests.support import assert_matches, data_files, deliver, stop_after_storing, values
+from tests.support import assert_matches, data_files, deliver, frame, stop_after_storing, values
 from tillhouse.definitions import definition
+from tillhouse.plans.branch_lines import load_lines
 from tillhouse.plans.bronze import ingest, ingest_report, raw_partition_report
 from tillhouse.plans.lake import raw_table
 from tillhouse.plans.steps import require_success
@@ -78,6 +79,24 @@ def test_a_faulty_feed_is_reported_and_blocks_no_other(lake, landing):
     assert stored(lake, POS, "row_no") == [(1,)]
 
 
+def test_a_faulty_file_may_be_withdrawn(lake, landing):
+    deliver(landing, ONLINE, [order(1)])
+    faulty_file = deliver(landing, ONLINE, [order(2) | {"row_no": "two"}])
+    assert "without a readable row_no" in str(ingest(lake, landing, [ONLINE])[0].error)
+    faulty_file.unlink()
+    require_success(ingest(lake, landing, [ONLINE]))
+    assert stored(lake, ONLINE, "row_no") == [(1,)]
+
+
+def test_a_load_of_branch_lines_counts_the_malformed_and_is_stored_once(spark, lake):
+    texts = ['a "header', "B1,P1", 'B2,"P2', ""]
+    rows = [(number, "pos", number, text) for number, text in enumerate(texts, 1)]
+    lines = frame(spark, "line_id bigint, feed string, line_no int, raw_line string", rows)
+    loaded = load_lines(lake.table("bronze_branch_pos"), lines, POS, load_no=1)
+    assert (values(loaded.read(), "bill_no", "qty"), loaded.metrics) == ([("B1", None)], {"malformed_lines": 1})
+    assert load_lines(loaded.table, lines, POS, load_no=1) == loaded
+
+
 def test_a_batch_without_readable_rows_changes_nothing(lake, landing):
     deliver(landing, ONLINE, [])
     deliver(landing, ONLINE, [order(1, invoice_date="soon")])

@@ -88,8 +88,8 @@ def test_the_running_platform_refreshes_its_views_and_stops_both_flows(spark, la
 
 
 def test_waiting_for_the_platform_raises_the_error_of_a_flow(spark, lake, landing):
-    deliver(landing, POS, [bill(1, buy_price="?")])
-    with Platform(lake, landing, [POS], strict=True).start() as platform:
-        with pytest.raises(StreamingQueryException, match="buy_price is '\\?'"):
+    deliver(landing, POS, [bill(1)]).with_suffix(".xlsx").write_text("a workbook")
+    with Platform(lake, landing, [POS]).start() as platform:
+        with pytest.raises(StreamingQueryException, match="accepts only .csv files"):
             platform.wait()
     assert spark.streams.active == []

@@ -16,6 +16,7 @@ EXACT_REPORTS = (
     kpis.kpi_customer_segments,
     kpis.kpi_clv,
     kpis.kpi_inventory_status,
+    kpis.kpi_stock_on_hand,
     baskets.kpi_market_basket,
     baskets.basket_association_rules,
     baskets.frequent_itemsets,
@@ -36,6 +37,7 @@ EXACT_REPORTS = (
     inventory.stockout_spells,
     inventory.slow_moving_stock,
     star.dq_unknown_rate,
+    star.dq_catalogue_coverage,
     star.dq_scd_versions,
 )
 ESTIMATES = (
@@ -50,6 +52,7 @@ ESTIMATES = (
 ARCHIVE_REPORTS = (
     feeds.dq_conformance_report,
     feeds.dq_fault_rates,
+    feeds.dq_arrival_delays,
     numbers.dq_strict_cast_violations,
     star.dq_orphan_keys,
     star.dq_scd_integrity,

@@ -12,13 +12,16 @@ from tillhouse.catalog import REPORTS
 from tillhouse.model.silver import CLEANING
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.backfill import load_star
+from tillhouse.plans.bronze import ingest
+from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import TABLES, Lake
 from tillhouse.plans.maintenance import commit_history, expired_folders
 from tillhouse.plans.silver import replay_period
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import Outcome
-from tillhouse.plans.sync import sync
+from tillhouse.plans.sync import run_live_flow, sync
 from tillhouse.quality.lineage import publish_row_counts
+from tillhouse.quality.rejects import quarantine
 from tillhouse.quality.star import star_faults
 from tillhouse.reports.dashboard import refresh_dashboard
 from tillhouse.session import build_session
@@ -38,8 +41,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _sync(lake: Lake, options: Namespace) -> int:
     """take what has landed through to the star schema, layer by layer"""
-    layers = sync(lake, _landing(lake, options), strict=options.strict)
-    return _print_outcomes([outcome for outcomes in layers.values() for outcome in outcomes])
+    return _print_outcomes(*sync(lake, _landing(lake, options), strict=options.strict).values())
+
+
+def _ingest(lake: Lake, options: Namespace) -> int:
+    """take what has landed to the raw tables"""
+    return _print_outcomes(ingest(lake, _landing(lake, options), strict=options.strict))
+
+
+def _clean(lake: Lake, options: Namespace) -> int:
+    """take what has landed to the raw and the clean tables"""
+    return _print_outcomes(*run_live_flow(lake, _landing(lake, options), strict=options.strict).values())
+
+
+def _refresh(lake: Lake, _options: Namespace) -> int:
+    """bring the star schema up to date with the clean tables"""
+    return _print_outcomes(refresh_star(lake))
 
 
 def _stream(lake: Lake, options: Namespace) -> None:
@@ -77,10 +94,17 @@ def _dashboard(lake: Lake, options: Namespace) -> None:
 def _lineage(lake: Lake, options: Namespace) -> None:
     """count the rows of every layer, and keep the counts as a JSON report"""
     landing = _landing(lake, options)
-    _emit(publish_row_counts(lake, {feed: landing.read(feed) for feed in FEEDS if landing.has_files(feed)}), options)
+    _emit(publish_row_counts(lake, {feed: landing.read(feed) for feed in FEEDS if landing.count_files(feed)}), options)
+
+
+def _quarantine(lake: Lake, options: Namespace) -> None:
+    """store the rows of a feed archive that reach no clean table, and count them by reason"""
+    archive = Archive(lake.spark, options.archive)
+    stored = quarantine(lake, {feed: archive.feed(feed) for feed in FEEDS})
+    _emit(stored.read().groupBy("feed", "reason").count().orderBy("feed", "reason"), options)
 
 
-def _check(lake: Lake, options: Namespace) -> int:
+def _check(lake: Lake, _options: Namespace) -> int:
     """look for orphaned or repeated keys and broken customer history"""
     faults = star_faults(StoredStar(lake)).collect()
     print("\n".join(f"{fault}: {rows} rows" for fault, rows in faults) or "the star schema is sound")
@@ -119,7 +143,8 @@ def _emit(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
-def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
+def _print_outcomes(*layers: Sequence[Outcome]) -> int:
+    outcomes = [outcome for layer in layers for outcome in layer]
     for outcome in outcomes:
         counts = ", ".join(f"{name} {count}" for name, count in outcome.counts.items())
         print(f"{outcome.table:<22}{outcome.status:<9}{outcome.error or counts}".rstrip())
@@ -142,18 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--unstamped", action="store_true", help="files have no row_no and landed_at columns")
     loading = argparse.ArgumentParser(add_help=False, parents=[landing])
     loading.add_argument("--strict", action="store_true", help="refuse a batch with junk in a number column")
+    archive = argparse.ArgumentParser(add_help=False)
+    archive.add_argument("--archive", required=True, help="the folder with one Parquet table per feed")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--rows", type=int, default=100, help="rows to print")
     output.add_argument("--output", help="write all rows to this new folder instead of printing")
     output.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format of --output")
 
-    command(_sync, loading)
+    for load in (_sync, _ingest, _clean):
+        command(load, loading)
+    command(_refresh)
     stream = command(_stream, loading)
     stream.add_argument("--once", action="store_true", help="consume what has landed and end")
     stream.add_argument("--live-seconds", type=float, default=LIVE_SECONDS, help="pace of the raw and clean tables")
     stream.add_argument("--chunk-seconds", type=float, default=CHUNK_SECONDS, help="pace of the star schema")
-    backfill = command(_backfill)
-    backfill.add_argument("--archive", required=True, help="the folder with one Parquet table per feed")
+    backfill = command(_backfill, archive)
     backfill.add_argument("--since", type=date.fromisoformat, help="only rows that landed from this day on")
     backfill.add_argument("--until", type=date.fromisoformat, help="only rows that landed before this day")
 
@@ -161,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, output).add_argument("query")
     command(_dashboard, output)
     command(_lineage, landing, output)
+    command(_quarantine, archive, output)
     command(_check)
 
     history, compaction, expiry = command(_history, output), command(_compact, output), command(_expired)

@@ -7,7 +7,7 @@ meet the product dimension, which holds every product of the clean tables by con
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import UNKNOWN, UNKNOWN_CUSTOMER_KEY, customer_key, fingerprint, surrogate_key
+from tillhouse.functions.keys import UNKNOWN, UNKNOWN_CUSTOMER_KEY, fingerprint, surrogate_key
 from tillhouse.functions.times import BEGINNING_OF_TIME, DAY_COLUMNS, date_key, midnight
 from tillhouse.model.dimensions import CUSTOMER_VERSION_KEY
 from tillhouse.model.silver import LINE_KEY
@@ -43,31 +43,29 @@ def with_city(lines: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def with_customer_version(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `customer_valid_from`: the start of the customer's version in force at the time of sale.
+    """Add the `customer_key` and `customer_valid_from` of the customer's version in force at the time of sale.
 
-    A customer's versions have no gaps, so that is the latest one to start at or before the sale.
+    A customer's versions have no gaps, so that is the latest one to start at or before the sale. The unknown
+    member is in force at all times.
     """
-    starts = customers.select(*CUSTOMER_VERSION_KEY)
+    starts = customers.select(*CUSTOMER_VERSION_KEY, "customer_key")
+    is_unknown = F.col("customer_id") == UNKNOWN
+    version = {
+        "customer_key": F.when(is_unknown, UNKNOWN_CUSTOMER_KEY).otherwise(F.col("customer_key")),
+        "customer_valid_from": F.when(is_unknown, midnight(BEGINNING_OF_TIME)).otherwise(F.col("valid_from")),
+    }
     matched = as_of_join(lines, starts, ["customer_id"], "order_timestamp", "valid_from")
-    start = F.when(F.col("customer_id") == UNKNOWN, midnight(BEGINNING_OF_TIME)).otherwise(F.col("valid_from"))
-    return matched.withColumn("customer_valid_from", start).drop("valid_from")
-
-
-def with_dimension_keys(lines: DataFrame) -> DataFrame:
-    """Add the keys of all three dimensions to lines that have their customer version."""
-    return lines.withColumns(
-        {
-            "customer_key": customer_key(*CUSTOMER_VERSION),
-            "product_key": surrogate_key("product_id"),
-            "date_key": date_key("order_timestamp"),
-        }
-    )
+    return matched.withColumns(version).drop("valid_from")
+
+
+def with_product_and_date_keys(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"product_key": surrogate_key("product_id"), "date_key": date_key("order_timestamp")})
 
 
 def sales_fact(sales: DataFrame, shipments: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per sales line of either channel, tied to its product, day, city and customer version."""
     placed = with_city(with_customer_version(product_lines(sales), customers), shipments)
-    return with_dimension_keys(placed).select(
+    return with_product_and_date_keys(placed).select(
         fingerprint(*LINE_KEY).alias("sales_key"),
         "invoice_id",
         "customer_key",

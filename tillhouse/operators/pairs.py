@@ -140,11 +140,12 @@ def _pairs_across(left: DataFrame, right: DataFrame, block: int) -> DataFrame:
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
         )
 
-    # A broadcast join would leave all pairs of a block in the task that built the block.
+    # A tile is few bytes but much work, so the number of tasks is not left to adaptive execution.
+    tile = ["basket", "a_block", "b_block"]
     return (
         tiles(left, "a", "b")
-        .hint("merge")
-        .join(tiles(right, "b", "a"), ["basket", "a_block", "b_block"])
+        .join(tiles(right, "b", "a"), tile)
+        .repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
         .select(F.explode("a_members").alias("a"), "b_members")
         .select("a", F.explode("b_members").alias("b"))
         .where(F.col("a") < F.col("b"))

@@ -41,7 +41,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
         .where("_is_asked")
         .select(*keys, F.col("_at").alias(time), "_entry.*")
     )
-    return lookup(rows, answers, [*keys, time])
+    return lookup(rows, answers, [time, *keys])
 
 
 def with_position(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -33,12 +33,13 @@ def approved_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_lines(table: Table, lines: DataFrame, feed: Feed) -> Snapshot:
-    """Append the approved fields of `lines` under the next `load_no`, and report the malformed lines."""
-    malformed = _data_lines(lines).where((F.col("feed") == feed.name) & ~is_well_formed(F.col("raw_line"))).count()
-    log.info("%s: skipped %d malformed lines", feed.name, malformed)
+def load_lines(table: Table, lines: DataFrame, feed: Feed, load_no: int) -> Snapshot:
+    """Append the approved fields of `lines` and report the malformed ones, unless the table has that load already."""
     stored = table.latest()
-    load_no = stored.progress.get("load_no", 0) + 1
+    if load_no <= stored.progress.get("load_no", 0):
+        return stored
+    malformed = _data_lines(lines).where((F.col("feed") == feed.name) & ~is_well_formed(F.col("raw_line"))).count()
+    log.info("%s load %d: skipped %d malformed lines", feed.name, load_no, malformed)
     rows = approved_fields(lines, feed).withColumn("load_no", F.lit(load_no))
     return stored.commit("append", rows, progress={"load_no": load_no}, metrics={"malformed_lines": malformed})
 
@@ -106,7 +107,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def csv_scan_allow_list(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The branch stores' bill lines as stored: approved columns only, whatever the headers say."""
     lines = Archive(spark, archive_dir).table(_LINES)
-    return load_lines(Lake(spark).table(_BRANCH_BILLS), lines, POS).read().drop("load_no")
+    return load_lines(Lake(spark).table(_BRANCH_BILLS), lines, POS, load_no=1).read().drop("load_no")
 
 
 def csv_file_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -124,6 +125,6 @@ def schema_evolve(spark: SparkSession, archive_dir: str, approved_on: date = dat
     """Branch bills with the coupon code approved from `approved_on`; rows stored earlier read it as null."""
     table = Lake(spark).table(_BRANCH_BILLS)
     earlier, later = Archive(spark, archive_dir).split([approved_on])
-    load_lines(table, earlier.table(_LINES), POS)
-    load_lines(table, later.table(_LINES), POS.approving("coupon_code"))
+    load_lines(table, earlier.table(_LINES), POS, load_no=1)
+    load_lines(table, later.table(_LINES), POS.approving("coupon_code"), load_no=2)
     return table.read().select("line_id", "load_no", "bill_no", "item_code", "rate", "coupon_code")

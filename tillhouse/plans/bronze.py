@@ -82,7 +82,7 @@ def ingest(
             if on_stored:
                 on_stored(delivery)
 
-        if landing.has_files(feed):
+        if landing.count_files(feed):
             start_ingest(lake, landing, feed, strict=strict, on_stored=count).awaitTermination()
         name = raw_table(feed)
         return Outcome(name, lake.table(name).latest(), skipped=not counts["rows_read"], counts=dict(counts))

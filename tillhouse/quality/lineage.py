@@ -42,6 +42,7 @@ def publish_row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
     """Take the `row_counts`, add them as a JSON report under `quality/lineage`, and return them."""
     counts = row_counts(lake, landed)
     path = f"{lake.root}/quality/lineage/taken_at={datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    # There is one row per table, and the report should be one file.
     counts.repartition(1).write.json(path)
     return lake.spark.read.schema(counts.schema).json(path)
 

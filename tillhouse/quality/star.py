@@ -9,13 +9,14 @@ from tillhouse.functions.conditions import agrees_with
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.numbers import rounded_ratio, total
 from tillhouse.functions.times import DAY_COLUMNS
-from tillhouse.model.dimensions import ADDRESS, OBSERVED_COLUMNS
-from tillhouse.model.facts import with_customer_version, with_dimension_keys
+from tillhouse.model.dimensions import ADDRESS, OBSERVED_COLUMNS, PRODUCT_SYSTEMS, product_names
+from tillhouse.model.facts import with_customer_version, with_product_and_date_keys
 from tillhouse.operators.relational import lookup, union_all
 from tillhouse.operators.timeline import with_neighbours, with_position
 from tillhouse.plans.legacy import inherited_customers
 from tillhouse.plans.star import ArchiveStar, Star, open_star
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.feeds import WAREHOUSE
 from tillhouse.sources.scratch import materialize
 
 # The dimensions that each fact points to. The key of dimension x is the column x_key.
@@ -30,6 +31,18 @@ def unknown_customer_rate(sales: DataFrame) -> DataFrame:
     return counts.withColumn("unknown_percent", percent.cast("double"))
 
 
+def catalogue_coverage(sales: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per combination of systems that know a product, the number of such products and their revenue."""
+    known_in = {f"in_{system.lower()}": F.bool_or(F.col("source_system") == system) for system in PRODUCT_SYSTEMS}
+    return (
+        product_names(sales, movements)
+        .groupBy("product_id")
+        .agg(F.sum("total_amount").alias("revenue"), *(known.alias(name) for name, known in known_in.items()))
+        .groupBy(*known_in)
+        .agg(F.count("*").alias("products"), total("revenue").cast("double").alias("revenue"))
+    )
+
+
 def dimensions_of(star: Star) -> dict[str, DataFrame]:
     return {"customer": star.customers(), "product": star.products(), "date": star.dates()}
 
@@ -132,6 +145,12 @@ def dq_unknown_rate(spark: SparkSession, path: str) -> DataFrame:
     return unknown_customer_rate(open_star(spark, path).lines())
 
 
+def dq_catalogue_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Which systems know which products: what is sold without the warehouse knowing, or stocked but never sold."""
+    star = open_star(spark, path)
+    return catalogue_coverage(star.sales(), star.clean(WAREHOUSE))
+
+
 def dq_orphan_keys(spark: SparkSession, archive_dir: str, stale_since: date = date(2024, 7, 1)) -> DataFrame:
     """Orphans against current dimensions, and against ones that were last refreshed before `stale_since`."""
     columns = (*OBSERVED_COLUMNS, "product_id", "product_description", *DAY_COLUMNS)
@@ -139,7 +158,7 @@ def dq_orphan_keys(spark: SparkSession, archive_dir: str, stale_since: date = da
     stale = ArchiveStar(Archive(spark, archive_dir, until=stale_since)).keeping(*columns)
     current = dimensions_of(star)
     current["customer"] = materialize(current["customer"])
-    sales = with_dimension_keys(with_customer_version(star.lines(), current["customer"]))
+    sales = with_product_and_date_keys(with_customer_version(star.lines(), current["customer"]))
     facts = {"sales": sales, "inventory": star.inventory()}
     return orphan_keys(facts, {"current": current, "stale": dimensions_of(stale)})
 

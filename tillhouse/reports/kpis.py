@@ -127,3 +127,8 @@ def kpi_clv(spark: SparkSession, path: str) -> DataFrame:
 def kpi_inventory_status(spark: SparkSession, path: str) -> DataFrame:
     """The ten product descriptions with the greatest logged stock."""
     return top_stock(open_star(spark, path).product_stock())
+
+
+def kpi_stock_on_hand(spark: SparkSession, path: str) -> DataFrame:
+    """The ten product descriptions of which most is really in stock, with outward movements subtracted."""
+    return top_stock(open_star(spark, path).product_stock(), signed=True)

@@ -76,15 +76,15 @@ class Landing:
     def folder(self, feed: Feed) -> str:
         return f"{self._root}/{feed.name}"
 
-    def has_files(self, feed: Feed) -> bool:
-        """Whether the feed has delivered anything. Raises `UnsupportedFileError` for other file types."""
+    def count_files(self, feed: Feed) -> int:
+        """How many files the feed has delivered. Raises `UnsupportedFileError` for other file types."""
         if not Directory(self.spark, self.folder(feed)).exists():
-            return False
+            return 0
         listing, path = self.spark.read.format("binaryFile").load(self.folder(feed)), F.col("path")
         files, stray = listing.select(F.count("*"), F.min(F.when(~path.endswith(".csv"), path))).first()
         if stray:
             raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files, not {stray}")
-        return files > 0
+        return files
 
     def read(self, feed: Feed) -> DataFrame:
         """The source columns of everything that the feed has delivered so far."""
@@ -101,7 +101,7 @@ class Landing:
 
         Without `every_seconds` the stream consumes what has landed and ends. Progress is saved in
         `checkpoint` after `handle` returns, so `handle` must tolerate seeing a batch twice. A file whose header
-        lacks the time column stops the stream until the file is corrected.
+        lacks the time column stops the stream until the file is corrected or removed.
         """
         streams = []
         for feed in feeds:
@@ -110,6 +110,12 @@ class Landing:
             streams.append(self._records(reader, feed))
 
         def process(batch: DataFrame, batch_id: int) -> None:
+            if every_seconds:
+                # A stream that keeps running must not pass over files of another type in silence.
+                for feed in feeds:
+                    self.count_files(feed)
+            # The batch is read twice and then dropped, and compressing it would cost more than parsing it.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             batch.persist()
             try:
                 handle([self._receive(batch, feed, batch_id) for feed in feeds])
