@@ -79,6 +79,20 @@ def test_a_faulty_feed_is_reported_and_blocks_no_other(lake, landing):
     assert stored(lake, POS, "row_no") == [(1,)]
 
 
+def test_no_file_is_passed_over_in_silence(lake, landing):
+    deliver(landing, ONLINE, [order(1)])
+    require_success(ingest(lake, landing))
+    old_file = deliver(landing, ONLINE, [order(2)])
+    os.utime(old_file, (1_000_000_000,) * 2)
+    require_success(ingest(lake, landing))
+    assert stored(lake, ONLINE, "row_no") == [(1,), (2,)]
+
+    (old_file.parent / "march").mkdir()
+    (old_file.parent / "march" / "nested.csv").write_bytes(old_file.read_bytes())
+    with pytest.raises(UnsupportedFileError, match="nested.csv"):
+        landing.count_files(ONLINE)
+
+
 def test_a_faulty_file_may_be_withdrawn(lake, landing):
     deliver(landing, ONLINE, [order(1)])
     faulty_file = deliver(landing, ONLINE, [order(2) | {"row_no": "two"}])

@@ -144,6 +144,10 @@ def test_the_history_lists_the_last_commits(table, rows):
     assert values(history) == [(2, "append", 2, 3, 2), (3, "compact", 1, 3, 2)]
 
 
+def test_a_table_that_was_never_written_can_be_maintained(table):
+    assert values(commit_history(compact(table.latest()))) == [(0, None, None, 0, 0, 0)]
+
+
 def test_a_journal_finds_its_last_note(spark, tmp_path):
     journal = Journal(spark, tmp_path / "notes")
     for number in range(19):

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.table import Folder, Snapshot
+from tillhouse.sources.table import Folder, Snapshot, no_rows
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 # After a load, a day is compacted once this many writes have left files in it.
@@ -20,10 +20,9 @@ def folder_sizes(snapshot: Snapshot, folders: Iterable[Folder]) -> DataFrame:
     """The number of data `files` and their `bytes` per `write_id` and `folder_day`, from a listing alone."""
     table = snapshot.table
     paths = [f"{table.path}/{folder.path}" for folder in folders]
-    if paths:
-        listing = table.spark.read.format("binaryFile").option("basePath", table.path).load(paths)
-    else:
-        listing = snapshot.scan([]).withColumn("length", F.lit(0))
+    if not paths:
+        return no_rows(table.spark, "write_id STRING, folder_day DATE, files BIGINT, bytes BIGINT")
+    listing = table.spark.read.format("binaryFile").option("basePath", table.path).load(paths)
     return listing.groupBy("write_id", table.folder_day().alias("folder_day")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and a quoted field may span lines.
 _CSV_OPTIONS = {"escape": '"', "multiLine": "true", "pathGlobFilter": "*.csv"}
+# By default Spark passes over a file that is a week older than the newest, as a copy with its time kept may be.
+_STREAM_OPTIONS = {"maxFileAge": "36500d"}
 # Arrival numbers given out here are the batch number times this, plus the position within the batch.
 _ROWS_PER_BATCH = 2**40
 
@@ -77,13 +79,14 @@ class Landing:
         return f"{self._root}/{feed.name}"
 
     def count_files(self, feed: Feed) -> int:
-        """How many files the feed has delivered. Raises `UnsupportedFileError` for other file types."""
+        """How many files the feed has delivered. Raises `UnsupportedFileError` for any that would not be read."""
         if not Directory(self.spark, self.folder(feed)).exists():
             return 0
-        listing, path = self.spark.read.format("binaryFile").load(self.folder(feed)), F.col("path")
-        files, stray = listing.select(F.count("*"), F.min(F.when(~path.endswith(".csv"), path))).first()
+        listing = self.spark.read.format("binaryFile").load(self.folder(feed), recursiveFileLookup=True)
+        is_stray = ~F.col("path").rlike(rf"/{feed.name}/[^/]*\.csv\z")
+        files, stray = listing.select(F.count("*"), F.min(F.when(is_stray, F.col("path")))).first()
         if stray:
-            raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files, not {stray}")
+            raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files directly in its folder, not {stray}")
         return files
 
     def read(self, feed: Feed) -> DataFrame:
@@ -106,7 +109,7 @@ class Landing:
         streams = []
         for feed in feeds:
             Directory(self.spark, self.folder(feed)).create()
-            reader = self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
+            reader = self.spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **_STREAM_OPTIONS)
             streams.append(self._records(reader, feed))
 
         def process(batch: DataFrame, batch_id: int) -> None:

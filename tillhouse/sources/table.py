@@ -148,7 +148,7 @@ class Snapshot:
         folders = frozenset(folders)
         schema = StructType(list(self.schema)).add("write_id", "string")
         if not folders:
-            return self.table.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.table.spark, schema)
         if folders not in self._listed:
             reader = self.table.spark.read.schema(schema).option("basePath", self.table.path)
             paths = sorted(f"{self.table.path}/{folder.path}" for folder in folders)
@@ -231,6 +231,11 @@ class Changes:
         return net.where(F.col("weight") != 0)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit tells the optimizer so, which then drops it from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def days_of(rows: DataFrame) -> set[date]:
     """The day partitions that `rows` belong to. Only one value per calendar day is collected."""
     return {day for (day,) in rows.select(partition_date()).distinct().collect()}
