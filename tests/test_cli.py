@@ -37,7 +37,9 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
     assert "gold_kpi_summary done" in run("refresh")
     assert "gold_kpi_summary skipped" in run("sync", *zone)
     run("stream", *zone, "--once")
+    run("monitor", *zone, "--once")
 
+    assert "online 3 1" in run("sql", "SELECT feed, row_count, invalid_rows FROM quality_feed_health")
     assert "100 pending" in run("sql", "SELECT invoice_id, status FROM mart_order_status")
     run("report", "kpi_sales_channel", "--output", tmp_path / "channels", "--format", "json")
     assert sorted(tuple(row.values()) for row in read_json(tmp_path / "channels")) == [("Online", 3), ("Store", 2)]

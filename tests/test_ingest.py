@@ -23,6 +23,10 @@ def stored(lake, feed, *columns):
     return values(lake.table(raw_table(feed)).read(), *columns)
 
 
+def unstamped_orders(invoices):
+    return [{name: order(0, invoice_no=invoice)[name] for name in ONLINE.columns} for invoice in invoices]
+
+
 def test_every_row_is_stored_once_across_batches_and_a_stop(spark, lake, tmp_path, messy_dir):
     landing, tables = Landing(spark, tmp_path / "landing", files_per_batch=1), messy_tables()
     for feed in FEEDS:
@@ -130,8 +134,7 @@ def test_unstamped_rows_are_numbered_by_file_and_line(spark, lake, tmp_path):
     landing = Landing(spark, tmp_path / "landing", stamped=False)
 
     def land(second: int, *invoices: str) -> None:
-        rows = [{name: order(0, invoice_no=invoice)[name] for name in ONLINE.columns} for invoice in invoices]
-        os.utime(deliver(landing, ONLINE, rows), (1_700_000_000 + second,) * 2)
+        os.utime(deliver(landing, ONLINE, unstamped_orders(invoices)), (1_700_000_000 + second,) * 2)
 
     land(2, "c", "d", "e")
     land(1, "a", "b")
@@ -143,6 +146,16 @@ def test_unstamped_rows_are_numbered_by_file_and_line(spark, lake, tmp_path):
     assert len(dict(numbered)) == landing.read(ONLINE).count() == 6
 
 
+def test_a_large_file_of_single_lines_is_split_and_keeps_its_order(spark, lake, tmp_path, configured):
+    configured({"spark.sql.files.maxPartitionBytes": "4k"})
+    landing = Landing(spark, tmp_path / "landing", stamped=False, multi_line=False)
+    invoices = list(map(str, range(300)))
+    deliver(landing, ONLINE, unstamped_orders(invoices))
+    assert landing.read(ONLINE).rdd.getNumPartitions() > 3
+    require_success(ingest(lake, landing))
+    assert [invoice for _, invoice in stored(lake, ONLINE, "row_no", "invoice_no")] == invoices
+
+
 def test_a_lost_checkpoint_does_not_double_the_rows(lake, landing, monkeypatch):
     deliver(landing, ONLINE, [order(1)])
     require_success(ingest(lake, landing))

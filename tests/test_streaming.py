@@ -1,22 +1,26 @@
 """Streams end up with the batch result, wherever batches are cut and wherever they are stopped."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.rows import bill, messy_tables, notice, order
+from tests.rows import bill, messy_tables, movement, notice, order
 from tests.support import assert_matches, deliver, stop_after_storing, values
 from tillhouse.definitions import definition, expand
 from tillhouse.functions.numbers import as_doubles
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.plans.gold import CUSTOMER_HISTORY
-from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, STAR_TABLES
+from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FEED_HEALTH, STAR_TABLES
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import LoadError
 from tillhouse.quality.star import history_violations
 from tillhouse.reports.dashboard import daily_trading, star_overview
-from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS
+from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE
 from tillhouse.streaming import marts
 from tillhouse.streaming.flows import first_sightings, start_cleaning, start_deduplication
+from tillhouse.streaming.health import start_health_monitor
 from tillhouse.streaming.platform import Platform
 
 
@@ -61,6 +65,22 @@ def test_each_line_is_emitted_once_and_never_withdrawn(lake, landing, messy_dir)
     assert_matches(emitted.read().select(*LINE_KEY), lines, messy_dir)
 
 
+def test_the_health_monitor_keeps_its_counts_across_a_restart(lake, landing, messy_dir):
+    for part in range(2):
+        deliver_part(landing, part, 2)
+        start_health_monitor(lake, landing).awaitTermination()
+    assert_matches(lake.table(FEED_HEALTH).read(), definition("feed_health"), messy_dir)
+
+
+def test_a_health_monitor_with_patience_closes_old_hours(lake, landing):
+    for _ in range(2):
+        for feed, row in ((ONLINE, order), (POS, bill), (WAREHOUSE, movement), (SHIPMENTS, notice)):
+            deliver(landing, feed, [row(day, landed_at=datetime(2024, 3, day)) for day in (1, 8, 9)])
+        start_health_monitor(lake, landing, patience="2 days").awaitTermination()
+    counts = lake.table(FEED_HEALTH).read().select(F.day("landed_hour"), "row_count").distinct()
+    assert values(counts) == [(1, 1), (8, 2), (9, 2)]
+
+
 def test_the_platform_catches_up_after_a_stop(spark, lake, landing, messy_dir):
     deliver_part(landing, 0, 2)
     Platform(lake, landing).catch_up()

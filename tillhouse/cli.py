@@ -28,6 +28,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, SALES_FEEDS
 from tillhouse.sources.landing import Landing
+from tillhouse.streaming.health import start_health_monitor
 from tillhouse.streaming.marts import MARTS
 from tillhouse.streaming.platform import CHUNK_SECONDS, LIVE_SECONDS, Platform
 
@@ -69,6 +70,12 @@ def _stream(lake: Lake, options: Namespace) -> None:
             platform.wait()
 
 
+def _monitor(lake: Lake, options: Namespace) -> None:
+    """keep hourly figures on what each feed delivers until stopped"""
+    pace = None if options.once else options.live_seconds
+    start_health_monitor(lake, _landing(lake, options), every_seconds=pace).awaitTermination()
+
+
 def _backfill(lake: Lake, options: Namespace) -> int:
     """merge a feed archive into the clean tables and refresh the star schema"""
     archive = Archive(lake.spark, options.archive, since=options.since, until=options.until)
@@ -133,7 +140,7 @@ def _expired(lake: Lake, options: Namespace) -> None:
 
 
 def _landing(lake: Lake, options: Namespace) -> Landing:
-    return Landing(lake.spark, options.landing, stamped=not options.unstamped)
+    return Landing(lake.spark, options.landing, stamped=not options.unstamped, multi_line=not options.single_line)
 
 
 def _emit(rows: DataFrame, options: Namespace) -> None:
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="the landing zone, with one folder of CSV files per feed")
     landing.add_argument("--unstamped", action="store_true", help="files have no row_no and landed_at columns")
+    landing.add_argument("--single-line", action="store_true", help="no field spans lines, so large files can be split")
     loading = argparse.ArgumentParser(add_help=False, parents=[landing])
     loading.add_argument("--strict", action="store_true", help="refuse a batch with junk in a number column")
     archive = argparse.ArgumentParser(add_help=False)
@@ -177,9 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     for load in (_sync, _ingest, _clean):
         command(load, loading)
     command(_refresh)
-    stream = command(_stream, loading)
-    stream.add_argument("--once", action="store_true", help="consume what has landed and end")
-    stream.add_argument("--live-seconds", type=float, default=LIVE_SECONDS, help="pace of the raw and clean tables")
+    stream, monitor = command(_stream, loading), command(_monitor, landing)
+    for running in (stream, monitor):
+        running.add_argument("--once", action="store_true", help="consume what has landed and end")
+        running.add_argument("--live-seconds", type=float, default=LIVE_SECONDS, help="how often to look for files")
     stream.add_argument("--chunk-seconds", type=float, default=CHUNK_SECONDS, help="pace of the star schema")
     backfill = command(_backfill, archive)
     backfill.add_argument("--since", type=date.fromisoformat, help="only rows that landed from this day on")

@@ -32,6 +32,7 @@ DASHBOARD = "mart_dashboard"
 DAILY_REVENUE = "mart_daily_revenue"
 ORDER_STATUS = "mart_order_status"
 STOCK_LEVELS = "mart_stock_levels"
+FEED_HEALTH = "quality_feed_health"
 QUARANTINE = "quality_quarantine"
 
 RAW_TABLES = tuple(map(raw_table, FEEDS))
@@ -39,7 +40,7 @@ CLEAN_TABLES = tuple(map(clean_table, FEEDS))
 DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE)
 FACTS = (FACT_SALES, FACT_INVENTORY, FACT_SHIPMENTS)
 STAR_TABLES = (*DIMENSIONS, *FACTS, KPI_SUMMARY)
-OTHER_TABLES = (CALENDAR, DASHBOARD, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, QUARANTINE)
+OTHER_TABLES = (CALENDAR, DASHBOARD, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, FEED_HEALTH, QUARANTINE)
 TABLES = (*RAW_TABLES, *CLEAN_TABLES, *STAR_TABLES, *OTHER_TABLES)
 
 _DAILY_TABLES = {*RAW_TABLES, *CLEAN_TABLES, *FACTS, ORDER_STATUS}

@@ -21,8 +21,8 @@ from tillhouse.sources.table import Snapshot
 
 log = logging.getLogger(__name__)
 
-# RFC 4180: quotes are doubled, backslashes are ordinary, and a quoted field may span lines.
-_CSV_OPTIONS = {"escape": '"', "multiLine": "true", "pathGlobFilter": "*.csv"}
+# RFC 4180: quotes are doubled, and backslashes are ordinary characters.
+_CSV_OPTIONS = {"escape": '"', "pathGlobFilter": "*.csv"}
 # By default Spark passes over a file that is a week older than the newest, as a copy with its time kept may be.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
 # Arrival numbers given out here are the batch number times this, plus the position within the batch.
@@ -62,17 +62,34 @@ class Delivery:
         return self.rows_read > self.rows_dropped and not is_known
 
 
+def trigger(every_seconds: float | None) -> dict:
+    """The trigger of a stream with this pace. Without one, the stream consumes what has landed and ends."""
+    return {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+
+
 class Landing:
     """The files under `<root>/<feed name>/`.
 
     In a `stamped` zone every row starts with its `row_no` and `landed_at`. Otherwise files hold the source
     columns alone, and rows are stamped here by their file's modification time and their place in it.
+
+    A file whose quoted fields may span lines has to be read by one task. Where no field does, `multi_line=False`
+    lets Spark split large files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, stamped: bool = True, files_per_batch: int = 10_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        stamped: bool = True,
+        multi_line: bool = True,
+        files_per_batch: int = 10_000,
+    ):
         self.spark = tune(spark)
         self._root = str(root).rstrip("/")
         self._stamped = stamped
+        self._multi_line = multi_line
         self._files_per_batch = files_per_batch
 
     def folder(self, feed: Feed) -> str:
@@ -93,6 +110,13 @@ class Landing:
         """The source columns of everything that the feed has delivered so far."""
         return self._records(self.spark.read, feed).where(~F.col("_is_header")).select(*feed.columns)
 
+    def stream(self, feed: Feed) -> DataFrame:
+        """The rows of a stamped zone's feed as a streaming DataFrame, without the checks of `follow`."""
+        if not self._stamped:
+            raise ValueError("rows of an unstamped zone get their arrival columns batch by batch, through `follow`")
+        records = _with_given_stamps(self._arriving_records(feed))
+        return records.dropna(subset=list(ARRIVAL_COLUMNS)).select(*ARRIVAL_COLUMNS, *feed.columns)
+
     def follow(
         self,
         feeds: Sequence[Feed],
@@ -106,11 +130,6 @@ class Landing:
         `checkpoint` after `handle` returns, so `handle` must tolerate seeing a batch twice. A file whose header
         lacks the time column stops the stream until the file is corrected or removed.
         """
-        streams = []
-        for feed in feeds:
-            Directory(self.spark, self.folder(feed)).create()
-            reader = self.spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **_STREAM_OPTIONS)
-            streams.append(self._records(reader, feed))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if every_seconds:
@@ -125,10 +144,15 @@ class Landing:
             finally:
                 batch.unpersist()
 
-        trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        writer = union_all(streams).writeStream.foreachBatch(process).trigger(**trigger)
+        records = union_all(map(self._arriving_records, feeds))
+        writer = records.writeStream.foreachBatch(process).trigger(**trigger(every_seconds))
         return writer.option("checkpointLocation", checkpoint).start()
 
+    def _arriving_records(self, feed: Feed) -> DataFrame:
+        Directory(self.spark, self.folder(feed)).create()
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **_STREAM_OPTIONS)
+        return self._records(reader, feed)
+
     def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         """The files' records as text, by position. Headers are kept, so that they can be checked."""
         columns = [*(ARRIVAL_COLUMNS if self._stamped else ()), *feed.columns]
@@ -136,13 +160,14 @@ class Landing:
         is_header = F.col(feed.time_column).rlike(rf"(?i)\A\W*{wording}\W*\z").eqNullSafe(True)
         if self._stamped:
             is_header = F.col("row_no").try_cast("bigint").isNull() & is_header
-        records = reader.schema(ddl(dict.fromkeys(columns, "STRING"))).options(**_CSV_OPTIONS).csv(self.folder(feed))
-        return records.withColumns(
+        reader = reader.options(multiLine=self._multi_line, **_CSV_OPTIONS)
+        return reader.csv(self.folder(feed), schema=ddl(dict.fromkeys(columns, "STRING"))).withColumns(
             {
                 "_feed": F.lit(feed.name),
                 "_is_header": is_header,
                 "_file": F.col("_metadata.file_name"),
                 "_file_time": F.col("_metadata.file_modification_time"),
+                "_split": F.col("_metadata.file_block_start"),
             }
         )
 
@@ -193,14 +218,15 @@ def _with_given_stamps(records: DataFrame) -> DataFrame:
 def _with_new_stamps(records: DataFrame, batch_id: int) -> DataFrame:
     """Number rows by batch, then file, then line.
 
-    One task reads a whole file in order, so its ids are consecutive, and a retry arrives at the same numbers.
+    A task reads each split of a file in order, so its ids are consecutive, and a retry arrives at the same numbers.
     """
+    split = ["_file_time", "_file", "_split"]
     records = records.withColumn("_id", F.monotonically_increasing_id())
-    files = records.groupBy("_file", "_file_time").agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
-    # The window runs over the files of one batch, of which there are at most `files_per_batch`.
-    earlier_rows = F.sum("size").over(Window.orderBy("_file_time", "_file")) - F.col("size")
-    offsets = files.select("_file", (earlier_rows - F.col("first_id")).alias("_offset"))
-    return lookup(records, offsets, ["_file"]).withColumns(
+    splits = records.groupBy(split).agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
+    # The unpartitioned window sees one row per file or split of one batch.
+    earlier_rows = F.sum("size").over(Window.orderBy(split)) - F.col("size")
+    offsets = splits.select(*split, (earlier_rows - F.col("first_id")).alias("_offset"))
+    return lookup(records, offsets, split).withColumns(
         {
             "row_no": F.col("_offset") + F.col("_id") + batch_id * _ROWS_PER_BATCH,
             "landed_at": F.col("_file_time").cast("timestamp_ntz"),

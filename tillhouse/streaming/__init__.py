@@ -1,6 +1,6 @@
 """Continuous jobs over the landing zone.
 
-Corrections arrive months after the rows they correct, so no watermark could ever drop state. These jobs keep
-their state in the lake's tables instead of the state store: each micro-batch is merged in a single commit
+Corrections arrive months after the rows they correct, so no watermark could ever drop state. The flows that load
+the lake keep their state in its tables instead of the state store: each micro-batch is merged in a single commit
 that may safely be repeated, and no row is ever too late.
 """
