@@ -1,6 +1,6 @@
 """Sketches stay within their error bounds, and models beat their baselines on periods that they have not seen."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import run_sql, values
 from tillhouse.definitions import definition, expand
-from tillhouse.functions.times import partition_date
+from tillhouse.functions.times import date_parts, partition_date
 from tillhouse.plans.star import ArchiveStar
 from tillhouse.reports.clusters import cluster_customers
 from tillhouse.reports.estimates import distinct_counts, order_value_percentiles
@@ -86,6 +86,14 @@ def test_projected_spend_ranks_customers_like_their_actual_spend(sales, lines):
     assert forecast.predicted_revenue.rank().corr(forecast.actual_revenue.rank()) >= 0.4
 
 
+def test_a_customer_who_buys_all_day_is_not_written_off_over_a_closed_day(spark):
+    closed_from = QUARTER[0] - timedelta(days=1)
+    day = F.date_sub(F.lit(closed_from), (F.col("id") % 92 + 1).cast("int"))
+    purchase = {"customer_id": F.lit("7"), "invoice_id": F.col("id"), "total_amount": F.lit(1)} | date_parts(day)
+    forecast = customer_spend_forecast(spark.range(9200).withColumns(purchase), *QUARTER)
+    assert forecast.first().predicted_revenue == pytest.approx(9200, rel=0.15)
+
+
 @pytest.mark.parametrize(
     ("forecast", "period", "hindsight"),
     [(weekly_demand_forecast, (NEW_YEAR,), "actual_units"), (customer_spend_forecast, QUARTER, "actual_revenue")],

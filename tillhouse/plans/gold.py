@@ -94,6 +94,7 @@ def _build_dates(online: DataFrame, pos: DataFrame) -> DataFrame:
 
 
 def _update_dates(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
+    """Keep the settled days, and take all later ones from the sales."""
     days = _unsettled_days(online, pos)
     settled = table.read().where(F.col("full_date") < midnight(min(days)))
     return table.overwrite(settled.union(dimensions.date_dimension(_sales(online, pos, days))), progress=progress)
@@ -121,6 +122,7 @@ def _affected_invoices(online: Changes, pos: Changes, shipments: Changes, custom
 def _update_sales(
     table: Table, progress: dict, online: Changes, pos: Changes, shipments: Changes, customers: Changes
 ) -> Snapshot:
+    """Upsert the lines of the affected invoices. A day in which no line changes keeps its files."""
     invoices = materialize(_affected_invoices(online, pos, shipments, customers))
     # A shipment may belong to an order of any age, but finding that order reads a single column.
     searched = _sales(online, pos, None if shipments else _unsettled_days(online, pos))
@@ -135,6 +137,7 @@ def _update_sales(
 
 
 def _update_inventory(table: Table, progress: dict, warehouse: Changes) -> Snapshot:
+    """Upsert the changed movements on `log_id`. One that moved to another day leaves its old one."""
     changed = materialize(warehouse.delta(*warehouse.current.schema.names))
     wanted = facts.inventory_fact(changed.where(F.col("weight") > 0))
     logs = changed.select("log_id")
@@ -142,6 +145,7 @@ def _update_inventory(table: Table, progress: dict, warehouse: Changes) -> Snaps
 
 
 def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: Changes) -> Snapshot:
+    """Upsert, on `invoice_id`, the shipments whose notice or whose invoice's customers changed."""
     notices = shipments.delta("invoice_id", "ship_timestamp", "delivery_timestamp", "city", "country")
     buyers = sales.delta("invoice_id", "customer_key", "customer_id")
     invoices = materialize(notices.select("invoice_id").union(buyers.select("invoice_id")).distinct())

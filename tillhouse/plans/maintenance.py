@@ -23,7 +23,10 @@ from tillhouse.sources.table import Snapshot
 
 
 def commit_history(current: Snapshot, commits: int = 5) -> DataFrame:
-    """A table's last commits with the partitions that each changed, beside its current version and file count."""
+    """A table's last commits with the partitions that each changed, beside its current version and file count.
+
+    A table that was never written has the one line of version 0.
+    """
     snapshots = [current.table.at(version) for version in range(max(current.version - commits, 0), current.version + 1)]
     entries = [
         F.struct(

@@ -93,17 +93,19 @@ def customer_spend_forecast(
     """
     customers = materialize(_order_histories(sales, first, last))
     orders, revenue = F.col("past_orders"), F.col("past_revenue")
-    average = F.struct(
+    overall = F.struct(
+        F.min("days_silent").alias("days_silent"),
         ratio(F.sum("days_known"), F.sum(orders - 1) + 1).alias("days_per_order"),
         ratio(F.sum(revenue), F.sum(orders)).alias("order_value"),
     )
-    exposure = F.col("days_known") + F.col("average.days_per_order")
-    chance_of_silence = F.pow(1 - F.col("days_silent") / exposure, orders)
+    exposure = F.col("days_known") + F.col("overall.days_per_order")
+    # Days on which nobody bought say nothing about one customer, least of all about one who buys every hour.
+    chance_of_silence = F.pow(1 - (F.col("days_silent") - F.col("overall.days_silent")) / exposure, orders)
     still_buying = chance_of_silence / (chance_of_silence + leaving_odds)
-    value = ratio(revenue + F.col("average.order_value") * prior_orders, orders + prior_orders)
+    value = ratio(revenue + F.col("overall.order_value") * prior_orders, orders + prior_orders)
     predicted = still_buying * orders / exposure * ((last - first).days + 1) * F.greatest(value, F.lit(0))
     return as_doubles(
-        customers.withColumn("average", customers.select(average).scalar()).select(
+        customers.withColumn("overall", customers.select(overall).scalar()).select(
             "customer_id", orders, revenue, "actual_revenue", predicted.alias("predicted_revenue")
         )
     )

@@ -54,6 +54,7 @@ def _build_revenue(online: DataFrame, pos: DataFrame) -> DataFrame:
 
 
 def _update_revenue(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
+    """Add the new lines to the stored totals, and take out those that they replace."""
     terms = _revenue_terms(both_channels(online.signed_rows(), pos.signed_rows()))
     return table.overwrite(_sum_revenue(table.read().union(terms)), progress=progress)
 
@@ -82,6 +83,7 @@ def _build_stock(warehouse: DataFrame) -> DataFrame:
 
 
 def _update_stock(table: Table, progress: dict, warehouse: Changes) -> Snapshot:
+    """Add the new movements to their shelves, and take back those that were issued again."""
     terms = materialize(_stock_terms(warehouse.delta(*SHELF, "log_timestamp", "movement_type", "qty_change")))
     return refresh_aggregate(
         table,
@@ -100,6 +102,7 @@ def _build_status(online: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def _update_status(table: Table, progress: dict, online: Changes, shipments: Changes) -> Snapshot:
+    """Work out anew the status of each invoice for which either side delivered something."""
     orders = online.delta("invoice_id", "order_timestamp", "is_cancelled")
     notices = shipments.delta("invoice_id", "ship_timestamp", "city")
     invoices = materialize(orders.select("invoice_id").union(notices.select("invoice_id")).distinct())
