@@ -31,7 +31,7 @@ from tillhouse.plans.maintenance import expired_folders
 from tillhouse.plans.silver import cleaning_report, refresh_clean_tables, replay_period
 from tillhouse.plans.staged_loads import table_history
 from tillhouse.plans.star import ArchiveStar, StoredStar
-from tillhouse.plans.steps import require_success
+from tillhouse.plans.steps import LoadError, require_success
 from tillhouse.plans.sync import run_live_flow, sync
 from tillhouse.quality.star import star_faults
 from tillhouse.sources.archive import Archive
@@ -201,6 +201,12 @@ def test_the_live_flow_cleans_only_feeds_that_were_ingested(lake, landing):
     assert [(outcome.table, outcome.status) for outcome in layers["silver"]] == [("silver_pos", "done")]
 
 
+def test_an_archive_without_the_time_column_is_refused(spark, lake, messy_dir, tmp_path):
+    Archive(spark, messy_dir).feed(POS).drop("bill_date").write.parquet(f"{tmp_path}/pos_bills.parquet")
+    with pytest.raises(LoadError, match="pos_bills.parquet lacks bill_date"):
+        backfill.load_clean_tables(lake, Archive(spark, tmp_path), [POS])
+
+
 def test_repeating_a_backfill_writes_nothing(spark, lake, messy_dir):
     for job in (backfill.silver_pos, backfill.gold_dim_date):
         first, files = values(job(spark, messy_dir, lake.root)), data_files(lake.root)

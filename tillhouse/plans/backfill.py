@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_doubles
-from tillhouse.model.bronze import to_raw
+from tillhouse.model.bronze import to_raw, with_raw_values
 from tillhouse.model.dimensions import continuous_calendar
 from tillhouse.model.silver import CLEANING, LINE_KEY, POS_CLEANING, clean
 from tillhouse.operators.compaction import compact_crowded_days
@@ -42,7 +42,7 @@ def load_raw_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS)
     """Append the archived rows that landed after those of each raw table's last load."""
 
     def load(feed: Feed) -> Outcome:
-        stored, rows = lake.table(raw_table(feed)).latest(), archive.feed(feed)
+        stored, rows = lake.table(raw_table(feed)).latest(), archive.checked_feed(feed)
         if mark := stored.progress.get("landed_through"):
             rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
         (newest,) = rows.select(F.max("landed_at").cast("string")).first()
@@ -58,7 +58,8 @@ def load_clean_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEED
     """Upsert archived rows straight into the clean tables; the archive itself serves as the raw layer."""
 
     def load(feed: Feed) -> Outcome:
-        stored = upsert_raw_rows(lake.table(clean_table(feed)), to_raw(archive.feed(feed), feed), CLEANING[feed.name])
+        raw = with_raw_values(archive.checked_feed(feed), feed)
+        stored = upsert_raw_rows(lake.table(clean_table(feed)), raw, CLEANING[feed.name])
         return Outcome(clean_table(feed), compact_crowded_days(stored))
 
     return require_success(run_together(lake.spark, {clean_table(feed): partial(load, feed) for feed in feeds}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
 from tillhouse.session import tune
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import ARRIVAL_COLUMNS, Feed, require_columns
 
 
 class Archive:
@@ -22,9 +22,15 @@ class Archive:
         self._until = until
 
     def feed(self, feed: Feed) -> DataFrame:
-        """A feed's rows in its approved columns."""
+        """A feed's rows in its approved columns. One that was approved after a file was written is null there."""
         return self._in_period(self.spark.read.schema(feed.layout()).parquet(self._path(feed.archive_table)))
 
+    def checked_feed(self, feed: Feed) -> DataFrame:
+        """`feed` for a load, which must fail rather than drop every row if the table lacks the time column."""
+        name = feed.archive_table
+        require_columns(self.table(name), [*ARRIVAL_COLUMNS, feed.time_column], self._path(name))
+        return self.feed(feed)
+
     def table(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
         return self._in_period(self.spark.read.parquet(self._path(name)))

@@ -1,6 +1,7 @@
 """The whole lake kept current by two flows that run at their own pace."""
 
 import logging
+import time
 from collections.abc import Sequence
 from functools import partial
 
@@ -70,9 +71,14 @@ class Platform:
         for query in self._queries:
             query.processAllAvailable()
 
-    def stop(self) -> None:
+    def stop(self, grace_seconds: float = LIVE_SECONDS) -> None:
+        """Stop both flows. A batch that does not finish within `grace_seconds` is repeated on the next start."""
+        deadline = time.monotonic() + grace_seconds
         while self._queries:
-            self._queries.pop().stop()
+            query = self._queries.pop(0)
+            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.1)
+            query.stop()
 
     def catch_up(self) -> None:
         """Consume what has landed, refresh the star schema once, and return."""
