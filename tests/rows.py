@@ -63,6 +63,17 @@ def notice(row_no: int, **fields) -> dict:
     return _row(SHIPMENTS, row_no, usual | fields)
 
 
+def correction(feed: Feed, original: dict, other: dict) -> dict:
+    """`other` turned into a row about the same line, movement or invoice as `original`."""
+    key = {
+        ONLINE: ("invoice_no", "stock_code", "quantity", "invoice_date"),
+        POS: ("bill_no", "item_code", "qty", "bill_date"),
+        WAREHOUSE: ("log_id",),
+        SHIPMENTS: ("invoice_id",),
+    }[feed]
+    return other | {name: original[name] for name in key}
+
+
 # Few distinct values, so that keys collide and ties abound. 02:30 on 10 March does not exist in New York.
 _DAYS = "2023-12-24 2024-01-20 2024-03-10 2024-06-15 2024-06-30 2024-10-01 2024-12-20 2025-01-11".split()
 _MOMENTS = [datetime.fromisoformat(f"{day} {time}") for day in _DAYS for time in ("00:00", "02:30", "23:59:59")]
@@ -138,8 +149,7 @@ def _messy_feed(random: Random, feed: Feed) -> list[dict]:
         moment = random.choice(_MOMENTS)
         fields = _messy_fields(random, feed, moment)
         if rows and random.random() < 0.25:
-            corrected = random.choice(rows)
-            fields |= {name: corrected[name] for name in feed.columns[:2] + feed.columns[3:5]}
+            fields = correction(feed, random.choice(rows), fields)
         rows.append(_row(feed, row_no, fields | {"landed_at": moment + timedelta(days=random.choice([0, 0, 1, 40]))}))
     return rows + random.sample(rows, 15)
 

@@ -1,5 +1,7 @@
 """Every job with a fixed result gives the rows of its plain SQL definition, as computed by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches
@@ -8,8 +10,8 @@ from tillhouse.definitions import definition
 from tillhouse.functions.numbers import as_doubles
 from tillhouse.plans import backfill, branch_lines, legacy, maintenance, staged_loads
 from tillhouse.plans.lake import CLEAN_TABLES, STAR_TABLES
-from tillhouse.quality import feeds, lineage, rejects, star
-from tillhouse.reports import baskets, dashboard, kpis, revenue
+from tillhouse.quality import lineage, rejects
+from tillhouse.reports import dashboard
 
 LOADS = (
     backfill.silver_online,
@@ -39,42 +41,44 @@ LOADS = (
     lineage.lineage_counts,
     dashboard.dashboard_refresh,
 )
+WITHOUT_ROWS = (
+    backfill.silver_pos,
+    backfill.gold_dim_customer,
+    legacy.scd_merge_conditional,
+    maintenance.replay_from_bronze,
+    lineage.lineage_counts,
+    dashboard.dashboard_refresh,
+)
+CASES = [
+    *((job, "messy archive") for job in (*EXACT_REPORTS, *ARCHIVE_REPORTS, *LOADS)),
+    *((job, "empty archive") for job in (*EXACT_REPORTS, *ARCHIVE_REPORTS, *WITHOUT_ROWS)),
+    *((job, "sample lake") for job in EXACT_REPORTS),
+]
 
 
-@pytest.mark.parametrize("job", [*EXACT_REPORTS, *ARCHIVE_REPORTS, *LOADS])
-def test_job_on_a_messy_archive(spark, messy_dir, job):
-    assert_matches(job(spark, messy_dir), definition(job.__name__), messy_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir, empty_dir, sample_dir, sample_lake):
+    """The selected `CASES`, running side by side. One alone is a chain of tiny stages that leaves most cores idle."""
+    archives = {"messy archive": messy_dir, "empty archive": empty_dir, "sample lake": sample_dir}
+    paths = archives | {"sample lake": sample_lake.root}
 
+    def compare(job, source: str) -> None:
+        assert_matches(job(spark, paths[source]), definition(job.__name__), archives[source])
 
-@pytest.mark.parametrize("table", [*CLEAN_TABLES, *STAR_TABLES])
-def test_stored_table_of_realistic_trade(sample_lake, sample_dir, table):
-    assert_matches(as_doubles(sample_lake.table(table).read()), definition(table), sample_dir)
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["job"], case["source"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("report", EXACT_REPORTS)
-def test_report_from_a_stored_lake(spark, sample_lake, sample_dir, report):
-    assert_matches(report(spark, sample_lake.root), definition(report.__name__), sample_dir)
+@pytest.mark.parametrize(("job", "source"), CASES)
+def test_job_gives_the_rows_of_its_definition(comparisons, job, source):
+    comparisons[job, source].result()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        backfill.silver_pos,
-        backfill.gold_dim_customer,
-        kpis.kpi_clv,
-        baskets.product_affinity_groups,
-        revenue.revenue_by_weekday,
-        star.dq_unknown_rate,
-        star.dq_orphan_keys,
-        feeds.dq_conformance_report,
-        legacy.scd_merge_conditional,
-        maintenance.replay_from_bronze,
-        lineage.lineage_counts,
-        dashboard.dashboard_refresh,
-    ],
-)
-def test_job_on_an_empty_archive(spark, empty_dir, job):
-    assert_matches(job(spark, empty_dir), definition(job.__name__), empty_dir)
+@pytest.mark.parametrize("table", [*CLEAN_TABLES, *STAR_TABLES])
+def test_stored_table_of_realistic_trade(sample_lake, sample_dir, table):
+    assert_matches(as_doubles(sample_lake.table(table).read()), definition(table), sample_dir)
 
 
 @pytest.mark.parametrize("estimate", ESTIMATES)

@@ -2,15 +2,19 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import bill, movement, notice, order
-from tests.support import data_files, deliver, frame, values, write_archive
+from tests.rows import bill, correction, messy_tables, movement, notice, order
+from tests.support import assert_matches, data_files, deliver, frame, values, write_archive
+from tillhouse.definitions import definition
+from tillhouse.functions.numbers import as_doubles
 from tillhouse.functions.text import canonical
 from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import POS_CLEANING, WAREHOUSE_CLEANING, From
+from tillhouse.operators.compaction import compact
 from tillhouse.plans import backfill, legacy
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import (
@@ -18,6 +22,7 @@ from tillhouse.plans.lake import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    DIMENSIONS,
     FACT_INVENTORY,
     FACT_SALES,
     FACT_SHIPMENTS,
@@ -35,7 +40,7 @@ from tillhouse.plans.steps import LoadError, require_success
 from tillhouse.plans.sync import run_live_flow, sync
 from tillhouse.quality.star import star_faults
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.feeds import ONLINE, POS, SHIPMENTS, WAREHOUSE
+from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE
 from tillhouse.sources.table import Table
 
 
@@ -127,6 +132,25 @@ def test_a_late_sale_splits_a_version_and_its_correction_heals_it(lake):
     assert untouched <= lake.table(FACT_SALES).latest().folders
 
 
+def test_small_random_loads_end_where_one_large_load_would(lake, tmp_path):
+    """Each load touches only a few keys and days, so a refresh that looks at too little is found out."""
+    random, unused = Random(1), messy_tables(seed=21)
+    loaded = {feed.archive_table: [] for feed in FEEDS}
+    for load, tables in enumerate([STAR_TABLES, STAR_TABLES, DIMENSIONS, STAR_TABLES]):
+        for feed in FEEDS:
+            earlier = loaded[feed.archive_table]
+            rows = [unused[feed.archive_table].pop(0) for _ in range(4 if load else 70)]
+            if load:
+                rows[0] = correction(feed, random.choice(earlier), rows[0]) | {"row_no": 10_000 + load}
+            earlier += rows
+            append_raw(lake, feed, *rows)
+        refresh(lake, *tables)
+        compact(lake.table(random.choice(CLEAN_TABLES)).latest())
+    archive = write_archive(tmp_path / "archive", loaded)
+    for table in STAR_TABLES:
+        assert_matches(as_doubles(lake.table(table).read()), definition(table), archive)
+
+
 def test_a_failed_refresh_is_invisible_and_the_next_one_completes_it(lake, break_table):
     append_raw(lake, ONLINE, order(1), order(2, invoice_no="101", invoice_date=on(2)))
     refresh(lake)
