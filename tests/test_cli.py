@@ -9,6 +9,7 @@ import pytest
 from tests.rows import bill, order
 from tests.support import deliver, write_archive
 from tillhouse import cli
+from tillhouse.plans.lake import DASHBOARD
 from tillhouse.sources.feeds import ONLINE, POS
 
 
@@ -36,7 +37,10 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
     assert "silver_pos done" in run("clean", *zone)
     assert "gold_kpi_summary done" in run("refresh")
     assert "gold_kpi_summary skipped" in run("sync", *zone)
-    run("stream", *zone, "--once")
+    run("stream", *zone, "--once", "--dashboard")
+    assert "gold_kpi_summary total_revenue NULL 5.0" in run("sql", "SELECT * FROM mart_dashboard")
+    run("dashboard")
+    assert lake.table(DASHBOARD).latest().version == 1
     run("monitor", *zone, "--once")
 
     assert "online 3 1" in run("sql", "SELECT feed, row_count, invalid_rows FROM quality_feed_health")

@@ -62,7 +62,8 @@ def _refresh(lake: Lake, _options: Namespace) -> int:
 
 def _stream(lake: Lake, options: Namespace) -> None:
     """keep all layers and the live marts current until stopped"""
-    platform = Platform(lake, _landing(lake, options), marts=MARTS, strict=options.strict)
+    on_refreshed = refresh_dashboard if options.dashboard else None
+    platform = Platform(lake, _landing(lake, options), marts=MARTS, strict=options.strict, on_refreshed=on_refreshed)
     if options.once:
         platform.catch_up()
     else:
@@ -94,7 +95,7 @@ def _sql(lake: Lake, options: Namespace) -> None:
 
 
 def _dashboard(lake: Lake, options: Namespace) -> None:
-    """recompute and store all dashboard panels"""
+    """bring the stored dashboard panels up to date"""
     _emit(refresh_dashboard(lake).read(), options)
 
 
@@ -190,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         running.add_argument("--once", action="store_true", help="consume what has landed and end")
         running.add_argument("--live-seconds", type=float, default=LIVE_SECONDS, help="how often to look for files")
     stream.add_argument("--chunk-seconds", type=float, default=CHUNK_SECONDS, help="pace of the star schema")
+    stream.add_argument("--dashboard", action="store_true", help="also refresh the dashboard with the star schema")
     backfill = command(_backfill, archive)
     backfill.add_argument("--since", type=date.fromisoformat, help="only rows that landed from this day on")
     backfill.add_argument("--until", type=date.fromisoformat, help="only rows that landed before this day")

@@ -98,6 +98,7 @@ class StoredStar(Star):
         self._tables = lake.released()
         if not self._tables:
             raise FileNotFoundError(f"{lake.root} has no complete star schema")
+        self.versions = {name: snapshot.version for name, snapshot in self._tables.items()}
 
     def clean(self, feed: Feed) -> DataFrame:
         return self._tables[clean_table(feed)].read()

@@ -75,8 +75,11 @@ def panels(star: StoredStar) -> DataFrame:
 
 @scratch_scope()
 def refresh_dashboard(lake: Lake) -> Snapshot:
-    """Replace the stored panels with those of the last released state of the star schema."""
-    return lake.table(DASHBOARD).overwrite(panels(StoredStar(lake)))
+    """Replace the stored panels with those of the last released star schema, unless they already show it."""
+    star, stored = StoredStar(lake), lake.table(DASHBOARD).latest()
+    if stored.progress.get("star") == star.versions:
+        return stored
+    return stored.table.overwrite(panels(star), progress={"star": star.versions})
 
 
 def dashboard_refresh(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:

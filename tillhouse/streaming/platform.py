@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +26,8 @@ class Platform:
     """The live flow takes landing files to the raw and clean tables; the chunk flow refreshes the star schema.
 
     Both are Structured Streaming queries. The chunk flow's source is the clean tables' commit notes, so it
-    runs only when there is something to do. `marts` are refreshed along with the star schema, and
-    `on_stored` is called for each batch that has reached its clean table.
+    runs only when there is something to do. `marts` are refreshed along with the star schema. `on_stored` is
+    called for each batch that has reached its clean table, and `on_refreshed` after each refresh.
     """
 
     def __init__(
@@ -39,12 +39,14 @@ class Platform:
         marts: Sequence[Step] = (),
         strict: bool = False,
         on_stored: DeliveryListener | None = None,
+        on_refreshed: Callable[[Lake], object] | None = None,
     ):
         self._lake = lake
         self._landing = landing
         self._feeds = feeds
         self._marts = marts
         self._on_stored = on_stored
+        self._on_refreshed = on_refreshed
         self._live_options = {"strict": strict, "on_stored": self._clean}
         self._queries: list[StreamingQuery] = []
 
@@ -109,5 +111,7 @@ class Platform:
     def _refresh(self) -> None:
         marts = {step.table: partial(step.run, self._lake) for step in self._marts}
         outcomes = require_success([*refresh_star(self._lake), *run_together(self._lake.spark, marts)])
+        if self._on_refreshed:
+            self._on_refreshed(self._lake)
         self._lake.register_views()
         log.info("refreshed: %s", ", ".join(outcome.table for outcome in outcomes if not outcome.skipped))
