@@ -36,6 +36,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.scheduler.mode": "FAIR",
         # A refresh runs several hundred distinct stages, and the next refresh runs the same ones again.
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Recording the Python call site of every Column doubles the time that it takes to build a plan.

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.silver import CLEANING
@@ -100,9 +101,14 @@ class Platform:
             self._on_stored(delivery)
 
     def _start_chunk_flow(self, seconds: float) -> StreamingQuery:
+        def refresh(_notes: DataFrame, _batch_id: int) -> None:
+            # Under fair scheduling, a pool of its own keeps a long refresh from holding up the live flow.
+            self._lake.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "chunk_flow")
+            self._refresh()
+
         notes = self._lake.spark.readStream.text(f"{self._lake.root}/silver/*/_commits/*.json")
         return (
-            notes.writeStream.foreachBatch(lambda _notes, _batch_id: self._refresh())
+            notes.writeStream.foreachBatch(refresh)
             .trigger(processingTime=f"{seconds} seconds")
             .option("checkpointLocation", self._lake.checkpoint("gold"))
             .start()
