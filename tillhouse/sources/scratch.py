@@ -4,9 +4,10 @@ A written table cuts lineage, outlives any executor, and gives the next plan col
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +49,17 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as cleanups:
         cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
+
+
+def keeping_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make `job` materialize the rows that it returns, and then remove its other work folders."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        enclosing = _cleanups.get()
+        with scratch_scope():
+            rows = job(*arguments, **options)
+            _cleanups.set(enclosing)
+            return materialize(rows)
+
+    return run
