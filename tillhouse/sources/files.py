@@ -16,6 +16,11 @@ class Directory:
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 
