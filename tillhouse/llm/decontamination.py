@@ -12,13 +12,13 @@ from functools import partial, reduce
 import ahocorasick
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import one_row_per_id, stored, texts_of
+from tillhouse.llm.frames import merged_spans, one_row_per_id, stored, texts_of
 from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, slices
 
-_SPAN_FIELDS = ("first_word", "end_word", "first_char", "end_char")
+_SPAN_FIELDS = ("first", "end", "first_char", "end_char")
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"doc_id long, n_words long, item_ids array<string>, spans {_SPANS}"
 _WORD = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
@@ -54,7 +54,7 @@ def find_contamination(
         findings = texts.mapInArrow(partial(_scan, _automaton(items, window)), _FINDINGS)
     else:
         findings = _scan_in_parts(texts, items, window, parts)
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return findings.withColumn("n_hit", n_hit).withColumn("contaminated", is_contaminated)
 
@@ -139,17 +139,6 @@ def _scan_in_parts(texts: DataFrame, items: DataFrame, window: int, parts: int)
         .groupBy("doc_id", "n_words")
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-            _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
+            merged_spans(F.flatten(F.collect_list("spans")), ends=("end", "end_char")).alias("spans"),
         )
     )
-
-
-def _merged(spans: Column) -> Column:
-    def extended(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end_char", F.greatest(last.end_char, span.end_char))
-        replaced = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.first_word <= last.end_word, replaced).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), extended)

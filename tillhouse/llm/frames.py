@@ -69,3 +69,19 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def id_remainder(folds: int) -> Column:
     """The fold of each document: the CRC-32 of its id as text, modulo `folds`."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def merged_spans(spans: Column, ends: tuple[str, ...] = ("end",)) -> Column:
+    """An array of structs that lead with `first` and `end`, sorted, with ranges that overlap or touch made one.
+
+    A merged range has the fields of its earliest part, but the greatest value in each of `ends`.
+    """
+
+    def extended(merged: Column, span: Column) -> Column:
+        last = longer = F.try_element_at(merged, F.lit(-1))
+        for end in ends:
+            longer = longer.withField(end, F.greatest(last[end], span[end]))
+        replaced = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
+        return F.when(span["first"] <= last["end"], replaced).otherwise(F.array_append(merged, span))
+
+    return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), extended)

@@ -17,7 +17,7 @@ from tillhouse.llm.frames import one_row_per_id, stored, unused_name
 from tillhouse.llm.words import WORD_PATTERN
 from tillhouse.sources.scratch import keeping_only_result
 
-type Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float]
 
 MAX_SOURCES = 1_000_000
 # The words of a budget that are first left to the knapsack. The rest is spread evenly over all lengths.

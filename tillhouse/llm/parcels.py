@@ -20,7 +20,7 @@ from tillhouse.llm.arrays import run_bounds
 PARCELS = "bucket long, data binary"
 RECORDS_PER_BUCKET = 1 << 20
 
-type Records = list[np.ndarray]
+Records = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -68,14 +68,15 @@ def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Re
     """Each bucket of a task, with its records in lots of about `RECORDS_PER_BUCKET`."""
     rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["data"], strict=True))
     for bucket, parcels in groupby(rows, itemgetter(0)):
-        yield bucket, _lots(_unpack(data.as_buffer()) for _, data in parcels)
+        yield bucket, in_lots(_unpack(data.as_buffer()) for _, data in parcels)
 
 
 def concatenated(lots: Iterable[Records]) -> Records:
     return [np.concatenate(parts) for parts in zip(*lots, strict=True)]
 
 
-def _lots(parcels: Iterator[Records]) -> Iterator[Records]:
+def in_lots(parcels: Iterator[Records]) -> Iterator[Records]:
+    """The same records, about `RECORDS_PER_BUCKET` at a time."""
     for first in parcels:
         lot, size = [first], len(first[0])
         while size < RECORDS_PER_BUCKET and (parcel := next(parcels, None)):
