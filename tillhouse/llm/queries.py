@@ -9,8 +9,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, mixing, sharding, token_files, top_k, warc
-from tillhouse.llm.frames import read_table, stored
+from tillhouse.llm import decontamination, mixing, near_duplicates, sharding, substrings, token_files, top_k, warc
+from tillhouse.llm.frames import id_remainder, read_table, stored
+from tillhouse.llm.katz import KatzModel
+from tillhouse.llm.ngrams import add_one_scores
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tillhouse.sources.scratch import keeping_only_result, scratch_folder
 
 
@@ -45,6 +48,26 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+@keeping_only_result
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability under a backoff model of six sevenths of them, beside an add-one yardstick."""
+    documents, is_held_out = read_table(spark, corpus_dir, "documents"), id_remainder(7) == 2
+    model = KatzModel.fit(documents.where(~is_held_out), scratch_folder(spark))
+    scores = model.score(documents).join(add_one_scores(documents, model.token_counts, model.lexicon), "doc_id")
+    return scores.select(
+        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt from four fifths of the labels."""
+    documents, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    is_held_out = id_remainder(5) == 0
+    scored = score_toxicity(documents, train_toxicity_model(documents, labels.where(~is_held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The words taken of each document by a mix of the corpus's own size, in which sources weigh 1, 2, 3, 1, ..."""
     documents = read_table(spark, corpus_dir, "documents")
@@ -53,6 +76,12 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def texts_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur twice, and a digest of what is left."""
+    kept = substrings.remove_repeats(read_table(spark, corpus_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with its place among 64 shards."""
     return sharding.assign_shards(read_table(spark, corpus_dir, "documents"))
@@ -66,3 +95,9 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     records = warc.read_archives(spark, folder).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     resolved = warc.resolve_revisits(stored(records.drop("payload", "url")), columns=("payload_bytes",))
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's class among those whose sets of three-word shingles are at least 85 % alike."""
+    documents = read_table(spark, corpus_dir, "documents")
+    return near_duplicates.near_duplicate_classes(documents, shingle_words=3, similarity=0.85)
