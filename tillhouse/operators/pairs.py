@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import exclude, lookup, restrict, top_ranked
+from tillhouse.operators.relational import exclude, lookup, restrict, top_ranked, union_all
 from tillhouse.sources.scratch import materialize
 
 BLOCK = 256
@@ -74,35 +74,73 @@ def heaviest_pairs(members: DataFrame, rivals: DataFrame, limit: int, block: int
     (item_a, item_b, weight) rows that compete for the same places. Ties go to the smaller items.
 
     No pair can weigh more than either item would with the heaviest other item of each of its baskets. The
-    items with the highest such bounds are paired first, and the last place that they win rules out every
-    item whose bound is lower.
+    items with the highest such bounds are paired first, and the last place that they win rules out every item
+    whose bound is lower. Of the items that are left, those in small baskets are paired, and large baskets are only
+    probed for the promising pairs. A large basket is paired up only among items that could win by large baskets
+    alone, and an item that could merely tie must also come early enough in the order.
     """
+    weight, bound = F.col("weight"), F.col("bound")
+
+    def best_of(*pairs: DataFrame) -> DataFrame:
+        """Frames that list the same pair may have seen only part of it."""
+        known = union_all([rivals, *pairs]).groupBy("item_a", "item_b").agg(F.max(weight).alias("weight"))
+        return materialize(top_ranked(known, limit, "weight", "item_a", "item_b"))
+
+    def last_place(best: DataFrame) -> tuple[int, object]:
+        return best.where(F.col("rank_no") == limit).select("weight", "item_a").first() or (0, None)
+
+    bounds = materialize(_pair_bounds(members))
+    favourites = F.broadcast(bounds.orderBy(F.desc("bound"), "item").limit(block))
+    best = best_of(_weigh(_pairs_within(_members_among(members, favourites))))
+    to_beat, _ = last_place(best)
+    contenders = bounds.where(bound >= to_beat)
+    if contenders.count() <= block:
+        return best
+
+    contending = materialize(_members_among(members, contenders))
+    large = materialize(large_baskets(contending, block).select("basket"))
+    in_large = materialize(restrict(contending, large).select("basket", "member.*"))
+    reach = materialize(_pair_bounds(in_large))
+    found = _weigh(_pairs_within(exclude(contending, large)))
+    for side in "ab":
+        found = lookup(found, reach.toDF(f"item_{side}", f"reach_{side}"), [f"item_{side}"]).fillna(0, f"reach_{side}")
+    promising = found.where(weight + F.least("reach_a", "reach_b") >= to_beat)
+    best = best_of(best, _with_weight_in(materialize(promising.select("item_a", "item_b", "weight")), in_large))
+
+    to_beat, last_item = last_place(best)
+    able = reach.where(bound >= to_beat)
+    leading = able.where((bound > to_beat) | (F.col("item") <= F.lit(last_item)))
+    left, right = (materialize(_members_among(in_large, items)) for items in (leading, able))
+    return best_of(best, _weigh(_pairs_across(left, right, block)))
+
+
+def _pair_bounds(members: DataFrame) -> DataFrame:
+    """The most that a pair with each `item` can weigh, as its `bound`."""
     weight = F.col("weight")
     peaks = members.groupBy("basket").agg(F.max(weight).alias("peak"), F.sum(weight).alias("total"))
-    bounds = materialize(
+    return (
         lookup(members, peaks, ["basket"])
         .groupBy("item")
         .agg(F.sum(weight * F.least("peak", F.col("total") - weight)).alias("bound"))
         .where(F.col("bound") > 0)
     )
 
-    def members_among(items: DataFrame) -> DataFrame:
-        return restrict(members, items.select("item")).select("basket", F.struct("item", "weight").alias("member"))
 
-    def best_of(pairs: DataFrame) -> DataFrame:
-        weighed = pairs.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")).agg(
-            F.sum(F.col("a.weight") * F.col("b.weight")).alias("weight")
-        )
-        return top_ranked(weighed.unionByName(rivals), limit, "weight", "item_a", "item_b")
+def _members_among(members: DataFrame, items: DataFrame) -> DataFrame:
+    return restrict(members, items.select("item")).select("basket", F.struct("item", "weight").alias("member"))
 
-    favourites = F.broadcast(bounds.orderBy(F.desc("bound"), "item").limit(block))
-    best = materialize(best_of(_pairs_within(members_among(favourites))))
-    last_place = best.select(F.when(F.count("*") < limit, 0).otherwise(F.min(weight))).scalar()
-    contenders = bounds.where(F.col("bound") >= last_place)
-    if contenders.count() <= block:
-        return best
-    contending = materialize(members_among(contenders))
-    return best_of(_pairs_across(contending, contending, block))
+
+def _weigh(pairs: DataFrame) -> DataFrame:
+    by_items = pairs.groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+    return by_items.agg(F.sum(F.col("a.weight") * F.col("b.weight")).alias("weight"))
+
+
+def _with_weight_in(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """`pairs` with what they weigh in the baskets of `members` added."""
+    first, second = (members.toDF("basket", f"item_{side}", f"weight_{side}") for side in "ab")
+    shared = pairs.join(first, "item_a").join(second, ["basket", "item_b"])
+    terms = pairs.union(shared.select("item_a", "item_b", F.col("weight_a") * F.col("weight_b")))
+    return terms.groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
