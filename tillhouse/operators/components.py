@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 
+@keeping_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that an edge (a, b) joins to another node, with the smallest node of its `component`."""
     edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low")

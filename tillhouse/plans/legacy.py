@@ -22,7 +22,7 @@ from tillhouse.operators.relational import latest_per_key, lookup
 from tillhouse.plans.lake import DIM_CUSTOMER, Lake
 from tillhouse.plans.star import ArchiveStar
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import keeping_only_result, materialize, scratch_scope
 from tillhouse.sources.table import Snapshot, Table
 
 
@@ -86,6 +86,7 @@ def scd_op_types(spark: SparkSession, archive_dir: str) -> DataFrame:
     return changes.select(*CUSTOMER_VERSION_KEY, *ADDRESS, "source", "op_type", "old_customer_key")
 
 
+@keeping_only_result
 def scd_merge_source(spark: SparkSession, archive_dir: str) -> DataFrame:
     """A preview of the merge: the versions that it would close and open in the inherited dimension."""
     archive = Archive(spark, archive_dir)

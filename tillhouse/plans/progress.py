@@ -21,8 +21,11 @@ def unread_rows(ledger: DataFrame, deliveries: dict[Feed, DataFrame]) -> DataFra
         rows.select(F.lit(feed.name).alias("feed"), "landed_at", "row_no") for feed, rows in deliveries.items()
     )
     # A feed has one mark per loader, a number that does not grow with the data, and is read once for all of them.
+    marks = standing.select(F.collect_set(F.struct("feed", "read_through"))).scalar()
+    own_marks = F.filter("marks", lambda mark: mark.feed == F.col("feed"))
     unread = (
-        arrivals.join(standing.select("feed", "read_through").distinct(), "feed")
+        arrivals.withColumn("marks", marks)
+        .withColumn("read_through", F.explode(own_marks["read_through"]))
         .where(F.isnull("read_through") | (F.col("landed_at") > F.col("read_through")))
         .groupBy("feed", "read_through")
         .agg(F.count("*").alias("rows"), F.min("row_no").alias("first_new_row_no"), F.max("landed_at").alias("newest"))

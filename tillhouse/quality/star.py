@@ -17,7 +17,7 @@ from tillhouse.plans.legacy import inherited_customers
 from tillhouse.plans.star import ArchiveStar, Star, open_star
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import WAREHOUSE
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 # The dimensions that each fact points to. The key of dimension x is the column x_key.
 _DIMENSIONS_OF = {"sales": ["customer", "product", "date"], "inventory": ["product", "date"]}
@@ -151,6 +151,7 @@ def dq_catalogue_coverage(spark: SparkSession, path: str) -> DataFrame:
     return catalogue_coverage(star.sales(), star.clean(WAREHOUSE))
 
 
+@keeping_only_result
 def dq_orphan_keys(spark: SparkSession, archive_dir: str, stale_since: date = date(2024, 7, 1)) -> DataFrame:
     """Orphans against current dimensions, and against ones that were last refreshed before `stale_since`."""
     columns = (*OBSERVED_COLUMNS, "product_id", "product_description", *DAY_COLUMNS)

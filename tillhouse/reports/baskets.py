@@ -12,7 +12,7 @@ from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pairs import frequent_pairs, heaviest_pairs, reaches_share
 from tillhouse.operators.relational import lookup
 from tillhouse.plans.star import open_star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 # Prefixes that make a missing description an item like any other, and one that sorts last.
 _NAMED, _NAMELESS = "0", "1"
@@ -121,27 +121,32 @@ def _basket_count(members: DataFrame) -> DataFrame:
     return members.select(F.count_distinct("basket"))
 
 
+@keeping_only_result
 def kpi_market_basket(spark: SparkSession, path: str) -> DataFrame:
     """The five pairs of products most often bought on one invoice."""
     star = open_star(spark, path).keeping("invoice_id", "product_id", "product_description", "source_channel")
     return top_product_pairs(star.lines(), star.products())
 
 
+@keeping_only_result
 def basket_association_rules(spark: SparkSession, path: str) -> DataFrame:
     """Cross-selling rules that rest on five baskets and hold one time in ten, or better."""
     return association_rules(open_star(spark, path).lines())
 
 
+@keeping_only_result
 def frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:
     """All frequently bought sets of up to four products."""
     return frequent_product_sets(open_star(spark, path).lines())
 
 
+@keeping_only_result
 def product_affinity_groups(spark: SparkSession, path: str) -> DataFrame:
     """Products grouped by chains of being bought together."""
     return affinity_groups(open_star(spark, path).lines())
 
 
+@keeping_only_result
 def invoice_sample(spark: SparkSession, path: str) -> DataFrame:
     """2,000 whole invoices for a quick look at baskets."""
     return sample_invoices(open_star(spark, path).keeping("invoice_id", "product_id", "total_amount").lines())

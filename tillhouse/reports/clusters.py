@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import as_doubles
 from tillhouse.plans.star import open_star
 from tillhouse.reports.customers import purchase_totals
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 # Fitting stops once no centre moves further than this many standard deviations.
 _TOLERANCE = 0.02
@@ -37,6 +37,7 @@ def cluster_customers(sales: DataFrame, clusters: int = 4, seed: int = 1) -> Dat
     return model.transform(scaled).drop("point", "features")
 
 
+@keeping_only_result
 def customer_clusters(spark: SparkSession, path: str) -> DataFrame:
     """Four customer segments that go beyond new and returning."""
     return cluster_customers(open_star(spark, path).lines())

@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import as_doubles, ratio, total
 from tillhouse.functions.times import partition_date
 from tillhouse.model.facts import demanded_units
 from tillhouse.plans.star import open_star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 _WEEKS_PER_YEAR = 52
 _GROWTH_WEEKS = 13
@@ -137,11 +137,13 @@ def _order_histories(sales: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+@keeping_only_result
 def demand_forecast(spark: SparkSession, path: str, start: date = date(2025, 1, 4)) -> DataFrame:
     """Each product's demand in the four weeks from `start`, to plan stock."""
     return weekly_demand_forecast(open_star(spark, path).lines(), start)
 
 
+@keeping_only_result
 def projected_customer_value(
     spark: SparkSession, path: str, first: date = date(2024, 11, 1), last: date = date(2025, 1, 31)
 ) -> DataFrame:

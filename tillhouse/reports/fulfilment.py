@@ -10,7 +10,7 @@ from tillhouse.operators.relational import latest_per_key, restrict
 from tillhouse.operators.timeline import as_of_join
 from tillhouse.plans.star import open_star
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 
 def online_orders(online: DataFrame) -> DataFrame:
@@ -87,6 +87,7 @@ def pending_shipments(spark: SparkSession, path: str) -> DataFrame:
     return unshipped_orders(star.clean(ONLINE), star.clean(SHIPMENTS))
 
 
+@keeping_only_result
 def cancellation_matching(spark: SparkSession, path: str) -> DataFrame:
     """Each online cancellation tied to the order line that it cancels."""
     online = open_star(spark, path).clean(ONLINE)

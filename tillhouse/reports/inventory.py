@@ -7,7 +7,7 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import partition_date
 from tillhouse.model.facts import demanded_units, stock_change
 from tillhouse.plans.star import open_star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 # One product in one warehouse.
 SHELF = ("warehouse_id", "product_id")
@@ -69,6 +69,7 @@ def stockout_spells(spark: SparkSession, path: str) -> DataFrame:
     return out_of_stock_spells(stock_balance_daily(spark, path))
 
 
+@keeping_only_result
 def slow_moving_stock(spark: SparkSession, path: str) -> DataFrame:
     """Stock on hand compared with the sales of the last 90 days, to find what is overstocked."""
     star = open_star(spark, path)

@@ -7,7 +7,7 @@ from tillhouse.functions.numbers import as_doubles, line_amount, ratio, total
 from tillhouse.functions.times import partition_date
 from tillhouse.model.dimensions import continuous_calendar
 from tillhouse.plans.star import open_star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 _CHANNELS = ["Online", "Store"]
 
@@ -107,6 +107,7 @@ def profit_margin_by_product(spark: SparkSession, path: str) -> DataFrame:
     return product_margins(open_star(spark, path).lines())
 
 
+@keeping_only_result
 def best_city_by_month(spark: SparkSession, path: str) -> DataFrame:
     """The three best-performing cities of every month."""
     return best_cities(open_star(spark, path).placed_revenue("year", "month"))
@@ -122,6 +123,7 @@ def revenue_by_weekday(spark: SparkSession, path: str) -> DataFrame:
     return weekday_averages(open_star(spark, path).sales())
 
 
+@keeping_only_result
 def revenue_year_over_year(spark: SparkSession, path: str) -> DataFrame:
     """This Christmas against the last, for every product and every month that can be compared."""
     return year_over_year(open_star(spark, path).lines())

@@ -6,21 +6,29 @@ from functools import lru_cache, wraps
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Split the hot partition of a join early, even where the next step would have reused its partitioning.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+}
+
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the library's runtime defaults. They never change a result, and a value that is already set wins."""
-    defaults = {
-        # Split the hot partition of a join early, even where the next step would have reused its partitioning.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
-        # A small batch can still write hundreds of day partitions, which is too much for one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        # Daily tables consist of many small files, and a small feed file is costly enough to parse to be split.
-        "spark.sql.files.openCostInBytes": "1m",
-        # List a table's folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
+    """Apply the library's runtime defaults. They never change a result, and a value that is already set wins.
+
+    A cluster's session gets only the settings for skewed joins. The others suit what fits on one machine.
+    """
+    defaults, context = dict(_SKEW_SETTINGS), spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        defaults |= {
+            # A small batch can still write hundreds of day partitions, which is too much for one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            # Daily tables consist of many small files, and a small feed file is costly enough to parse to be split.
+            "spark.sql.files.openCostInBytes": "1m",
+            # A Spark job lists a local disk no faster than one thread does.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    context.setCheckpointDir(TemporaryDirectory(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
