@@ -6,11 +6,12 @@ from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, values
 from tillhouse.operators.history import versions
-from tillhouse.operators.timeline import as_of_join, with_neighbours, with_position
+from tillhouse.operators.timeline import as_of_join, interval_join, with_neighbours, with_position
 
 LAYOUT = "key string, valid_from timestamp_ntz, city string, amount int"
 
@@ -45,7 +46,7 @@ def test_versions(spark, seed):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_as_of_join(spark, seed):
+def test_as_of_and_interval_joins(spark, seed):
     history = random_events(seed)
     asked = [row[:2] for row in random_events(seed + 100) + history[::7] * 2] + [("stranger", datetime(2024, 2, 1))]
     expected = []
@@ -55,6 +56,11 @@ def test_as_of_join(spark, seed):
     rows = frame(spark, "key string, time timestamp_ntz", asked)
     assert values(as_of_join(rows, frame(spark, LAYOUT, history), ["key"], "time", "valid_from")) == in_order(expected)
 
+    next_start = F.lead("valid_from").over(Window.partitionBy("key").orderBy("valid_from"))
+    intervals = frame(spark, LAYOUT, history).withColumn("valid_to", next_start)
+    matched = interval_join(rows, intervals, "key", "time", few=2, gridded_keys=1 + 9 * seed)
+    assert values(matched.drop("valid_to")) == in_order(expected)
+
 
 def test_positions(spark):
     events = random_events(0)

@@ -12,7 +12,7 @@ from tillhouse.functions.times import BEGINNING_OF_TIME, DAY_COLUMNS, date_key,
 from tillhouse.model.dimensions import CUSTOMER_VERSION_KEY
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.operators.relational import lookup
-from tillhouse.operators.timeline import as_of_join
+from tillhouse.operators.timeline import interval_join
 
 SALES_FACT_KEY = ("order_timestamp", "source_channel", "invoice_id", "product_id", "quantity")
 # Reports tell customer versions apart by this natural key, which, unlike a hash, cannot collide.
@@ -45,17 +45,16 @@ def with_city(lines: DataFrame, shipments: DataFrame) -> DataFrame:
 def with_customer_version(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the `customer_key` and `customer_valid_from` of the customer's version in force at the time of sale.
 
-    A customer's versions have no gaps, so that is the latest one to start at or before the sale. The unknown
-    member is in force at all times.
+    The unknown member is in force at all times.
     """
-    starts = customers.select(*CUSTOMER_VERSION_KEY, "customer_key")
+    history = customers.select(*CUSTOMER_VERSION_KEY, "valid_to", "customer_key")
     is_unknown = F.col("customer_id") == UNKNOWN
     version = {
         "customer_key": F.when(is_unknown, UNKNOWN_CUSTOMER_KEY).otherwise(F.col("customer_key")),
         "customer_valid_from": F.when(is_unknown, midnight(BEGINNING_OF_TIME)).otherwise(F.col("valid_from")),
     }
-    matched = as_of_join(lines, starts, ["customer_id"], "order_timestamp", "valid_from")
-    return matched.withColumns(version).drop("valid_from")
+    matched = interval_join(lines, history, "customer_id", "order_timestamp")
+    return matched.withColumns(version).drop("valid_from", "valid_to")
 
 
 def with_product_and_date_keys(lines: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ def shipment_fact(shipments: DataFrame, sales: DataFrame) -> DataFrame:
 
     An invoice with several customers takes the greatest key, which prefers anyone to the unknown member.
     """
-    buyers = sales.groupBy("invoice_id").agg(F.max(F.struct("customer_key", "customer_id")).alias("buyer"))
+    buyers = sales.groupBy("invoice_id").agg(F.max(F.struct("customer_key", *CUSTOMER_VERSION)).alias("buyer"))
     return (
         with_delivery_days(shipments)
         .join(buyers, "invoice_id", "left")
@@ -119,6 +118,7 @@ def shipment_fact(shipments: DataFrame, sales: DataFrame) -> DataFrame:
             "invoice_id",
             F.coalesce("buyer.customer_key", F.lit(UNKNOWN_CUSTOMER_KEY)).alias("customer_key"),
             F.coalesce("buyer.customer_id", F.lit(UNKNOWN)).alias("customer_id"),
+            F.coalesce("buyer.customer_valid_from", midnight(BEGINNING_OF_TIME)).alias("customer_valid_from"),
             F.col("buyer").isNotNull().alias("has_sale"),
             date_key("delivery_timestamp").alias("date_key"),
             "ship_timestamp",

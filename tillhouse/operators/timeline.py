@@ -7,12 +7,42 @@ through one or two rows per stretch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import lookup, union_all
 
 
+def interval_join(
+    rows: DataFrame, history: DataFrame, key: str, time: str, *, few: int = 8, gridded_keys: int = 100_000
+) -> DataFrame:
+    """Add to each row the columns of the `history` row of its key that is valid at its `time`, or nulls.
+
+    A key's intervals from `valid_from` up to `valid_to` (null if open) do not overlap. The rows are read once, and
+    shuffled at most once. A row meets all intervals of its key if they are `few`. For the `gridded_keys` with the
+    most intervals, time is cut into as many cells, and a row meets only the intervals that reach into its own.
+    """
+    grids = history.groupBy(key).agg(
+        F.count("*").alias("_cells"), F.min("valid_from").alias("_first"), F.max("valid_from").alias("_last")
+    )
+    grids = F.broadcast(grids.where(F.col("_cells") > few).orderBy(F.desc("_cells"), key).limit(gridded_keys))
+
+    def cell(moment: Column) -> Column:
+        first, last = F.col("_first"), F.col("_last")
+        elapsed, span = ((end - first).cast("long") for end in (F.least(F.greatest(moment, first), last), last))
+        return F.coalesce(F.floor(elapsed / (span + 1) * F.col("_cells")), F.lit(0))
+
+    def in_cells(side: DataFrame, cells: Column) -> DataFrame:
+        return lookup(side, grids, [key]).select(*side.columns, cells.alias("_cell"))
+
+    start, end, at = F.col("valid_from"), F.col("valid_to"), F.col(time)
+    intervals = in_cells(history, F.explode(F.sequence(cell(start), cell(F.coalesce(end, "_last")))))
+    intervals = intervals.withColumnsRenamed({key: "_own_key", "_cell": "_own_cell"})
+    is_near = F.col(key).eqNullSafe(F.col("_own_key")) & (F.col("_cell") == F.col("_own_cell"))
+    matched = in_cells(rows, cell(at)).join(intervals, is_near & (start <= at) & (end.isNull() | (at < end)), "left")
+    return matched.drop("_cell", "_own_key", "_own_cell")
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, history_time: str) -> DataFrame:
     """Add to each row the columns of the latest `history` row of its key at or before its `time`.
 

@@ -171,7 +171,7 @@ class ArchiveStar(Star):
     def sales_fact(self) -> DataFrame:
         """The sales fact with all its lookups."""
         sales = materialize(self.sales().drop("product_description"))
-        return facts.sales_fact(sales, self.clean(SHIPMENTS), dimensions.customer_dimension(sales))
+        return facts.sales_fact(sales, self.clean(SHIPMENTS), materialize(dimensions.customer_dimension(sales)))
 
     def inventory(self) -> DataFrame:
         return facts.inventory_fact(self.clean(WAREHOUSE))

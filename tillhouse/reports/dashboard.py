@@ -16,18 +16,29 @@ from tillhouse.sources.archive import Archive
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Snapshot
 
+# Each distinct count reduces its own columns of the fact before they meet a dimension.
 _DAILY_TRADING = """
-SELECT d.full_date, d.is_weekend, s.source_channel,
-       count(*) AS line_count,
-       count(DISTINCT s.invoice_id) AS orders,
-       count(DISTINCT p.product_description) AS descriptions,
-       count(DISTINCT c.country) AS countries,
-       CAST(sum(s.total_amount) AS DOUBLE) AS revenue
-FROM gold_fact_sales s
-JOIN gold_dim_date d ON d.date_key = s.date_key
-JOIN gold_dim_product p ON p.product_id = s.product_id
-JOIN gold_dim_customer c ON c.customer_id = s.customer_id AND c.valid_from = s.customer_valid_from
-GROUP BY ALL
+WITH orders AS (
+    SELECT date_key, source_channel, count(*) AS line_count, count(DISTINCT invoice_id) AS orders,
+           CAST(sum(total_amount) AS DOUBLE) AS revenue
+    FROM gold_fact_sales
+    GROUP BY ALL
+), descriptions AS (
+    SELECT date_key, source_channel, count(DISTINCT product_description) AS descriptions
+    FROM (SELECT DISTINCT date_key, source_channel, product_id FROM gold_fact_sales)
+    JOIN gold_dim_product USING (product_id)
+    GROUP BY ALL
+), countries AS (
+    SELECT date_key, source_channel, count(DISTINCT country) AS countries
+    FROM (SELECT DISTINCT date_key, source_channel, customer_id, customer_valid_from AS valid_from FROM gold_fact_sales)
+    JOIN gold_dim_customer USING (customer_id, valid_from)
+    GROUP BY ALL
+)
+SELECT full_date, is_weekend, source_channel, line_count, orders, descriptions, countries, revenue
+FROM orders
+JOIN descriptions USING (date_key, source_channel)
+JOIN countries USING (date_key, source_channel)
+JOIN gold_dim_date USING (date_key)
 """
 
 
@@ -84,7 +95,7 @@ def refresh_dashboard(lake: Lake) -> Snapshot:
 
 def dashboard_refresh(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the star schema from the archive, and store and return all panels."""
-    lake = Lake(spark, lake_dir)
+    lake = Lake(spark, lake_dir, indexed=bool(lake_dir))
     load_star(lake, Archive(spark, archive_dir))
     return refresh_dashboard(lake).read()
 
