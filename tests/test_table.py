@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, values
-from tillhouse.operators.compaction import CROWDED_WRITES, compact, compact_crowded_days
+from tillhouse.operators import compaction
+from tillhouse.operators.compaction import compact, compact_crowded_days
+from tillhouse.operators.key_index import rows_per_day, update_index
 from tillhouse.plans.maintenance import commit_history, version_diff
 from tillhouse.sources.files import Journal
-from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from tillhouse.sources.table import SchemaChangeError, Table
+from tillhouse.sources.scratch import keeping_only_result, materialize, scratch_scope, shared_folder
+from tillhouse.sources.table import CROWDED_WRITES, SchemaChangeError, Table
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -137,6 +139,34 @@ def test_loads_compact_only_what_is_crowded(spark, tmp_path, rows, daily):
     assert table.read().count() == CROWDED_WRITES
 
 
+def test_a_load_lists_only_the_days_that_it_wrote(table, rows, monkeypatch):
+    for number in range(CROWDED_WRITES):
+        table.append(rows((number, 1), (number, 2)))
+    listed = []
+    monkeypatch.setattr(compaction, "compact", lambda _snapshot, days: listed.append(days))
+    for day in (2, 3):
+        compact_crowded_days(table.append(rows((9, day))))
+    assert listed == [{SECOND}]
+
+
+def test_a_bucketed_table_reads_only_the_buckets_of_its_keys_and_keeps_their_number(spark, tmp_path):
+    Table(spark, tmp_path, bucketed_by=["id"], buckets=5).append(spark.range(100))
+    reopened = Table(spark, tmp_path, bucketed_by=["id"], buckets=7)
+    compacted = compact(reopened.append(spark.range(100)))
+    found = compacted.matching(spark.range(42, 43))
+    assert (values(found), len(found.inputFiles()), len(compacted.folders)) == ([(42,), (42,)], 1, 5)
+
+
+def test_an_index_gives_the_same_days_whether_it_is_missing_behind_or_ahead(spark, table, rows):
+    first = table.append(rows((1, 1), (1, 2), (1, 2), (None, 1), (2, 3)))
+    second = table.overwrite(rows((None, 2)), days=[SECOND])
+    keys = frame(spark, "id int", [(1,), (None,)])
+    for indexed in (table.at(0), first, second):
+        update_index(indexed, ["id"])
+        assert values(rows_per_day(first, keys)) == [(None, FIRST, 1), (1, FIRST, 1), (1, SECOND, 2)]
+        assert values(rows_per_day(second, keys)) == [(None, FIRST, 1), (None, SECOND, 1), (1, FIRST, 1)]
+
+
 def test_the_history_lists_the_last_commits(table, rows):
     table.append(rows((1, 1)))
     table.append(rows((2, 1), (3, 2)))
@@ -165,3 +195,12 @@ def test_work_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
         assert set(Path(shared).iterdir()) > before
     assert set(Path(shared).iterdir()) == before
     assert lasting.count() == 2
+
+
+def test_a_job_can_leave_nothing_but_its_result(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        result = keeping_only_result(lambda: materialize(materialize(spark.range(5)).where("id > 1")))()
+        assert (result.count(), len(set(shared.iterdir()) - before)) == (3, 1)
+    assert set(shared.iterdir()) == before

@@ -27,10 +27,12 @@ def refresh_aggregate(
     but a minimum or maximum cannot be taken back: a stored row that agrees with a row of `withdrawn` may have
     lost its extreme, and only such groups are computed afresh from `whole_input`.
     """
-    stored = table.read()
+    affected = materialize(increments.select(*keys).union(withdrawn.select(*keys)).distinct())
+    if affected.isEmpty():
+        return table.latest().commit("merge", progress=progress)
+    stored = table.latest().matching(affected)
     doubtful = materialize(restrict(stored, withdrawn).select(*keys))
-    affected = increments.select(*keys).union(doubtful).distinct()
-    rows = union_all([restrict(stored, affected), increments])
+    rows = union_all([stored, increments])
     if not doubtful.isEmpty():
         rows = union_all([exclude(rows, doubtful), restrict(whole_input(), doubtful)])
     return reconcile(table, combine(rows), keys, within=affected, progress=progress)

@@ -2,68 +2,70 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.table import Folder, Snapshot, no_rows
+from tillhouse.sources.table import Folder, Partition, Snapshot, no_rows
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-# After a load, a day is compacted once this many writes have left files in it.
-CROWDED_WRITES = 4
 
 _OPERATION = "compact"
 
 
 def folder_sizes(snapshot: Snapshot, folders: Iterable[Folder]) -> DataFrame:
-    """The number of data `files` and their `bytes` per `write_id` and `folder_day`, from a listing alone."""
+    """The number of data `files` and their `bytes` per `write_id` and `partition`, from a listing alone."""
     table = snapshot.table
     paths = [f"{table.path}/{folder.path}" for folder in folders]
     if not paths:
-        return no_rows(table.spark, "write_id STRING, folder_day DATE, files BIGINT, bytes BIGINT")
+        return no_rows(table.spark, "write_id STRING, partition DATE, files BIGINT, bytes BIGINT")
     listing = table.spark.read.format("binaryFile").option("basePath", table.path).load(paths)
-    return listing.groupBy("write_id", table.folder_day().alias("folder_day")).agg(
+    partition = F.col("bucket") if table.bucketed_by else table.partition()
+    return listing.groupBy("write_id", partition.alias("partition")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
 
 
 def compact(
-    snapshot: Snapshot, days: Collection[date] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    snapshot: Snapshot, partitions: Collection[Partition] | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> Snapshot:
-    """Merge the small files of each day into files of about `target_bytes`, without changing any row.
+    """Merge the small files of each partition into files of about `target_bytes`, without changing any row.
 
-    Folders of large files are left alone, and so is a day that compaction could not improve. Readers see
+    Folders of large files are left alone, and so is a partition that compaction could not improve. Readers see
     the old files until the new ones are complete.
     """
-    plan = _improvable_days(folder_sizes(snapshot, snapshot.folders_of(days)), target_bytes).collect()
+    plan = _improvable(folder_sizes(snapshot, snapshot.folders_of(partitions)), target_bytes).collect()
     if not plan:
         return snapshot
-    folders = [Folder(write_id, day.folder_day) for day in plan for write_id in day.writes]
-    folder_day, cores = snapshot.table.folder_day(), snapshot.table.spark.sparkContext.defaultParallelism
-    large_days = (F.when(folder_day.eqNullSafe(day.folder_day), day.wanted) for day in plan if day.wanted > 1)
-    # Whole input files are dealt out to a day's output files, which is even and the same on every retry.
-    output_file = F.pmod(F.xxhash64("_metadata.file_path"), F.coalesce(*large_days, F.lit(1)))
-    # With more tasks than full files, two files of one day seldom end up in the same task.
-    tasks = max(2 * sum(day.bytes for day in plan) // target_bytes, cores)
-    rows = snapshot.scan(folders).withColumn("_file", output_file).repartition(tasks, folder_day, "_file")
+    folders = [Folder(write_id, part.partition) for part in plan for write_id in part.writes]
+    partition, cores = snapshot.table.partition(), snapshot.table.spark.sparkContext.defaultParallelism
+    large = (F.when(partition.eqNullSafe(part.partition), part.wanted) for part in plan if part.wanted > 1)
+    # Whole input files are dealt out to a partition's output files, which is even and the same on every retry.
+    output_file = F.pmod(F.xxhash64("_metadata.file_path"), F.coalesce(*large, F.lit(1)))
+    # With more tasks than full files, two files of one partition seldom end up in the same task.
+    tasks = max(2 * sum(part.bytes for part in plan) // target_bytes, cores)
+    rows = snapshot.scan(folders).withColumn("_file", output_file).repartition(tasks, partition, "_file")
     return snapshot.commit(_OPERATION, rows.drop("write_id", "_file"), replacing=folders, layout_only=True)
 
 
-def compact_crowded_days(snapshot: Snapshot, writes: int = CROWDED_WRITES) -> Snapshot:
-    """Compact the days in which at least `writes` loads have left files. Finding none costs no Spark job."""
-    loads = Counter(folder.day for folder in snapshot.folders if not folder.write_id.startswith(_OPERATION))
-    crowded = {day for day, count in loads.items() if count >= writes}
-    return compact(snapshot, crowded) if crowded else snapshot
+def compact_crowded_days(snapshot: Snapshot) -> Snapshot:
+    """Of the days or buckets that the last commit wrote, compact those in which too many loads have left files.
+
+    Finding none costs no Spark job.
+    """
+    loads = Counter(folder.partition for folder in snapshot.folders if not folder.write_id.startswith(_OPERATION))
+    crowded = {partition for partition, count in loads.items() if count >= snapshot.table.crowded_writes}
+    written = crowded and crowded & snapshot.since(snapshot.version - 1).days
+    return compact(snapshot, written) if written else snapshot
 
 
-def _improvable_days(sizes: DataFrame, target_bytes: int) -> DataFrame:
-    """One row per day that has too many small files: the `writes` that hold them, and the files `wanted`."""
-    days = (
+def _improvable(sizes: DataFrame, target_bytes: int) -> DataFrame:
+    """One row per partition that has too many small files: the `writes` that hold them, and the files `wanted`."""
+    partitions = (
         sizes.where(F.col("bytes") < F.col("files") * (target_bytes // 2))
-        .groupBy("folder_day")
+        .groupBy("partition")
         .agg(F.collect_list("write_id").alias("writes"), F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
         .withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
     )
     is_compacted = (F.size("writes") == 1) & F.col("writes")[0].startswith(_OPERATION)
-    return days.where((F.col("files") > F.col("wanted")) & ~is_compacted)
+    return partitions.where((F.col("files") > F.col("wanted")) & ~is_compacted)

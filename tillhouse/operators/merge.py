@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of, first_match
 from tillhouse.functions.times import DAY_COLUMNS
+from tillhouse.operators.key_index import days_holding
 from tillhouse.operators.relational import exclude, lookup, restrict, union_all
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.table import Folder, Snapshot, Table, days_of
+from tillhouse.sources.table import Folder, Partition, Snapshot, Table, days_of
 
 
 class RepeatedKeyError(ValueError):
@@ -59,13 +60,19 @@ def upsert(
 ) -> Snapshot:
     """Insert new keys, and replace matched rows whole where `update_if` holds. `source` has one row per key.
 
-    If `keys_fix_day`, matches are looked for only in the partitions of the source's rows.
+    If `keys_fix_day`, matches are looked for only in the partitions of the source's rows. Otherwise the table's
+    index or its buckets say where, if it has either.
     """
     base = table.latest()
     if not base.folders:
         return base.commit("load", source, progress=progress)
     source = materialize(source)
-    stored = _stored(base, days_of(source) if keys_fix_day else None)
+    if keys_fix_day:
+        stored = _stored(base, days_of(source))
+    elif tuple(keys) in table.indexed_by:
+        stored = _stored(base, days_holding(base, source.select(*keys)))
+    else:
+        stored = _stored(base, table.buckets_of(source.select(*keys)))
     action = first_match({"updated": F.lit(update_if)}, otherwise="ignored")
     matches = _labelled(_pair(source, stored, keys, "inner"), map(new, keys), action)
     changes = lookup(source, matches, keys).fillna("inserted", "_action").where(F.col("_action") != "ignored")
@@ -96,10 +103,10 @@ def reconcile(
     """Make the stored rows of the groups listed in `within` equal to `wanted`, and leave all others alone.
 
     This is an upsert that skips the rows that are already right, and deletes the rows of those groups that
-    `wanted` lacks. With `days`, only those partitions are looked at.
+    `wanted` lacks. Only the given `days`, or the groups' buckets, are looked at.
     """
     base = table.latest()
-    stored = union_all([_stored(base, days), wanted.limit(0)])
+    stored = union_all([_stored(base, table.buckets_of(within) if days is None else days), wanted.limit(0)])
     pairs = _pair(wanted.withColumn("_is_wanted", F.lit(True)), restrict(stored, within), keys, "full")
     action = first_match(
         {
@@ -148,9 +155,9 @@ def _equal(columns: Sequence[str]) -> Column:
     return all_of(new(name).eqNullSafe(old(name)) for name in columns)
 
 
-def _stored(base: Snapshot, days: Collection[date] | None) -> DataFrame:
-    """The stored rows, each with the `write_id` and `_day` of the folder in which it lies."""
-    return base.scan(base.folders_of(days)).withColumn("_day", base.table.folder_day())
+def _stored(base: Snapshot, partitions: Collection[Partition] | None) -> DataFrame:
+    """The stored rows, each with the `write_id` and `_partition` of the folder in which it lies."""
+    return base.scan(base.folders_of(partitions)).withColumn("_partition", base.table.partition())
 
 
 def _pair(source: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -159,7 +166,7 @@ def _pair(source: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -
 
 def _labelled(pairs: DataFrame, values: Iterable[Column], action: Column) -> DataFrame:
     """The `values` of each pair that has an `action`, with the folder of its stored row."""
-    labelled = pairs.select(*values, action.alias("_action"), old("write_id"), old("_day"))
+    labelled = pairs.select(*values, action.alias("_action"), old("write_id"), old("_partition"))
     return materialize(labelled.dropna(subset="_action"))
 
 
@@ -167,14 +174,14 @@ def _commit(base: Snapshot, changes: DataFrame, keys: Sequence[str], progress: d
     """Carry out labelled `changes`. Only their counts per folder are collected."""
     action = F.col("_action")
     metrics, touched = Counter(inserted=0, updated=0, deleted=0), set()
-    for kind, write_id, day, count in changes.groupBy("_action", "write_id", "_day").count().collect():
+    for kind, write_id, partition, count in changes.groupBy("_action", "write_id", "_partition").count().collect():
         metrics[kind] += count
         if write_id:
-            touched.add(Folder(write_id, day))
+            touched.add(Folder(write_id, partition))
     if not metrics.total():
         return base.commit("merge", progress=progress, metrics=metrics)
 
-    rows = changes.where(action != "deleted").drop("_action", "write_id", "_day")
+    rows = changes.where(action != "deleted").drop("_action", "write_id", "_partition")
     if touched:
         outdated = changes.where(action != "inserted").select(*keys)
         rows = union_all([exclude(base.scan(touched).drop("write_id"), outdated), rows])

@@ -1,23 +1,24 @@
 """The star schema refresh.
 
 The first run builds each table whole. Later runs work out from the clean tables' changes which products,
-customers and invoices are affected, recompute just those, and merge the difference. Either way a table ends
-up equal to its definition in `tillhouse.model`, however late a row or a correction arrived.
+customers and invoices are affected, ask the key indexes on which days those have rows, recompute just that, and
+merge the difference. Either way a table ends up equal to its definition in `tillhouse.model`, however late a row
+or a correction arrived.
 """
 
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.numbers import total
-from tillhouse.functions.times import midnight
 from tillhouse.model import dimensions, facts
 from tillhouse.model.silver import LINE_KEY, both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
+from tillhouse.operators.key_index import days_holding, distinct_days, rows_per_day
 from tillhouse.operators.merge import reconcile
 from tillhouse.operators.relational import lookup, restrict, union_all
 from tillhouse.plans.lake import (
@@ -34,7 +35,7 @@ from tillhouse.plans.lake import (
 )
 from tillhouse.plans.steps import Outcome, Step, run_together
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Changes, Snapshot, Table, days_of
+from tillhouse.sources.table import Changes, Snapshot, Table
 
 _ONLINE, _POS, _WAREHOUSE, _SHIPMENTS = CLEAN_TABLES
 
@@ -47,11 +48,8 @@ def _sales_delta(online: Changes, pos: Changes, *columns: str) -> DataFrame:
     return online.delta(*columns).union(pos.delta(*columns))
 
 
-def _unsettled_days(online: Changes, pos: Changes) -> set[date]:
-    """The earliest day on which a sale changed, and all days after it. History before that stands."""
-    changed = online.days | pos.days
-    first = min(changed, default=date.min)
-    return changed | {day for day in online.current.days | pos.current.days if day >= first}
+def _unchanged(table: Table, progress: dict) -> Snapshot:
+    return table.latest().commit("merge", progress=progress)
 
 
 def _build_products(online: DataFrame, pos: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -79,13 +77,25 @@ def _build_customers(online: DataFrame, pos: DataFrame) -> DataFrame:
 
 
 def _update_customers(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
-    """Chain the affected customers' versions anew. Their settled versions stand in for all their earlier sales."""
-    days = _unsettled_days(online, pos)
-    changed = _sales_delta(online, pos, *dimensions.OBSERVED_COLUMNS)
-    affected = materialize(changed.select("customer_id").where(F.col("customer_id") != UNKNOWN).distinct())
-    recent = dimensions.customer_observations(restrict(_sales(online, pos, days), affected))
-    settled = restrict(table.read().where(F.col("valid_from") < midnight(min(days))), affected)
-    wanted = dimensions.customer_rows(dimensions.address_versions(recent.union(settled.select(*recent.columns))))
+    """Chain the affected customers' versions anew, from the days on which a version may have come or gone.
+
+    Those are the days of the changed sales, and after each the customer's next day with a sale, which now follows
+    another address. On all other days, the stored versions stand in for the sales.
+    """
+    changed = _sales_delta(online, pos, *dimensions.OBSERVED_COLUMNS).where(F.col("customer_id") != UNKNOWN)
+    changed = materialize(changed.select("customer_id", F.to_date("order_timestamp").alias("key_day")).distinct())
+    if changed.isEmpty():
+        return _unchanged(table, progress)
+    affected = changed.select("customer_id")
+    visits = (rows_per_day(channel.current, affected) for channel in (online, pos))
+    calendar = union_all([changed.withColumn("is_changed", F.lit(True)), *visits]).groupBy("customer_id", "key_day")
+    follows_change = F.lag("is_changed").over(Window.partitionBy("customer_id").orderBy("key_day"))
+    calendar = calendar.agg(F.max("is_changed").alias("is_changed")).withColumn("follows_change", follows_change)
+    days = distinct_days(calendar.where("is_changed OR follows_change"))
+
+    seen = dimensions.customer_observations(restrict(_sales(online, pos, days), affected))
+    settled = table.latest().matching(affected).where(~F.to_date("valid_from").isin(days))
+    wanted = dimensions.customer_rows(dimensions.address_versions(seen.union(settled.select(*seen.columns))))
     return reconcile(table, wanted, dimensions.CUSTOMER_VERSION_KEY, within=affected, progress=progress)
 
 
@@ -94,9 +104,9 @@ def _build_dates(online: DataFrame, pos: DataFrame) -> DataFrame:
 
 
 def _update_dates(table: Table, progress: dict, online: Changes, pos: Changes) -> Snapshot:
-    """Keep the settled days, and take all later ones from the sales."""
-    days = _unsettled_days(online, pos)
-    settled = table.read().where(F.col("full_date") < midnight(min(days)))
+    """Take the changed days from the sales, and keep all others."""
+    days = online.days | pos.days
+    settled = table.read().where(~F.col("full_date").isin(days))
     return table.overwrite(settled.union(dimensions.date_dimension(_sales(online, pos, days))), progress=progress)
 
 
@@ -104,34 +114,39 @@ def _build_sales(online: DataFrame, pos: DataFrame, shipments: DataFrame, custom
     return facts.sales_fact(both_channels(online, pos), shipments, customers)
 
 
-def _affected_invoices(online: Changes, pos: Changes, shipments: Changes, customers: Changes) -> DataFrame:
-    """Invoices with a changed line, a changed destination, or a line whose customer version may have moved."""
-    measures = ("unit_price", "cost_price", "total_amount", "is_cancelled")
-    causes = [
-        _sales_delta(online, pos, *LINE_KEY, *measures, "customer_id", "city"),
-        shipments.delta("invoice_id", "city"),
-    ]
-    if customers:
-        starts = customers.delta(*dimensions.CUSTOMER_VERSION_KEY)
-        moves = starts.groupBy("customer_id").agg(F.min("valid_from").alias("first_move"))
-        recent = lookup(_sales(online, pos, _unsettled_days(online, pos)), moves, ["customer_id"], "inner")
-        causes.append(recent.where(F.col("order_timestamp") >= F.col("first_move")))
-    return union_all(cause.select("invoice_id") for cause in causes).distinct()
+def _outdated_visits(stored: Snapshot, customers: Changes) -> DataFrame:
+    """The customers and days with stored sales whose version has gone, or now ends on or before that day."""
+    versions = customers.delta(*dimensions.CUSTOMER_VERSION_KEY, "valid_to")
+    is_present = F.col("weight") > 0
+    fates = versions.groupBy("customer_id", F.col("valid_from").alias("customer_valid_from")).agg(
+        F.bool_or(is_present).alias("remains"), F.max(F.when(is_present, F.to_date("valid_to"))).alias("last_day")
+    )
+    fates, version = materialize(fates), list(facts.CUSTOMER_VERSION)
+    visits = rows_per_day(stored, fates.select(*version)).join(fates, version)
+    return visits.where("NOT remains OR key_day >= last_day").select("customer_id", "key_day")
 
 
 def _update_sales(
     table: Table, progress: dict, online: Changes, pos: Changes, shipments: Changes, customers: Changes
 ) -> Snapshot:
-    """Upsert the lines of the affected invoices. A day in which no line changes keeps its files."""
-    invoices = materialize(_affected_invoices(online, pos, shipments, customers))
-    # A shipment may belong to an order of any age, but finding that order reads a single column.
-    searched = _sales(online, pos, None if shipments else _unsettled_days(online, pos))
-    days = days_of(restrict(searched, invoices)) | online.days | pos.days
+    """Upsert the lines of invoices with a changed line, destination or customer version, on the days concerned."""
+    measures = ("unit_price", "cost_price", "total_amount", "is_cancelled")
+    causes = [_sales_delta(online, pos, *LINE_KEY, *measures, "customer_id", "city")]
+    stored, days = table.latest(), online.days | pos.days
+    if shipments:
+        causes.append(materialize(shipments.delta("invoice_id", "city").select("invoice_id")))
+        days |= days_holding(stored, causes[-1])
+    if customers:
+        visits = materialize(_outdated_visits(stored, customers))
+        visit_days = distinct_days(visits)
+        causes.append(restrict(_sales(online, pos, visit_days), visits.select("customer_id")))
+        days |= visit_days
+    invoices = materialize(union_all(cause.select("invoice_id") for cause in causes).distinct())
     lines = materialize(restrict(_sales(online, pos, days), invoices).drop("product_description"))
     wanted = facts.sales_fact(
         lines,
-        restrict(shipments.current.read(), invoices),
-        restrict(customers.current.read(), lines.select("customer_id").distinct()),
+        restrict(shipments.current.read(days_holding(shipments.current, invoices)), invoices),
+        materialize(customers.current.matching(lines.select("customer_id").distinct())),
     )
     return reconcile(table, wanted, facts.SALES_FACT_KEY, within=invoices, days=days, progress=progress)
 
@@ -149,8 +164,36 @@ def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: C
     notices = shipments.delta("invoice_id", "ship_timestamp", "delivery_timestamp", "city", "country")
     buyers = sales.delta("invoice_id", "customer_key", "customer_id")
     invoices = materialize(notices.select("invoice_id").union(buyers.select("invoice_id")).distinct())
-    wanted = facts.shipment_fact(restrict(shipments.current.read(), invoices), restrict(sales.current.read(), invoices))
-    return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
+    days = days_holding(shipments.current, invoices) | shipments.days
+    lines = sales.current.read(days_holding(sales.current, invoices))
+    wanted = facts.shipment_fact(restrict(shipments.current.read(days), invoices), restrict(lines, invoices))
+    return reconcile(table, wanted, ["invoice_id"], within=invoices, days=days, progress=progress)
+
+
+def _update_summary(table: Table, progress: dict, sales: Changes) -> Snapshot:
+    """Add the change in revenue, and the invoices and versions that got their first line or lost their last."""
+    delta = materialize(sales.delta("invoice_id", *facts.CUSTOMER_VERSION, "total_amount"))
+    if delta.isEmpty():
+        return _unchanged(table, progress)
+
+    def newcomers(*key: str) -> DataFrame:
+        gains = delta.groupBy(*key).agg(F.sum("weight").alias("gained"))
+        now = rows_per_day(sales.current, delta.select(*key)).groupBy(*key).agg(F.sum("weight").alias("lines"))
+        lines = F.coalesce("lines", F.lit(0))
+        return lookup(gains, now, key).select(F.count_if(lines > 0) - F.count_if(lines > F.col("gained")))
+
+    stored = table.read()
+    terms = [
+        stored,
+        delta.select(F.sum(F.col("weight") * F.col("total_amount")).alias("total_revenue")),
+        newcomers("invoice_id").toDF("total_orders"),
+        newcomers(*facts.CUSTOMER_VERSION).toDF("total_customers"),
+    ]
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in stored.schema)
+    summary = materialize(union_all(terms).select(*sums))
+    # Only the lines can tell a revenue of zero from none at all.
+    is_in_doubt = not summary.first().total_revenue
+    return table.overwrite(facts.headline_summary(sales.current.read()) if is_in_doubt else summary, progress=progress)
 
 
 CUSTOMER_HISTORY = Step(DIM_CUSTOMER, (_ONLINE, _POS), _build_customers, _update_customers)
@@ -168,12 +211,12 @@ _PHASES = (
     ),
     (
         Step(FACT_SHIPMENTS, (_SHIPMENTS, FACT_SALES), facts.shipment_fact, _update_shipments),
-        Step(KPI_SUMMARY, (FACT_SALES,), facts.headline_summary),
+        Step(KPI_SUMMARY, (FACT_SALES,), facts.headline_summary, _update_summary),
     ),
 )
 
 
-def refresh_star(lake: Lake, tables: Collection[str] = STAR_TABLES) -> list[Outcome]:
+def refresh_star(lake: Lake, tables: Collection[str] = STAR_TABLES, *, rebuild: bool = False) -> list[Outcome]:
     """Refresh star schema tables in dependency order, all from the same versions of the clean tables.
 
     A failure ends the run after its phase, and the next run picks up the tables that are behind. The new
@@ -182,7 +225,8 @@ def refresh_star(lake: Lake, tables: Collection[str] = STAR_TABLES) -> list[Outc
     pinned = {name: lake.table(name).latest() for name in CLEAN_TABLES}
     outcomes = []
     for phase in _PHASES:
-        jobs = {step.table: partial(step.run, lake, pinned) for step in phase if step.table in _needed(tables)}
+        steps = (step for step in phase if step.table in _needed(tables))
+        jobs = {step.table: partial(step.run, lake, pinned, rebuild=rebuild) for step in steps}
         outcomes += run_together(lake.spark, jobs)
         if any(outcome.error for outcome in outcomes):
             return outcomes

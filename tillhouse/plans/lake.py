@@ -3,18 +3,29 @@
 from pyspark.sql import SparkSession
 
 from tillhouse.model.bronze import raw_layout
+from tillhouse.model.facts import CUSTOMER_VERSION
 from tillhouse.model.silver import CLEANING
 from tillhouse.session import tune
-from tillhouse.sources.feeds import FEEDS, Feed
+from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed
 from tillhouse.sources.files import Journal
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.table import Snapshot, Table
+from tillhouse.sources.table import CROWDED_WRITES, KEY_BUCKETS, Snapshot, Table
 
 
 def raw_table(feed: Feed) -> str:
     return f"bronze_{feed.name}"
 
 
+def untimed_table(feed: Feed) -> str:
+    """The delivered rows that belong to no day of the raw table, because their time cannot be read."""
+    return f"bronze_{feed.name}_untimed"
+
+
+def quality_table(feed: Feed, subject: str) -> str:
+    """One of `FEED_QUALITY`."""
+    return f"quality_{feed.name}_{subject}"
+
+
 def clean_table(feed: Feed) -> str:
     return f"silver_{feed.name}"
 
@@ -34,6 +45,7 @@ ORDER_STATUS = "mart_order_status"
 STOCK_LEVELS = "mart_stock_levels"
 FEED_HEALTH = "quality_feed_health"
 QUARANTINE = "quality_quarantine"
+FEED_QUALITY = ("quarantine", "conformance", "faults")
 
 RAW_TABLES = tuple(map(raw_table, FEEDS))
 CLEAN_TABLES = tuple(map(clean_table, FEEDS))
@@ -41,11 +53,26 @@ DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE)
 FACTS = (FACT_SALES, FACT_INVENTORY, FACT_SHIPMENTS)
 STAR_TABLES = (*DIMENSIONS, *FACTS, KPI_SUMMARY)
 OTHER_TABLES = (CALENDAR, DASHBOARD, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, FEED_HEALTH, QUARANTINE)
-TABLES = (*RAW_TABLES, *CLEAN_TABLES, *STAR_TABLES, *OTHER_TABLES)
+QUALITY_TABLES = tuple(quality_table(feed, subject) for subject in FEED_QUALITY for feed in FEEDS)
+TABLES = (*RAW_TABLES, *map(untimed_table, FEEDS), *CLEAN_TABLES, *STAR_TABLES, *OTHER_TABLES, *QUALITY_TABLES)
 
 _DAILY_TABLES = {*RAW_TABLES, *CLEAN_TABLES, *FACTS, ORDER_STATUS}
+_BUCKETING = {
+    DIM_PRODUCT: {"bucketed_by": ["product_id"]},
+    DIM_CUSTOMER: {"bucketed_by": ["customer_id"], "kept_apart": "is_current"},
+    STOCK_LEVELS: {"bucketed_by": ["product_id"]},
+    **{quality_table(feed, "quarantine"): {"bucketed_by": ["subject"]} for feed in FEEDS},
+}
+_INDEXES = {
+    clean_table(ONLINE): [("customer_id",), ("invoice_id",)],
+    clean_table(POS): [("customer_id",)],
+    clean_table(WAREHOUSE): [("log_id",)],
+    clean_table(SHIPMENTS): [("invoice_id",)],
+    FACT_SALES: [("invoice_id",), CUSTOMER_VERSION],
+}
 _LAYOUTS = {
     **{raw_table(feed): raw_layout(feed) for feed in FEEDS},
+    **{untimed_table(feed): feed.layout() for feed in FEEDS},
     **{clean_table(feed): CLEANING[feed.name].ddl for feed in FEEDS},
 }
 
@@ -54,18 +81,38 @@ class Lake:
     """The tables under `root`; `silver_pos` lies in `<root>/silver/pos`.
 
     Without a root, the lake is a trial one in the shared checkpoint folder and ends with the application.
+
+    New dimensions and indexes are divided into `key_buckets`; choose about one per gigabyte of the largest. A
+    partition is compacted after `crowded_writes` loads. A lake that is loaded only once need not be `indexed`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        *,
+        key_buckets: int = KEY_BUCKETS,
+        crowded_writes: int = CROWDED_WRITES,
+        indexed: bool = True,
+    ):
         self.spark = tune(spark)
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._releases = Journal(spark, f"{self.root}/gold/_releases")
+        self._upkeep = {"buckets": key_buckets, "crowded_writes": crowded_writes}
+        self._indexes = _INDEXES if indexed else {}
 
     def table(self, name: str, *, daily: bool = False, layout: str | None = None) -> Table:
         """A table by name. The options are for tables of one's own; the lake knows those of its `TABLES`."""
         layer, _, entity = name.partition("_")
-        path = f"{self.root}/{layer}/{entity}"
-        return Table(self.spark, path, daily=daily or name in _DAILY_TABLES, layout=_LAYOUTS.get(name, layout))
+        return Table(
+            self.spark,
+            f"{self.root}/{layer}/{entity}",
+            daily=daily or name in _DAILY_TABLES,
+            layout=_LAYOUTS.get(name, layout),
+            indexed_by=self._indexes.get(name, ()),
+            **_BUCKETING.get(name, {}),
+            **self._upkeep,
+        )
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress. It lives as long as the tables that the stream feeds."""

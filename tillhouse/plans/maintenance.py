@@ -13,12 +13,14 @@ from tillhouse.functions.text import canonical
 from tillhouse.functions.times import DAY_COLUMNS, days_between, partition_date
 from tillhouse.model.silver import POS_CLEANING, From
 from tillhouse.operators.compaction import folder_sizes
+from tillhouse.operators.key_index import index_table, indexed_version
 from tillhouse.plans.backfill import load_raw_tables
 from tillhouse.plans.lake import FACT_SALES, TABLES, Lake
 from tillhouse.plans.silver import refresh_clean_table, replay_period
 from tillhouse.plans.star import ArchiveStar
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import POS
+from tillhouse.sources.scratch import keeping_only_result
 from tillhouse.sources.table import Snapshot
 
 
@@ -33,7 +35,7 @@ def commit_history(current: Snapshot, commits: int = 5) -> DataFrame:
             F.lit(after.version).cast("bigint").alias("version"),
             F.lit(after.operation).cast("string").alias("operation"),
             F.lit(after.committed_at).cast("timestamp").alias("committed_at"),
-            F.lit(len({folder.day for folder in before.folders ^ after.folders})).alias("partitions_changed"),
+            F.lit(len({folder.partition for folder in before.folders ^ after.folders})).alias("partitions_changed"),
         )
         for before, after in list(pairwise(snapshots)) or [(current, current)]
     ]
@@ -73,6 +75,8 @@ def expired_folders(lake: Lake, name: str, kept_versions: int) -> list[str]:
     table = lake.table(name)
     latest = table.latest().version
     readers = [lake.table(other).latest().progress.get(name, latest) for other in TABLES]
+    indexes = (index_table(table, key).latest() for key in table.indexed_by)
+    readers += [indexed_version(index) for index in indexes if index.exists]
     released = [snapshot.version for other, snapshot in lake.released().items() if other == name]
     oldest = max(min(latest, latest - kept_versions + 1, *readers, *released), 0)
     needed = {folder for version in range(oldest, latest + 1) for folder in table.at(version).folders}
@@ -90,12 +94,12 @@ def sales_compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:
             F.count_distinct("city").alias("cities"),
             F.sum("total_amount").alias("revenue"),
         )
-        .withColumn("folder_day", partition_date())
+        .withColumn("partition", partition_date())
     )
     for name, snapshot in (("files_before", before), ("files_after", after)):
-        files = folder_sizes(snapshot, snapshot.folders).groupBy("folder_day").agg(F.sum("files").alias(name))
-        report = report.join(files, "folder_day")
-    return as_doubles(report.drop("folder_day"))
+        files = folder_sizes(snapshot, snapshot.folders).groupBy("partition").agg(F.sum("files").alias(name))
+        report = report.join(files, "partition")
+    return as_doubles(report.drop("partition"))
 
 
 def daily_sales_between(sales: Snapshot, first: date, last: date) -> DataFrame:
@@ -107,6 +111,7 @@ def daily_sales_between(sales: Snapshot, first: date, last: date) -> DataFrame:
     return as_doubles(totals)
 
 
+@keeping_only_result
 def scan_partition_range(
     spark: SparkSession, archive_dir: str, first: date = date(2024, 12, 20), last: date = date(2025, 1, 10)
 ) -> DataFrame:
@@ -115,6 +120,7 @@ def scan_partition_range(
     return daily_sales_between(stored, first, last)
 
 
+@keeping_only_result
 def replay_from_bronze(
     spark: SparkSession, archive_dir: str, first: date = date(2024, 10, 1), last: date = date(2024, 12, 31)
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """Bringing one table up to date with the tables that it is made from, and doing several of those at once."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.compaction import compact_crowded_days
+from tillhouse.operators.key_index import update_index
 from tillhouse.plans.lake import Lake
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.table import Snapshot
@@ -49,8 +51,8 @@ class Step:
     update: Callable[..., Snapshot] | None = None
 
     @scratch_scope()
-    def run(self, lake: Lake, pinned: dict[str, Snapshot] | None = None) -> Outcome:
-        """Catch up with the `pinned` input versions, or the latest ones, and compact the days that need it.
+    def run(self, lake: Lake, pinned: dict[str, Snapshot] | None = None, *, rebuild: bool = False) -> Outcome:
+        """Catch up with the `pinned` input versions, or the latest ones. `rebuild` is for inputs changed throughout.
 
         Unchanged inputs cost no Spark job. The input versions are saved in the same commit as the rows, so no
         stop can separate the two.
@@ -62,13 +64,20 @@ class Step:
         changes = [snapshot.since(stored.progress.get(name, 0)) for name, snapshot in inputs.items()]
         if stored.exists and not any(changes):
             return Outcome(self.table, stored, skipped=True)
-        if stored.folders and self.update:
+        if stored.folders and self.update and not rebuild:
             updated = self.update(table, progress, *changes)
         else:
             rows = self.build(*(snapshot.read() for snapshot in inputs.values()))
             updated = table.overwrite(rows, progress=progress)
         log.info("%s is at version %d %s", self.table, updated.version, updated.metrics)
-        return Outcome(self.table, compact_crowded_days(updated), counts=updated.metrics)
+        return Outcome(self.table, keep_up(updated), counts=updated.metrics)
+
+
+def keep_up(loaded: Snapshot) -> Snapshot:
+    """What a table's writer does after a load: compact what it left crowded, and update the table's indexes."""
+    snapshot = compact_crowded_days(loaded)
+    _concurrently(loaded.table.spark, partial(update_index, snapshot), loaded.table.indexed_by)
+    return snapshot
 
 
 def run_together(spark: SparkSession, jobs: dict[str, Callable[[], Outcome]]) -> list[Outcome]:
@@ -81,9 +90,7 @@ def run_together(spark: SparkSession, jobs: dict[str, Callable[[], Outcome]]) ->
             log.exception("%s failed", table)
             return Outcome(table, error=error)
 
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(attempt), table) for table in jobs]
-        return [job.result() for job in running]
+    return _concurrently(spark, attempt, jobs)
 
 
 def require_success(outcomes: Iterable[Outcome]) -> list[Outcome]:
@@ -93,3 +100,9 @@ def require_success(outcomes: Iterable[Outcome]) -> list[Outcome]:
     if failed:
         raise LoadError("; ".join(f"{outcome.table}: {outcome.error}" for outcome in failed)) from failed[0].error
     return outcomes
+
+
+def _concurrently[A, R](spark: SparkSession, job: Callable[[A], R], arguments: Collection[A]) -> list[R]:
+    with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        return [call.result() for call in running]

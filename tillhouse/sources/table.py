@@ -12,9 +12,10 @@ grow with the rows of a load. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,11 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import DAY_COLUMNS, partition_date
+from tillhouse.operators.relational import restrict
 from tillhouse.sources.files import Directory, Journal
 
 _DAY_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)")
 # Enough shuffle partitions for most days to have one of their own. Spark joins small ones and splits large ones.
 _DAY_BUCKETS = 1000
+# After a load, a partition is compacted once this many writes have left files in it.
+CROWDED_WRITES = 4
+KEY_BUCKETS = 8
+
+# A day, the number of a key bucket, or None in a table without partitions.
+type Partition = date | int | None
 
 
 class SchemaChangeError(ValueError):
@@ -35,21 +43,27 @@ class SchemaChangeError(ValueError):
 
 
 class Folder(NamedTuple):
-    """The files that one write left in one partition. `day` is None in a table without partitions."""
+    """The files that one write left in one partition."""
 
     write_id: str
-    day: date | None
+    partition: Partition
 
     @property
     def path(self) -> str:
-        day = f"/year={self.day.year}/month={self.day.month}/day={self.day.day}" if self.day else ""
-        return f"write_id={self.write_id}{day}"
+        match self.partition:
+            case date(year=year, month=month, day=day):
+                return f"write_id={self.write_id}/year={year}/month={month}/day={day}"
+            case int(bucket):
+                return f"write_id={self.write_id}/bucket={bucket}"
+        return f"write_id={self.write_id}"
 
     @classmethod
     def at(cls, path: str) -> "Folder":
         write_id, _, partition = path.removeprefix("write_id=").partition("/")
         if not partition:
             return cls(write_id, None)
+        if partition.startswith("bucket="):
+            return cls(write_id, int(partition.removeprefix("bucket=")))
         match = _DAY_FOLDER.fullmatch(partition)
         if not match:
             raise ValueError(f"every row of a daily table needs a year, month and day; got {partition}")
@@ -57,16 +71,43 @@ class Folder(NamedTuple):
 
 
 class Table:
-    """A stored table. A `daily` one is partitioned by year, month and day."""
+    """A stored table. A `daily` one is partitioned by year, month and day, and one `bucketed_by` a key by its hash."""
 
-    def __init__(self, spark: SparkSession, path: str, *, daily: bool = False, layout: str | None = None):
-        """`layout` is the DDL of the columns that the table has even before its first commit."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        daily: bool = False,
+        bucketed_by: Sequence[str] = (),
+        kept_apart: str | None = None,
+        buckets: int = KEY_BUCKETS,
+        indexed_by: Sequence[tuple[str, ...]] = (),
+        crowded_writes: int = CROWDED_WRITES,
+        layout: str | None = None,
+    ):
+        """Rows with the flag `kept_apart` get buckets of their own. `indexed_by` are the keys of `key_index`.
+
+        `layout` is the DDL of the columns that the table has even before its first commit.
+        """
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.daily = daily
+        self.bucketed_by = bucketed_by
+        self.partition_columns = DAY_COLUMNS if daily else ("bucket",) if bucketed_by else ()
+        self.indexed_by = indexed_by
+        self.crowded_writes = crowded_writes
         self.journal = Journal(spark, f"{self.path}/_commits")
+        self._kept_apart = kept_apart
+        self._first_buckets = buckets
         self._layout = layout
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of key buckets. That of the first commit stays, whatever later sessions ask for."""
+        first_note = self.journal.read(1) if self.journal.last_number() else {}
+        return first_note.get("buckets", self._first_buckets)
+
     def latest(self) -> "Snapshot":
         return self.at(self.journal.last_number())
 
@@ -74,6 +115,7 @@ class Table:
         if version == 0:
             return Snapshot(self, StructType.fromDDL(self._layout) if self._layout else StructType())
         note = self.journal.read(version)
+        note.pop("buckets", None)
         note |= {"schema": StructType.fromJson(note["schema"]), "folders": frozenset(map(Folder.at, note["folders"]))}
         return Snapshot(self, **note)
 
@@ -88,26 +130,44 @@ class Table:
         base = self.latest()
         return base.commit("overwrite", rows, replacing=base.folders_of(days), **notes)
 
-    def folder_day(self) -> Column:
-        """The `Folder.day` of a row."""
-        return partition_date() if self.daily else F.lit(None).cast("date")
+    def partition(self) -> Column:
+        """The `Folder.partition` in which a row belongs."""
+        if not self.bucketed_by:
+            return partition_date() if self.daily else F.lit(None).cast("date")
+        is_apart = F.col(self._kept_apart) if self._kept_apart else F.lit(False)
+        return self._key_bucket() + F.when(is_apart, self.buckets).otherwise(0)
+
+    def buckets_of(self, keys: DataFrame) -> set[int] | None:
+        """The partitions that can hold rows with these `keys`, or None if the table is not bucketed by them."""
+        if not self.bucketed_by or not set(self.bucketed_by) <= set(keys.columns):
+            return None
+        buckets = {bucket for (bucket,) in keys.select(self._key_bucket()).distinct().collect()}
+        return buckets | {bucket + self.buckets for bucket in buckets}
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """`rows` arranged so that a small day becomes one file and a hot day is written by many tasks."""
-        return rows.hint("rebalance", _DAY_BUCKETS, *DAY_COLUMNS) if self.daily else rows.hint("rebalance")
+        """`rows` arranged so that a small partition becomes one file and a hot one is written by many tasks."""
+        if self.daily:
+            return rows.hint("rebalance", _DAY_BUCKETS, *DAY_COLUMNS)
+        return self._with_bucket(rows).hint("rebalance", *self.partition_columns)
 
     def write(self, operation: str, rows: DataFrame) -> frozenset[Folder]:
         """Write `rows` where no reader looks yet, and return the new folders."""
         write_id = f"{operation}-{uuid4().hex[:16]}"
-        writer = rows.write.partitionBy(*DAY_COLUMNS) if self.daily else rows.write
+        writer = self._with_bucket(rows).write.partitionBy(*self.partition_columns)
         writer.parquet(f"{self.path}/{Folder(write_id, None).path}")
         return self.written_folders(write_id)
 
     def written_folders(self, write_id: str = "*") -> frozenset[Folder]:
         """The folders on the file system, whether or not a version of the table has them."""
-        pattern = f"write_id={write_id}" + ("/year=*/month=*/day=*" if self.daily else "")
+        pattern = "/".join([f"write_id={write_id}", *(f"{name}=*" for name in self.partition_columns)])
         return frozenset(map(Folder.at, Directory(self.spark, self.path).glob(pattern)))
 
+    def _key_bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucketed_by), self.buckets).cast("int")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self.partition()) if self.bucketed_by else rows
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -134,14 +194,18 @@ class Snapshot:
 
     @property
     def days(self) -> set[date]:
-        return {folder.day for folder in self.folders}
+        return {folder.partition for folder in self.folders}
 
-    def folders_of(self, days: Collection[date] | None) -> frozenset[Folder]:
-        return self.folders if days is None else frozenset(f for f in self.folders if f.day in days)
+    def folders_of(self, partitions: Collection[Partition] | None) -> frozenset[Folder]:
+        return self.folders if partitions is None else frozenset(f for f in self.folders if f.partition in partitions)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of this version. With `days`, other partitions are not even listed."""
-        return self.scan(self.folders_of(days)).drop("write_id")
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of this version. With `partitions`, the others are not even listed."""
+        return self.scan(self.folders_of(partitions)).drop("write_id")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of `keys`, read from the buckets that can hold them."""
+        return restrict(self.read(self.table.buckets_of(keys)), keys)
 
     def scan(self, folders: Iterable[Folder]) -> DataFrame:
         """The rows in `folders` under this version's schema, each with the `write_id` that stored it."""
@@ -156,8 +220,8 @@ class Snapshot:
         return self._listed[folders]
 
     def since(self, version: int) -> "Changes":
-        """What happened to the table's rows between `version` and this one."""
-        if self.rows_version <= version:
+        """What leads from the rows of `version`, which may be a later one, to those of this one."""
+        if self.rows_version <= version <= self.version:
             return Changes(self, frozenset(), frozenset())
         earlier = self.table.at(version).folders
         return Changes(self, added=self.folders - earlier, removed=earlier - self.folders)
@@ -194,6 +258,7 @@ class Snapshot:
             "progress": progress,
             "metrics": metrics or {},
             "schema": schema.jsonValue(),
+            "buckets": self.table.buckets,
             "folders": sorted(folder.path for folder in folders),
         }
         self.table.journal.write(version, note)
@@ -213,7 +278,7 @@ class Changes:
 
     @property
     def days(self) -> set[date]:
-        return {folder.day for folder in self.added | self.removed}
+        return {folder.partition for folder in self.added | self.removed}
 
     def written_rows(self) -> DataFrame:
         """Every new or changed row, along with any row that was only copied into a new folder."""

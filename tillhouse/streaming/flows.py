@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import CLEANING, clean
-from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.bronze import DeliveryListener
 from tillhouse.plans.lake import Lake, clean_table
 from tillhouse.plans.silver import upsert_raw_rows
-from tillhouse.plans.steps import Outcome, Step, require_success, run_together
+from tillhouse.plans.steps import Outcome, Step, keep_up, require_success, run_together
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import Delivery, Landing
 from tillhouse.sources.table import Table
@@ -38,7 +37,7 @@ def start_cleaning(
         stored = lake.table(name).latest()
         if delivery.is_new_to(stored):
             stored = upsert_raw_rows(stored.table, raw, CLEANING[delivery.feed.name], delivery.progress)
-        return Outcome(name, compact_crowded_days(stored))
+        return Outcome(name, keep_up(stored))
 
     def handle(deliveries: list[Delivery]) -> None:
         jobs = {clean_table(delivery.feed): partial(store, delivery) for delivery in deliveries}
@@ -77,7 +76,7 @@ def start_deduplication(
         (delivery,) = deliveries
         if delivery.is_new_to(table.latest()):
             rows = clean(to_raw(delivery.rows, feed), rules)
-            compact_crowded_days(insert_unseen(rows, progress=delivery.progress))
+            keep_up(insert_unseen(rows, progress=delivery.progress))
         if on_stored:
             on_stored(delivery)
 

@@ -8,6 +8,7 @@ from tillhouse.functions.times import DAY_COLUMNS, date_parts, partition_date
 from tillhouse.model.facts import product_lines, stock_change
 from tillhouse.model.silver import both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
+from tillhouse.operators.key_index import days_holding
 from tillhouse.operators.merge import reconcile
 from tillhouse.operators.relational import restrict
 from tillhouse.plans.lake import CLEAN_TABLES, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, Lake
@@ -106,8 +107,10 @@ def _update_status(table: Table, progress: dict, online: Changes, shipments: Cha
     orders = online.delta("invoice_id", "order_timestamp", "is_cancelled")
     notices = shipments.delta("invoice_id", "ship_timestamp", "city")
     invoices = materialize(orders.select("invoice_id").union(notices.select("invoice_id")).distinct())
-    wanted = _build_status(restrict(online.current.read(), invoices), restrict(shipments.current.read(), invoices))
-    return reconcile(table, wanted, ["invoice_id"], within=invoices, progress=progress)
+    days = days_holding(online.current, invoices) | online.days
+    shipped = shipments.current.read(days_holding(shipments.current, invoices))
+    wanted = _build_status(restrict(online.current.read(days), invoices), restrict(shipped, invoices))
+    return reconcile(table, wanted, ["invoice_id"], within=invoices, days=days, progress=progress)
 
 
 REVENUE_MART = Step(DAILY_REVENUE, (_ONLINE, _POS), _build_revenue, _update_revenue)
