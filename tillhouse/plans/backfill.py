@@ -14,7 +14,7 @@ from tillhouse.functions.numbers import as_doubles
 from tillhouse.model.bronze import to_raw, with_raw_values
 from tillhouse.model.dimensions import continuous_calendar
 from tillhouse.model.silver import CLEANING, LINE_KEY, POS_CLEANING, clean
-from tillhouse.operators.compaction import compact_crowded_days
+from tillhouse.operators.relational import latest_per_key, lookup
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import (
     CALENDAR,
@@ -31,25 +31,26 @@ from tillhouse.plans.lake import (
     clean_table,
     raw_table,
 )
-from tillhouse.plans.silver import refresh_clean_table, upsert_raw_rows
+from tillhouse.plans.silver import refresh_clean_table, refresh_clean_tables, upsert_raw_rows
 from tillhouse.plans.star import open_star
-from tillhouse.plans.steps import Outcome, require_success, run_together
+from tillhouse.plans.steps import Outcome, keep_up, require_success, run_together
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SALES_FEEDS, SHIPMENTS, WAREHOUSE, Feed
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.table import days_of
 
 
 def load_raw_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
-    """Append the archived rows that landed after those of each raw table's last load."""
+    """Append the archived rows that the raw tables lack, whenever they landed."""
 
+    @scratch_scope()
     def load(feed: Feed) -> Outcome:
-        stored, rows = lake.table(raw_table(feed)).latest(), archive.checked_feed(feed)
-        if mark := stored.progress.get("landed_through"):
-            rows = rows.where(F.col("landed_at") > F.lit(mark).cast("timestamp_ntz"))
-        (newest,) = rows.select(F.max("landed_at").cast("string")).first()
-        if stored.exists and not newest:
-            return Outcome(raw_table(feed), stored, skipped=True)
-        appended = stored.commit("append", to_raw(rows, feed), progress={"landed_through": newest})
-        return Outcome(raw_table(feed), compact_crowded_days(appended))
+        stored, rows = lake.table(raw_table(feed)).latest(), to_raw(archive.checked_feed(feed), feed)
+        if stored.exists:
+            rows = materialize(_missing_rows(rows, stored.read(days_of(rows))))
+            if rows.isEmpty():
+                return Outcome(raw_table(feed), stored, skipped=True)
+        return Outcome(raw_table(feed), keep_up(stored.commit("append", rows)))
 
     return require_success(run_together(lake.spark, {raw_table(feed): partial(load, feed) for feed in feeds}))
 
@@ -60,7 +61,7 @@ def load_clean_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEED
     def load(feed: Feed) -> Outcome:
         raw = with_raw_values(archive.checked_feed(feed), feed)
         stored = upsert_raw_rows(lake.table(clean_table(feed)), raw, CLEANING[feed.name])
-        return Outcome(clean_table(feed), compact_crowded_days(stored))
+        return Outcome(clean_table(feed), keep_up(stored))
 
     return require_success(run_together(lake.spark, {clean_table(feed): partial(load, feed) for feed in feeds}))
 
@@ -73,8 +74,25 @@ def load_star(
     return require_success(refresh_star(lake, tables))
 
 
+def load_all_layers(
+    lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS, tables: Sequence[str] = STAR_TABLES
+) -> list[Outcome]:
+    """Like `load_star`, but by way of the raw tables, from which the lake can later be replayed or restated."""
+    load_raw_tables(lake, archive, feeds)
+    require_success(refresh_clean_tables(lake, feeds))
+    return require_success(refresh_star(lake, tables))
+
+
+def _missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """As many copies of each of `rows` as `stored` has fewer. They are compared by `row_no` alone."""
+    signed = rows.select("row_no", F.lit(1).alias("copies")).union(stored.select("row_no", F.lit(-1)))
+    missing = signed.groupBy("row_no").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    originals = latest_per_key(lookup(rows, materialize(missing), ["row_no"], "inner"), ["row_no"], ["row_no"])
+    return originals.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*rows.columns)
+
+
 def _silver(spark: SparkSession, archive_dir: str, lake_dir: str | None, feed: Feed) -> DataFrame:
-    lake = Lake(spark, lake_dir)
+    lake = Lake(spark, lake_dir, indexed=bool(lake_dir))
     load_raw_tables(lake, Archive(spark, archive_dir), [feed])
     return as_doubles(refresh_clean_table(lake, CLEANING[feed.name]).snapshot.read())
 
@@ -82,7 +100,7 @@ def _silver(spark: SparkSession, archive_dir: str, lake_dir: str | None, feed: F
 def _gold(
     spark: SparkSession, archive_dir: str, lake_dir: str | None, feeds: Sequence[Feed], *tables: str
 ) -> DataFrame:
-    lake = Lake(spark, lake_dir)
+    lake = Lake(spark, lake_dir, indexed=bool(lake_dir))
     load_star(lake, Archive(spark, archive_dir), feeds, tables)
     return as_doubles(lake.table(tables[-1]).read())
 
@@ -147,7 +165,7 @@ def gold_fact_inventory(spark: SparkSession, archive_dir: str, lake_dir: str | N
 
 def gold_fact_shipments(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Shipments with their delivery days and the customer of the shipped invoice."""
-    return _gold(spark, archive_dir, lake_dir, [*SALES_FEEDS, SHIPMENTS], FACT_SHIPMENTS)
+    return _gold(spark, archive_dir, lake_dir, [*SALES_FEEDS, SHIPMENTS], FACT_SHIPMENTS).drop("customer_valid_from")
 
 
 def gold_kpi_summary(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Files from branch systems, kept as one row per text line: auditing, profiling and loading them."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from itertools import chain
 
@@ -9,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_match
 from tillhouse.functions.csv_line import is_well_formed, split_fields, unquote
-from tillhouse.functions.times import parse_time
-from tillhouse.plans.lake import Lake
+from tillhouse.functions.numbers import as_doubles
+from tillhouse.functions.times import DAY_COLUMNS, parse_time
+from tillhouse.model.bronze import to_raw
+from tillhouse.model.silver import POS_CLEANING
+from tillhouse.operators.relational import union_all
+from tillhouse.plans.lake import Lake, raw_table
+from tillhouse.plans.silver import refresh_clean_table
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, POS, Feed
 from tillhouse.sources.table import Snapshot, Table
@@ -23,13 +29,13 @@ _BRANCH_BILLS = "bronze_branch_pos"
 _WHOLE, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 
 
-def approved_fields(lines: DataFrame, feed: Feed) -> DataFrame:
+def approved_fields(lines: DataFrame, feed: Feed, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """The feed's well-formed lines, split by position into its approved columns. Further fields are dropped."""
     values = F.transform(F.slice("fields", 1, len(feed.columns)), unquote)
     return (
         _with_fields(lines.where(F.col("feed") == feed.name))
-        .select("line_id", values.alias("values"))
-        .select("line_id", *(F.get("values", position).alias(name) for position, name in enumerate(feed.columns)))
+        .select(*keep, values.alias("values"))
+        .select(*keep, *(F.get("values", position).alias(name) for position, name in enumerate(feed.columns)))
     )
 
 
@@ -128,3 +134,15 @@ def schema_evolve(spark: SparkSession, archive_dir: str, approved_on: date = dat
     load_lines(table, earlier.table(_LINES), POS, load_no=1)
     load_lines(table, later.table(_LINES), POS.approving("coupon_code"), load_no=2)
     return table.read().select("line_id", "load_no", "bill_no", "item_code", "rate", "coupon_code")
+
+
+def silver_schema_evolve(spark: SparkSession, archive_dir: str, approved_on: date = date(2024, 7, 1)) -> DataFrame:
+    """Clean branch bills with the columns that no rule reads passed through, the coupon code from `approved_on`."""
+    lake, loads = Lake(spark, indexed=False), Archive(spark, archive_dir).split([approved_on])
+    for part, feed in zip(loads, [POS, POS.approving("coupon_code")], strict=True):
+        bills = approved_fields(part.table(_LINES).withColumnRenamed("line_id", "row_no"), feed, ["row_no", "landed_at"])
+        raw = lake.table(raw_table(feed)).append(to_raw(bills, feed))
+        clean = refresh_clean_table(lake, POS_CLEANING, pass_through=True).snapshot.read()
+    # A load without any valid row does not widen the clean table.
+    passed = raw.read([]).select(*POS_CLEANING.unused_columns(raw.read([])))
+    return as_doubles(union_all([clean, passed]).select(*POS_CLEANING.layout, *passed.columns, *DAY_COLUMNS))

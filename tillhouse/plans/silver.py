@@ -1,6 +1,6 @@
 """Cleaning: upsert new raw rows into the clean tables, or rebuild a period under corrected rules."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,51 +10,66 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import days_between
 from tillhouse.model.silver import CLEANING, Cleaning, clean
 from tillhouse.operators.merge import outranks, upsert
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import exclude, union_all
 from tillhouse.plans.lake import Lake, clean_table, raw_table
-from tillhouse.plans.steps import Outcome, Step, run_together
+from tillhouse.plans.steps import Outcome, Step, keep_up, run_together
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.table import Changes, Snapshot, Table
 
 
-def upsert_raw_rows(table: Table, raw: DataFrame, rules: Cleaning, progress: dict | None = None) -> Snapshot:
+class MissingRawRowsError(ValueError):
+    """A clean table holds rows that did not come by way of its raw table, so it cannot be rebuilt from that."""
+
+
+def upsert_raw_rows(
+    table: Table, raw: DataFrame, rules: Cleaning, progress: dict | None = None, *, pass_through: bool = False
+) -> Snapshot:
     """Clean `raw` and merge it into `table`.
 
     A stored row gives way only to one of greater precedence, so batches may come twice or out of order. A key
-    that can move to another day is looked for in the whole table, so it is never stored twice.
+    that can move to another day is looked up in the table's index, so it is never stored twice.
     """
-    rows, is_later = _cleaned(rules, raw), outranks(rules.precedence)
+    rows, is_later = _cleaned(table, rules, raw, pass_through=pass_through), outranks(rules.precedence)
     return upsert(table, rows, rules.sort_key, update_if=is_later, keys_fix_day=rules.key_fixes_day, progress=progress)
 
 
-def refresh_clean_table(lake: Lake, rules: Cleaning) -> Outcome:
-    """Merge in the raw rows that were appended since the clean table's last load."""
+def refresh_clean_table(lake: Lake, rules: Cleaning, *, pass_through: bool = False) -> Outcome:
+    """Merge in the raw rows that were appended since the clean table's last load.
+
+    With `pass_through`, the raw columns that no rule reads are stored too, unless a clean column has their name.
+    Once the table has such a column, every later load fills it.
+    """
     source, target = raw_table(rules.feed), clean_table(rules.feed)
     raw = lake.table(source).latest()
     if not raw.exists:
         return Outcome(target, lake.table(target).latest(), skipped=True)
 
     def update(table: Table, progress: dict, changes: Changes) -> Snapshot:
-        return upsert_raw_rows(table, changes.written_rows(), rules, progress)
+        return upsert_raw_rows(table, changes.written_rows(), rules, progress, pass_through=pass_through)
 
-    return Step(target, (source,), partial(_cleaned, rules), update).run(lake, {source: raw})
+    build = partial(_cleaned, lake.table(target), rules, pass_through=pass_through)
+    return Step(target, (source,), build, update).run(lake, {source: raw})
 
 
-def refresh_clean_tables(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> list[Outcome]:
+def refresh_clean_tables(lake: Lake, feeds: Sequence[Feed] = FEEDS, *, pass_through: bool = False) -> list[Outcome]:
     """Refresh the clean tables side by side. A table that fails does not hold up the others."""
-    jobs = {clean_table(feed): partial(refresh_clean_table, lake, CLEANING[feed.name]) for feed in feeds}
-    return run_together(lake.spark, jobs)
+    refresh = partial(refresh_clean_table, lake, pass_through=pass_through)
+    return run_together(lake.spark, {clean_table(feed): partial(refresh, CLEANING[feed.name]) for feed in feeds})
 
 
 def replay_period(lake: Lake, rules: Cleaning, first: date, last: date) -> Snapshot:
     """Rebuild the clean table's days from `first` to `last` out of the raw table, and leave all others."""
     if not rules.key_fixes_day:
         raise ValueError(f"a key of feed {rules.feed.name} can move between days, so no period stands alone")
-    days = days_between(first, last)
-    raw, table = lake.table(raw_table(rules.feed)).latest(), lake.table(clean_table(rules.feed))
-    if lost := (table.latest().days & days) - raw.days:
-        raise ValueError(f"the raw table of feed {rules.feed.name} lacks {min(lost)}, so a replay would empty that day")
-    return table.overwrite(_cleaned(rules, raw.read(days)), days)
+    return replay(lake, rules, days_between(first, last))
+
+
+def replay(lake: Lake, rules: Cleaning, days: Collection[date] | None = None) -> Snapshot:
+    """Rebuild a clean table, or its `days`, out of the raw table. Refuses if that would lose rows."""
+    raw, table = lake.table(raw_table(rules.feed)).read(days), lake.table(clean_table(rules.feed))
+    if stranger := exclude(table.read(days).select("row_no"), raw.select("row_no")).first():
+        raise MissingRawRowsError(f"{raw_table(rules.feed)} lacks row {stranger.row_no}, so a replay would lose it")
+    return keep_up(table.overwrite(_cleaned(table, rules, raw), days))
 
 
 def cleaning_report(outcomes: Sequence[Outcome]) -> DataFrame:
@@ -74,5 +89,7 @@ def cleaning_report(outcomes: Sequence[Outcome]) -> DataFrame:
     return union_all(map(line, outcomes))
 
 
-def _cleaned(rules: Cleaning, raw: DataFrame) -> DataFrame:
-    return clean(raw, rules, carry=rules.added_columns(raw))
+def _cleaned(table: Table, rules: Cleaning, raw: DataFrame, *, pass_through: bool = False) -> DataFrame:
+    passed = {*rules.added_columns(raw), *table.latest().schema.names}
+    spare = (name for name in rules.unused_columns(raw) if name not in rules.layout)
+    return clean(raw, rules, carry=[name for name in spare if pass_through or name in passed])

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import union_all
-from tillhouse.plans.backfill import load_raw_tables
-from tillhouse.plans.gold import refresh_star
+from tillhouse.plans.backfill import load_all_layers
 from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, DIM_PRODUCT, FACT_INVENTORY, FACT_SALES, RAW_TABLES, Lake
-from tillhouse.plans.silver import refresh_clean_tables
-from tillhouse.plans.steps import require_success
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, Feed
 
@@ -49,8 +46,6 @@ def publish_row_counts(lake: Lake, landed: dict[Feed, DataFrame]) -> DataFrame:
 
 def lineage_counts(spark: SparkSession, archive_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store all three layers from the archive, and report the funnel."""
-    lake, archive = Lake(spark, lake_dir), Archive(spark, archive_dir)
-    load_raw_tables(lake, archive)
-    require_success(refresh_clean_tables(lake))
-    require_success(refresh_star(lake, _GOLD_TABLES))
+    lake, archive = Lake(spark, lake_dir, indexed=bool(lake_dir)), Archive(spark, archive_dir)
+    load_all_layers(lake, archive, tables=_GOLD_TABLES)
     return publish_row_counts(lake, {feed: archive.feed(feed) for feed in FEEDS})
