@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.definitions import definition
+from tillhouse.functions.numbers import as_doubles
+from tillhouse.plans.lake import FACT_SHIPMENTS
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.landing import Delivery, Landing
 
@@ -46,13 +49,15 @@ def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def deliver(landing: Landing, feed: Feed, rows: Sequence[dict], header: Sequence[str] | None = None) -> Path:
+def deliver(
+    landing: Landing, feed: Feed, rows: Sequence[dict], header: Sequence[str] | None = None, line_end: str = "\n"
+) -> Path:
     """Land `rows` as one new CSV file."""
     path = Path(landing.folder(feed)) / f"{uuid4().hex}.csv"
     path.parent.mkdir(parents=True, exist_ok=True)
     draft = path.with_name(f".{path.name}")
     with draft.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.writer(file, lineterminator="\n")
+        writer = csv.writer(file, lineterminator=line_end)
         writer.writerow(header or (rows[0] if rows else _SCHEMAS[feed.archive_table]))
         writer.writerows(row.values() for row in rows)
     return draft.rename(path)
@@ -97,6 +102,12 @@ def assert_matches(result: DataFrame, sql: str, archive_dir: str) -> None:
     assert _comparable(actual) == _comparable(expected.select(actual.column_names))
 
 
+def assert_stored(stored: DataFrame, table: str, archive_dir: str) -> None:
+    """The rows of a lake's table are those of its definition."""
+    name = "shipment_fact" if table == FACT_SHIPMENTS else table
+    assert_matches(as_doubles(stored), definition(name), archive_dir)
+
+
 def _comparable(table: pa.Table) -> list[tuple]:
     def rounded(value):
         return float(f"{float(value):.13g}") if isinstance(value, float | Decimal) else value

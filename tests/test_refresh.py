@@ -8,9 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bill, correction, messy_tables, movement, notice, order
-from tests.support import assert_matches, data_files, deliver, frame, values, write_archive
-from tillhouse.definitions import definition
-from tillhouse.functions.numbers import as_doubles
+from tests.support import assert_stored, data_files, deliver, frame, values, write_archive
 from tillhouse.functions.text import canonical
 from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import POS_CLEANING, WAREHOUSE_CLEANING, From
@@ -33,15 +31,15 @@ from tillhouse.plans.lake import (
     raw_table,
 )
 from tillhouse.plans.maintenance import expired_folders
-from tillhouse.plans.silver import cleaning_report, refresh_clean_tables, replay_period
-from tillhouse.plans.staged_loads import table_history
+from tillhouse.plans.silver import MissingRawRowsError, cleaning_report, refresh_clean_tables, replay_period
+from tillhouse.plans.staged_loads import gold_layer_run, table_history
 from tillhouse.plans.star import ArchiveStar, StoredStar
 from tillhouse.plans.steps import LoadError, require_success
 from tillhouse.plans.sync import run_live_flow, sync
 from tillhouse.quality.star import star_faults
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Snapshot, Table
 
 
 def append_raw(lake, feed, *rows):
@@ -102,6 +100,14 @@ def test_a_newly_approved_column_reaches_the_clean_table_and_upsets_nothing(lake
     assert stored(lake, DIM_DATE, "date_key", "is_weekend") == [(20240301, False), (20240303, True)]
 
 
+def test_a_column_that_was_passed_through_once_is_filled_by_every_later_load(lake):
+    append_raw(lake, ONLINE, order(1, city="Ashby", initial_stock_level=" 5"))
+    require_success(refresh_clean_tables(lake, pass_through=True))
+    append_raw(lake, ONLINE, order(2, city="Ashby", initial_stock_level="n/a"))
+    require_success(refresh_clean_tables(lake))
+    assert stored(lake, clean_table(ONLINE), "row_no", "city", "initial_stock_level") == [(2, "Unknown", "n/a")]
+
+
 def test_a_log_that_is_issued_again_for_another_day_is_stored_once(lake):
     append_raw(lake, WAREHOUSE, movement(1, event_date="2024/03/05"), movement(2, log_id=None))
     refresh(lake, FACT_INVENTORY)
@@ -148,7 +154,7 @@ def test_small_random_loads_end_where_one_large_load_would(lake, tmp_path):
         compact(lake.table(random.choice(CLEAN_TABLES)).latest())
     archive = write_archive(tmp_path / "archive", loaded)
     for table in STAR_TABLES:
-        assert_matches(as_doubles(lake.table(table).read()), definition(table), archive)
+        assert_stored(lake.table(table).read(), table, archive)
 
 
 def test_a_failed_refresh_is_invisible_and_the_next_one_completes_it(lake, break_table):
@@ -190,10 +196,75 @@ def test_a_replay_replaces_its_period_and_reaches_the_star_schema(lake):
         replay_period(lake, WAREHOUSE_CLEANING, date(2024, 3, 2), date(2024, 3, 31))
 
 
-def test_a_replay_without_raw_rows_is_refused(spark, lake, messy_dir):
-    backfill.load_clean_tables(lake, Archive(spark, messy_dir), [POS])
-    with pytest.raises(ValueError, match="would empty that day"):
+def test_a_replay_that_would_lose_backfilled_rows_is_refused(spark, lake, tmp_path):
+    archive = write_archive(tmp_path / "archive", {POS.archive_table: [bill(n, bill_no=f"B{n}") for n in range(5)]})
+    backfill.load_clean_tables(lake, Archive(spark, archive), [POS])
+    append_raw(lake, POS, bill(5, bill_no="late"))
+    require_success(refresh_clean_tables(lake))
+    with pytest.raises(MissingRawRowsError, match="a replay would lose it"):
         replay_period(lake, POS_CLEANING, date(2024, 1, 1), date(2024, 12, 31))
+    assert len(stored(lake, clean_table(POS))) == 6
+
+
+def test_a_second_backfill_finds_new_rows_and_copies_whenever_they_landed(spark, lake, tmp_path):
+    rows = [order(n, invoice_no=str(n), landed_at=datetime(2024, 3, day)) for n, day in enumerate([5, 5, 4, 6], 1)]
+    for delivered in (rows[:1], [*rows, rows[0], rows[1]]):
+        archive = write_archive(tmp_path / f"archive-{len(delivered)}", {ONLINE.archive_table: delivered})
+        cleaned = backfill.silver_online(spark, archive, lake.root)
+    assert values(cleaned, "row_no") == [(1,), (2,), (3,), (4,)]
+    assert stored(lake, raw_table(ONLINE), "row_no") == [(1,), (1,), (2,), (2,), (3,), (4,)]
+
+
+def test_a_small_load_reads_only_the_days_and_rewrites_only_the_buckets_that_it_affects(lake, tmp_path, monkeypatch):
+    """Customer n buys on the days n and n + 10, and every order is shipped on the next day."""
+    orders = [order(n, invoice_no=str(n), invoice_date=on(n), customer_id=str(n % 10)) for n in range(1, 21)]
+    loaded = {ONLINE: orders, SHIPMENTS: [notice(n, invoice_id=str(n), ship_timestamp=on(n + 1)) for n in range(1, 21)]}
+    for feed, rows in loaded.items():
+        append_raw(lake, feed, *rows)
+    refresh(lake)
+    scan, days_read = Snapshot.scan, set()
+
+    def recording_scan(snapshot, folders):
+        days_read.update(folder.partition.day for folder in folders if snapshot.table.daily)
+        return scan(snapshot, folders)
+
+    def days_read_for(feed, row) -> set[int]:
+        loaded[feed].append(row)
+        append_raw(lake, feed, row)
+        days_read.clear()
+        refresh(lake)
+        return days_read
+
+    monkeypatch.setattr(Snapshot, "scan", recording_scan)
+    assert days_read_for(ONLINE, order(30, invoice_no="new", invoice_date=on(25), customer_id="5")) == {25}
+    before = lake.table(DIM_CUSTOMER).latest()
+    late = order(31, invoice_no="late", invoice_date=on(6), customer_id="3", country="Sudland")
+    assert days_read_for(ONLINE, late) == {6, 13, 14}
+    assert len(before.folders - lake.table(DIM_CUSTOMER).latest().folders) == 1 < len(before.folders)
+    assert days_read_for(SHIPMENTS, notice(32, invoice_id="8", ship_timestamp=on(27), city="Ébury")) == {8, 9, 27}
+
+    archive = write_archive(tmp_path / "archive", {feed.archive_table: rows for feed, rows in loaded.items()})
+    for table in STAR_TABLES:
+        assert_stored(lake.table(table).read(), table, archive)
+
+
+def test_a_shipment_follows_its_late_sale_a_corrected_customer_and_a_new_notice(lake):
+    def after(feed, row) -> list[tuple]:
+        append_raw(lake, feed, row)
+        refresh(lake, FACT_SHIPMENTS)
+        return stored(lake, FACT_SHIPMENTS, "day", "has_sale", "customer_id", "customer_valid_from")
+
+    assert after(SHIPMENTS, notice(1)) == [(2, False, "Unknown", datetime(1900, 1, 1))]
+    assert after(ONLINE, order(1)) == [(2, True, "7", datetime(2024, 3, 1, 10))]
+    assert after(ONLINE, order(2, customer_id="8")) == [(2, True, "8", datetime(2024, 3, 1, 10))]
+    assert after(SHIPMENTS, notice(2, ship_timestamp=on(5))) == [(5, True, "8", datetime(2024, 3, 1, 10))]
+
+
+def test_the_staged_refresh_compacts_after_its_merge(spark, lake, tmp_path):
+    rows = [order(1), order(2, invoice_no="late", landed_at=datetime(2024, 8, 1))]
+    gold_layer_run(spark, write_archive(tmp_path / "archive", {ONLINE.archive_table: rows}), lake_dir=lake.root)
+    sales = lake.table(FACT_SALES).latest()
+    assert (sales.operation, len(sales.read().inputFiles()), sales.read().count()) == ("compact", 1, 2)
 
 
 def test_a_sync_stops_at_the_first_failing_layer_and_resumes_there(spark, lake, landing, break_table):

@@ -17,13 +17,23 @@ from tillhouse.operators.compaction import compact
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.backfill import load_clean_tables, load_raw_tables, load_star
 from tillhouse.plans.gold import control_totals, refresh_star
-from tillhouse.plans.lake import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALES, Lake, raw_table
+from tillhouse.plans.lake import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_INVENTORY,
+    FACT_SALES,
+    FACT_SHIPMENTS,
+    Lake,
+    raw_table,
+)
 from tillhouse.plans.maintenance import commit_history, version_diff
 from tillhouse.plans.steps import require_success
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SALES_FEEDS, SHIPMENTS, WAREHOUSE, Feed
 
 MID_YEAR = date(2024, 7, 1)
+SEASONS = (date(2024, 5, 1), date(2024, 11, 1))
 QUARTER_STARTS = (date(2024, 1, 1), date(2024, 4, 1), MID_YEAR, date(2024, 10, 1), date(2025, 1, 1))
 
 
@@ -32,16 +42,18 @@ def numbered(reports: Iterable[DataFrame], counter: str) -> DataFrame:
     return union_all(report.select(F.lit(number).alias(counter), "*") for number, report in enumerate(reports, 1))
 
 
-def _after_each(spark: SparkSession, table: str, loads: Sequence[tuple[Archive, Sequence[Feed]]]) -> DataFrame:
+def _after_each(
+    spark: SparkSession, table: str, loads: Sequence[tuple[Archive, Sequence[Feed]]], also: Sequence[str] = ()
+) -> DataFrame:
     lake, states = Lake(spark), []
     for part, feeds in loads:
-        load_star(lake, part, feeds, [table])
+        load_star(lake, part, feeds, [*also, table])
         states.append(lake.table(table).read())
     return numbered(states, "load_no")
 
 
 def gold_dim_customer_incremental(
-    spark: SparkSession, archive_dir: str, cutoffs: Sequence[date] = (date(2024, 5, 1), date(2024, 11, 1))
+    spark: SparkSession, archive_dir: str, cutoffs: Sequence[date] = SEASONS
 ) -> DataFrame:
     """The customer dimension after each load. Late sales split versions, and corrections remove them."""
     parts = Archive(spark, archive_dir).split(cutoffs)
@@ -68,12 +80,28 @@ def fact_sales_incremental(spark: SparkSession, archive_dir: str, cutoff: date =
     return as_doubles(totals)
 
 
-def gold_layer_run(spark: SparkSession, archive_dir: str, cutoff: date = MID_YEAR) -> DataFrame:
+def fact_shipments_incremental(spark: SparkSession, archive_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
+    """The shipment fact at `cutoff`, with the later notices, and with the later sales that name their customers."""
+    early, rest = Archive(spark, archive_dir).split([cutoff])
+    loads = [(early, [*SALES_FEEDS, SHIPMENTS]), (rest, [SHIPMENTS]), (rest, SALES_FEEDS)]
+    return _after_each(spark, FACT_SHIPMENTS, loads)
+
+
+def fact_inventory_incremental(spark: SparkSession, archive_dir: str, cutoffs: Sequence[date] = SEASONS) -> DataFrame:
+    """The inventory fact after each load. A movement that is issued again replaces its row, even on another day."""
+    parts = Archive(spark, archive_dir).split(cutoffs)
+    return _after_each(spark, FACT_INVENTORY, [(part, [WAREHOUSE]) for part in parts], also=[DIM_PRODUCT])
+
+
+def gold_layer_run(
+    spark: SparkSession, archive_dir: str, cutoff: date = MID_YEAR, lake_dir: str | None = None
+) -> DataFrame:
     """Control totals of three star schema refreshes: up to `cutoff`, with the rest, and with nothing new.
 
     The second refresh breaks off after the dimensions and is started again, as it would be after an outage.
+    Loads this large and rare are worth compacting after every merge.
     """
-    lake = Lake(spark)
+    lake = Lake(spark, lake_dir, crowded_writes=2)
     early, rest = Archive(spark, archive_dir).split([cutoff])
     first = load_star(lake, early)
     load_star(lake, rest, FEEDS, DIMENSIONS)
