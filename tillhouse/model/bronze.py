@@ -17,7 +17,7 @@ def with_raw_values(delivered: DataFrame, feed: Feed) -> DataFrame:
 
 
 def to_raw(delivered: DataFrame, feed: Feed) -> DataFrame:
-    """The raw rows of a delivery. A row without a readable time belongs to no partition and is dropped."""
+    """The raw rows of a delivery. A row without a readable time belongs to no partition and is left out."""
     approved = [*ARRIVAL_COLUMNS, *feed.columns]
     require_columns(delivered, approved, f"feed {feed.name}")
     return (
@@ -25,3 +25,8 @@ def to_raw(delivered: DataFrame, feed: Feed) -> DataFrame:
         .where(F.col(feed.time_column).isNotNull())
         .withColumns(date_parts(feed.time_column))
     )
+
+
+def untimed_rows(delivered: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that `to_raw` leaves out, with their time still as text."""
+    return delivered.replace("", None, list(feed.columns)).where(feed.event_time().isNull())

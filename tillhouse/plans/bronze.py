@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import DAY_COLUMNS
-from tillhouse.model.bronze import to_raw
-from tillhouse.operators.compaction import compact_crowded_days
+from tillhouse.model.bronze import to_raw, untimed_rows
 from tillhouse.operators.relational import union_all
-from tillhouse.plans.lake import Lake, raw_table
-from tillhouse.plans.steps import Outcome, run_together
+from tillhouse.plans.lake import Lake, raw_table, untimed_table
+from tillhouse.plans.steps import Outcome, keep_up, run_together
 from tillhouse.quality.numbers import refuse_junk_numbers
 from tillhouse.sources.feeds import FEEDS, Feed
-from tillhouse.sources.landing import Delivery, Landing
-from tillhouse.sources.table import Table
+from tillhouse.sources.growing import GrowingFiles
+from tillhouse.sources.landing import OWN_ROW_NUMBERS, Delivery, Landing
+from tillhouse.sources.table import Changes
 
 DeliveryListener = Callable[[Delivery], None]
 
@@ -26,17 +26,29 @@ class LostCheckpointError(RuntimeError):
     """A raw table was filled by a stream whose checkpoint is gone, so new files cannot be told from old."""
 
 
-def store_delivery(table: Table, delivery: Delivery, *, strict: bool = False) -> None:
-    """Append a delivery, unless the table already has it from an attempt that was stopped."""
-    stored = table.latest()
+def store_delivery(lake: Lake, delivery: Delivery, *, strict: bool = False) -> None:
+    """Append a delivery to the raw table, and its rows without a time beside it, unless they are there already."""
+    feed = delivery.feed
+    stored, untimed = lake.table(raw_table(feed)).latest(), lake.table(untimed_table(feed)).latest()
     if stored.progress.get("stream_id", delivery.stream_id) != delivery.stream_id:
-        raise LostCheckpointError(f"{table.path} belongs to stream {stored.progress['stream_id']}")
-    if not delivery.is_new_to(stored):
-        return
-    raw = to_raw(delivery.rows, delivery.feed)
-    if strict:
-        refuse_junk_numbers(raw, delivery.feed)
-    compact_crowded_days(stored.commit("append", raw, progress=delivery.progress, metrics=delivery.counts))
+        raise LostCheckpointError(f"{stored.table.path} belongs to stream {stored.progress['stream_id']}")
+    if delivery.is_new_to(stored):
+        raw = to_raw(delivery.rows, feed)
+        if strict:
+            refuse_junk_numbers(raw, feed)
+        keep_up(stored.commit("append", raw, progress=delivery.progress, metrics=delivery.counts))
+    if delivery.rows_dropped and not delivery.is_known_to(untimed):
+        keep_up(untimed.commit("append", untimed_rows(delivery.rows, feed), progress=delivery.progress))
+
+
+def _storing(lake: Lake, strict: bool, on_stored: DeliveryListener | None) -> Callable[[list[Delivery]], None]:
+    def handle(deliveries: list[Delivery]) -> None:
+        (delivery,) = deliveries
+        store_delivery(lake, delivery, strict=strict)
+        if on_stored:
+            on_stored(delivery)
+
+    return handle
 
 
 def start_ingest(
@@ -53,20 +65,12 @@ def start_ingest(
     `strict` refuses a batch with junk in a column that must be a number. `on_stored` is called for each
     batch once its rows are stored; if it raises, the stream stops and repeats that batch when restarted.
     """
-    table = lake.table(raw_table(feed))
-
-    def handle(deliveries: list[Delivery]) -> None:
-        (delivery,) = deliveries
-        store_delivery(table, delivery, strict=strict)
-        if on_stored:
-            on_stored(delivery)
-
-    return landing.follow([feed], lake.checkpoint(raw_table(feed)), handle, every_seconds)
+    return landing.follow([feed], lake.checkpoint(raw_table(feed)), _storing(lake, strict, on_stored), every_seconds)
 
 
 def ingest(
     lake: Lake,
-    landing: Landing,
+    landing: Landing | GrowingFiles,
     feeds: Sequence[Feed] = FEEDS,
     *,
     strict: bool = False,
@@ -82,9 +86,8 @@ def ingest(
             if on_stored:
                 on_stored(delivery)
 
-        if landing.count_files(feed):
-            start_ingest(lake, landing, feed, strict=strict, on_stored=count).awaitTermination()
         name = raw_table(feed)
+        landing.consume(feed, lake.checkpoint(name), _storing(lake, strict, count))
         return Outcome(name, lake.table(name).latest(), skipped=not counts["rows_read"], counts=dict(counts))
 
     return run_together(lake.spark, {raw_table(feed): partial(ingest_feed, feed) for feed in feeds})
@@ -111,3 +114,20 @@ def raw_partition_report(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame
         F.count_distinct("row_no").alias("distinct_rows"),
         F.max("landed_at").alias("last_landed_at"),
     )
+
+
+def appended_records(feed: Feed, appended: Changes) -> DataFrame:
+    """Per day, the records of a growing file that a raw table gained: how many, which, and how much text."""
+    lengths = (F.coalesce(F.length(name), F.lit(0)) for name in feed.columns if name != feed.time_column)
+    record_no, text_length = (F.col("row_no") - OWN_ROW_NUMBERS).alias("record_no"), sum(lengths).alias("text_length")
+    net = appended.signed_rows().groupBy(*DAY_COLUMNS, record_no, text_length).agg(F.sum("weight").alias("weight"))
+    return (
+        net.where("weight > 0")
+        .groupBy(F.lit(feed.name).alias("feed"), *DAY_COLUMNS)
+        .agg(
+            F.sum("weight").alias("row_count"),
+            F.min("record_no").alias("first_record_no"),
+            F.max("record_no").alias("last_record_no"),
+            F.sum("text_length").alias("text_length"),
+        )
+    )

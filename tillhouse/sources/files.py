@@ -24,6 +24,10 @@ class Directory:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._child(name))
 
+    def length(self, name: str) -> int:
+        """The bytes of a file, or 0 if there is none."""
+        return self._fs.getFileStatus(self._child(name)).getLen() if self.exists(name) else 0
+
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 

@@ -1,38 +1,51 @@
 """The landing zone: one folder of headed CSV files per feed, read as a Structured Streaming source.
 
 A file is read once, so a source system delivers each chunk as a new file. It should write the file under a
-name that starts with a dot or an underscore, which Spark ignores, and rename it when it is complete.
+name that starts with a dot or an underscore, which Spark ignores, and rename it when it is complete. A file
+that changes after it was read is an error; `tillhouse.sources.growing` reads files that grow in place.
 """
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.functions.numbers import total
+from tillhouse.operators.compaction import compact_crowded_days
 from tillhouse.operators.relational import lookup, union_all
 from tillhouse.session import tune
 from tillhouse.sources.feeds import ARRIVAL_COLUMNS, Feed, MissingColumnError, ddl
 from tillhouse.sources.files import Directory
-from tillhouse.sources.table import Snapshot
+from tillhouse.sources.table import Snapshot, Table
 
 log = logging.getLogger(__name__)
 
 # RFC 4180: quotes are doubled, and backslashes are ordinary characters.
 _CSV_OPTIONS = {"escape": '"', "pathGlobFilter": "*.csv"}
+# Left to guess the line ends, the parser changes those inside quotes too. Told this one, it changes nothing, and
+# leaves the carriage return of a CRLF file on the last field.
+_MULTI_LINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 # By default Spark passes over a file that is a week older than the newest, as a copy with its time kept may be.
 _STREAM_OPTIONS = {"maxFileAge": "36500d"}
-# Arrival numbers given out here are the batch number times this, plus the position within the batch.
-_ROWS_PER_BATCH = 2**40
+# Arrival numbers that the lake gives out start here, so that they are the later word on any backfilled row.
+OWN_ROW_NUMBERS = 2**62
+_ROWS_PER_BATCH = 2**36
+# How often a running stream lists its folders once more, to look for stray and changed files.
+_AUDIT_SECONDS = 900
 
 
 class UnsupportedFileError(ValueError):
     """A feed's folder holds something other than CSV files."""
 
 
+class ChangedFileError(ValueError):
+    """A file is no longer what it was when its rows were stored."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The rows of one feed in one micro-batch. After a stop, the same batch is delivered again.
@@ -54,12 +67,26 @@ class Delivery:
     @property
     def progress(self) -> dict:
         """What a table saves along with these rows, so that it knows them if they come again."""
-        return {"stream_id": self.stream_id, "batch_id": self.batch_id}
+        return {"stream_id": self.stream_id, "batch_id": self.batch_id, "rows_read": self.rows_read}
+
+    def is_known_to(self, stored: Snapshot) -> bool:
+        """Whether `stored` has this batch from an attempt that was stopped."""
+        saved = stored.progress
+        if saved.get("stream_id") != self.stream_id:
+            return False
+        if saved["batch_id"] == self.batch_id and saved.get("rows_read", self.rows_read) != self.rows_read:
+            raise ChangedFileError(f"files of feed {self.feed.name} have changed since they were stored")
+        return saved["batch_id"] >= self.batch_id
 
     def is_new_to(self, stored: Snapshot) -> bool:
-        """Whether there are rows with a time here that `stored` does not have from an attempt that was stopped."""
-        is_known = stored.progress.get("stream_id") == self.stream_id and stored.progress["batch_id"] >= self.batch_id
-        return self.rows_read > self.rows_dropped and not is_known
+        """Whether there are rows with a time here that `stored` does not have."""
+        return not self.is_known_to(stored) and self.rows_read > self.rows_dropped
+
+
+def names_time_column(feed: Feed) -> Column:
+    """Whether a record has the name of the time column, in any spelling, where the time belongs."""
+    wording = feed.time_column.replace("_", "[_ ]?")
+    return F.col(feed.time_column).rlike(rf"(?i)\A\W*{wording}\W*\z").eqNullSafe(True)
 
 
 def trigger(every_seconds: float | None) -> dict:
@@ -74,7 +101,10 @@ class Landing:
     columns alone, and rows are stamped here by their file's modification time and their place in it.
 
     A file whose quoted fields may span lines has to be read by one task. Where no field does, `multi_line=False`
-    lets Spark split large files.
+    lets Spark split large files. Records may end in LF or CRLF, file by file. Line breaks inside quotes are kept as
+    they are, except for a lone carriage return at the very end of a CRLF record's last field.
+
+    A batch takes whole files up to `bytes_per_batch` of each feed, or else `files_per_batch` if that is given.
     """
 
     def __init__(
@@ -84,13 +114,15 @@ class Landing:
         *,
         stamped: bool = True,
         multi_line: bool = True,
-        files_per_batch: int = 10_000,
+        bytes_per_batch: int = 64 << 30,
+        files_per_batch: int | None = None,
     ):
         self.spark = tune(spark)
         self._root = str(root).rstrip("/")
         self._stamped = stamped
         self._multi_line = multi_line
-        self._files_per_batch = files_per_batch
+        limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+        self._batch_limit = limit
 
     def folder(self, feed: Feed) -> str:
         return f"{self._root}/{feed.name}"
@@ -99,23 +131,32 @@ class Landing:
         """How many files the feed has delivered. Raises `UnsupportedFileError` for any that would not be read."""
         if not Directory(self.spark, self.folder(feed)).exists():
             return 0
-        listing = self.spark.read.format("binaryFile").load(self.folder(feed), recursiveFileLookup=True)
         is_stray = ~F.col("path").rlike(rf"/{feed.name}/[^/]*\.csv\z")
-        files, stray = listing.select(F.count("*"), F.min(F.when(is_stray, F.col("path")))).first()
+        files, stray = self._listing(feed).select(F.count("*"), F.min(F.when(is_stray, F.col("path")))).first()
         if stray:
             raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files directly in its folder, not {stray}")
         return files
 
     def read(self, feed: Feed) -> DataFrame:
         """The source columns of everything that the feed has delivered so far."""
-        return self._records(self.spark.read, feed).where(~F.col("_is_header")).select(*feed.columns)
+        records = _without_carriage_returns(self._records(self.spark.read, feed), feed)
+        return records.where(~F.col("_is_header")).select(*feed.columns)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The rows of a stamped zone's feed as a streaming DataFrame, without the checks of `follow`."""
+        """Every row of a feed as a streaming DataFrame, without the checks of `follow`.
+
+        A row lacks `row_no` if the zone is unstamped, or if its arrival columns are `is_garbled`. Where it has no
+        readable `landed_at`, its file's modification time stands in.
+        """
+        records = self._arriving_records(feed).where(~F.col("_is_header"))
         if not self._stamped:
-            raise ValueError("rows of an unstamped zone get their arrival columns batch by batch, through `follow`")
-        records = _with_given_stamps(self._arriving_records(feed))
-        return records.dropna(subset=list(ARRIVAL_COLUMNS)).select(*ARRIVAL_COLUMNS, *feed.columns)
+            records = records.withColumns(dict.fromkeys(ARRIVAL_COLUMNS, F.lit(None)))
+        return _with_given_stamps(records).select(
+            "row_no",
+            F.coalesce("landed_at", F.col("_file_time").cast("timestamp_ntz")).alias("landed_at"),
+            ((F.isnull("row_no") | F.isnull("landed_at")) & F.lit(self._stamped)).alias("is_garbled"),
+            *feed.columns,
+        )
 
     def follow(
         self,
@@ -128,44 +169,71 @@ class Landing:
 
         Without `every_seconds` the stream consumes what has landed and ends. Progress is saved in
         `checkpoint` after `handle` returns, so `handle` must tolerate seeing a batch twice. A file whose header
-        lacks the time column stops the stream until the file is corrected or removed.
+        lacks the time column stops the stream until the file is corrected or removed. The length of every file
+        read is kept in `checkpoint` too, and one that changes afterwards raises `ChangedFileError`.
         """
+        files_read, next_audit = Table(self.spark, f"{checkpoint}/files_read"), time.monotonic()
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if every_seconds:
-                # A stream that keeps running must not pass over files of another type in silence.
+            nonlocal next_audit
+            if every_seconds and time.monotonic() >= next_audit:
                 for feed in feeds:
                     self.count_files(feed)
-            # The batch is read twice and then dropped, and compressing it would cost more than parsing it.
+                self._refuse_changed_files(feeds, files_read.latest())
+                next_audit = time.monotonic() + _AUDIT_SECONDS
+            # The batch is dropped after a few reads, and compressing it would cost more than parsing it.
             batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             batch.persist()
             try:
                 handle([self._receive(batch, feed, batch_id) for feed in feeds])
+                compact_crowded_days(files_read.append(batch.select("_feed", "_file", "_file_size").distinct()))
             finally:
                 batch.unpersist()
 
         records = union_all(map(self._arriving_records, feeds))
+        self._refuse_changed_files(feeds, files_read.latest())
         writer = records.writeStream.foreachBatch(process).trigger(**trigger(every_seconds))
         return writer.option("checkpointLocation", checkpoint).start()
 
+    def consume(self, feed: Feed, checkpoint: str, handle: Callable[[list[Delivery]], None]) -> None:
+        """`follow` one feed until all that has landed is handled."""
+        if self.count_files(feed):
+            self.follow([feed], checkpoint, handle).awaitTermination()
+
+    def _listing(self, feed: Feed) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.folder(feed), recursiveFileLookup=True)
+
+    def _refuse_changed_files(self, feeds: Sequence[Feed], files_read: Snapshot) -> None:
+        if not files_read.exists:
+            return
+        listings = (self._listing(feed).select(F.lit(feed.name), "_metadata.file_name", "length") for feed in feeds)
+        present = union_all(listing.toDF("_feed", "_file", "length") for listing in listings)
+        if found := present.join(files_read.read(), ["_feed", "_file"]).where("length != _file_size").first():
+            feed, file, length, length_read = found
+            problem = f"had {length_read} bytes when it was read and has {length} now"
+            raise ChangedFileError(f"{self._root}/{feed}/{file} {problem}; restore it, and put new rows in a new file")
+
     def _arriving_records(self, feed: Feed) -> DataFrame:
         Directory(self.spark, self.folder(feed)).create()
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self._files_per_batch, **_STREAM_OPTIONS)
+        reader = self.spark.readStream.option(*self._batch_limit).options(**_STREAM_OPTIONS)
         return self._records(reader, feed)
 
     def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         """The files' records as text, by position. Headers are kept, so that they can be checked."""
         columns = [*(ARRIVAL_COLUMNS if self._stamped else ()), *feed.columns]
-        wording = feed.time_column.replace("_", "[_ ]?")
-        is_header = F.col(feed.time_column).rlike(rf"(?i)\A\W*{wording}\W*\z").eqNullSafe(True)
+        # Lines that end in a carriage return alone would all be taken for the header.
+        is_header = names_time_column(feed) & ~F.col(columns[-1]).rlike(r"\r.").eqNullSafe(True)
         if self._stamped:
             is_header = F.col("row_no").try_cast("bigint").isNull() & is_header
-        reader = reader.options(multiLine=self._multi_line, **_CSV_OPTIONS)
-        return reader.csv(self.folder(feed), schema=ddl(dict.fromkeys(columns, "STRING"))).withColumns(
+        reader = reader.options(**_CSV_OPTIONS, **(_MULTI_LINE_OPTIONS if self._multi_line else {}))
+        records = reader.csv(self.folder(feed), schema=ddl(dict.fromkeys(columns, "STRING")))
+        is_blank = F.col(columns[0]).eqNullSafe("\r") & F.isnull(feed.time_column)
+        return records.where(~is_blank).withColumns(
             {
                 "_feed": F.lit(feed.name),
                 "_is_header": is_header,
                 "_file": F.col("_metadata.file_name"),
+                "_file_size": F.col("_metadata.file_size"),
                 "_file_time": F.col("_metadata.file_modification_time"),
                 "_split": F.col("_metadata.file_block_start"),
             }
@@ -182,6 +250,8 @@ class Landing:
         if found.unstamped:
             problem = "has rows without a readable row_no and landed_at"
             raise MissingColumnError(f"{self.folder(feed)}/{found.unstamped} {problem}")
+        if found.crlf_files:
+            records = _without_carriage_returns(records, feed)
         log.info("%s batch %d: %d rows, %d without a time", feed.name, batch_id, found.rows_read, found.rows_dropped)
         return Delivery(
             feed=feed,
@@ -200,17 +270,31 @@ def _inspection(records: DataFrame, feed: Feed) -> DataFrame:
     files = records.groupBy("_file").agg(
         F.bool_or(is_header).alias("has_header"),
         F.bool_and(is_header | is_stamped).alias("is_stamped"),
+        F.bool_or(_is_crlf_header(feed)).alias("is_crlf"),
         F.count_if(~is_header).alias("rows_read"),
         F.count(feed.event_time()).alias("rows_timed"),
     )
     return files.select(
         F.min(F.when(~F.col("has_header"), F.col("_file"))).alias("headless"),
         F.min(F.when(~F.col("is_stamped"), F.col("_file"))).alias("unstamped"),
+        F.count_if("is_crlf").alias("crlf_files"),
         total("rows_read").alias("rows_read"),
         (total("rows_read") - total("rows_timed")).alias("rows_dropped"),
     )
 
 
+def _is_crlf_header(feed: Feed) -> Column:
+    return F.col("_is_header") & F.col(feed.columns[-1]).endswith("\r")
+
+
+def _without_carriage_returns(records: DataFrame, feed: Feed) -> DataFrame:
+    """In the files whose header has one, drop the carriage return at the end of each record."""
+    name, crlf_files = feed.columns[-1], records.where(_is_crlf_header(feed)).select("_file").distinct()
+    stripped = F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit(""))
+    flagged = lookup(records, crlf_files.withColumn("_is_crlf", F.lit(True)), ["_file"])
+    return flagged.withColumn(name, F.when(F.col("_is_crlf"), stripped).otherwise(F.col(name)))
+
+
 def _with_given_stamps(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.col(name).try_cast(kind) for name, kind in ARRIVAL_COLUMNS.items()})
 
@@ -228,7 +312,7 @@ def _with_new_stamps(records: DataFrame, batch_id: int) -> DataFrame:
     offsets = splits.select(*split, (earlier_rows - F.col("first_id")).alias("_offset"))
     return lookup(records, offsets, split).withColumns(
         {
-            "row_no": F.col("_offset") + F.col("_id") + batch_id * _ROWS_PER_BATCH,
+            "row_no": F.col("_offset") + F.col("_id") + (OWN_ROW_NUMBERS + batch_id * _ROWS_PER_BATCH),
             "landed_at": F.col("_file_time").cast("timestamp_ntz"),
         }
     )
