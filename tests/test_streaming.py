@@ -1,15 +1,15 @@
 """Streams end up with the batch result, wherever batches are cut and wherever they are stopped."""
 
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.rows import bill, messy_tables, movement, notice, order
-from tests.support import assert_matches, deliver, stop_after_storing, values
+from tests.rows import bill, messy_tables, notice, order
+from tests.support import assert_matches, assert_stored, deliver, stop_after_storing, values
 from tillhouse.definitions import definition, expand
-from tillhouse.functions.numbers import as_doubles
 from tillhouse.model.silver import LINE_KEY
 from tillhouse.plans.gold import CUSTOMER_HISTORY
 from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FEED_HEALTH, STAR_TABLES
@@ -17,7 +17,8 @@ from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import LoadError
 from tillhouse.quality.star import history_violations
 from tillhouse.reports.dashboard import daily_trading, star_overview
-from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE
+from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS
+from tillhouse.sources.landing import Landing
 from tillhouse.streaming import marts
 from tillhouse.streaming.flows import first_sightings, start_cleaning, start_deduplication
 from tillhouse.streaming.health import start_health_monitor
@@ -46,7 +47,7 @@ def test_live_tables_equal_their_definitions(lake, landing, messy_dir):
     consume()
 
     for table in (*CLEAN_TABLES, DIM_CUSTOMER):
-        assert_matches(as_doubles(lake.table(table).read()), definition(table), messy_dir)
+        assert_stored(lake.table(table).read(), table, messy_dir)
     for read in (marts.daily_revenue, marts.stock_levels, marts.order_status):
         assert_matches(read(lake), definition(read.__name__), messy_dir)
 
@@ -72,13 +73,21 @@ def test_the_health_monitor_keeps_its_counts_across_a_restart(lake, landing, mes
     assert_matches(lake.table(FEED_HEALTH).read(), definition("feed_health"), messy_dir)
 
 
-def test_a_health_monitor_with_patience_closes_old_hours(lake, landing):
+def test_the_health_monitor_counts_garbled_rows_and_never_closes_an_hour(lake, landing):
     for _ in range(2):
-        for feed, row in ((ONLINE, order), (POS, bill), (WAREHOUSE, movement), (SHIPMENTS, notice)):
-            deliver(landing, feed, [row(day, landed_at=datetime(2024, 3, day)) for day in (1, 8, 9)])
-        start_health_monitor(lake, landing, patience="2 days").awaitTermination()
-    counts = lake.table(FEED_HEALTH).read().select(F.day("landed_hour"), "row_count").distinct()
-    assert values(counts) == [(1, 1), (8, 2), (9, 2)]
+        sound = [order(day, landed_at=datetime(2024, 3, day)) for day in (1, 10)]
+        file = deliver(landing, ONLINE, [*sound, order(2) | {"row_no": "two"}, order(3, landed_at="never")])
+        os.utime(file, (datetime(2024, 3, 20, 12, tzinfo=UTC).timestamp(),) * 2)
+        start_health_monitor(lake, landing).awaitTermination()
+    counts = lake.table(FEED_HEALTH).read().select(F.day("landed_hour"), "row_count", "invalid_rows")
+    assert values(counts) == [(1, 2, 0), (10, 4, 2), (20, 2, 2)]
+
+
+def test_the_health_monitor_reads_an_unstamped_zone(spark, lake, tmp_path):
+    landing = Landing(spark, tmp_path / "landing", stamped=False)
+    deliver(landing, POS, [{name: bill(0, qty=qty)[name] for name in POS.columns} for qty in ("1", "n/a")])
+    start_health_monitor(lake, landing).awaitTermination()
+    assert values(lake.table(FEED_HEALTH).read(), "feed", "row_count", "invalid_rows") == [("pos", 2, 1)]
 
 
 def test_the_platform_catches_up_after_a_stop(spark, lake, landing, messy_dir):
@@ -90,7 +99,7 @@ def test_the_platform_catches_up_after_a_stop(spark, lake, landing, messy_dir):
     Platform(lake, landing).catch_up()
 
     for table in STAR_TABLES:
-        assert_matches(as_doubles(spark.table(table)), definition(table), messy_dir)
+        assert_stored(spark.table(table), table, messy_dir)
     assert_matches(star_overview(StoredStar(lake)), definition("star_overview"), messy_dir)
     assert_matches(daily_trading(spark), definition("daily_trading"), messy_dir)
 

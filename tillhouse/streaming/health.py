@@ -19,35 +19,30 @@ from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.landing import Landing, trigger
 
 
-def hourly_health(streams: dict[Feed, DataFrame], patience: str | None = None) -> DataFrame:
+def hourly_health(streams: dict[Feed, DataFrame]) -> DataFrame:
     """Per feed and hour of landing: its rows, the invalid ones, and the longest delay from event to landing.
 
-    With `patience`, such as '2 days', a watermark closes the hours that every feed has left that far behind.
-    They leave the state, and rows that are delivered for them afterwards are not counted.
+    No hour is ever closed, so a row counts however late it is delivered. A year is 35,000 rows of state.
     """
-    arrivals = (_arrivals(rows, feed) for feed, rows in streams.items())
     return (
-        union_all(rows.withWatermark("clock", patience) if patience else rows for rows in arrivals)
-        .groupBy("feed", "landed_hour", "clock")
+        union_all(_arrivals(rows, feed) for feed, rows in streams.items())
+        .groupBy("feed", "landed_hour")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~F.col("is_valid")).alias("invalid_rows"),
             F.max("delay_days").alias("max_delay_days"),
         )
-        .drop("clock")
     )
 
 
-def start_health_monitor(
-    lake: Lake, landing: Landing, *, every_seconds: float | None = None, patience: str | None = None
-) -> StreamingQuery:
+def start_health_monitor(lake: Lake, landing: Landing, *, every_seconds: float | None = None) -> StreamingQuery:
     """Keep the lake's `FEED_HEALTH` table current. Each batch upserts the hours whose figures it changed."""
     table = lake.table(FEED_HEALTH)
 
     def store(hours: DataFrame, _batch_id: int) -> None:
         compact_crowded_days(upsert(table, hours, ["feed", "landed_hour"]))
 
-    health = hourly_health({feed: landing.stream(feed) for feed in FEEDS}, patience)
+    health = hourly_health({feed: landing.stream(feed) for feed in FEEDS})
     writer = health.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger(every_seconds))
     return writer.option("checkpointLocation", lake.checkpoint(FEED_HEALTH)).start()
 
@@ -55,11 +50,9 @@ def start_health_monitor(
 def _arrivals(delivered: DataFrame, feed: Feed) -> DataFrame:
     rules = CLEANING[feed.name]
     hour = [*(part("landed_at") for part in (F.year, F.month, F.day, F.hour)), F.lit(0), F.lit(0)]
-    return map_columns(with_raw_values(delivered, feed), rules, carry=["landed_at"]).select(
+    return map_columns(with_raw_values(delivered, feed), rules, carry=["landed_at", "is_garbled"]).select(
         F.lit(feed.name).alias("feed"),
         F.make_timestamp_ntz(*hour).alias("landed_hour"),
-        # A watermark needs a time with a zone.
-        F.make_timestamp_ltz(*hour, F.lit("UTC")).alias("clock"),
-        all_of(rules.conditions().values()).eqNullSafe(True).alias("is_valid"),
+        all_of([*rules.conditions().values(), ~F.col("is_garbled")]).eqNullSafe(True).alias("is_valid"),
         F.datediff("landed_at", rules.time_column).alias("delay_days"),
     )
