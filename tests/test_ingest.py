@@ -6,14 +6,27 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import bill, messy_tables, notice, order
-from tests.support import assert_matches, data_files, deliver, frame, stop_after_storing, values
+from tests.rows import AWKWARD_TEXTS, bill, messy_tables, notice, order
+from tests.support import (
+    assert_matches,
+    data_files,
+    deliver,
+    frame,
+    in_order,
+    stop_after_storing,
+    values,
+    write_archive,
+)
 from tillhouse.definitions import definition
+from tillhouse.operators.relational import union_all
+from tillhouse.plans.backfill import load_clean_tables
 from tillhouse.plans.branch_lines import load_lines
 from tillhouse.plans.bronze import ingest, ingest_report, raw_partition_report
-from tillhouse.plans.lake import raw_table
+from tillhouse.plans.lake import clean_table, quality_table, raw_table
 from tillhouse.plans.steps import require_success
+from tillhouse.plans.sync import run_live_flow
 from tillhouse.quality.feeds import conformance
+from tillhouse.quality.rejects import row_outcomes
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, MissingColumnError
 from tillhouse.sources.landing import Landing, UnsupportedFileError
@@ -49,11 +62,77 @@ def test_every_row_is_stored_once_across_batches_and_a_stop(spark, lake, tmp_pat
     assert [(outcome.skipped, outcome.snapshot.version) for outcome in idle] == [(True, 3)] * 4
 
 
-def test_text_survives_unchanged(lake, landing):
-    texts = [" spaces ", 'a "b", c', "line\nbreak", "line\r\nbreak", "back\\", '\\"', "#", "null", "\0", "é" * 50_000]
-    deliver(landing, ONLINE, [order(number, description=text) for number, text in enumerate(texts)])
+def test_text_survives_unchanged_in_files_with_either_line_end(lake, landing):
+    expected = []
+    for line_end in ("\n", "\r\n"):
+        rows = [order(len(line_end), description=text, delivery_date=text) for text in AWKWARD_TEXTS]
+        with deliver(landing, ONLINE, rows, line_end=line_end).open("a", newline="") as file:
+            file.write(line_end)
+        expected += [(len(line_end), text, text) for text in AWKWARD_TEXTS]
     require_success(ingest(lake, landing))
-    assert stored(lake, ONLINE, "row_no", "description") == list(enumerate(texts))
+    assert stored(lake, ONLINE, "row_no", "description", "delivery_date") == in_order(expected)
+
+    deliver(landing, ONLINE, [order(3)], line_end="\r")
+    assert "in its header" in str(ingest(lake, landing, [ONLINE])[0].error)
+
+
+@pytest.mark.parametrize("on_stored", [None, stop_after_storing])
+def test_a_file_that_grows_after_it_was_read_is_an_error(lake, landing, on_stored):
+    file = deliver(landing, ONLINE, [order(1)])
+    ingest(lake, landing, [ONLINE], on_stored=on_stored)
+    original = file.read_text()
+    file.write_text(original + original.splitlines()[1].replace("1,", "2,", 1))
+    (refused,) = ingest(lake, landing, [ONLINE])
+    assert ("have changed since" if on_stored else "bytes when it was read") in str(refused.error)
+    file.write_text(original)
+    require_success(ingest(lake, landing, [ONLINE]))
+    assert stored(lake, ONLINE, "row_no") == [(1,)]
+
+
+def test_a_batch_is_bounded_by_bytes(spark, lake, tmp_path):
+    landing, batches = Landing(spark, tmp_path / "landing", bytes_per_batch=2500), []
+    for number in range(3):
+        deliver(landing, ONLINE, [order(number, description="x" * 1000)])
+    require_success(ingest(lake, landing, [ONLINE], on_stored=lambda delivery: batches.append(delivery.rows_read)))
+    assert batches == [2, 1]
+
+
+def test_an_unstamped_correction_beats_a_backfilled_row(spark, lake, tmp_path):
+    archive = write_archive(tmp_path / "archive", {ONLINE.archive_table: [order(2**50, unit_price="9.99")]})
+    load_clean_tables(lake, Archive(spark, archive), [ONLINE])
+    landing = Landing(spark, tmp_path / "landing", stamped=False)
+    deliver(landing, ONLINE, unstamped_orders(["100"]))
+    run_live_flow(lake, landing, [ONLINE])
+    assert values(lake.table(clean_table(ONLINE)).read(), "unit_price") == [(1.5,)]
+
+
+def test_every_delivered_row_is_clean_or_in_quarantine_once_across_a_stop(lake, landing, messy_dir):
+    def run(**options):
+        layers = run_live_flow(lake, landing, quarantine=True, **options)
+        return [outcome for outcomes in layers.values() for outcome in outcomes]
+
+    def all_feeds(subject, feeds=FEEDS):
+        return union_all(lake.table(quality_table(feed, subject)).read() for feed in feeds)
+
+    tables = messy_tables()
+    for feed in FEEDS:
+        deliver(landing, feed, tables[feed.archive_table][::2])
+    require_success(run())
+    first = values(all_feeds("quarantine"), "feed", "row_no")
+    for feed in FEEDS:
+        deliver(landing, feed, tables[feed.archive_table][1::2])
+    assert all(outcome.error for outcome in run(on_stored=stop_after_storing))
+    require_success(run())
+
+    delivered = {(feed.name, row["row_no"]) for feed in FEEDS for row in tables[feed.archive_table]}
+    assert values(row_outcomes(lake), "feed", "row_no") == sorted(delivered)
+    assert values(all_feeds("quarantine").where("quarantined_run = 1"), "feed", "row_no") == first
+    reasons = all_feeds("quarantine").select("feed", "row_no", "copies", "reason", "kept_row_no")
+    assert_matches(reasons, definition("dq_rejected_rows"), messy_dir)
+    assert_matches(all_feeds("conformance"), definition("dq_conformance_report"), messy_dir)
+    assert_matches(all_feeds("faults", FEEDS[:3]), definition("dq_fault_rates"), messy_dir)
+    files = data_files(lake.root)
+    assert all(outcome.skipped for outcome in run()) and data_files(lake.root) == files
 
 
 def test_fields_beyond_the_approved_ones_are_never_stored(lake, landing):

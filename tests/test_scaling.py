@@ -1,15 +1,25 @@
 """Plans have the shapes that a large cluster needs, and a hot key is spread over many tasks."""
 
+import inspect
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import EXACT_REPORTS
+from tillhouse.model.facts import sales_fact
+from tillhouse.model.silver import ONLINE_CLEANING
+from tillhouse.operators import pairs
 from tillhouse.operators.history import versions
 from tillhouse.operators.relational import lookup
 from tillhouse.operators.timeline import with_neighbours, with_position
+from tillhouse.plans.star import StoredStar
+from tillhouse.quality.rejects import rejected_rows
 from tillhouse.reports import baskets, fulfilment, kpis
+from tillhouse.sources.archive import Archive
+from tillhouse.sources.feeds import ONLINE, SHIPMENTS
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.table import Table
 
 ROWS = 60_000
@@ -46,7 +56,8 @@ def largest_share(rows, column: str) -> float:
 
 @pytest.mark.parametrize("report", [report for report in EXACT_REPORTS if report.__module__ != baskets.__name__])
 def test_reports_use_no_cross_join_and_no_python(spark, sample_lake, plan_of, report):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(report(spark, sample_lake.root)))
+    plan = plan_of(inspect.unwrap(report)(spark, sample_lake.root))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
 
 
 def test_an_archive_report_reads_only_its_columns_and_drops_repeats_before_the_shuffle(spark, sample_dir, plan_of):
@@ -66,6 +77,28 @@ def test_orders_are_summed_before_they_meet_their_shipments(spark, sample_lake,
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_the_sales_fact_reads_the_sales_once_and_sorts_no_customer(sample_lake, configured, plan_of):
+    configured(AS_IF_HUGE)
+    star = StoredStar(sample_lake)
+    plan = plan_of(sales_fact(star.sales(), star.clean(SHIPMENTS), star.customers()))
+    assert len(re.findall(r"FileScan parquet \[[^]]*order_timestamp", plan)) == 2
+    assert plan.count("Exchange hashpartitioning") <= 6
+    assert "Window" not in plan
+
+
+def test_only_rejected_rows_are_sorted_and_shuffled_with_their_text(spark, sample_dir, plan_of):
+    plan = plan_of(rejected_rows(Archive(spark, sample_dir).feed(ONLINE), ONLINE_CLEANING))
+    assert not re.search("Exchange hashpartitioning|Sort", plan.partition("BroadcastHashJoin")[2] or plan)
+
+
+def test_a_report_leaves_only_its_result_in_the_shared_folder(spark, messy_dir):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    groups = baskets.product_affinity_groups(spark, messy_dir)
+    (result,) = set(shared.iterdir()) - before
+    assert all(result.name in file for file in groups.inputFiles())
+
+
 def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, configured, plan_of):
     configured(AS_IF_HUGE)
     rows = spark.range(0, ROWS, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
@@ -104,3 +137,22 @@ def test_a_basket_of_every_product_is_never_paired_up(spark):
     sales = huge.union(small).select("invoice_id", F.col("id").cast("string").alias("product_id"))
     rules = baskets.association_rules(sales).groupBy("baskets", "confidence").count()
     assert [tuple(row) for row in rules.collect()] == [(5, 1.0, products)]
+
+
+@pytest.mark.parametrize("small_invoices", [0, 4])
+def test_the_top_pairs_are_found_without_pairing_up_a_basket_of_every_product(spark, monkeypatch, small_invoices):
+    """All products tie, and so do all the leading pairs."""
+    products, pairs_across, formed = 40_000, pairs._pairs_across, []
+
+    def counting(left, right, block):
+        formed.append(left.count() * right.count())
+        assert sum(formed) <= 2 * products
+        return pairs_across(left, right, block)
+
+    monkeypatch.setattr(pairs, "_pairs_across", counting)
+    huge = spark.range(products).select(F.lit("huge").alias("invoice_id"), F.col("id").alias("product_id"))
+    small = spark.range(small_invoices * products).select(F.floor(F.col("id") / 2).cast("string"), F.col("id") % products)
+    names = huge.select("product_id", F.format_string("%05d", "product_id").alias("product_description"))
+    best = sorted(baskets.top_product_pairs(huge.union(small), names).collect())
+    expected = [(2 * n, 2 * n + 1, 5) if small_invoices else (0, n + 1, 1) for n in range(5)]
+    assert [(int(row.item_a), int(row.item_b), row.frequency) for row in best] == expected
