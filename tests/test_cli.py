@@ -9,7 +9,7 @@ import pytest
 from tests.rows import bill, order
 from tests.support import deliver, write_archive
 from tillhouse import cli
-from tillhouse.plans.lake import DASHBOARD
+from tillhouse.plans.lake import DASHBOARD, FACT_SALES
 from tillhouse.sources.feeds import ONLINE, POS
 
 
@@ -57,11 +57,15 @@ def test_loading_reporting_and_maintenance(run, lake, landing, tmp_path):
     assert run("expired", "silver_pos", "--keep", 1) == ""
 
 
-def test_working_from_an_archive(run, tmp_path):
+def test_working_from_an_archive(run, lake, tmp_path):
     rows = [order(day, invoice_no=f"day-{day}", landed_at=datetime(2024, 3, day)) for day in (1, 2, 3, 4)]
     archive = write_archive(tmp_path / "archive", {ONLINE.archive_table: [*rows, order(9, unit_price=" free ")]})
     assert "gold_fact_sales done" in run("backfill", "--archive", archive, "--since=2024-03-02", "--until=2024-03-04")
     assert "day-2 day-3" in run("sql", "SELECT min(invoice_id), max(invoice_id) FROM gold_fact_sales")
     assert "kpi_revenue_trend_month 2024-03 NULL 6.0" in run("dashboard")
+    assert "gold_fact_sales done" in run("restate", "online")
+    assert "2024 3 Online 6.00 0.00 0.00 0.00 6.00 0.00 6.00" in run("reconcile")
+    lake.table(FACT_SALES).append(lake.table(FACT_SALES).read())
+    run("reconcile", code=1)
     assert "online bad_price 1" in run("quarantine", "--archive", archive)
     assert '"unit_price":" free "' in run("sql", "SELECT raw_values FROM quality_quarantine")

@@ -4,13 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches
+from tests.support import assert_matches, assert_stored
 from tillhouse.catalog import ARCHIVE_REPORTS, ESTIMATES, EXACT_REPORTS
 from tillhouse.definitions import definition
-from tillhouse.functions.numbers import as_doubles
-from tillhouse.plans import backfill, branch_lines, legacy, maintenance, staged_loads
+from tillhouse.plans import backfill, branch_lines, legacy, maintenance, restatement, staged_loads
 from tillhouse.plans.lake import CLEAN_TABLES, STAR_TABLES
-from tillhouse.quality import lineage, rejects
+from tillhouse.quality import lineage, reconciliation, rejects
 from tillhouse.reports import dashboard
 
 LOADS = (
@@ -30,18 +29,25 @@ LOADS = (
     staged_loads.gold_dim_customer_incremental,
     staged_loads.dim_product_incremental,
     staged_loads.fact_sales_incremental,
+    staged_loads.fact_shipments_incremental,
+    staged_loads.fact_inventory_incremental,
     staged_loads.gold_layer_run,
     staged_loads.silver_version_diff,
     maintenance.scan_partition_range,
     maintenance.replay_from_bronze,
     branch_lines.csv_scan_allow_list,
     branch_lines.schema_evolve,
+    branch_lines.silver_schema_evolve,
+    restatement.restate_star_schema,
+    reconciliation.revenue_reconciliation,
     legacy.scd_merge_conditional,
     rejects.dq_rejected_rows,
     lineage.lineage_counts,
     dashboard.dashboard_refresh,
 )
 WITHOUT_ROWS = (
+    branch_lines.silver_schema_evolve,
+    reconciliation.revenue_reconciliation,
     backfill.silver_pos,
     backfill.gold_dim_customer,
     legacy.scd_merge_conditional,
@@ -78,7 +84,7 @@ def test_job_gives_the_rows_of_its_definition(comparisons, job, source):
 
 @pytest.mark.parametrize("table", [*CLEAN_TABLES, *STAR_TABLES])
 def test_stored_table_of_realistic_trade(sample_lake, sample_dir, table):
-    assert_matches(as_doubles(sample_lake.table(table).read()), definition(table), sample_dir)
+    assert_stored(sample_lake.table(table).read(), table, sample_dir)
 
 
 @pytest.mark.parametrize("estimate", ESTIMATES)

@@ -30,6 +30,7 @@ EXACT_REPORTS = (
     customers.customer_lifetime_value,
     customers.returning_customers_by_home,
     customers.revenue_by_country_then_and_now,
+    customers.customer_cohort_retention,
     fulfilment.pending_shipments,
     fulfilment.cancellation_matching,
     fulfilment.delivery_promise_by_country,

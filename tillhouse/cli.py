@@ -11,23 +11,27 @@ from pyspark.sql import DataFrame
 from tillhouse.catalog import REPORTS
 from tillhouse.model.silver import CLEANING
 from tillhouse.operators.compaction import compact
-from tillhouse.plans.backfill import load_star
+from tillhouse.plans.backfill import load_all_layers
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import TABLES, Lake
 from tillhouse.plans.maintenance import commit_history, expired_folders
+from tillhouse.plans.restatement import restate
 from tillhouse.plans.silver import replay_period
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import Outcome
 from tillhouse.plans.sync import run_live_flow, sync
 from tillhouse.quality.lineage import publish_row_counts
+from tillhouse.quality.reconciliation import revenue_trail, unbalanced
 from tillhouse.quality.rejects import quarantine
 from tillhouse.quality.star import star_faults
 from tillhouse.reports.dashboard import refresh_dashboard
 from tillhouse.session import build_session
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, SALES_FEEDS
+from tillhouse.sources.growing import GrowingFiles
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.table import KEY_BUCKETS
 from tillhouse.streaming.health import start_health_monitor
 from tillhouse.streaming.marts import MARTS
 from tillhouse.streaming.platform import CHUNK_SECONDS, LIVE_SECONDS, Platform
@@ -37,22 +41,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return options.run(Lake(build_session(options.master), options.path), options) or 0
+    lake = Lake(build_session(options.master), options.path, key_buckets=options.key_buckets)
+    return options.run(lake, options) or 0
 
 
 def _sync(lake: Lake, options: Namespace) -> int:
     """take what has landed through to the star schema, layer by layer"""
-    return _print_outcomes(*sync(lake, _landing(lake, options), strict=options.strict).values())
+    return _print_outcomes(*sync(lake, _source(lake, options), **_cleaning_options(options)).values())
 
 
 def _ingest(lake: Lake, options: Namespace) -> int:
     """take what has landed to the raw tables"""
-    return _print_outcomes(ingest(lake, _landing(lake, options), strict=options.strict))
+    return _print_outcomes(ingest(lake, _source(lake, options), strict=options.strict))
 
 
 def _clean(lake: Lake, options: Namespace) -> int:
     """take what has landed to the raw and the clean tables"""
-    return _print_outcomes(*run_live_flow(lake, _landing(lake, options), strict=options.strict).values())
+    return _print_outcomes(*run_live_flow(lake, _source(lake, options), **_cleaning_options(options)).values())
 
 
 def _refresh(lake: Lake, _options: Namespace) -> int:
@@ -78,9 +83,9 @@ def _monitor(lake: Lake, options: Namespace) -> None:
 
 
 def _backfill(lake: Lake, options: Namespace) -> int:
-    """merge a feed archive into the clean tables and refresh the star schema"""
+    """merge a feed archive into the raw and the clean tables, and refresh the star schema"""
     archive = Archive(lake.spark, options.archive, since=options.since, until=options.until)
-    return _print_outcomes(load_star(lake, archive))
+    return _print_outcomes(load_all_layers(lake, archive))
 
 
 def _report(lake: Lake, options: Namespace) -> None:
@@ -134,6 +139,18 @@ def _replay(lake: Lake, options: Namespace) -> None:
     _emit(commit_history(replay_period(lake, CLEANING[options.feed], options.first, options.last), commits=1), options)
 
 
+def _restate(lake: Lake, options: Namespace) -> int:
+    """clean whole raw tables again under the present rules, and rebuild the star schema"""
+    return _print_outcomes(restate(lake, [CLEANING[feed] for feed in options.feeds]))
+
+
+def _reconcile(lake: Lake, options: Namespace) -> int:
+    """follow each month's revenue through the layers, and fail if one does not balance"""
+    trail = revenue_trail(lake)
+    _emit(trail.orderBy("year", "month", "source_channel"), options)
+    return int(not unbalanced(trail).isEmpty())
+
+
 def _expired(lake: Lake, options: Namespace) -> None:
     """list the folders of a table that may be deleted"""
     for path in expired_folders(lake, options.table, options.keep):
@@ -144,6 +161,14 @@ def _landing(lake: Lake, options: Namespace) -> Landing:
     return Landing(lake.spark, options.landing, stamped=not options.unstamped, multi_line=not options.single_line)
 
 
+def _source(lake: Lake, options: Namespace) -> Landing | GrowingFiles:
+    return GrowingFiles(lake.spark, options.landing) if options.growing else _landing(lake, options)
+
+
+def _cleaning_options(options: Namespace) -> dict[str, bool]:
+    return {"strict": options.strict, "pass_through": options.pass_through, "quarantine": options.quarantine}
+
+
 def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.format(options.format).save(options.output)
@@ -162,6 +187,7 @@ def _print_outcomes(*layers: Sequence[Outcome]) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail lakehouse on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default spark-submit decides")
+    parser.add_argument("--key-buckets", type=int, default=KEY_BUCKETS, help="buckets of new dimensions and indexes")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -183,8 +209,15 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="write all rows to this new folder instead of printing")
     output.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format of --output")
 
-    for load in (_sync, _ingest, _clean):
-        command(load, loading)
+    on_demand = argparse.ArgumentParser(add_help=False, parents=[loading])
+    on_demand.add_argument("--growing", action="store_true", help="each feed is one file, <feed>.csv, that grows")
+    cleaning = argparse.ArgumentParser(add_help=False, parents=[on_demand])
+    cleaning.add_argument("--pass-through", action="store_true", help="also store the columns that no rule reads")
+    cleaning.add_argument("--quarantine", action="store_true", help="keep rejected rows and count each feed's faults")
+
+    command(_sync, cleaning)
+    command(_ingest, on_demand)
+    command(_clean, cleaning)
     command(_refresh)
     stream, monitor = command(_stream, loading), command(_monitor, landing)
     for running in (stream, monitor):
@@ -202,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_lineage, landing, output)
     command(_quarantine, archive, output)
     command(_check)
+    command(_reconcile, output)
 
     history, compaction, expiry = command(_history, output), command(_compact, output), command(_expired)
     for about_a_table in (history, compaction, expiry):
@@ -212,4 +246,5 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("feed", choices=[feed.name for feed in SALES_FEEDS])
     replay.add_argument("first", type=date.fromisoformat)
     replay.add_argument("last", type=date.fromisoformat)
+    command(_restate).add_argument("feeds", nargs="+", choices=CLEANING)
     return parser

@@ -1,15 +1,15 @@
 """Customers as people rather than address versions: their value, their loyalty and where they live."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_match
 from tillhouse.functions.keys import UNKNOWN
-from tillhouse.functions.numbers import as_doubles, total
+from tillhouse.functions.numbers import as_doubles, ratio, total
 from tillhouse.model.dimensions import OBSERVED_COLUMNS
 from tillhouse.operators.relational import lookup
 from tillhouse.plans.star import open_star
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import keeping_only_result, materialize
 
 
 def purchase_totals(sales: DataFrame) -> DataFrame:
@@ -66,21 +66,65 @@ def countries_then_and_now(version_sales: DataFrame) -> DataFrame:
     return as_doubles(roles.groupBy("country").agg(*figures))
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For the customers won in each month and each month since: how many ordered, and what they had spent by then.
+
+    All lines of an order belong to the month of its first, so a later cancellation is no sign of life.
+    """
+    orders = sales.where(F.col("customer_id") != UNKNOWN).groupBy("customer_id", "invoice_id")
+    first_month = F.min(F.make_date("year", "month", F.lit(1)))
+    orders = orders.agg(first_month.alias("month"), total("total_amount").alias("spent"))
+    monthly = orders.groupBy("customer_id", "month").agg(F.sum("spent").alias("spent"))
+    # From here on, a customer has one row per month at most, and so has a cohort.
+    activity = materialize(
+        monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_customers"), F.sum("spent").alias("spent"))
+    )
+    months = F.sequence("cohort_month", "last_month", F.expr("INTERVAL 1 MONTH"))
+    calendar = (
+        activity.where("month = cohort_month")
+        .withColumn("last_month", activity.select(F.max("month")).scalar())
+        .select("cohort_month", F.col("active_customers").alias("cohort_customers"), F.posexplode(months))
+        .withColumnsRenamed({"pos": "months_since", "col": "month"})
+    )
+    spent_so_far = F.sum("spent").over(Window.partitionBy("cohort_month").orderBy("month"))
+    figures = calendar.join(activity, ["cohort_month", "month"], "left").fillna(0)
+    return figures.select(
+        "cohort_month",
+        "months_since",
+        "cohort_customers",
+        "active_customers",
+        ratio(F.col("active_customers"), F.col("cohort_customers")).alias("retention"),
+        F.col("spent").cast("double").alias("revenue"),
+        ratio(spent_so_far, F.col("cohort_customers")).alias("value_per_customer"),
+    )
+
+
 def _profiles(spark: SparkSession, path: str) -> DataFrame:
     star = open_star(spark, path).keeping(*OBSERVED_COLUMNS, "invoice_id", "product_id", "total_amount")
     return customer_profiles(star.lines(), star.homes())
 
 
+@keeping_only_result
 def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
     """One profile per customer: orders, revenue, first and last purchase, and present home."""
     return as_doubles(_profiles(spark, path))
 
 
+@keeping_only_result
 def returning_customers_by_home(spark: SparkSession, path: str) -> DataFrame:
     """How many returning customers there are, and where they live today."""
     return loyalty_by_home(_profiles(spark, path))
 
 
+@keeping_only_result
 def revenue_by_country_then_and_now(spark: SparkSession, path: str) -> DataFrame:
     """Revenue by where customers lived when they bought, next to revenue by where they live today."""
     return countries_then_and_now(open_star(spark, path).version_sales())
+
+
+@keeping_only_result
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """How many of the customers won in each month order in each later month, and what they have spent by then."""
+    return cohort_retention(open_star(spark, path).lines())
