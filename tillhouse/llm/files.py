@@ -1,16 +1,15 @@
-"""Files that tasks write and read themselves, on any file system that Arrow knows: local, HDFS, S3 or GCS."""
+"""Output files that tasks write themselves."""
 
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import Directory
+from tillhouse.sources.task_files import resolve
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
@@ -22,15 +21,10 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return directory.address
 
 
-def open_file(address: str) -> pa.NativeFile:
-    system, path = _resolve(address)
-    return system.open_input_file(path)
-
-
 @contextmanager
 def published(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task which is run again leaves no second copy."""
-    system, path = _resolve(address)
+    system, path = resolve(address)
     draft = f"{os.path.dirname(path)}/.draft-{uuid4().hex}"
     try:
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -39,10 +33,3 @@ def published(address: str) -> Iterator[pa.NativeFile]:
     finally:
         if system.get_file_info(draft).is_file:
             system.delete_file(draft)
-
-
-def _resolve(address: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop prints addresses without escapes, and Arrow expects them."""
-    if urlsplit(address).scheme == "s3a":
-        address = "s3" + address.removeprefix("s3a")
-    return fs.FileSystem.from_uri(quote(address, safe="/:@"))

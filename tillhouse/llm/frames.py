@@ -40,6 +40,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def commonest(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """At most `limit` rows with the greatest `count`, found without a global sort. Rows that tie stay or go together."""
+    # Counts that add up to n have at most the root of 2n different values.
+    histogram = rows.groupBy(F.col(count).alias("value")).agg(F.count("*").alias("rows"))
+    ranked = histogram.withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("value"))))
+    too_rare = ranked.where(F.col("rows") > limit).agg(F.max("value")).first()[0]
+    return rows if too_rare is None else rows.where(F.col(count) > too_rare)
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a work column that `rows` does not have."""
     taken = {name.lower() for name in rows.columns}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, list_array, places_in, run_bounds
-from tillhouse.llm.frames import stored, texts_of
+from tillhouse.llm.frames import commonest, stored, texts_of
 from tillhouse.llm.words import Words, hash_values, slices
 
 # The id, and the hash, of the token that ends a text. It also stands for what comes before the first word.
@@ -35,10 +35,11 @@ class Lexicon:
 
     @classmethod
     def of(cls, token_counts: DataFrame, size: int) -> "Lexicon":
-        commonest = token_counts.orderBy(F.col("hash") != BOUNDARY, F.desc("count"), "hash").limit(size).toArrow()
-        hashes, counts = (commonest[name].to_numpy() for name in ("hash", "count"))
-        if not len(hashes):
-            hashes, counts = np.array([BOUNDARY]), np.array([0])
+        is_boundary = F.col("hash") == BOUNDARY
+        words = commonest(token_counts.where(~is_boundary), "count", size).toArrow()
+        words = words.sort_by([("count", "descending"), ("hash", "ascending")])
+        texts = token_counts.where(is_boundary).agg(F.sum("count")).first()[0] or 0
+        hashes, counts = np.append(BOUNDARY, words["hash"]), np.append(texts, words["count"])
         ids = np.argsort(hashes)
         return cls(hashes[ids], ids, counts)
 

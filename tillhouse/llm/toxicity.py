@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import bounds_of, combine, index_in, list_array, places_in, run_bounds
-from tillhouse.llm.frames import stored, texts_of
+from tillhouse.llm.frames import commonest, stored, texts_of
 from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, joined_bytes, slices
 from tillhouse.sources.scratch import scratch_scope
 
@@ -116,7 +116,7 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     """Of the commonest n-grams of toxic texts, those that tell the classes apart best, and their log-count ratios."""
     in_toxic = examples.where("toxic").mapInArrow(_count_all, "gram long, texts long").groupBy("gram")
     in_toxic = in_toxic.agg(F.sum("texts").alias("texts")).where("texts > 1")
-    candidates = in_toxic.orderBy(F.desc("texts"), "gram").limit(_CANDIDATES).toArrow()
+    candidates = commonest(stored(in_toxic), "texts", _CANDIDATES).toArrow().sort_by("gram")
     grams, toxic = candidates["gram"].to_numpy(), candidates["texts"].to_numpy()
     in_clean = examples.where("NOT toxic").mapInArrow(partial(_count_known, grams), "gram long, texts long")
     in_clean = in_clean.groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow()
