@@ -6,7 +6,7 @@ from random import Random
 from tillhouse.sources.feeds import FEEDS, ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed
 
 # What a CSV reader is tempted to change.
-AWKWARD_TEXTS = [" spaces ", 'a "b", c', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', "#", "null", "\0", "é" * 50_000, None]
+AWKWARD_TEXTS = [" spaces ", 'a "b", c', "a\nb", "a\r\nb", "a\rb", "a\\", '\\"', "#", "null", "\0", "é" * 50_000, None]
 
 
 def _row(feed: Feed, row_no: int, fields: dict) -> dict:

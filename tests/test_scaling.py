@@ -151,7 +151,8 @@ def test_the_top_pairs_are_found_without_pairing_up_a_basket_of_every_product(sp
 
     monkeypatch.setattr(pairs, "_pairs_across", counting)
     huge = spark.range(products).select(F.lit("huge").alias("invoice_id"), F.col("id").alias("product_id"))
-    small = spark.range(small_invoices * products).select(F.floor(F.col("id") / 2).cast("string"), F.col("id") % products)
+    lines = spark.range(small_invoices * products)
+    small = lines.select(F.floor(F.col("id") / 2).cast("string"), F.col("id") % products)
     names = huge.select("product_id", F.format_string("%05d", "product_id").alias("product_description"))
     best = sorted(baskets.top_product_pairs(huge.union(small), names).collect())
     expected = [(2 * n, 2 * n + 1, 5) if small_invoices else (0, n + 1, 1) for n in range(5)]

@@ -140,7 +140,8 @@ def silver_schema_evolve(spark: SparkSession, archive_dir: str, approved_on: dat
     """Clean branch bills with the columns that no rule reads passed through, the coupon code from `approved_on`."""
     lake, loads = Lake(spark, indexed=False), Archive(spark, archive_dir).split([approved_on])
     for part, feed in zip(loads, [POS, POS.approving("coupon_code")], strict=True):
-        bills = approved_fields(part.table(_LINES).withColumnRenamed("line_id", "row_no"), feed, ["row_no", "landed_at"])
+        lines = part.table(_LINES).withColumnRenamed("line_id", "row_no")
+        bills = approved_fields(lines, feed, ["row_no", "landed_at"])
         raw = lake.table(raw_table(feed)).append(to_raw(bills, feed))
         clean = refresh_clean_table(lake, POS_CLEANING, pass_through=True).snapshot.read()
     # A load without any valid row does not widen the clean table.

@@ -42,7 +42,8 @@ def with_upper_case_places(rules: Cleaning) -> Cleaning:
     def place(text: Column) -> Column:
         return F.when(canonical(text) == UNKNOWN.upper(), UNKNOWN).otherwise(canonical(text))
 
-    return rules.corrected(**{name: From(rules.mapping[name].column, place) for name in ADDRESS if name in rules.mapping})
+    places = {name: From(source.column, place) for name, source in rules.mapping.items() if name in ADDRESS}
+    return rules.corrected(**places)
 
 
 def sales_by_place(star: StoredStar) -> DataFrame:
