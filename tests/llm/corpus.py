@@ -25,7 +25,7 @@ _SCHEMAS = {
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
 }
 # Names that the operators give to columns of their own.
-_WORK_NAMES = "place key copy copies slot owner size count hash bucket node spans digest payload toxic kept name".split()
+_WORK_NAMES = "place key copy copies slot owner size count hash bucket node spans digest payload toxic kept".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

@@ -26,7 +26,8 @@ def test_overlapping_windows_are_merged_and_mapped_to_the_original(spark, automa
     options = {"fields": ["question", "answer"], "window": 4, "automaton_bytes": automaton_bytes}
     found = find_contamination(roughened(documents(spark, [*texts, *ODD_TEXTS])), benchmark, **options)
     rows = sorted(found.collect())
-    assert [(row.n_words, row.n_hit, row.item_ids) for row in rows[:3]] == [(12, 9, ["10", "9"]), (9, 0, []), (2, 2, [])]
+    hits = [(row.n_words, row.n_hit, row.item_ids) for row in rows[:3]]
+    assert hits == [(12, 9, ["10", "9"]), (9, 0, []), (2, 2, [])]
     quoted = [texts[0][span.first_char : span.end_char] for span in rows[0].spans]
     assert quoted == ["river FLOWS\nthrough -- the old town; or", "the Élan"]
     assert [(row.n_words, row.contaminated) for row in rows[3:]] == [(n, False) for n in (0, 0, 0, 1, 1, 3, 3, 1)]

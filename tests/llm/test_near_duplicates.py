@@ -10,10 +10,13 @@ from tests.support import values
 from tillhouse.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_classes
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text, lower=True)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))}
+
+
 def brute_force(texts: list, width: int, similarity: Fraction) -> list[tuple]:
-    split = [words_of(text, lower=True) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + bool(words))} for words in split]
-    classes = list(range(len(texts)))
+    sets, classes = [shingles(text, width) for text in texts], list(range(len(texts)))
     for a, b in combinations(classes, 2):
         if classes[a] != classes[b] and sets[a] and len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
             low, high = sorted((classes[a], classes[b]))

@@ -13,7 +13,7 @@ from tests.support import frame, values
 from tillhouse.llm.warc import read_archives, resolve_revisits, write_archives
 
 LAYOUT = "page_id long, url string, html string"
-HTML = [None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "<b>\0" * 300_000, "<p>hot</p>", "<p>hot</p>"]
+HTML = [None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", "<b>\0" * 300_000, *["<p>hot</p>"] * 2]
 URLS = [None, "", "https://example.org/a b?é", "https://example.org/\r\nWARC-Type: forged"]
 PAGES = [(50 - number, URLS[number % 4], HTML[number % 7]) for number in range(60)]
 

@@ -40,8 +40,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def hashed(side: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the corpus. It is never broadcast, and neither side is sorted."""
+    return side.hint("shuffle_hash")
+
+
 def commonest(rows: DataFrame, count: str, limit: int) -> DataFrame:
-    """At most `limit` rows with the greatest `count`, found without a global sort. Rows that tie stay or go together."""
+    """At most `limit` rows with the greatest `count`, found without a global sort. Ties stay or go together."""
     # Counts that add up to n have at most the root of 2n different values.
     histogram = rows.groupBy(F.col(count).alias("value")).agg(F.count("*").alias("rows"))
     ranked = histogram.withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("value"))))

@@ -307,7 +307,8 @@ def _answer(table: _Table, lower: _Table | None, batches: Batches) -> Iterator[p
         rows = table.read(bucket)
         for doc_id, *gram in lots:
             counts, totals, backoffs = table.look_up(rows, gram)
-            units = np.rint(np.log10(np.where(counts, _discounted(counts, table.discounts) / totals, backoffs)) / _LOG_UNIT)
+            factors = np.where(counts, _discounted(counts, table.discounts) / totals, backoffs)
+            units = np.rint(np.log10(factors) / _LOG_UNIT)
             firsts = run_bounds(doc_id)[:-1]
             owners, sums = doc_id[firsts], np.add.reduceat(units.astype(np.int64), firsts)
             terms = table.buckets.parcels(table.buckets.of(combine(owners, owners)), [owners, sums])

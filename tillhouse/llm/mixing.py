@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import one_row_per_id, stored, unused_name
+from tillhouse.llm.frames import hashed, one_row_per_id, stored, unused_name
 from tillhouse.llm.words import WORD_PATTERN
 from tillhouse.sources.scratch import keeping_only_result
 
@@ -67,7 +67,7 @@ def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     """Each document with all its columns, as many times as `plan_mix` takes it."""
     key, copies, copy = (unused_name(documents, name) for name in ("key", "copies", "copy"))
     plan = plan_mix(documents, weights, **options).where("copies > 0").select("doc_id", "copies").toDF(key, copies)
-    planned = one_row_per_id(documents).join(plan, F.col("doc_id") == F.col(key))
+    planned = one_row_per_id(documents).join(hashed(plan), F.col("doc_id") == F.col(key))
     return planned.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, copy)
 
 
