@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import bounds_of, list_array, run_bounds, sorted_distinct
-from tillhouse.llm.frames import one_row_per_id, stored, texts_of
+from tillhouse.llm.frames import hashed, one_row_per_id, stored, texts_of
 from tillhouse.llm.words import Words, slices, window_hashes
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.relational import lookup
 from tillhouse.sources.scratch import keeping_only_result
 
 # What a document adds to a tile besides its shingles. This bounds a tile's rows too.
@@ -66,7 +67,8 @@ class Forest:
             choices = (F.pmod(F.hash("node", F.lit(branch), F.lit(turn)), self.tokens) for turn in range(self.step))
             return [F.get("tokens", choice) for choice in choices]
 
-        return F.explode(F.array(*(F.xxhash64("node", F.lit(branch), *path(branch)) for branch in range(self.branches))))
+        children = (F.xxhash64("node", F.lit(branch), *path(branch)) for branch in range(self.branches))
+        return F.explode(F.array(*children))
 
 
 @keeping_only_result
@@ -91,14 +93,15 @@ def near_duplicate_classes(
     forest, texts = Forest.reaching(similarity, recall), texts_of(documents)
     sketch = partial(_sketch, shingle_words, forest.tokens, seed)
     sketches = stored(texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, tokens array<int>"))
-    originals = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original")))
-    distinct = sketches.drop("digest").join(originals, F.col("doc_id") == F.col("original"), "left_semi")
+    by_set = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "tokens")
+    originals = stored(by_set.agg(F.min("doc_id").alias("doc_id")))
 
-    groups = _groups(_leaves(stored(distinct), forest, leaf_rows), tile_weight)
+    groups = _groups(_leaves(originals, forest, leaf_rows), tile_weight)
     compare = partial(_compare, shingle_words, Fraction(str(similarity)))
     components = connected_components(_links(groups, texts, compare, tile_weight))
-    classes = sketches.join(originals, "digest", "left").join(components, F.col("original") == F.col("node"), "left")
-    component_id = F.coalesce("component", "original", "doc_id")
+    classes = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
+    classes = lookup(sketches, classes, ["digest"])
+    component_id = F.coalesce("component", "node", "doc_id")
     is_kept = F.col("doc_id") == component_id
     return classes.select("doc_id", "n_shingles", component_id.alias("component_id"), is_kept.alias("kept"))
 
@@ -107,7 +110,7 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The document with the least id of each of the `near_duplicate_classes`, with all its columns."""
     copies = stored(near_duplicate_classes(documents, **options).where("NOT kept").select("doc_id"))
     documents = one_row_per_id(documents)
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return documents.join(hashed(copies), documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _leaves(sketches: DataFrame, forest: Forest, leaf_rows: int) -> DataFrame:
@@ -122,11 +125,14 @@ def _leaves(sketches: DataFrame, forest: Forest, leaf_rows: int) -> DataFrame:
     levels = []
     while True:
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = members.join(sizes, "node").withColumn("is_leaf", (F.col("size") <= leaf_rows) | is_crowd)
+        sized = lookup(members, hashed(sizes), ["node"], "inner")
+        sized = sized.withColumn("is_leaf", (F.col("size") <= leaf_rows) | is_crowd)
         levels.append(stored(sized.drop("parent_size")))
         branching = levels[-1].where("NOT is_leaf")
         if branching.isEmpty():
             return reduce(DataFrame.union, levels).where("is_leaf")
+        going_on = hashed(branching.select("doc_id").distinct())
+        sketches = stored(sketches.select("doc_id", "tokens").join(going_on, "doc_id", "left_semi"))
         members = branching.join(sketches, "doc_id").select(
             "doc_id", "weight", forest.child_nodes().alias("node"), F.col("size").alias("parent_size")
         )
@@ -140,8 +146,8 @@ def _groups(leaves: DataFrame, tile_weight: int) -> DataFrame:
     centrality = leaves.groupBy("doc_id").agg(F.sum("size").alias("company"))
     most_central = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
     anchors = leaves.join(centrality, "doc_id").groupBy("node").agg(most_central.alias("anchor"))
-    members = stored(leaves.join(anchors, "node").select("anchor", "doc_id", "weight").distinct())
-    return stored(members.join(_parts(members, tile_weight, "parts"), "anchor"))
+    members = stored(lookup(leaves, anchors, ["node"]).select("anchor", "doc_id", "weight").distinct())
+    return stored(lookup(members, _parts(members, tile_weight, "parts"), ["anchor"]))
 
 
 def _parts(members: DataFrame, tile_weight: int, name: str) -> DataFrame:
@@ -156,7 +162,7 @@ def _links(groups: DataFrame, texts: DataFrame, compare: partial, tile_weight: i
     """
 
     def compared(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.join(texts, "doc_id").groupBy(*(name for name in tiles.columns if name != "doc_id"))
+        tiles = texts.join(hashed(tiles), "doc_id").groupBy(*(name for name in tiles.columns if name != "doc_id"))
         return stored(tiles.applyInArrow(lambda tile: compare(tile), "a long, b long"))
 
     def own(parts: str) -> Column:
@@ -170,7 +176,7 @@ def _links(groups: DataFrame, texts: DataFrame, compare: partial, tile_weight: i
             members = members.withColumn(name, F.explode(choices))
         return members.select("anchor", "doc_id", *places)
 
-    texts = stored(texts.join(stored(groups.select("doc_id").distinct()), "doc_id", "left_semi"))
+    texts = stored(texts.join(hashed(groups.select("doc_id").distinct()), "doc_id", "left_semi"))
     is_anchor = F.col("doc_id") == F.col("anchor")
     links = compared(placed(groups, part=F.when(is_anchor, every("parts")).otherwise(own("parts"))))
     divided = groups.where("parts > 1")
