@@ -177,9 +177,8 @@ class KatzModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Each document's `doc_id` and `score`, the log10 probability of all its tokens."""
         questions = texts_of(documents).mapInArrow(partial(_ask, self.lexicon, self._tables[-1]), PARCELS)
-        terms = self._buckets.spread(self._terms(questions, self._tables))
-        sums = terms.mapInArrow(_add_terms, "doc_id long, units long").groupBy("doc_id")
-        return stored(sums.agg((F.sum("units") * _LOG_UNIT).alias("score")))
+        terms = self._buckets.gather(self._terms(questions, self._tables))
+        return stored(terms.mapInArrow(_add_terms, "doc_id long, score double"))
 
     def _terms(self, questions: DataFrame, tables: list[_Table]) -> DataFrame:
         """The logarithms that the last of `tables` adds to each document, and those that the others add after it."""
@@ -321,9 +320,11 @@ def _answer(table: _Table, lower: _Table | None, batches: Batches) -> Iterator[p
 
 def _add_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     for _, lots in opened(batches):
+        sums = [np.empty(0, np.int64)] * 2
         for lot in lots:
-            by_document = pa.table(lot, ["doc_id", "units"]).group_by("doc_id", use_threads=False)
-            yield from by_document.aggregate([("units", "sum")]).rename_columns(["doc_id", "units"]).to_batches()
+            terms = pa.table(concatenated([sums, lot]), ["doc_id", "units"]).group_by("doc_id", use_threads=False)
+            sums = [column.to_numpy() for column in terms.aggregate([("units", "sum")]).columns]
+        yield pa.record_batch({"doc_id": sums[0], "score": sums[1] * _LOG_UNIT})
 
 
 def _as_list(columns: Columns, is_listed: np.ndarray) -> pa.ListArray:
