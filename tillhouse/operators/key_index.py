@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import partition_date
 from tillhouse.operators.compaction import compact_crowded_days
-from tillhouse.operators.relational import restrict
+from tillhouse.operators.relational import restrict, union_all
 from tillhouse.sources.table import Changes, Snapshot, Table
 
 
@@ -34,9 +34,11 @@ def update_index(snapshot: Snapshot, key: Sequence[str]) -> None:
 def rows_per_day(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
     """For each of `keys`, every `key_day` on which `snapshot` has rows with it, and their number as `weight`."""
     index = index_table(snapshot.table, keys.columns).latest()
-    entries = restrict(_net(snapshot.since(indexed_version(index)), keys.columns), keys)
-    if index.exists:
-        entries = entries.unionByName(index.matching(keys))
+    missing = snapshot.since(indexed_version(index))
+    parts = [index.matching(keys)] if index.exists else []
+    if missing or not parts:
+        parts.append(restrict(_net(missing, keys.columns), keys))
+    entries = union_all(parts)
     return entries.groupBy(*keys.columns, "key_day").agg(F.sum("weight").alias("weight")).where("weight > 0")
 
 
