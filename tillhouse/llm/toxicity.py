@@ -29,6 +29,8 @@ GRAM_LENGTHS = (4, 6, 8)
 _SEPARATORS = NOT_ALPHANUMERIC.translate(None, b"*@$")
 _SLICE_BYTES = 2 << 20
 _CANDIDATES = 1 << 18
+# In every iteration, each task of the regression shuffles a whole gradient, however few examples it has.
+_EXAMPLES_PER_TASK = 25_000
 # The G statistic that an n-gram needs to become a feature. Chance reaches it less than once in 100,000 n-grams.
 _MIN_EVIDENCE = 20.0
 
@@ -92,9 +94,10 @@ def train_toxicity_model(
         return ToxicityModel(grams, ratios, np.empty(0), float(np.log((toxic + 1) / (clean + 2))))
     layout = StructType().add("label", "double").add("features", VectorUDT())
     vectors = stored(examples.mapInArrow(partial(_vectors, grams, ratios, to_arrow_type(VectorUDT())), layout))
+    count = vectors.count()
     # Standardising the features would undo their scaling.
-    regression = LogisticRegression(regParam=penalty / vectors.count(), standardization=False, maxIter=100)
-    fitted = regression.fit(vectors)
+    regression = LogisticRegression(regParam=penalty / count, standardization=False, maxIter=100)
+    fitted = regression.fit(vectors.coalesce(-(-count // _EXAMPLES_PER_TASK)))
     return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
