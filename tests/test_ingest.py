@@ -170,6 +170,10 @@ def test_no_file_is_passed_over_in_silence(lake, landing):
     require_success(ingest(lake, landing))
     assert stored(lake, ONLINE, "row_no") == [(1,), (2,)]
 
+    (old_file.parent / "unwritten.csv").touch()
+    with pytest.raises(UnsupportedFileError, match="an empty file"):
+        landing.count_files(ONLINE)
+
     (old_file.parent / "march").mkdir()
     (old_file.parent / "march" / "nested.csv").write_bytes(old_file.read_bytes())
     with pytest.raises(UnsupportedFileError, match="nested.csv"):

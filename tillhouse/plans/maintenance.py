@@ -67,7 +67,7 @@ def version_diff(older: Snapshot, newer: Snapshot, keys: Sequence[str], columns:
 
 
 def expired_folders(lake: Lake, name: str, kept_versions: int) -> list[str]:
-    """Paths of a table that are no longer needed, for a retention job to delete.
+    """Paths of a table and its indexes that are no longer needed, for a retention job to delete.
 
     Needed are the last `kept_versions`, the released version, and whatever another table has yet to catch up
     with. Ask while the table's writer is idle, because the folders of an unfinished write are listed too.
@@ -75,12 +75,13 @@ def expired_folders(lake: Lake, name: str, kept_versions: int) -> list[str]:
     table = lake.table(name)
     latest = table.latest().version
     readers = [lake.table(other).latest().progress.get(name, latest) for other in TABLES]
-    indexes = (index_table(table, key).latest() for key in table.indexed_by)
+    indexes = [index_table(table, key).latest() for key in table.indexed_by]
     readers += [indexed_version(index) for index in indexes if index.exists]
     released = [snapshot.version for other, snapshot in lake.released().items() if other == name]
     oldest = max(min(latest, latest - kept_versions + 1, *readers, *released), 0)
     needed = {folder for version in range(oldest, latest + 1) for folder in table.at(version).folders}
-    return sorted(f"{table.path}/{folder.path}" for folder in table.written_folders() - needed)
+    kept = {table: needed} | {index.table: index.folders for index in indexes}
+    return sorted(f"{part.path}/{folder.path}" for part in kept for folder in part.written_folders() - kept[part])
 
 
 def sales_compaction_report(before: Snapshot, after: Snapshot) -> DataFrame:

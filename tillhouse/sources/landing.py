@@ -132,9 +132,13 @@ class Landing:
         if not Directory(self.spark, self.folder(feed)).exists():
             return 0
         is_stray = ~F.col("path").rlike(rf"/{feed.name}/[^/]*\.csv\z")
-        files, stray = self._listing(feed).select(F.count("*"), F.min(F.when(is_stray, F.col("path")))).first()
+        listing = self._listing(feed)
+        files, stray = listing.select(F.count("*"), F.min(F.when(is_stray, F.col("path")))).first()
         if stray:
             raise UnsupportedFileError(f"feed {feed.name} accepts only .csv files directly in its folder, not {stray}")
+        # A file without a byte has no row in the listing. A stream would tick it off, and miss what is written later.
+        if files < len(listing.inputFiles()):
+            raise UnsupportedFileError(f"{self.folder(feed)} has an empty file; complete or remove it")
         return files
 
     def read(self, feed: Feed) -> DataFrame:
