@@ -291,6 +291,7 @@ def test_a_sync_stops_at_the_first_failing_layer_and_resumes_there(spark, lake,
 def test_the_live_flow_cleans_only_feeds_that_were_ingested(lake, landing):
     deliver(landing, ONLINE, [order(1, quantity="many")])
     deliver(landing, POS, [bill(1)])
+    assert list(sync(lake, landing, [ONLINE], strict=True)) == ["bronze"]
     layers = run_live_flow(lake, landing, [ONLINE, POS], strict=True)
     assert [outcome.status for outcome in layers["bronze"]] == ["failed", "done"]
     assert [(outcome.table, outcome.status) for outcome in layers["silver"]] == [("silver_pos", "done")]
