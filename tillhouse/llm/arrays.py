@@ -59,5 +59,13 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+def sorted_index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Some position of each value in `known`, or -1. For many known values, this needs far less memory."""
+    order, asked = np.append(np.argsort(known), -1), np.argsort(values)
+    found = np.empty(len(values), np.int64)
+    found[asked] = order[np.searchsorted(known[order[:-1]], values[asked])]
+    return np.where(known[found] == values, found, -1) if len(known) else found
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -24,7 +24,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import combine, index_in, list_array, row_hashes, run_bounds
+from tillhouse.llm.arrays import combine, index_in, list_array, row_hashes, run_bounds, sorted_index_in
 from tillhouse.llm.files import new_folder, published
 from tillhouse.llm.frames import step_settings, stored, texts_of
 from tillhouse.llm.ngrams import BOUNDARY, Lexicon, count_tokens, sort_key, summed
@@ -37,7 +37,7 @@ from tillhouse.sources.task_files import open_file
 MAX_FREQUENT = 1 << 21
 # Log probabilities are added up as multiples of this, so that no sum depends on the order of its terms.
 _LOG_UNIT = 2.0**-32
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _SHARED = ("wide", "frequent")
 _COUNTED = f"{PARCELS}, frequencies array<long>"
 _REPORTS = """
@@ -103,11 +103,8 @@ class _Table:
     def look_up(self, rows: Columns, gram: Gram) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's count, and its context's total and backoff weight: 0, 1 and 1 for what was not seen."""
         (context, whole), (row_context, row_whole) = _keys(gram), _keys([rows[name] for name in self.words])
-        firsts = run_bounds(row_context)[:-1]
-        found = index_in(whole, np.concatenate([self.frequent["hash"], row_whole]))
-        counts = np.concatenate([self.frequent["count"], rows["count"], [0]])[found]
-        found = index_in(context, np.concatenate([self.wide["hash"], row_context[firsts]]))
-        return counts, *(np.concatenate([self.wide[of], rows[of][firsts], [1]])[found] for of in ("total", "backoff"))
+        (counts,) = _fetch(whole, self.frequent, rows | {"hash": row_whole}, count=0)
+        return counts, *_fetch(context, self.wide, rows | {"hash": row_context}, total=1, backoff=1)
 
 
 class KatzModel:
@@ -224,6 +221,13 @@ def _normalised(count: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray) ->
     return {"total": total, "backoff": np.where(freed == 0, 1, freed) / total / (1 - lower_mass)}
 
 
+def _fetch(hashes: np.ndarray, shared: Columns, own: Columns, **defaults: int) -> list[np.ndarray]:
+    """The named columns for each hash: from the `shared` rows, or else from a bucket's `own`, or else the default."""
+    found, in_shared = sorted_index_in(hashes, own["hash"]), index_in(hashes, shared["hash"])
+    found = np.where(in_shared >= 0, len(own["hash"]) + in_shared, found)
+    return [np.concatenate([own[name], shared[name], [default]])[found] for name, default in defaults.items()]
+
+
 def _keys(gram: Gram) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each n-gram's context, and of all of it."""
     context = row_hashes(gram[:-1], len(gram[-1]))

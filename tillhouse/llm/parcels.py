@@ -19,6 +19,7 @@ from tillhouse.llm.arrays import run_bounds
 
 PARCELS = "bucket long, data binary"
 RECORDS_PER_BUCKET = 1 << 20
+RECORDS_PER_LOT = 1 << 19
 
 Records = list[np.ndarray]
 
@@ -65,7 +66,7 @@ class Buckets:
 
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Records]]]:
-    """Each bucket of a task, with its records in lots of about `RECORDS_PER_BUCKET`."""
+    """Each bucket of a task, with its records in lots of about `RECORDS_PER_LOT`."""
     rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["data"], strict=True))
     for bucket, parcels in groupby(rows, itemgetter(0)):
         yield bucket, in_lots(_unpack(data.as_buffer()) for _, data in parcels)
@@ -76,10 +77,10 @@ def concatenated(lots: Iterable[Records]) -> Records:
 
 
 def in_lots(parcels: Iterator[Records]) -> Iterator[Records]:
-    """The same records, about `RECORDS_PER_BUCKET` at a time."""
+    """The same records, about `RECORDS_PER_LOT` at a time."""
     for first in parcels:
         lot, size = [first], len(first[0])
-        while size < RECORDS_PER_BUCKET and (parcel := next(parcels, None)):
+        while size < RECORDS_PER_LOT and (parcel := next(parcels, None)):
             lot.append(parcel)
             size += len(parcel[0])
         lot = concatenated(lot)
