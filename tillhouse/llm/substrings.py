@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combine, run_bounds
-from tillhouse.llm.frames import merged_spans, stored, texts_of
+from tillhouse.llm.frames import hashed, merged_spans, stored, texts_of
 from tillhouse.llm.parcels import PARCELS, Buckets, concatenated, opened
 from tillhouse.llm.words import Words, slices, window_hashes
+from tillhouse.operators.relational import restrict
 from tillhouse.sources.scratch import keeping_only_result
 
 _QUOTES = "doc_id long, first long, end long, text binary"
@@ -45,7 +46,7 @@ def repeated_spans(documents: DataFrame, window: int = 35) -> DataFrame:
     quoted = texts.join(_by_document(_sieve(texts, window)), "doc_id").mapInArrow(_quote, _QUOTES)
     occurrences = stored(quoted.select("doc_id", F.col("first").alias("offset"), "text", _digest().alias("passage")))
     repeated = _repeated_parts(occurrences, window)
-    located = occurrences.select("doc_id", "offset", "passage").join(repeated, "passage")
+    located = occurrences.select("doc_id", "offset", "passage").join(stored(repeated), "passage")
     return stored(located.select("doc_id", *((F.col("offset") + F.col(end)).alias(end) for end in ("first", "end"))))
 
 
@@ -67,7 +68,7 @@ def compact_paths(passages: DataFrame, window: int) -> DataFrame:
     )
     turns = nodes.groupBy("node").agg((F.min("turn") != F.max("turn")).alias("branches"))
     junctions = stored(turns.where("branches").select("node"))
-    cuts = stored(nodes.where("is_inner").join(junctions.hint("shuffle_hash"), "node").select("doc_id", "place"))
+    cuts = stored(nodes.where("is_inner").join(hashed(junctions), "node").select("doc_id", "place"))
     cuts = cuts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.col("place").cast("long"))).alias("cuts"))
 
     # A path reaches from the first word of one junction to the last word of the next. Null stands for the text's end.
@@ -95,13 +96,13 @@ def _repeated_parts(occurrences: DataFrame, window: int) -> DataFrame:
     paths = stored(compact_paths(passages, window).select("doc_id", "first", "end", _digest().alias("path")))
     paths = paths.join(passages.drop("text"), "doc_id")
     repeated = paths.groupBy("path").agg(F.sum("copies").alias("places")).where("places > 1")
-    verified = paths.join(repeated, "path", "left_semi").groupBy("passage")
+    verified = restrict(paths, repeated.select("path")).groupBy("passage")
     spans = verified.agg(merged_spans(F.collect_list(F.struct("first", "end"))).alias("spans"))
     return spans.select("passage", F.inline("spans"))
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    return hashed(spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
 
 def _digest() -> Column:
