@@ -2,12 +2,14 @@
 
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, roughened, words_of
-from tests.support import values
+from tests.support import frame, values
 from tillhouse.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_classes
+from tillhouse.llm.tiles import Tiling
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -54,6 +56,46 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_it_are_not(spark
     assert values(kept, "doc_id", "kept") == [(number, "mine") for number in range(1200) if number % 4 != 1]
 
 
+def template_pages(seed: int) -> list[str]:
+    """Pages with the start of one template and the start of one of many bodies, often near the threshold."""
+    random = Random(seed)
+    return [
+        f"{distinct_words(-1, random.randint(92, 100))} {distinct_words(random.randrange(120), random.randint(8, 30))}"
+        for _ in range(240)
+    ]
+
+
+def visits_in_one_group(spark, texts: list[str]) -> tuple[dict[int, int], set[tuple]]:
+    """The part of each text, and the parts that each visits if all are strays."""
+    sizes = [(0, number, len(shingles(text, 5))) for number, text in enumerate(texts)]
+    tiling = Tiling(documents(spark, texts).drop("source"), 5, Fraction(4, 5), tile_weight=10_000)
+    members = tiling.parts(frame(spark, "anchor long, doc_id long, n_shingles long", sizes))
+    return dict(values(members, "doc_id", "part")), set(values(tiling.visits(members, members), "doc_id", "part"))
+
+
+def test_in_a_crowd_just_below_the_threshold_only_true_copies_visit_each_other(spark):
+    pages = [f"{distinct_words(-1, 100)} {distinct_words(name, 14 + name % 5)}" for name in range(300)]
+    part, visits = visits_in_one_group(spark, [*pages, *(f"{page} and more" for page in pages[:30])])
+    twins = [pair for number in range(30) for pair in ((number, number + 300), (number + 300, number))]
+    assert len(set(part.values())) > 30
+    assert visits == {(a, part[b]) for a, b in twins if part[a] != part[b]}
+
+
+def test_every_part_that_holds_a_link_is_visited(spark):
+    texts = template_pages(0)
+    part, visits = visits_in_one_group(spark, texts)
+    sets = dict(enumerate(shingles(text, 5) for text in texts))
+    links = [(a, b) for a in sets for b in sets if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    needed = {(a, part[b]) for a, b in links if part[a] != part[b]}
+    assert needed and needed <= visits
+
+
+def test_pages_of_one_template_under_a_threshold_without_end_of_digits(spark):
+    texts = template_pages(1)
+    found = near_duplicate_classes(documents(spark, texts), similarity=5 / 6, tile_weight=10_000)
+    assert values(found) == brute_force(texts, 5, Fraction(5, 6))
+
+
 def test_more_recall_takes_more_trees():
     assert Forest.reaching(0.8, 0.9).trees < Forest.reaching(0.8, 0.9999).trees
     with pytest.raises(ValueError, match="recall"):

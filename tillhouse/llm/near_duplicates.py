@@ -2,16 +2,13 @@
 
 Documents with equal shingle sets are taken once. In each of several independent trees, a node branches by a few
 minwise tokens chosen for it, so similar sets tend to stay together. A node stops when it is small, or when
-branching no longer thins it out. Its members are then compared exhaustively, on their full sets.
-
-No pairs are ever shuffled: a task gets a bounded tile of texts and returns a spanning forest of their links.
+branching no longer thins it out. Its members are then compared exhaustively, on their full sets; see `tiles`.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
@@ -20,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.arrays import bounds_of, list_array, run_bounds, sorted_distinct
+from tillhouse.llm.arrays import list_array
 from tillhouse.llm.frames import hashed, one_row_per_id, stored, texts_of
-from tillhouse.llm.words import Words, slices, window_hashes
+from tillhouse.llm.tiles import Tiling
+from tillhouse.llm.words import shingle_sets, slices
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.relational import lookup
 from tillhouse.sources.scratch import keeping_only_result
 
-# What a document adds to a tile besides its shingles. This bounds a tile's rows too.
-_ROW_WEIGHT = 1_000
 _SHINGLES_PER_STEP = 2_048
 
 
@@ -96,9 +92,10 @@ def near_duplicate_classes(
     by_set = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "tokens")
     originals = stored(by_set.agg(F.min("doc_id").alias("doc_id")))
 
-    groups = _groups(_leaves(originals, forest, leaf_rows), tile_weight)
-    compare = partial(_compare, shingle_words, Fraction(str(similarity)))
-    components = connected_components(_links(groups, texts, compare, tile_weight))
+    groups = _groups(_leaves(originals, forest, leaf_rows))
+    texts = stored(texts.join(hashed(groups.select("doc_id").distinct()), "doc_id", "left_semi"))
+    tiling = Tiling(texts, shingle_words, Fraction(similarity).limit_denominator(), tile_weight)
+    components = connected_components(tiling.links(groups))
     classes = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
     classes = lookup(sketches, classes, ["digest"])
     component_id = F.coalesce("component", "node", "doc_id")
@@ -119,8 +116,8 @@ def _leaves(sketches: DataFrame, forest: Forest, leaf_rows: int) -> DataFrame:
     A node that kept as much of its parent as linked sets would is a crowd of near copies, which more branching
     would only multiply. Every other node has shrunk by a fixed factor, so depth grows with the logarithm of size.
     """
-    weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-    members = sketches.select("doc_id", weight, forest.first_nodes().alias("node"), F.lit(None).alias("parent_size"))
+    members = sketches.select("doc_id", "n_shingles", forest.first_nodes().alias("node"))
+    members = members.withColumn("parent_size", F.lit(None))
     is_crowd = F.coalesce(F.col("size") >= 0.4 * F.col("parent_size"), F.lit(False))
     levels = []
     while True:
@@ -134,75 +131,23 @@ def _leaves(sketches: DataFrame, forest: Forest, leaf_rows: int) -> DataFrame:
         going_on = hashed(branching.select("doc_id").distinct())
         sketches = stored(sketches.select("doc_id", "tokens").join(going_on, "doc_id", "left_semi"))
         members = branching.join(sketches, "doc_id").select(
-            "doc_id", "weight", forest.child_nodes().alias("node"), F.col("size").alias("parent_size")
+            "doc_id", "n_shingles", forest.child_nodes().alias("node"), F.col("size").alias("parent_size")
         )
 
 
-def _groups(leaves: DataFrame, tile_weight: int) -> DataFrame:
-    """Unite the leaves with the same `anchor`, their most central member, since trees find much the same leaves.
-
-    A row is a member of a group, with its `weight` and the number of `parts` in which the group fits into tasks.
-    """
+def _groups(leaves: DataFrame) -> DataFrame:
+    """Unite the leaves with the same `anchor`, their most central member, since trees find much the same leaves."""
     centrality = leaves.groupBy("doc_id").agg(F.sum("size").alias("company"))
     most_central = F.min_by("doc_id", F.struct(-F.col("company"), "doc_id"))
     anchors = leaves.join(centrality, "doc_id").groupBy("node").agg(most_central.alias("anchor"))
-    members = stored(lookup(leaves, anchors, ["node"]).select("anchor", "doc_id", "weight").distinct())
-    return stored(lookup(members, _parts(members, tile_weight, "parts"), ["anchor"]))
-
-
-def _parts(members: DataFrame, tile_weight: int, name: str) -> DataFrame:
-    return members.groupBy("anchor").agg(F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*")).alias(name))
-
-
-def _links(groups: DataFrame, texts: DataFrame, compare: partial, tile_weight: int) -> DataFrame:
-    """Edges (a, b) that connect whatever the links within the groups connect.
-
-    Each part of a group is first compared together with the anchor. Members that reach the anchor need not meet each
-    other, so a crowd of near copies costs linear work. Only the strays that are left go on to meet every part.
-    """
-
-    def compared(tiles: DataFrame) -> DataFrame:
-        tiles = texts.join(hashed(tiles), "doc_id").groupBy(*(name for name in tiles.columns if name != "doc_id"))
-        return stored(tiles.applyInArrow(lambda tile: compare(tile), "a long, b long"))
-
-    def own(parts: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("doc_id"), F.col(parts)))
-
-    def every(parts: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
-
-    def placed(members: DataFrame, **places: Column) -> DataFrame:
-        for name, choices in places.items():
-            members = members.withColumn(name, F.explode(choices))
-        return members.select("anchor", "doc_id", *places)
-
-    texts = stored(texts.join(hashed(groups.select("doc_id").distinct()), "doc_id", "left_semi"))
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    links = compared(placed(groups, part=F.when(is_anchor, every("parts")).otherwise(own("parts"))))
-    divided = groups.where("parts > 1")
-    strays = stored(divided.where(~is_anchor).join(links.toDF("doc_id", "anchor"), ["anchor", "doc_id"], "left_anti"))
-    if strays.isEmpty():
-        return links
-    lots = stored(_parts(strays, tile_weight, "lots"))
-    visitors = placed(strays.join(lots, "anchor"), part=every("parts"), lot=own("lots"))
-    hosts = placed(divided.join(lots, "anchor"), part=own("parts"), lot=every("lots"))
-    return links.union(compared(visitors.union(hosts)))
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's shingles."""
-    words = Words.of(texts, lower=True)
-    filling = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-    shingles = window_hashes(np.insert(words.hashes(), np.repeat(words.bounds[1:], filling), 0), width)
-    bounds = bounds_of(words.counts + filling).tolist()
-    return [sorted_distinct(shingles[first : max(end - width + 1, first)]) for first, end in pairwise(bounds)]
+    return stored(lookup(leaves, anchors, ["node"]).select("anchor", "doc_id", "n_shingles").distinct())
 
 
 def _sketch(width: int, tokens: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Multiplying by an odd number permutes the 32-bit integers.
     permutations = np.random.default_rng(seed).integers(1 << 32, size=(tokens, 1), dtype=np.uint32) | np.uint32(1)
     for batch in slices(batches):
-        sets = _shingle_sets(batch["text"], width)
+        sets = shingle_sets(batch["text"], width)
         minima = np.full((len(sets), tokens), np.iinfo(np.uint32).max, np.uint32)
         for least, shingles in zip(minima, sets, strict=True):
             for first in range(0, len(shingles), _SHINGLES_PER_STEP):
@@ -216,37 +161,3 @@ def _sketch(width: int, tokens: int, seed: int, batches: Iterable[pa.RecordBatch
                 "tokens": list_array(minima.view(np.int32).ravel(), tokens * np.arange(len(sets) + 1)),
             }
         )
-
-
-def _compare(width: int, similarity: Fraction, tile: pa.Table) -> pa.Table:
-    """Tie each document of a tile to one of those that its links reach: to the anchor, if that is among them."""
-    tile = tile.take(np.argsort(tile["doc_id"].to_numpy() != tile["anchor"].to_numpy(), kind="stable"))
-    ids, sets = tile["doc_id"].to_numpy(), _shingle_sets(tile["text"].combine_chunks(), width)
-    sizes, common = np.array(list(map(len, sets))), _intersections(sets)
-    is_linked = np.empty(common.shape, bool)
-    for row, shared in enumerate(common):
-        is_linked[row] = similarity.denominator * shared >= similarity.numerator * (sizes[row] + sizes - shared)
-    leader = np.full(len(ids), -1)
-    for first in range(len(ids)):
-        reached = [first] if leader[first] < 0 else []
-        while len(reached):
-            leader[reached] = first
-            reached = np.flatnonzero(is_linked[reached].any(axis=0) & (leader < 0))
-    is_led = ids != ids[leader]
-    return pa.table({"a": ids[is_led], "b": ids[leader[is_led]]})
-
-
-def _intersections(sets: list[np.ndarray]) -> np.ndarray:
-    """The shingles that any two different sets share, as a product of incidence matrices."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    holders = np.diff(run_bounds(shingles[order]))
-    row = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
-    bounds, common = bounds_of(holders), np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, len(holders), _SHINGLES_PER_STEP):
-        some = holders[first : first + _SHINGLES_PER_STEP]
-        incidence = np.zeros((len(sets), len(some)), np.float32)
-        incidence[row[bounds[first] : bounds[first + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
-        np.add(common, incidence @ incidence.T, out=common, casting="unsafe")
-    return common

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.arrays import bounds_of, combine, places_in, run_bounds
+from tillhouse.llm.arrays import bounds_of, combine, places_in, run_bounds, sorted_distinct
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -95,3 +95,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         hashes = combine(hashes[:-step], hashes[step:])
         covered += step
     return hashes
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The sorted 64-bit hashes of each text's shingles."""
+    words = Words.of(texts, lower=True)
+    filling = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
+    shingles = window_hashes(np.insert(words.hashes(), np.repeat(words.bounds[1:], filling), 0), width)
+    bounds = bounds_of(words.counts + filling).tolist()
+    return [sorted_distinct(shingles[first : max(end - width + 1, first)]) for first, end in pairwise(bounds)]
