@@ -41,7 +41,8 @@ def find_contamination(
     characters of the original text) and `contaminated` (some words are hit, and at least `min_percent` of all).
 
     One automaton is broadcast if the fields hold at most `automaton_bytes`; it takes up to 700 times that in
-    memory. A larger benchmark is divided into parts of that size, each of which costs one scan.
+    memory. For a larger benchmark, the corpus is screened for halves of windows, of which an automaton holds
+    about `window` times as much text. Only the documents with such a half are then searched for whole windows.
 
     Null and empty texts have no words, on either side. Items that share an id count as one, and an item without
     id hits words but is not listed. Documents are taken as `one_row_per_id` leaves them; other columns are ignored.
@@ -53,7 +54,7 @@ def find_contamination(
     if parts == 1:
         findings = texts.mapInArrow(partial(_scan, _automaton(items, window)), _FINDINGS)
     else:
-        findings = _scan_in_parts(texts, items, window, parts)
+        findings = _screen_and_scan(texts, items, window, parts)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
     is_contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return findings.withColumn("n_hit", n_hit).withColumn("contaminated", is_contaminated)
@@ -67,13 +68,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(contaminated, documents["doc_id"] == contaminated["doc_id"], "left_anti")
 
 
-def _automaton(items: DataFrame, window: int) -> Broadcast:
-    """Maps each window, with a space at both ends so that only whole words match, to its length and its items."""
+def _automaton(items: DataFrame, window: int, step: int = 1) -> Broadcast:
+    """Maps every `step`-th window, between spaces so that only whole words match, to its length and its items."""
     owners = defaultdict(set)
     for batch in items.toArrow().to_batches():
         for item_id, text in zip(batch["item_id"].to_pylist(), _normalised(_words(batch)), strict=True):
             words = text.split(" ")[1:-1]
-            for first in range(max(len(words) - window, 0) + 1 if words[0] else 0):
+            for first in range(0, max(len(words) - window, 0) + 1 if words[0] else 0, step):
                 owners[" ".join(words[first : first + window])].add(item_id)
     automaton = ahocorasick.Automaton()
     for pattern, item_ids in owners.items():
@@ -96,7 +97,7 @@ def _scan(automaton: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in slices(batches):
         words = _words(batch)
         item_ids, stretches = zip(*(_matches(automaton.value, text) for text in _normalised(words)), strict=True)
-        spans = [hit and _with_offsets(hit, text.as_py()) for hit, text in zip(stretches, batch["text"], strict=True)]
+        spans = [hit and _with_offsets(hit, text) for hit, text in zip(stretches, batch["text"], strict=True)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -122,15 +123,25 @@ def _matches(automaton: ahocorasick.Automaton, text: str) -> tuple[list[str], li
     return sorted(item_ids), stretches
 
 
-def _with_offsets(stretches: list[tuple[int, int]], original: str) -> list[tuple[int, int, int, int]]:
-    places = [word.span() for word in _WORD.finditer(original)]
+def _with_offsets(stretches: list[tuple[int, int]], original: pa.StringScalar) -> list[tuple[int, int, int, int]]:
+    places = [word.span() for word in _WORD.finditer(str(original.as_buffer(), "utf-8", "replace"))]
     return [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
 
 
-def _scan_in_parts(texts: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
+def _screen_and_scan(texts: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
+    """Every window contains one of the halves that start `step` words apart, so the screen misses no document."""
+    half = (window + 1) // 2
+    screened = stored(_scan_in_parts(texts, items, -(-parts // window), half, step=window - half + 1))
+    is_suspect = F.size("spans") > 0
+    suspects = stored(texts.join(stored(screened.where(is_suspect).select("doc_id")), "doc_id", "left_semi"))
+    return screened.where(~is_suspect).union(_scan_in_parts(suspects, items, parts, window))
+
+
+def _scan_in_parts(texts: DataFrame, items: DataFrame, parts: int, window: int, step: int = 1) -> DataFrame:
     findings = []
     for part in range(parts):
-        automaton = _automaton(items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct(), window)
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct()
+        automaton = _automaton(some, window, step)
         found = texts.mapInArrow(partial(_scan, automaton), _FINDINGS)
         findings.append(stored(found.where(F.size("spans") > 0) if part else found))
         automaton.destroy()
