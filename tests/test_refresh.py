@@ -325,4 +325,5 @@ def test_the_table_history_shows_appends_and_the_compaction(spark, tmp_path):
     rows = [order(n, landed_at=landed, invoice_date=on(1 + n % 2)) for n, landed in enumerate(landings)]
     archive = write_archive(tmp_path / "archive", {ONLINE.archive_table: rows})
     history = table_history(spark, archive, cutoffs=[landed.date() for landed in landings[1:]])
-    assert values(history) == [*((version, "append", 1, 6, 2) for version in (2, 3, 4, 5)), (6, "compact", 2, 6, 2)]
+    appends = [(version, "append", 1, 1, 0, 6, 2) for version in (2, 3, 4, 5)]
+    assert values(history) == [*appends, (6, "compact", 2, 5, 5, 6, 2)]

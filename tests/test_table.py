@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing commits, versions, schema changes, and work folders."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -171,11 +172,18 @@ def test_the_history_lists_the_last_commits(table, rows):
     table.append(rows((1, 1)))
     table.append(rows((2, 1), (3, 2)))
     history = commit_history(compact(table.latest()), commits=2).drop("committed_at")
-    assert values(history) == [(2, "append", 2, 3, 2), (3, "compact", 1, 3, 2)]
+    assert values(history) == [(2, "append", 2, 2, 0, 3, 2), (3, "compact", 1, 2, 2, 3, 2)]
+
+
+def test_the_history_gives_no_count_for_rows_that_retention_has_deleted(table, rows):
+    (expired,) = table.append(rows((1, 1), (2, 1))).folders
+    current = table.overwrite(rows((3, 1)))
+    shutil.rmtree(f"{table.path}/{expired.path}")
+    assert values(commit_history(current), "version", "rows_written", "rows_replaced") == [(1, None, 0), (2, 1, None)]
 
 
 def test_a_table_that_was_never_written_can_be_maintained(table):
-    assert values(commit_history(compact(table.latest()))) == [(0, None, None, 0, 0, 0)]
+    assert values(commit_history(compact(table.latest()))) == [(0, None, None, 0, 0, 0, 0, 0)]
 
 
 def test_a_journal_finds_its_last_note(spark, tmp_path):

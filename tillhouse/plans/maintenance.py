@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of, first_match
@@ -21,26 +20,55 @@ from tillhouse.plans.star import ArchiveStar
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import POS
 from tillhouse.sources.scratch import keeping_only_result
-from tillhouse.sources.table import Snapshot
+from tillhouse.sources.table import Folder, Snapshot
+
+_NOTES = "version BIGINT, operation STRING, committed_at TIMESTAMP, folders ARRAY<STRING>"
 
 
 def commit_history(current: Snapshot, commits: int = 5) -> DataFrame:
-    """A table's last commits with the partitions that each changed, beside its current version and file count.
+    """What each of a table's last commits did to its data, beside the current version and number of files.
 
-    A table that was never written has the one line of version 0.
+    `rows_written` and `rows_replaced` are counted in the files, so a compaction shows that it lost no row. They are
+    null once retention has deleted some of those files. A table that was never written has the one line of version 0.
     """
-    snapshots = [current.table.at(version) for version in range(max(current.version - commits, 0), current.version + 1)]
-    entries = [
-        F.struct(
-            F.lit(after.version).cast("bigint").alias("version"),
-            F.lit(after.operation).cast("string").alias("operation"),
-            F.lit(after.committed_at).cast("timestamp").alias("committed_at"),
-            F.lit(len({folder.partition for folder in before.folders ^ after.folders})).alias("partitions_changed"),
+    table, before = current.table, current.version - commits
+    paths = [table.journal.path(version) for version in range(max(before, 1), current.version + 1)]
+    reader, unwritten = table.spark.read.schema(_NOTES), [(0, None, None, [])]
+    notes = reader.json(paths) if paths else table.spark.createDataFrame(unwritten, _NOTES)
+    is_shown = F.col("version").between(before + 1, current.version)
+
+    held = notes.select("version", F.explode("folders").alias("folder"), F.lit(1).alias("gain"))
+    changes = held.union(held.select(F.col("version") + 1, "folder", F.lit(-1))).where(is_shown)
+    changes = changes.groupBy("version", "folder").agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+    def rows_with(gain: int) -> Column:
+        rows = F.when(F.col("gain") == gain, F.col("row_count")).otherwise(0)
+        return F.when(F.every(rows.isNotNull()), F.sum(rows))
+
+    (active_files,) = folder_sizes(current, current.folders).select(total("files")).first()
+    return (
+        notes.where(is_shown)
+        .join(changes.join(_rows_per_folder(current, changes), "folder", "left"), "version", "left")
+        .groupBy("version", "operation", "committed_at")
+        .agg(
+            F.count_distinct(F.regexp_replace("folder", "^[^/]*", "")).alias("partitions_changed"),
+            rows_with(1).alias("rows_written"),
+            rows_with(-1).alias("rows_replaced"),
+            F.lit(current.version).cast("bigint").alias("current_version"),
+            F.lit(active_files).cast("bigint").alias("active_files"),
         )
-        for before, after in list(pairwise(snapshots)) or [(current, current)]
-    ]
-    files = folder_sizes(current, current.folders).select(total("files").alias("active_files"))
-    return files.select(F.inline(F.array(entries)), F.lit(current.version).cast("bigint").alias("current_version"), "*")
+        .orderBy("version")
+    )
+
+
+def _rows_per_folder(current: Snapshot, changes: DataFrame) -> DataFrame:
+    """The `row_count` of each `folder` of `changes` that is still on the file system. No data column is read."""
+    asked = {Folder.at(path) for (path,) in changes.select("folder").distinct().collect()}
+    present = asked & current.table.written_folders()
+    folder = F.regexp_extract("_metadata.file_path", ".*/(write_id=.*)/", 1).alias("folder")
+    counts = current.scan(present).groupBy(folder if present else F.lit("").alias("folder")).count()
+    folders = current.table.spark.createDataFrame([(known.path,) for known in present], "folder STRING")
+    return folders.join(counts, "folder", "left").select("folder", F.zeroifnull("count").alias("row_count"))
 
 
 def version_diff(older: Snapshot, newer: Snapshot, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -90,6 +90,9 @@ class Journal:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
+    def path(self, number: int) -> str:
+        return f"{self._directory.path}/{_note_name(number)}"
+
     def read(self, number: int) -> dict:
         return json.loads(self._directory.read_text(_note_name(number)))
 
