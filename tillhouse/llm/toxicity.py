@@ -24,15 +24,15 @@ from tillhouse.llm.frames import commonest, stored, texts_of
 from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, joined_bytes, slices
 from tillhouse.sources.scratch import scratch_scope
 
-GRAM_LENGTHS = (4, 6, 8)
+GRAM_LENGTHS = (4, 5, 6)
 # Signs that people put in the place of letters stay within words.
 _SEPARATORS = NOT_ALPHANUMERIC.translate(None, b"*@$")
 _SLICE_BYTES = 2 << 20
 _CANDIDATES = 1 << 18
 # In every iteration, each task of the regression shuffles a whole gradient, however few examples it has.
 _EXAMPLES_PER_TASK = 25_000
-# The G statistic that an n-gram needs to become a feature. Chance reaches it less than once in 100,000 n-grams.
-_MIN_EVIDENCE = 20.0
+# The G statistic that an n-gram needs to become a feature. Chance reaches it less than once in 600 n-grams.
+_MIN_EVIDENCE = 10.0
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def train_toxicity_model(
     *,
     max_examples: int = 1_000_000,
     max_grams: int = 1 << 14,
-    penalty: float = 10.0,
+    penalty: float = 2.0,
 ) -> "ToxicityModel":
     """Learn from the whole texts of those documents that `labels` (doc_id, toxic) marks as 0 or 1.
 
