@@ -18,11 +18,14 @@ from tests.support import (
     write_archive,
 )
 from tillhouse.definitions import definition
+from tillhouse.functions import numbers
+from tillhouse.model.silver import ONLINE_CLEANING, From
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.backfill import load_clean_tables
 from tillhouse.plans.branch_lines import load_lines
 from tillhouse.plans.bronze import ingest, ingest_report, raw_partition_report
 from tillhouse.plans.lake import clean_table, quality_table, raw_table
+from tillhouse.plans.restatement import restate
 from tillhouse.plans.steps import require_success
 from tillhouse.plans.sync import run_live_flow
 from tillhouse.quality.feeds import conformance
@@ -135,6 +138,17 @@ def test_every_delivered_row_is_clean_or_in_quarantine_once_across_a_stop(lake,
     assert all(outcome.skipped for outcome in run()) and data_files(lake.root) == files
 
 
+def test_a_restatement_moves_rows_into_and_out_of_quarantine(lake, landing):
+    prices = {1: "-2.00", 2: "3.00", 3: "junk"}
+    deliver(landing, ONLINE, [order(n, invoice_no=str(n), unit_price=price) for n, price in prices.items()])
+    run_live_flow(lake, landing, [ONLINE], quarantine=True)
+    signs_swapped = ONLINE_CLEANING.corrected(unit_price=From("unit_price", lambda text: -numbers.number(text)))
+    require_success(restate(lake, [signs_swapped]))
+    assert values(lake.table(clean_table(ONLINE)).read(), "row_no") == [(1,)]
+    quarantined = lake.table(quality_table(ONLINE, "quarantine")).read()
+    assert values(quarantined, "row_no", "reason", "quarantined_run") == [(2, "bad_price", None), (3, "bad_price", 1)]
+
+
 def test_fields_beyond_the_approved_ones_are_never_stored(lake, landing):
     row = bill(1) | {"coupon": "SPRING", "mail": "someone@example.invalid"}
     deliver(landing, POS, [row], header=[name.title().replace("_", "") for name in row])

@@ -15,15 +15,16 @@ from tillhouse.model.silver import ONLINE_CLEANING, POS_CLEANING, SHIPMENTS_CLEA
 from tillhouse.operators.relational import lookup, union_all
 from tillhouse.plans.backfill import load_all_layers
 from tillhouse.plans.gold import refresh_star
-from tillhouse.plans.lake import Lake, clean_table
+from tillhouse.plans.lake import Lake, clean_table, quality_table
 from tillhouse.plans.silver import replay
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import Outcome, require_success, run_together
+from tillhouse.quality.rejects import restate_quarantine
 from tillhouse.sources.archive import Archive
 
 
 def restate(lake: Lake, corrected: Sequence[Cleaning]) -> list[Outcome]:
-    """Clean the raw tables again under the `corrected` rules, and rebuild every star table that depends on them.
+    """Clean the raw tables again under the `corrected` rules, and rebuild their quarantines and star tables.
 
     Readers keep the old star schema until the new one is complete. After a failure, call it again. Later loads
     must use the corrected rules too.
@@ -33,7 +34,12 @@ def restate(lake: Lake, corrected: Sequence[Cleaning]) -> list[Outcome]:
         return Outcome(clean_table(rules.feed), replay(lake, rules))
 
     outcomes = run_together(lake.spark, {clean_table(rules.feed): partial(cleaned_again, rules) for rules in corrected})
-    return outcomes if any(outcome.error for outcome in outcomes) else outcomes + refresh_star(lake, rebuild=True)
+    if any(outcome.error for outcome in outcomes):
+        return outcomes
+    quarantines = {quality_table(rules.feed, "quarantine"): rules for rules in corrected}
+    kept = (name for name in quarantines if lake.table(name).latest().exists)
+    outcomes += run_together(lake.spark, {name: partial(restate_quarantine, lake, quarantines[name]) for name in kept})
+    return outcomes + refresh_star(lake, rebuild=True)
 
 
 def with_upper_case_places(rules: Cleaning) -> Cleaning:
