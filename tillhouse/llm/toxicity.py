@@ -24,15 +24,13 @@ from tillhouse.llm.frames import commonest, stored, texts_of
 from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, joined_bytes, slices
 from tillhouse.sources.scratch import scratch_scope
 
-GRAM_LENGTHS = (4, 5, 6)
+GRAM_LENGTHS = (4, 6, 8)
 # Signs that people put in the place of letters stay within words.
 _SEPARATORS = NOT_ALPHANUMERIC.translate(None, b"*@$")
 _SLICE_BYTES = 2 << 20
 _CANDIDATES = 1 << 18
 # In every iteration, each task of the regression shuffles a whole gradient, however few examples it has.
 _EXAMPLES_PER_TASK = 25_000
-# The G statistic that an n-gram needs to become a feature. Chance reaches it less than once in 600 n-grams.
-_MIN_EVIDENCE = 10.0
 
 
 @dataclass(frozen=True)
@@ -135,7 +133,9 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
         texts * np.log(np.maximum(texts, 1) / (expected * (toxic + clean)))
         for texts, expected in ((toxic, share), (clean, 1 - share))
     )
-    best = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
+    # The G statistic must rise with the examples, or else every common n-gram's slight bias makes it a feature.
+    is_telling = evidence >= 2 * np.log(examples.count())
+    best = np.argsort(-evidence, kind="stable")[: min(limit, np.count_nonzero(is_telling))]
     return grams[best], ratios[best]
 
 
