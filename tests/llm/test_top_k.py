@@ -3,10 +3,11 @@
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import roughened
 from tests.support import frame, values
-from tillhouse.llm.top_k import Ball, BranchAndBound, quantize, top_k_by_inner_product
+from tillhouse.llm.top_k import Ball, BranchAndBound, _Parts, quantize, top_k_by_inner_product
 
 LAYOUT = "vec_id long, vector array<long>"
 
@@ -41,6 +42,24 @@ def test_scores_beyond_the_precision_of_floats_and_fewer_rows_than_k(spark):
     assert found == brute_force(vectors, vectors, 5, skip_own_id=False)
 
 
+def test_copies_in_later_waves_win_ties_by_their_id(spark):
+    vectors = {number: [2, -1] if number % 3 else [number % 7, 1] for number in range(-60, 140)}
+    found = search(frame(spark, LAYOUT, vectors.items()), "vec_id % 25 = 0", 3, shard_rows=2, block_rows=2)
+    assert found == brute_force(vectors, [number for number in vectors if number % 25 == 0], 3)
+
+
+def test_without_queries_or_without_vectors_nothing_is_found(spark):
+    vectors = frame(spark, LAYOUT, [(1, [1]), (2, [2])])
+    assert search(vectors, "vec_id > 2", 1) == []
+    assert values(top_k_by_inner_product(vectors.where("vec_id > 2"), vectors.toDF("query_id", "vector"), 1)) == []
+
+
+def test_a_folder_that_a_task_cannot_reach_is_not_taken_for_an_empty_shard(tmp_path):
+    assert _Parts(f"file:{tmp_path}", 1).read(0) is None
+    with pytest.raises(FileNotFoundError):
+        _Parts(f"file:{tmp_path}/elsewhere", 1).read(0)
+
+
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
     vector = [0.5, -0.001, float("nan"), float("inf"), None, 3e38]
     quantised = frame(spark, "vector array<float>", [(vector,)]).select(quantize("vector"))

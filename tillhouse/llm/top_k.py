@@ -1,21 +1,31 @@
 """Exact top-k search by inner product, with ball trees (Ram and Gray, KDD 2012).
 
-Vectors are dealt to shards and queries to blocks, both of bounded size. Each block first searches one shard.
-The k-th score that a query finds there is shared with all other shards, which skip every ball that cannot reach it.
+Vectors are dealt to shards and queries to blocks, both of bounded size and stored in the shared folder. A task builds
+a shard's tree and reads a run of blocks past it, so no vector is shuffled once per block.
+
+Shards are searched in growing waves. After each, a query's k-th match is shared with all shards still to come, which
+skip every ball that cannot reach it. A wave thus returns a few times k matches per query, however many shards it has.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import one_row_per_id, stored
-from tillhouse.sources.scratch import keeping_only_result
+from tillhouse.llm.frames import hashed, one_row_per_id, step_settings, stored
+from tillhouse.sources.files import Directory
+from tillhouse.sources.scratch import keeping_only_result, scratch_folder
+from tillhouse.sources.task_files import resolve
 
+_WAVE_GROWTH = 8
+_SEARCHES_PER_TASK = 64
 _MATCHES = "query_id long, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # Below this squared length, no inner product of two vectors leaves the 64-bit integers.
@@ -55,26 +65,20 @@ def top_k_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = stored(_usable(vectors, "vec_id")), stored(_usable(queries, "query_id"))
-    shards = max(-(-vectors.count() // shard_rows), 1)
-    blocks = max(-(-queries.count() // block_rows), 1)
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards)).withColumn("block", _each(blocks))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
-    is_first_shard = F.col("shard") == F.col("block") % shards
-
-    def search(with_floors: DataFrame, is_searched: Column, searches: int) -> DataFrame:
-        sides = (with_floors.withColumn("shard", _each(shards)), vectors)
-        tasks = min(searches, 4 * vectors.sparkSession.sparkContext.defaultParallelism)
-        left, right = (side.where(is_searched).repartition(tasks, "shard", "block") for side in sides)
-        pairs = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-        search_shard = partial(_search_shard, k, skip_own_id, leaf_rows)
-        return pairs.applyInArrow(lambda block, shard: search_shard(block, shard), _MATCHES)
-
-    matches = stored(search(queries.withColumn("floor", F.lit(None).cast("long")), is_first_shard, blocks))
-    if shards > 1:
-        floors = matches.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        matches = matches.union(search(queries.join(floors, "query_id", "left"), ~is_first_shard, shards * blocks))
+    spark, shards = vectors.sparkSession, _dealt(vectors, "vec_id", -(-vectors.count() // shard_rows))
+    block_count = -(-queries.count() // block_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+    for wave in _waves(shards.count if block_count else 0):
+        floors = best.where(F.col("rank") == k).drop("rank").toDF("query_id", "floor_id", "floor")
+        blocks = _dealt(queries.join(hashed(floors), "query_id", "left"), "query_id", block_count)
+        count = len(wave) * block_count
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), -(-count // _SEARCHES_PER_TASK))
+        searches = spark.range(wave.start * block_count, wave.stop * block_count, numPartitions=tasks)
+        found = searches.mapInArrow(_Search(shards, blocks, k, skip_own_id, leaf_rows).run, _MATCHES)
+        ranked = best.drop("rank").union(found).select("query_id", rank.alias("rank"), "vec_id", "score")
+        best = stored(ranked.where(F.col("rank") <= k))
+    return best
 
 
 @dataclass(frozen=True)
@@ -161,30 +165,83 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(squared_length < _MAX_SQUARED_LENGTH)
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-
-def _search_shard(k: int, skip_own_id: bool, leaf_rows: int, block: pa.Table, shard: pa.Table) -> pa.Table:
-    if not (len(block) and len(shard)):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), pa.array([], pa.int64())))
-    shard, query_ids = shard.sort_by("vec_id"), block["query_id"].to_numpy()
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
-    points, queries = _matrix(shard["vector"], width), _matrix(block["vector"], width)
-    floors = block["floor"].fill_null(_NO_SCORE).to_numpy()
-    search = BranchAndBound(points, shard["vec_id"].to_numpy(), queries, floors, query_ids if skip_own_id else None, k)
-    search.visit(Ball.around(points, np.arange(len(points)), leaf_rows), np.arange(len(queries)))
-    is_found = (search.best_scores > _NO_SCORE) & (search.best_scores >= floors[:, None])
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, is_found.sum(axis=1)),
-            "vec_id": search.best_ids[is_found],
-            "score": search.best_scores[is_found],
-        }
-    )
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(min(shards, 1))
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+
+
+@dataclass(frozen=True)
+class _Parts:
+    """A Parquet table in `count` folders, which any task can open."""
+
+    address: str
+    count: int
+
+    def read(self, part: int) -> pa.Table | None:
+        """The rows of a part, unless none were dealt to it."""
+        system, folder = resolve(f"{self.address}/part={part}")
+        tables = []
+        for entry in system.get_file_info(FileSelector(folder, allow_not_found=True)):
+            if entry.extension == "parquet":
+                with system.open_input_file(entry.path) as file:
+                    tables.append(pq.ParquetFile(file).read(use_threads=False))
+        if not tables:
+            # This raises where the table itself is out of reach, which must not pass for an empty part.
+            system.get_file_info(FileSelector(folder.rpartition("/")[0]))
+        return pa.concat_tables(tables) if tables else None
+
+
+def _dealt(rows: DataFrame, key: str, count: int) -> _Parts:
+    spark = rows.sparkSession
+    address = Directory(spark, f"{scratch_folder(spark)}/parts").address
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(key), max(count, 1)))
+    with step_settings(spark):
+        rows.repartition("part").write.partitionBy("part").parquet(address)
+    return _Parts(address, count)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The searches of all blocks in all shards, numbered shard by shard."""
+
+    shards: _Parts
+    blocks: _Parts
+    k: int
+    skip_own_id: bool
+    leaf_rows: int
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = (number for batch in batches for number in batch["id"].to_pylist())
+        for part, searches in groupby(numbers, lambda number: number // self.blocks.count):
+            if shard := self.shards.read(part):
+                shard = shard.sort_by("vec_id")
+                points, ids = _matrix(shard["vector"]), shard["vec_id"].to_numpy()
+                tree = Ball.around(points, np.arange(len(points)), self.leaf_rows)
+                for block in filter(None, (self.blocks.read(number % self.blocks.count) for number in searches)):
+                    yield self._matches(tree, points, ids, block)
+
+    def _matches(self, tree: Ball, points: np.ndarray, ids: np.ndarray, block: pa.Table) -> pa.RecordBatch:
+        """Those of a shard's best matches that beat the query's k-th so far, by their score or else by their id."""
+        query_ids, width = block["query_id"].to_numpy(), points.shape[1]
+        floors, floor_ids = block["floor"].fill_null(_NO_SCORE).to_numpy(), block["floor_id"].fill_null(0).to_numpy()
+        queries = _matrix(block["vector"], width)[:, :width]
+        search = BranchAndBound(points, ids, queries, floors, query_ids if self.skip_own_id else None, self.k)
+        search.visit(tree, np.arange(len(queries)))
+        wins_tie = (search.best_scores == floors[:, None]) & (search.best_ids < floor_ids[:, None])
+        is_found = (search.best_scores > _NO_SCORE) & ((search.best_scores > floors[:, None]) | wins_tie)
+        return pa.record_batch(
+            {
+                "query_id": np.repeat(query_ids, is_found.sum(axis=1)),
+                "vec_id": search.best_ids[is_found],
+                "score": search.best_scores[is_found],
+            }
+        )
+
+
+def _matrix(vectors: pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=min_width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
