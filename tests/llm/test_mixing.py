@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import LAYOUT, roughened
 from tests.support import frame, values
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix, share_out
 
 
@@ -64,3 +65,16 @@ def test_the_seed_picks_among_equal_lengths_and_unnamed_sources_are_left_out(spa
     corpus = frame(spark, LAYOUT, [(number, "two words", "web" if number else "other") for number in range(41)])
     first, second = (values(mix_sources(corpus, {"web": 1}, share=0.5, seed=seed), "doc_id") for seed in (1, 2))
     assert len(first) == len(second) == 20 and first != second and (0,) not in first + second
+
+
+def test_texts_are_shuffled_only_for_too_many_cutoffs_and_the_mix_stays_the_same(spark, monkeypatch, capsys):
+    rows = [(number, "word " * (number % 9), "web" if number % 4 else None) for number in range(300)]
+    corpus, mixes, are_shuffled = frame(spark, LAYOUT, rows), [], []
+    for limit in (mixing.MAX_BROADCAST_CUTOFFS, 0):
+        monkeypatch.setattr(mixing, "MAX_BROADCAST_CUTOFFS", limit)
+        mixed = mix_sources(corpus, {"web": 2, None: 1})
+        mixed.explain()
+        are_shuffled.append("hashpartitioning" in capsys.readouterr().out)
+        mixes.append(values(mixed))
+    assert are_shuffled == [False, True] and mixes[0] == mixes[1]
+    assert sum(len(text.split()) for _, text, _ in mixes[0]) == sum(number % 9 for number in range(300))

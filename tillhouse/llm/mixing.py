@@ -3,6 +3,9 @@
 A source gives all its documents as often as they fit into its target. What is left is a subset-sum problem. It
 is solved on the number of documents of each exact length, which stays small however large the source is, and a
 seeded order then says which documents of each length are taken once more.
+
+The choice is kept as one cutoff in that order per source and length, not as a list of documents. So no text is
+shuffled as long as the cutoffs are few enough to be broadcast.
 """
 
 from collections.abc import Mapping
@@ -10,19 +13,22 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import hashed, one_row_per_id, stored, unused_name
-from tillhouse.llm.words import WORD_PATTERN
+from tillhouse.llm.frames import hashed, one_row_per_id, stored
+from tillhouse.llm.words import Words, slices
 from tillhouse.sources.scratch import keeping_only_result
 
 Weights = Mapping[str | None, float]
 
 MAX_SOURCES = 1_000_000
+# A broadcast cutoff takes about 120 bytes.
+MAX_BROADCAST_CUTOFFS = 1_000_000
 # The words of a budget that are first left to the knapsack. The rest is spread evenly over all lengths.
 _KNAPSACK_WORDS = 1 << 14
 _DOCUMENTS_PER_SLICE = 512
+_KIND = ["source_no", "size"]
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Weights:
@@ -47,28 +53,19 @@ def plan_mix(
     blank text has size 0 and is taken once per full epoch of its source. Equal lengths are ordered by `seed` and
     id, so reruns agree. Documents are taken as `one_row_per_id` leaves them; other columns are ignored.
     """
-    if min(weights.values(), default=0) < 0 or share < 0:
-        raise ValueError("weights and share cannot be negative")
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = stored(one_row_per_id(documents).select("doc_id", F.col("source").cast("string"), size.alias("size")))
-    sources = _sources(sizes, weights, share, max_epochs)
-    sizes = sizes.join(sources, F.col("source").eqNullSafe(F.col("name")))
-
-    lengths = sizes.where("size > 0").groupBy("source_no", "rest", "size").agg(F.count("*").alias("available"))
-    quotas = lengths.groupBy("source_no").applyInArrow(_quotas, "source_no long, size long, available long, quota long")
-    chosen = _choose(sizes, stored(quotas), seed).withColumn("extra", F.lit(1))
-    copies = F.col("epochs") + F.coalesce("extra", F.lit(0))
-    return sizes.join(chosen, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")
-    )
+    sizes = stored(_measured(documents).drop("document"))
+    plan = _with_copies(sizes, sizes, weights, share=share, max_epochs=max_epochs, seed=seed)
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
-def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Each document with all its columns, as many times as `plan_mix` takes it."""
-    key, copies, copy = (unused_name(documents, name) for name in ("key", "copies", "copy"))
-    plan = plan_mix(documents, weights, **options).where("copies > 0").select("doc_id", "copies").toDF(key, copies)
-    planned = one_row_per_id(documents).join(hashed(plan), F.col("doc_id") == F.col(key))
-    return planned.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, copy)
+    measured = _measured(documents)
+    sizes = stored(measured.drop("document"))
+    plan = _with_copies(measured, sizes, weights, share=share, max_epochs=max_epochs, seed=seed)
+    return plan.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
 def share_out(budget: Fraction, weights: list[float], limits: list[int]) -> list[Fraction]:
@@ -141,6 +138,34 @@ def _set_bits(bits: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(data, bitorder="little"))
 
 
+def _measured(documents: DataFrame) -> DataFrame:
+    """The `doc_id`, `source` and `size` of each document, and all its columns as `document`."""
+
+    @F.arrow_udf("long")
+    def word_count(texts: pa.Array) -> pa.Array:
+        counts = [Words.of(part["text"]).counts for part in slices([pa.record_batch({"text": texts})])]
+        return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
+
+    size, whole = word_count(F.col("text").cast("string")).alias("size"), F.struct("*").alias("document")
+    return one_row_per_id(documents).select("doc_id", F.col("source").cast("string"), size, whole)
+
+
+def _with_copies(
+    rows: DataFrame, sizes: DataFrame, weights: Weights, *, share: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """Fit a mix to the stored `sizes`, and add its `copies` and its source's figures to each of the measured `rows`."""
+    if min(weights.values(), default=0) < 0 or share < 0:
+        raise ValueError("weights and share cannot be negative")
+    sources, is_own_source = _sources(sizes, weights, share, max_epochs), F.col("source").eqNullSafe(F.col("name"))
+    sizes = sizes.join(sources, is_own_source)
+    lengths = sizes.where("size > 0").groupBy("source_no", "rest", "size").agg(F.count("*").alias("available"))
+    quotas = lengths.groupBy("source_no").applyInArrow(_quotas, "source_no long, size long, available long, quota long")
+    cutoffs = stored(_cutoffs(sizes, stored(quotas), seed))
+    cutoffs = F.broadcast(cutoffs) if cutoffs.count() <= MAX_BROADCAST_CUTOFFS else hashed(cutoffs)
+    copies = F.col("epochs") + F.when(_lot(seed) <= F.col("cutoff"), 1).otherwise(0)
+    return rows.join(sources, is_own_source).join(cutoffs, _KIND, "left").withColumn("copies", copies.cast("int"))
+
+
 def _sources(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """One row per entry of `weights`, with its target as full `epochs` and the `rest` in words."""
     spark = sizes.sparkSession
@@ -167,14 +192,20 @@ def _quotas(lengths: pa.Table) -> pa.Table:
     return lengths.select(["source_no", "size", "available"]).append_column("quota", pa.array(quota)).filter(quota > 0)
 
 
-def _choose(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """The first `quota` documents of each source and length. Each is ranked within a small slice of its kind."""
-    kind = ["source_no", "size"]
-    lot = F.xxhash64("doc_id", F.lit(seed))
-    drawn = sizes.join(quotas, kind).select(
-        *kind, "doc_id", "quota", F.pmod(lot, F.ceil(F.col("available") / _DOCUMENTS_PER_SLICE)).alias("slice")
-    )
-    earlier = F.sum("count").over(Window.partitionBy(*kind).orderBy("slice")) - F.col("count")
-    slices = drawn.groupBy(*kind, "slice").count().select(*kind, "slice", earlier.alias("earlier"))
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*kind, "slice").orderBy(lot, "doc_id"))
-    return drawn.join(slices, [*kind, "slice"]).withColumn("place", place).where("place <= quota").select("doc_id")
+def _lot(seed: int) -> Column:
+    """What orders the `available` documents of a source and length: first a small slice of them, then a hash."""
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    slices_of_kind = F.ceil(F.col("available") / _DOCUMENTS_PER_SLICE)
+    return F.struct(F.pmod(draw, slices_of_kind).alias("slice"), draw.alias("draw"), "doc_id")
+
+
+def _cutoffs(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """The lot that fills the quota of each source and length. Only the slice in which it lies is ranked."""
+    drawn = sizes.join(quotas, _KIND).select(*_KIND, "available", "quota", _lot(seed).alias("cutoff"))
+    drawn, in_slice = drawn.withColumn("slice", F.col("cutoff.slice")), [*_KIND, "slice"]
+    earlier = F.sum("count").over(Window.partitionBy(_KIND).orderBy("slice")) - F.col("count")
+    counted = drawn.groupBy(*in_slice, "quota").count().withColumn("wanted", F.col("quota") - earlier)
+    last_slices = counted.where(F.col("wanted").between(1, F.col("count"))).select(*in_slice, "wanted")
+    place = F.row_number().over(Window.partitionBy(in_slice).orderBy("cutoff"))
+    ranked = drawn.join(last_slices, in_slice).withColumn("place", place)
+    return ranked.where("place = wanted").select(*_KIND, "available", "cutoff")

@@ -13,7 +13,6 @@ from tillhouse.llm.arrays import bounds_of, combine, places_in, run_bounds, sort
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
