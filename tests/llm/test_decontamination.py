@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, prose, roughened
 from tests.support import frame, values
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination
+from tillhouse.llm.frames import read_table
 
 # Questions and answers made up for the test.
 ITEMS = [
@@ -34,16 +35,24 @@ def test_overlapping_windows_are_merged_and_mapped_to_the_original(spark, automa
     assert [(row.n_words, row.contaminated) for row in rows[3:]] == [(n, False) for n in (0, 0, 0, 1, 1, 3, 3, 1)]
 
 
-def test_screening_for_a_large_benchmark_misses_no_window_wherever_it_starts(spark):
+@pytest.mark.parametrize("automaton_bytes", [400, 3])
+def test_screening_for_a_large_benchmark_misses_no_window_wherever_it_starts(spark, automaton_bytes):
     items = [[f"item{item}word{place}" for place in range(length)] for item, length in enumerate((40, 13, 9, 3))]
     quotes = [(words, words[at : at + length]) for words in items for at in range(len(words)) for length in (12, 13)]
     corpus = documents(spark, [f"before {' '.join(quote)} after" for _, quote in quotes])
     benchmark = frame(spark, "item_id long, text string", list(enumerate(map(" ".join, items))))
-    found = find_contamination(corpus, benchmark, automaton_bytes=400)
+    found = find_contamination(corpus, benchmark, automaton_bytes=automaton_bytes)
     expected = [len(quote) if len(quote) == min(len(words), 13) else 0 for words, quote in quotes]
     assert values(found, "doc_id", "n_hit") == list(enumerate(expected))
 
 
+def test_a_benchmark_in_many_parts_gives_what_one_automaton_gives(spark, sample_dir):
+    corpus, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    whole = sorted(find_contamination(corpus, benchmark).collect())
+    assert any(row.contaminated for row in whole)
+    assert sorted(find_contamination(corpus, benchmark, automaton_bytes=500).collect()) == whole
+
+
 def test_a_byte_that_is_not_utf8_counts_as_one_character(spark):
     # A corrupted text, made up for the test.
     corpus = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff old town").cast("string").alias("text"))

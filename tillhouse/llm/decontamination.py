@@ -7,17 +7,24 @@ characters. The automaton holds every window of the items, so a text is read onc
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import list_array, places_in, run_bounds, sorted_distinct
 from tillhouse.llm.frames import merged_spans, one_row_per_id, stored, texts_of
-from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, slices
+from tillhouse.llm.words import NOT_ALPHANUMERIC, Words, slices, window_hashes
+from tillhouse.operators.relational import union_all
 
+PARTS_PER_SCREEN = 128
 _SPAN_FIELDS = ("first", "end", "first_char", "end_char")
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"doc_id long, n_words long, item_ids array<string>, spans {_SPANS}"
@@ -41,8 +48,8 @@ def find_contamination(
     characters of the original text) and `contaminated` (some words are hit, and at least `min_percent` of all).
 
     One automaton is broadcast if the fields hold at most `automaton_bytes`; it takes up to 700 times that in
-    memory. For a larger benchmark, the corpus is screened for halves of windows, of which an automaton holds
-    about `window` times as much text. Only the documents with such a half are then searched for whole windows.
+    memory. A larger benchmark is divided into parts of that size. One read of the corpus tells for `PARTS_PER_SCREEN`
+    of them which documents share a window's hash with each, and a part's automaton then scans only those.
 
     Null and empty texts have no words, on either side. Items that share an id count as one, and an item without
     id hits words but is not listed. Documents are taken as `one_row_per_id` leaves them; other columns are ignored.
@@ -52,7 +59,8 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), passages.alias("text"))
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // automaton_bytes)
     if parts == 1:
-        findings = texts.mapInArrow(partial(_scan, _automaton(items, window)), _FINDINGS)
+        automaton = texts.sparkSession.sparkContext.broadcast(_automaton(items.toArrow(), window))
+        findings = texts.mapInArrow(lambda batches: _scan(automaton.value, batches), _FINDINGS)
     else:
         findings = _screen_and_scan(texts, items, window, parts)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
@@ -68,19 +76,19 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(contaminated, documents["doc_id"] == contaminated["doc_id"], "left_anti")
 
 
-def _automaton(items: DataFrame, window: int, step: int = 1) -> Broadcast:
-    """Maps every `step`-th window, between spaces so that only whole words match, to its length and its items."""
+def _automaton(items: pa.Table, window: int) -> ahocorasick.Automaton:
+    """Maps every window, between spaces so that only whole words match, to its length and its items."""
     owners = defaultdict(set)
-    for batch in items.toArrow().to_batches():
+    for batch in slices(items.to_batches()):
         for item_id, text in zip(batch["item_id"].to_pylist(), _normalised(_words(batch)), strict=True):
             words = text.split(" ")[1:-1]
-            for first in range(0, max(len(words) - window, 0) + 1 if words[0] else 0, step):
+            for first in range(0, max(len(words) - window, 0) + 1 if words[0] else 0):
                 owners[" ".join(words[first : first + window])].add(item_id)
     automaton = ahocorasick.Automaton()
     for pattern, item_ids in owners.items():
         automaton.add_word(f" {pattern} ", (pattern.count(" ") + 1, tuple(item_ids - {None})))
     automaton.make_automaton()
-    return items.sparkSession.sparkContext.broadcast(automaton)
+    return automaton
 
 
 def _words(batch: pa.RecordBatch) -> Words:
@@ -92,11 +100,11 @@ def _normalised(words: Words) -> Iterator[str]:
     return (f" {text.decode('latin-1')} " for text in words.joined().to_pylist())
 
 
-def _scan(automaton: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(automaton: ahocorasick.Automaton, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS])
     for batch in slices(batches):
         words = _words(batch)
-        item_ids, stretches = zip(*(_matches(automaton.value, text) for text in _normalised(words)), strict=True)
+        item_ids, stretches = zip(*(_matches(automaton, text) for text in _normalised(words)), strict=True)
         spans = [hit and _with_offsets(hit, text) for hit, text in zip(stretches, batch["text"], strict=True)]
         yield pa.record_batch(
             {
@@ -129,27 +137,85 @@ def _with_offsets(stretches: list[tuple[int, int]], original: pa.StringScalar) -
 
 
 def _screen_and_scan(texts: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
-    """Every window contains one of the halves that start `step` words apart, so the screen misses no document."""
-    half = (window + 1) // 2
-    screened = stored(_scan_in_parts(texts, items, -(-parts // window), half, step=window - half + 1))
-    is_suspect = F.size("spans") > 0
-    suspects = stored(texts.join(stored(screened.where(is_suspect).select("doc_id")), "doc_id", "left_semi"))
-    return screened.where(~is_suspect).union(_scan_in_parts(suspects, items, parts, window))
-
-
-def _scan_in_parts(texts: DataFrame, items: DataFrame, parts: int, window: int, step: int = 1) -> DataFrame:
-    findings = []
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct()
-        automaton = _automaton(some, window, step)
-        found = texts.mapInArrow(partial(_scan, automaton), _FINDINGS)
-        findings.append(stored(found.where(F.size("spans") > 0) if part else found))
-        automaton.destroy()
+    """Send each suspect to the parts that it may quote. A part with many suspects is shared among several tasks."""
+    context, findings = texts.sparkSession.sparkContext, []
+    for first in range(0, parts, PARTS_PER_SCREEN):
+        some = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), parts) - first)
+        some = some.where(F.col("part").between(0, PARTS_PER_SCREEN - 1)).distinct().toArrow()
+        screen, shared_items = context.broadcast(_Screen.of(some, window)), context.broadcast(some)
+        layout = "doc_id long, n_words long, text string, parts array<long>"
+        screened = stored(texts.mapInArrow(partial(_screen, screen), layout))
+        suspects = screened.select("doc_id", "text", F.explode("parts").alias("part"))
+        suspects = suspects.hint("rebalance", "part").sortWithinPartitions("part")
+        findings.append(stored(suspects.mapInArrow(partial(_scan_by_part, shared_items, window), _FINDINGS)))
+        screen.destroy()
+        shared_items.destroy()
     return (
-        reduce(DataFrame.union, findings)
+        union_all([*findings, screened.select("doc_id", "n_words")])
         .groupBy("doc_id", "n_words")
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
             merged_spans(F.flatten(F.collect_list("spans")), ends=("end", "end_char")).alias("spans"),
         )
     )
+
+
+@dataclass(frozen=True)
+class _Screen:
+    """Sorted `keys`, each a window's hash plus the number of a part that holds it, and the `widths` of the windows.
+
+    `marks` is a small table of the hashes, which spares most windows of a text the search in `keys`.
+    """
+
+    widths: list[int]
+    keys: np.ndarray
+    marks: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> "_Screen":
+        widths, keys = set(), [np.empty(0, np.int64)]
+        for batch in slices(items.to_batches()):
+            words = _words(batch)
+            width_of = np.minimum(words.counts, window)
+            for width, item, hashes in _hashed_windows(words, set(width_of.tolist()) - {0}):
+                widths.add(width)
+                keys.append((hashes + batch["part"].to_numpy()[item])[width_of[item] == width])
+        keys = sorted_distinct(np.concatenate(keys))
+        marks = np.zeros(8 * len(keys) + 1, bool)
+        marks[(keys - keys % PARTS_PER_SCREEN) % len(marks)] = True
+        return cls(sorted(widths), keys, marks)
+
+    def parts_in(self, words: Words) -> pa.ListArray:
+        """For each text, the parts that hold the hash of one of its windows."""
+        pairs = [np.empty(0, np.int64)]
+        for _, text, hashes in _hashed_windows(words, self.widths):
+            is_marked = self.marks[hashes % len(self.marks)]
+            first, end = (np.searchsorted(self.keys, hashes[is_marked] + part) for part in (0, PARTS_PER_SCREEN))
+            keys = self.keys[np.repeat(first, end - first) + places_in(end - first)]
+            pairs.append(np.repeat(text[is_marked], end - first) * PARTS_PER_SCREEN + keys % PARTS_PER_SCREEN)
+        text, part = np.divmod(sorted_distinct(np.concatenate(pairs)), PARTS_PER_SCREEN)
+        return list_array(part, np.searchsorted(text, np.arange(len(words.bounds))))
+
+
+def _hashed_windows(words: Words, widths: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each of `widths`, with the text and the hash of every such window. A hash leaves room to add a part to it."""
+    word_hashes = words.hashes()
+    for width in widths:
+        text, place = words.windows(width)
+        hashes = (window_hashes(word_hashes, width)[words.bounds[text] + place] >> np.uint64(2)).view(np.int64)
+        yield width, text, hashes // PARTS_PER_SCREEN * PARTS_PER_SCREEN
+
+
+def _screen(screen: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document with the `parts` that it may quote. Only if there are any does it keep its text."""
+    for batch in slices(batches, 1 << 20):
+        words = _words(batch)
+        parts = screen.value.parts_in(words)
+        text = batch["text"].take(pa.array(np.arange(len(batch)), mask=parts.value_lengths().to_numpy() == 0))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "text": text, "parts": parts})
+
+
+def _scan_by_part(items: Broadcast, window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (batch[first:end] for batch in batches for first, end in pairwise(run_bounds(batch["part"].to_numpy())))
+    for part, suspects in groupby(runs, lambda run: run["part"][0].as_py()):
+        yield from _scan(_automaton(items.value.filter(pc.equal(items.value["part"], part)), window), suspects)
