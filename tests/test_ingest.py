@@ -1,7 +1,7 @@
 """From landing files to the raw tables. The addresses and broken files here are made up for the tests."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -25,8 +25,8 @@ from tillhouse.plans.backfill import load_clean_tables
 from tillhouse.plans.branch_lines import load_lines
 from tillhouse.plans.bronze import ingest, ingest_report, raw_partition_report
 from tillhouse.plans.lake import clean_table, quality_table, raw_table
-from tillhouse.plans.restatement import restate
-from tillhouse.plans.steps import require_success
+from tillhouse.plans.restatement import restate, restate_period
+from tillhouse.plans.steps import LoadError, require_success
 from tillhouse.plans.sync import run_live_flow
 from tillhouse.quality.feeds import conformance
 from tillhouse.quality.rejects import row_outcomes
@@ -149,6 +149,29 @@ def test_a_restatement_moves_rows_into_and_out_of_quarantine(lake, landing):
     assert values(quarantined, "row_no", "reason", "quarantined_run") == [(2, "bad_price", None), (3, "bad_price", 1)]
 
 
+def test_a_replay_judges_only_its_period_again_and_waits_for_a_quarantine_that_is_behind(lake, landing):
+    def priced(row_no: int, price: str, day: int) -> dict:
+        return order(row_no, invoice_no=str(row_no), unit_price=price, invoice_date=f"2024-03-{day:02d} 10:00:00")
+
+    prices = [(price, day) for day in (1, 2) for price in ("-2.00", "3.00", "junk")] + [("1.00", 99)]
+    deliver(landing, ONLINE, [priced(row_no, *row) for row_no, row in enumerate(prices, 1)])
+    run_live_flow(lake, landing, [ONLINE], quarantine=True)
+    signs_swapped = ONLINE_CLEANING.corrected(unit_price=From("unit_price", lambda text: -numbers.number(text)))
+    restate_period(lake, signs_swapped, date(2024, 3, 1), date(2024, 3, 1))
+    clean, quarantine = lake.table(clean_table(ONLINE)), lake.table(quality_table(ONLINE, "quarantine"))
+    expected = [(2, "bad_price", None), *((row_no, "bad_price", 1) for row_no in (3, 4, 6)), (7, "bad_time", 1)]
+    assert values(clean.read(), "row_no") == [(1,), (5,)]
+    assert values(quarantine.read(), "row_no", "reason", "quarantined_run") == expected
+
+    deliver(landing, ONLINE, [priced(8, "junk", 1)])
+    ingest(lake, landing, [ONLINE])
+    with pytest.raises(LoadError, match="behind the raw table"):
+        restate_period(lake, ONLINE_CLEANING, date(2024, 3, 1), date(2024, 3, 1))
+    run_live_flow(lake, landing, [ONLINE], quarantine=True)
+    assert values(clean.read(), "row_no") == [(1,), (5,)]
+    assert values(quarantine.read(), "row_no", "reason", "quarantined_run") == [*expected, (8, "bad_price", 2)]
+
+
 def test_fields_beyond_the_approved_ones_are_never_stored(lake, landing):
     row = bill(1) | {"coupon": "SPRING", "mail": "someone@example.invalid"}
     deliver(landing, POS, [row], header=[name.title().replace("_", "") for name in row])

@@ -16,8 +16,7 @@ from tillhouse.plans.bronze import ingest
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import TABLES, Lake
 from tillhouse.plans.maintenance import commit_history, expired_folders
-from tillhouse.plans.restatement import restate
-from tillhouse.plans.silver import replay_period
+from tillhouse.plans.restatement import restate, restate_period
 from tillhouse.plans.star import StoredStar
 from tillhouse.plans.steps import Outcome
 from tillhouse.plans.sync import run_live_flow, sync
@@ -135,8 +134,9 @@ def _compact(lake: Lake, options: Namespace) -> None:
 
 
 def _replay(lake: Lake, options: Namespace) -> None:
-    """clean a period of a raw table again under the present rules"""
-    _emit(commit_history(replay_period(lake, CLEANING[options.feed], options.first, options.last), commits=1), options)
+    """clean a period of a raw table again under the present rules, and keep its quarantine right"""
+    replayed = restate_period(lake, CLEANING[options.feed], options.first, options.last)
+    _emit(commit_history(replayed, commits=1), options)
 
 
 def _restate(lake: Lake, options: Namespace) -> int:

@@ -1,6 +1,7 @@
-"""Rebuilding all history after a cleaning rule was corrected."""
+"""Rebuilding all history, or a period of it, after a cleaning rule was corrected."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.numbers import as_doubles, total
 from tillhouse.functions.text import canonical
+from tillhouse.functions.times import days_between
 from tillhouse.model.dimensions import ADDRESS, CUSTOMER_VERSION_KEY
 from tillhouse.model.facts import CUSTOMER_VERSION
 from tillhouse.model.silver import ONLINE_CLEANING, POS_CLEANING, SHIPMENTS_CLEANING, Cleaning, From
@@ -16,11 +18,12 @@ from tillhouse.operators.relational import lookup, union_all
 from tillhouse.plans.backfill import load_all_layers
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import Lake, clean_table, quality_table
-from tillhouse.plans.silver import replay
+from tillhouse.plans.silver import replay, replay_period
 from tillhouse.plans.star import StoredStar
-from tillhouse.plans.steps import Outcome, require_success, run_together
-from tillhouse.quality.rejects import restate_quarantine
+from tillhouse.plans.steps import LoadError, Outcome, require_success, run_together
+from tillhouse.quality.rejects import has_unjudged_rows, restate_quarantine
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.table import Snapshot
 
 
 def restate(lake: Lake, corrected: Sequence[Cleaning]) -> list[Outcome]:
@@ -42,6 +45,22 @@ def restate(lake: Lake, corrected: Sequence[Cleaning]) -> list[Outcome]:
     return outcomes + refresh_star(lake, rebuild=True)
 
 
+def restate_period(lake: Lake, rules: Cleaning, first: date, last: date) -> Snapshot:
+    """Clean the days from `first` to `last` again under the corrected `rules`, and return the clean table.
+
+    If the feed keeps a quarantine, the rows of those days move into and out of it, and all others stay as they were
+    judged. It must be up to date for that. After a failure, call it again.
+    """
+    quarantine = quality_table(rules.feed, "quarantine")
+    is_kept = lake.table(quarantine).latest().exists
+    if is_kept and has_unjudged_rows(lake, rules.feed):
+        raise LoadError(f"{quarantine} is behind the raw table; load the feed with its quarantine first")
+    replayed = replay_period(lake, rules, first, last)
+    if is_kept:
+        restate_quarantine(lake, rules, days_between(first, last))
+    return replayed
+
+
 def with_upper_case_places(rules: Cleaning) -> Cleaning:
     """`rules` under which cities and countries that differ only in case are the same place."""
 
