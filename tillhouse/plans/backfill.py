@@ -15,6 +15,7 @@ from tillhouse.model.bronze import to_raw, with_raw_values
 from tillhouse.model.dimensions import continuous_calendar
 from tillhouse.model.silver import CLEANING, LINE_KEY, POS_CLEANING, clean
 from tillhouse.operators.relational import latest_per_key, lookup
+from tillhouse.plans.bronze import arranged_by_arrival
 from tillhouse.plans.gold import refresh_star
 from tillhouse.plans.lake import (
     CALENDAR,
@@ -50,7 +51,7 @@ def load_raw_tables(lake: Lake, archive: Archive, feeds: Sequence[Feed] = FEEDS)
             rows = materialize(_missing_rows(rows, stored.read(days_of(rows))))
             if rows.isEmpty():
                 return Outcome(raw_table(feed), stored, skipped=True)
-        return Outcome(raw_table(feed), keep_up(stored.commit("append", rows)))
+        return Outcome(raw_table(feed), keep_up(stored.commit("append", arranged_by_arrival(stored.table, rows))))
 
     return require_success(run_together(lake.spark, {raw_table(feed): partial(load, feed) for feed in feeds}))
 

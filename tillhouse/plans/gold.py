@@ -2,8 +2,8 @@
 
 The first run builds each table whole. Later runs work out from the clean tables' changes which products,
 customers and invoices are affected, ask the key indexes on which days those have rows, recompute just that, and
-merge the difference. Either way a table ends up equal to its definition in `tillhouse.model`, however late a row
-or a correction arrived.
+merge the difference. A fact's days that are new or change throughout are built whole. Either way a table ends up
+equal to its definition in `tillhouse.model`, however late a row or a correction arrived.
 """
 
 from collections.abc import Collection, Sequence
@@ -18,8 +18,9 @@ from tillhouse.functions.numbers import total
 from tillhouse.model import dimensions, facts
 from tillhouse.model.silver import LINE_KEY, both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
+from tillhouse.operators.day_plan import left_in_place
 from tillhouse.operators.key_index import days_holding, distinct_days, rows_per_day
-from tillhouse.operators.merge import reconcile
+from tillhouse.operators.merge import reconcile, reconcile_days
 from tillhouse.operators.relational import lookup, restrict, union_all
 from tillhouse.plans.lake import (
     CLEAN_TABLES,
@@ -35,7 +36,7 @@ from tillhouse.plans.lake import (
 )
 from tillhouse.plans.steps import Outcome, Step, run_together
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Changes, Snapshot, Table
+from tillhouse.sources.table import Changes, Snapshot, Table, is_sweeping
 
 _ONLINE, _POS, _WAREHOUSE, _SHIPMENTS = CLEAN_TABLES
 
@@ -48,6 +49,10 @@ def _sales_delta(online: Changes, pos: Changes, *columns: str) -> DataFrame:
     return online.delta(*columns).union(pos.delta(*columns))
 
 
+def _rows_of(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+    return restrict(snapshot.read(days_holding(snapshot, keys)), keys)
+
+
 def _unchanged(table: Table, progress: dict) -> Snapshot:
     return table.latest().commit("merge", progress=progress)
 
@@ -80,8 +85,14 @@ def _update_customers(table: Table, progress: dict, online: Changes, pos: Change
     """Chain the affected customers' versions anew, from the days on which a version may have come or gone.
 
     Those are the days of the changed sales, and after each the customer's next day with a sale, which now follows
-    another address. On all other days, the stored versions stand in for the sales.
+    another address. On all other days, the stored versions stand in for the sales. After a sweeping load, finding
+    those days would cost more than chaining from all of them.
     """
+    if is_sweeping(online, pos):
+        buyers = both_channels(online.signed_rows(), pos.signed_rows()).select("customer_id")
+        affected = materialize(buyers.where(F.col("customer_id") != UNKNOWN).distinct())
+        wanted = restrict(dimensions.customer_dimension(_sales(online, pos)), affected)
+        return reconcile(table, wanted, dimensions.CUSTOMER_VERSION_KEY, within=affected, progress=progress)
     changed = _sales_delta(online, pos, *dimensions.OBSERVED_COLUMNS).where(F.col("customer_id") != UNKNOWN)
     changed = materialize(changed.select("customer_id", F.to_date("order_timestamp").alias("key_day")).distinct())
     if changed.isEmpty():
@@ -111,7 +122,7 @@ def _update_dates(table: Table, progress: dict, online: Changes, pos: Changes) -
 
 
 def _build_sales(online: DataFrame, pos: DataFrame, shipments: DataFrame, customers: DataFrame) -> DataFrame:
-    return facts.sales_fact(both_channels(online, pos), shipments, customers)
+    return facts.sales_fact_by_day(both_channels(online, pos), shipments, customers)
 
 
 def _outdated_visits(stored: Snapshot, customers: Changes) -> DataFrame:
@@ -131,8 +142,8 @@ def _update_sales(
 ) -> Snapshot:
     """Upsert the lines of invoices with a changed line, destination or customer version, on the days concerned."""
     measures = ("unit_price", "cost_price", "total_amount", "is_cancelled")
-    causes = [_sales_delta(online, pos, *LINE_KEY, *measures, "customer_id", "city")]
     stored, days = table.latest(), online.days | pos.days
+    causes = [_sales_delta(online.on(stored.days), pos.on(stored.days), *LINE_KEY, *measures, "customer_id", "city")]
     if shipments:
         causes.append(materialize(shipments.delta("invoice_id", "city").select("invoice_id")))
         days |= days_holding(stored, causes[-1])
@@ -142,36 +153,50 @@ def _update_sales(
         causes.append(restrict(_sales(online, pos, visit_days), visits.select("customer_id")))
         days |= visit_days
     invoices = materialize(union_all(cause.select("invoice_id") for cause in causes).distinct())
-    lines = materialize(restrict(_sales(online, pos, days), invoices).drop("product_description"))
-    wanted = facts.sales_fact(
-        lines,
-        restrict(shipments.current.read(days_holding(shipments.current, invoices)), invoices),
-        materialize(customers.current.matching(lines.select("customer_id").distinct())),
-    )
-    return reconcile(table, wanted, facts.SALES_FACT_KEY, within=invoices, days=days, progress=progress)
+
+    def source(some_days: set[date]) -> DataFrame:
+        return _sales(online, pos, some_days).drop("product_description")
+
+    def build(lines: DataFrame) -> DataFrame:
+        notices = _rows_of(shipments.current, materialize(lines.select("invoice_id").distinct()))
+        versions = materialize(customers.current.matching(lines.select("customer_id").distinct()))
+        return facts.sales_fact_by_day(lines, notices, versions)
+
+    key = facts.SALES_FACT_KEY
+    return reconcile_days(table, key, source=source, build=build, within=invoices, days=days, progress=progress)
+
+
+def _build_inventory(warehouse: DataFrame) -> DataFrame:
+    return left_in_place(facts.inventory_fact(warehouse))
 
 
 def _update_inventory(table: Table, progress: dict, warehouse: Changes) -> Snapshot:
     """Upsert the changed movements on `log_id`. One that moved to another day leaves its old one."""
-    changed = materialize(warehouse.delta(*warehouse.current.schema.names))
-    wanted = facts.inventory_fact(changed.where(F.col("weight") > 0))
-    logs = changed.select("log_id")
-    return reconcile(table, wanted, ["log_id"], within=logs, days=warehouse.days, progress=progress)
+    key, source, days = ["log_id"], warehouse.current.read, warehouse.days
+    logs = materialize(warehouse.on(table.latest().days).delta(*warehouse.current.schema.names).select(*key))
+    return reconcile_days(table, key, source=source, build=_build_inventory, within=logs, days=days, progress=progress)
 
 
 def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: Changes) -> Snapshot:
     """Upsert, on `invoice_id`, the shipments whose notice or whose invoice's customers changed."""
-    notices = shipments.delta("invoice_id", "ship_timestamp", "delivery_timestamp", "city", "country")
+    key, source = ["invoice_id"], shipments.current.read
+    notices = shipments.on(table.latest().days).delta(*key, "ship_timestamp", "delivery_timestamp", "city", "country")
     buyers = sales.delta("invoice_id", "customer_key", "customer_id")
     invoices = materialize(notices.select("invoice_id").union(buyers.select("invoice_id")).distinct())
     days = days_holding(shipments.current, invoices) | shipments.days
-    lines = sales.current.read(days_holding(sales.current, invoices))
-    wanted = facts.shipment_fact(restrict(shipments.current.read(days), invoices), restrict(lines, invoices))
-    return reconcile(table, wanted, ["invoice_id"], within=invoices, days=days, progress=progress)
+
+    def build(shipped: DataFrame) -> DataFrame:
+        return facts.shipment_fact(shipped, _rows_of(sales.current, shipped.select(*key)))
+
+    return reconcile_days(table, key, source=source, build=build, within=invoices, days=days, progress=progress)
 
 
 def _update_summary(table: Table, progress: dict, sales: Changes) -> Snapshot:
     """Add the change in revenue, and the invoices and versions that got their first line or lost their last."""
+    if is_sweeping(sales):
+        summary = materialize(facts.headline_summary(sales.current.read()))
+        is_same = summary.first() == table.read().first()
+        return _unchanged(table, progress) if is_same else table.overwrite(summary, progress=progress)
     delta = materialize(sales.delta("invoice_id", *facts.CUSTOMER_VERSION, "total_amount"))
     if delta.isEmpty():
         return _unchanged(table, progress)
@@ -207,7 +232,7 @@ _PHASES = (
     ),
     (
         Step(FACT_SALES, (_ONLINE, _POS, _SHIPMENTS, DIM_CUSTOMER), _build_sales, _update_sales),
-        Step(FACT_INVENTORY, (_WAREHOUSE,), facts.inventory_fact, _update_inventory),
+        Step(FACT_INVENTORY, (_WAREHOUSE,), _build_inventory, _update_inventory),
     ),
     (
         Step(FACT_SHIPMENTS, (_SHIPMENTS, FACT_SALES), facts.shipment_fact, _update_shipments),
