@@ -1,6 +1,7 @@
 """Large loads move each wide row as seldom as they can, and end with the same tables as small ones."""
 
 import gzip
+import os
 import re
 from datetime import date, datetime
 from pathlib import Path
@@ -36,6 +37,7 @@ from tillhouse.quality import reconciliation, rejects
 from tillhouse.sources import table
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, SHIPMENTS
+from tillhouse.sources.landing import Landing
 
 
 @pytest.fixture
@@ -184,6 +186,24 @@ def test_corrections_copy_the_other_rows_in_place_and_leave_few_files(spark, tmp
     assert values(lines.read(), "id", "is_corrected") == [(number, number < 4) for number in range(6)]
 
 
+def test_the_quarantine_judges_no_row_that_reached_the_clean_table(lake, monkeypatch):
+    cases, judged = rejects._cases, []
+
+    def recording(rules, run_no, raw, untimed):
+        judged.append(values(raw, "row_no"))
+        return cases(rules, run_no, raw, untimed)
+
+    monkeypatch.setattr(rejects, "_cases", recording)
+    loads = [[order(1), order(2)], [order(3), order(4, invoice_no="other"), order(5, unit_price="0")]]
+    for run_no, rows in enumerate(loads, 1):
+        append_raw(lake, ONLINE, *rows)
+        refresh_clean_table(lake, ONLINE_CLEANING)
+        rejects.refresh_quarantine(lake, ONLINE, run_no)
+    assert judged == [[(1,)], [(2,), (5,)]]
+    quarantined = stored(lake, quality_table(ONLINE, "quarantine"), "row_no", "kept_row_no", "quarantined_run")
+    assert quarantined == [(1, 3, 1), (2, 3, 2), (5, None, 2)]
+
+
 def test_index_entries_are_not_gathered_by_bucket(lake, writes, shuffles_of):
     append_raw(lake, ONLINE, order(1))
     refresh_clean_table(lake, ONLINE_CLEANING)
