@@ -156,6 +156,17 @@ def test_a_sweeping_load_asks_no_index_for_the_history_and_the_summary(lake, as_
     assert stored(lake, KPI_SUMMARY) == [(9, 3, 3)]
 
 
+def test_prompt_and_late_rows_keep_the_numbers_of_their_places_in_the_files(spark, lake, tmp_path):
+    landing, noon = Landing(spark, tmp_path / "landing", stamped=False), datetime(2024, 3, 9, 12).timestamp()
+    for file in range(4):
+        rows = [order(0, invoice_no=f"{file}{line}", invoice_date=on(9 if line % 2 else 1)) for line in range(4)]
+        path = deliver(landing, ONLINE, [{name: row[name] for name in ONLINE.columns} for row in rows])
+        os.utime(path, (noon + file,) * 2)
+    require_success(ingest(lake, landing, [ONLINE]))
+    numbers, invoices = zip(*stored(lake, raw_table(ONLINE), "row_no", "invoice_no"), strict=True)
+    assert (len(set(numbers)), list(invoices)) == (16, [f"{file}{line}" for file in range(4) for line in range(4)])
+
+
 def test_a_compressed_landing_file_gives_the_rows_of_a_plain_one(lake, landing):
     plain = deliver(landing, ONLINE, [order(1, description="two\nlines"), order(2)], line_end="\r\n")
     plain.with_name("packed.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
