@@ -219,3 +219,9 @@ def test_index_entries_are_not_gathered_by_bucket(lake, writes, shuffles_of):
     append_raw(lake, ONLINE, order(1))
     refresh_clean_table(lake, ONLINE_CLEANING)
     assert [len(shuffles_of(rows)) for path, rows in writes if "/index_by_" in path] == [1, 1]
+
+
+def test_the_sales_fact_of_an_archive_is_stored_without_another_shuffle(spark, lake, messy_dir, shuffles_of):
+    fact, sales = ArchiveStar(Archive(spark, messy_dir)).sales_fact(), lake.table(FACT_SALES)
+    assert sum("unit_price" in columns for columns in shuffles_of(sales.balanced(fact))) == 1
+    assert_stored(sales.overwrite(fact).read(), FACT_SALES, messy_dir)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import dimensions, facts
 from tillhouse.model.bronze import with_raw_values
-from tillhouse.model.silver import CLEANING, both_channels, clean
+from tillhouse.model.silver import CLEANING, both_channels, clean, plan_cleaning
+from tillhouse.operators.day_plan import TASK
 from tillhouse.operators.history import aggregated
 from tillhouse.plans.lake import (
     DIM_CUSTOMER,
@@ -27,6 +28,7 @@ from tillhouse.plans.lake import (
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import ONLINE, POS, SHIPMENTS, WAREHOUSE, Feed
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import DENSE_PARQUET
 
 _VERSION_TOTALS = {"lines": F.sum, "revenue": F.sum, "first_invoice": F.min, "last_invoice": F.max}
 
@@ -169,9 +171,10 @@ class ArchiveStar(Star):
         return facts.product_lines(self.sales())
 
     def sales_fact(self) -> DataFrame:
-        """The sales fact with all its lookups."""
-        sales = materialize(self.sales().drop("product_description"))
-        return facts.sales_fact(sales, self.clean(SHIPMENTS), materialize(dimensions.customer_dimension(sales)))
+        """The sales fact with all its lookups, arranged for a daily table."""
+        sales = both_channels(*map(self._clean_by_day, (ONLINE, POS))) if self._sales is None else self._sales
+        sales = materialize(sales.drop("product_description", TASK), **DENSE_PARQUET)
+        return facts.sales_fact_by_day(sales, self.clean(SHIPMENTS), materialize(dimensions.customer_dimension(sales)))
 
     def inventory(self) -> DataFrame:
         return facts.inventory_fact(self.clean(WAREHOUSE))
@@ -208,6 +211,10 @@ class ArchiveStar(Star):
         observations = dimensions.customer_observations(_with_version_terms(self.sales()), _VERSION_TOTALS)
         return dimensions.address_versions(observations, _VERSION_TOTALS)
 
+    def _clean_by_day(self, feed: Feed) -> DataFrame:
+        raw, rules = with_raw_values(self._archive.feed(feed), feed), CLEANING[feed.name]
+        return clean(raw, rules, plan=plan_cleaning(raw, rules))
+
 
 def open_star(spark: SparkSession, path: str) -> Star:
     """The star schema of the lake at `path` or, if there is none, of the feed archive there."""
