@@ -215,6 +215,13 @@ def test_the_quarantine_judges_no_row_that_reached_the_clean_table(lake, monkeyp
     assert quarantined == [(1, 3, 1), (2, 3, 2), (5, None, 2)]
 
 
+def test_raw_amounts_are_traced_in_one_shuffle(lake, shuffles_of):
+    append_raw(lake, ONLINE, order(1), order(1), order(2, unit_price="2"))
+    amounts = reconciliation._raw_amounts(lake.table(raw_table(ONLINE)).read(), ONLINE_CLEANING)
+    assert len(shuffles_of(amounts)) == 1
+    assert values(amounts, "raw_amount", "copy_amount", "superseded_amount") == [(10, 3, 3)]
+
+
 def test_index_entries_are_not_gathered_by_bucket(lake, writes, shuffles_of):
     append_raw(lake, ONLINE, order(1))
     refresh_clean_table(lake, ONLINE_CLEANING)

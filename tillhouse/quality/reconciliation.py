@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of
 from tillhouse.functions.numbers import as_doubles, total
-from tillhouse.model.silver import CLEANING, Cleaning, map_columns
+from tillhouse.model.silver import CLEANING, Cleaning, map_columns, plan_cleaning
+from tillhouse.operators.day_plan import TASK
 from tillhouse.operators.relational import union_all
 from tillhouse.plans.backfill import load_all_layers
 from tillhouse.plans.lake import FACT_SALES, Lake, clean_table, raw_table
@@ -47,10 +48,13 @@ def _raw_amounts(raw: DataFrame, rules: Cleaning) -> DataFrame:
     derived = {name: rules.derived[name]() for name in ("source_channel", "total_amount")}
     rows = map_columns(raw, rules, carry=["year", "month"]).withColumns(derived)
     rows = rows.withColumn("is_valid", all_of(rules.conditions().values()).eqNullSafe(True))
-    distinct = rows.groupBy(*rules.sort_key, *_PERIOD, "row_no", "is_valid", "total_amount").count()
+    key = [*rules.sort_key, *_PERIOD]
+    if plan := plan_cleaning(raw, rules):
+        rows, key = plan.deal(rows), [*key, TASK]
+    distinct = rows.groupBy(*key, "row_no", "is_valid", "total_amount").count()
     amount, is_valid = F.col("total_amount"), F.col("is_valid")
     standing = F.max_by(amount, F.when(is_valid, F.col("row_no")))
-    return distinct.groupBy(*rules.sort_key, *_PERIOD).agg(
+    return distinct.groupBy(*key).agg(
         F.sum(amount * F.col("count")).alias("raw_amount"),
         F.sum(amount * (F.col("count") - 1)).alias("copy_amount"),
         F.sum(F.when(~is_valid, amount)).alias("invalid_amount"),
