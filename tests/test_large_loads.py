@@ -197,6 +197,13 @@ def test_corrections_copy_the_other_rows_in_place_and_leave_few_files(spark, tmp
     assert values(lines.read(), "id", "is_corrected") == [(number, number < 4) for number in range(6)]
 
 
+def test_a_task_reads_a_bounded_share_of_the_landing_files(landing, configured):
+    configured({"spark.sql.files.openCostInBytes": "4m"})
+    for number in range(40):
+        deliver(landing, ONLINE, [order(number)])
+    assert landing.spark.read.csv(landing.folder(ONLINE), schema=ONLINE.layout()).rdd.getNumPartitions() >= 5
+
+
 def test_the_quarantine_judges_no_row_that_reached_the_clean_table(lake, monkeypatch):
     cases, judged = rejects._cases, []
 
