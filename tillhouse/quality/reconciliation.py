@@ -50,7 +50,7 @@ def _raw_amounts(raw: DataFrame, rules: Cleaning) -> DataFrame:
     rows = rows.withColumn("is_valid", all_of(rules.conditions().values()).eqNullSafe(True))
     key = [*rules.sort_key, *_PERIOD]
     if plan := plan_cleaning(raw, rules):
-        rows, key = plan.deal(rows), [*key, TASK]
+        rows, key = plan.deal(rows.select(*key, "row_no", "is_valid", "total_amount")), [*key, TASK]
     distinct = rows.groupBy(*key, "row_no", "is_valid", "total_amount").count()
     amount, is_valid = F.col("total_amount"), F.col("is_valid")
     standing = F.max_by(amount, F.when(is_valid, F.col("row_no")))
