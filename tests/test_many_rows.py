@@ -11,6 +11,7 @@ from tests.rows import order
 from tests.support import frame, values
 from tests.test_refresh import append_raw, on, refresh, stored
 from tillhouse.operators import day_plan, packing
+from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, clean_table
 from tillhouse.sources.feeds import ONLINE
 from tillhouse.sources.table import Table
@@ -65,3 +66,13 @@ def test_many_lines_are_shuffled_once_for_each_table_and_in_parcels(lake, as_if_
         new_day, _corrected = (rows for path, rows in writes if path.startswith(lake.table(name).path + "/write_id"))
         assert in_parcels(shuffles_of(new_day), "unit_price") == [True]
         assert stored(lake, name, "day", "unit_price") == [(1, 8), (2, 9)]
+
+
+def test_many_rows_are_compacted_in_parcels(spark, tmp_path, as_if_many, writes, shuffles_of):
+    lines = Table(spark, tmp_path, daily=True)
+    for first in (0, 30):
+        fragmented = lines.append(in_march(spark.range(first, first + 30)))
+    writes.clear()
+    compacted = compact(fragmented).read()
+    assert (len(compacted.inputFiles()), values(compacted)) == (3, values(fragmented.read()))
+    assert in_parcels(shuffles_of(written_to(lines, writes)), "id") == [True]
