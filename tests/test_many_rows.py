@@ -10,7 +10,7 @@ from tests import test_large_loads
 from tests.rows import order
 from tests.support import frame, values
 from tests.test_refresh import append_raw, on, refresh, stored
-from tillhouse.operators import day_plan, packing
+from tillhouse.operators import day_plan, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, clean_table
 from tillhouse.sources.feeds import ONLINE
@@ -76,3 +76,12 @@ def test_many_rows_are_compacted_in_parcels(spark, tmp_path, as_if_many, writes,
     compacted = compact(fragmented).read()
     assert (len(compacted.inputFiles()), values(compacted)) == (3, values(fragmented.read()))
     assert in_parcels(shuffles_of(written_to(lines, writes)), "id") == [True]
+
+
+def test_missing_numbers_are_found_without_shuffling_each(spark, shuffles_of):
+    numbers = [(number,) for number in (None, -(2**63), -65, -1, 0, 1, 63, 64, 2**62, 2**63 - 1)]
+    rows = frame(spark, "row_no BIGINT", numbers * 2)
+    for half in (0, 1):
+        missing = relational.missing_numbers(rows, frame(spark, "row_no BIGINT", [(2,), *numbers[half::2]]), "row_no")
+        assert ["row_no" in columns for columns in shuffles_of(missing)] == [False]
+        assert values(missing) == numbers[1 - half :: 2]
