@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import test_large_loads
-from tests.rows import order
+from tests.rows import notice, order
 from tests.support import frame, values
 from tests.test_refresh import append_raw, on, refresh, stored
+from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, clean_table
-from tillhouse.sources.feeds import ONLINE
+from tillhouse.plans.silver import refresh_clean_table
+from tillhouse.sources.feeds import ONLINE, SHIPMENTS
 from tillhouse.sources.table import Table
 
 as_if_large = test_large_loads.as_if_large
@@ -85,3 +87,17 @@ def test_missing_numbers_are_found_without_shuffling_each(spark, shuffles_of):
         missing = relational.missing_numbers(rows, frame(spark, "row_no BIGINT", [(2,), *numbers[half::2]]), "row_no")
         assert ["row_no" in columns for columns in shuffles_of(missing)] == [False]
         assert values(missing) == numbers[1 - half :: 2]
+
+
+def test_many_keys_that_move_between_days_are_cleaned_in_parcels(lake, as_if_many, writes, shuffles_of):
+    append_raw(lake, SHIPMENTS, notice(1), notice(2, ship_timestamp=on(5)), notice(3, invoice_id="other"))
+    cleaned = refresh_clean_table(lake, SHIPMENTS_CLEANING).snapshot
+    assert values(cleaned.read(), "row_no", "day") == [(2, 5), (3, 2)]
+    assert in_parcels(shuffles_of(written_to(cleaned.table, writes)), "city") == [True, True]
+
+
+def test_a_key_that_is_hot_across_days_is_not_dealt(spark, as_if_many, monkeypatch):
+    monkeypatch.setattr(day_plan, "ROWS_PER_TASK", 1000)
+    rows = spark.range(10_000).withColumn("time", F.date_from_unix_date((F.col("id") % 100).cast("int")))
+    assert day_plan.plan_across_days(rows, "time", ["id"]).size == 10_000
+    assert day_plan.plan_across_days(rows.withColumn("id", F.greatest("id", F.lit(3000))), "time", ["id"]) is None
