@@ -10,10 +10,11 @@ from tests import test_large_loads
 from tests.rows import notice, order
 from tests.support import frame, values
 from tests.test_refresh import append_raw, on, refresh, stored
+from tillhouse.model import facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, packing, relational
 from tillhouse.operators.compaction import compact
-from tillhouse.plans.lake import FACT_SALES, clean_table
+from tillhouse.plans.lake import FACT_SALES, FACT_SHIPMENTS, clean_table
 from tillhouse.plans.silver import refresh_clean_table
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
 from tillhouse.sources.table import Table
@@ -101,3 +102,15 @@ def test_a_key_that_is_hot_across_days_is_not_dealt(spark, as_if_many, monkeypat
     rows = spark.range(10_000).withColumn("time", F.date_from_unix_date((F.col("id") % 100).cast("int")))
     assert day_plan.plan_across_days(rows, "time", ["id"]).size == 10_000
     assert day_plan.plan_across_days(rows.withColumn("id", F.greatest("id", F.lit(3000))), "time", ["id"]) is None
+
+
+def test_the_lines_of_shipped_invoices_are_reduced_before_any_shuffle(lake, writes, shuffles_of):
+    append_raw(lake, ONLINE, order(1), order(2, invoice_no="later", customer_id="8"))
+    append_raw(lake, SHIPMENTS, notice(1))
+    refresh(lake, FACT_SHIPMENTS)
+    append_raw(lake, SHIPMENTS, notice(2, invoice_id="later", ship_timestamp=on(5)))
+    writes.clear()
+    refresh(lake, FACT_SHIPMENTS)
+    assert stored(lake, FACT_SHIPMENTS, "day", "customer_id") == [(2, "7"), (5, "8")]
+    line = {"invoice_id", "customer_key", *facts.CUSTOMER_VERSION}
+    assert line not in shuffles_of(written_to(lake.table(FACT_SHIPMENTS), writes))

@@ -21,7 +21,7 @@ from tillhouse.operators.aggregates import refresh_aggregate
 from tillhouse.operators.day_plan import left_in_place
 from tillhouse.operators.key_index import days_holding, distinct_days, rows_per_day
 from tillhouse.operators.merge import reconcile, reconcile_days
-from tillhouse.operators.relational import lookup, restrict, union_all
+from tillhouse.operators.relational import lookup, restrict, sieve, union_all
 from tillhouse.plans.lake import (
     CLEAN_TABLES,
     DIM_CUSTOMER,
@@ -49,8 +49,9 @@ def _sales_delta(online: Changes, pos: Changes, *columns: str) -> DataFrame:
     return online.delta(*columns).union(pos.delta(*columns))
 
 
-def _rows_of(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-    return restrict(snapshot.read(days_holding(snapshot, keys)), keys)
+def _candidates(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+    """The rows with these `keys` and a few others, for a join that tells them apart. They are not shuffled here."""
+    return sieve(snapshot.read(days_holding(snapshot, keys)), keys)[0]
 
 
 def _unchanged(table: Table, progress: dict) -> Snapshot:
@@ -158,7 +159,7 @@ def _update_sales(
         return _sales(online, pos, some_days).drop("product_description")
 
     def build(lines: DataFrame) -> DataFrame:
-        notices = _rows_of(shipments.current, materialize(lines.select("invoice_id").distinct()))
+        notices = _candidates(shipments.current, materialize(lines.select("invoice_id").distinct()))
         versions = materialize(customers.current.matching(lines.select("customer_id").distinct()))
         return facts.sales_fact_by_day(lines, notices, versions)
 
@@ -186,7 +187,7 @@ def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: C
     days = days_holding(shipments.current, invoices) | shipments.days
 
     def build(shipped: DataFrame) -> DataFrame:
-        return facts.shipment_fact(shipped, _rows_of(sales.current, shipped.select(*key)))
+        return facts.shipment_fact(shipped, _candidates(sales.current, shipped.select(*key)))
 
     return reconcile_days(table, key, source=source, build=build, within=invoices, days=days, progress=progress)
 
