@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, FACT_SHIPMENTS, clean_table
 from tillhouse.plans.silver import refresh_clean_table
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
 as_if_large = test_large_loads.as_if_large
@@ -114,3 +116,14 @@ def test_the_lines_of_shipped_invoices_are_reduced_before_any_shuffle(lake, writ
     assert stored(lake, FACT_SHIPMENTS, "day", "customer_id") == [(2, "7"), (5, "8")]
     line = {"invoice_id", "customer_key", *facts.CUSTOMER_VERSION}
     assert line not in shuffles_of(written_to(lake.table(FACT_SHIPMENTS), writes))
+
+
+def test_work_files_are_dense_unless_the_session_names_a_codec(spark):
+    def codecs(session) -> set[str]:
+        files = (file.removeprefix("file://") for file in materialize(session.range(0, 9, 1, 1)).inputFiles())
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+    session = spark.newSession()
+    assert codecs(session) == {"ZSTD"}
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    assert codecs(session) == {"GZIP"}
