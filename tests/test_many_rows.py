@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import test_large_loads
 from tests.rows import notice, order
-from tests.support import frame, values
+from tests.support import frame, values, write_archive
 from tests.test_refresh import append_raw, on, refresh, stored
 from tillhouse.model import facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
@@ -17,6 +17,7 @@ from tillhouse.operators import day_plan, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, FACT_SHIPMENTS, clean_table
 from tillhouse.plans.silver import refresh_clean_table
+from tillhouse.quality.lineage import lineage_counts
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -127,3 +128,12 @@ def test_work_files_are_dense_unless_the_session_names_a_codec(spark):
     assert codecs(session) == {"ZSTD"}
     session.conf.set("spark.sql.parquet.compression.codec", "gzip")
     assert codecs(session) == {"GZIP"}
+
+
+def test_the_funnel_of_many_rows_counts_tables_built_in_parcels(spark, tmp_path, as_if_many, writes, shuffles_of):
+    orders = [order(1), order(1), order(2, invoice_no="other"), order(3, invoice_date="never")]
+    funnel = lineage_counts(spark, write_archive(tmp_path / "archive", {ONLINE.archive_table: orders}))
+    counts = dict(values(funnel.where("entity IN ('online', 'fact_sales')"), "layer", "row_count"))
+    assert counts == {"Landing": 4, "Bronze": 3, "Silver": 2, "Gold": 2}
+    lines = (rows for path, rows in writes if "/silver/online/" in path or "/gold/fact_sales/" in path)
+    assert [in_parcels(shuffles_of(rows), "unit_price") for rows in lines] == [[True], [True]]
