@@ -13,7 +13,7 @@ from tests.support import frame, values, write_archive
 from tests.test_refresh import append_raw, on, refresh, stored
 from tillhouse.model import facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
-from tillhouse.operators import day_plan, packing, relational
+from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import FACT_SALES, FACT_SHIPMENTS, clean_table
 from tillhouse.plans.silver import refresh_clean_table
@@ -137,3 +137,16 @@ def test_the_funnel_of_many_rows_counts_tables_built_in_parcels(spark, tmp_path,
     assert counts == {"Landing": 4, "Bronze": 3, "Silver": 2, "Gold": 2}
     lines = (rows for path, rows in writes if "/silver/online/" in path or "/gold/fact_sales/" in path)
     assert [in_parcels(shuffles_of(rows), "unit_price") for rows in lines] == [[True], [True]]
+
+
+@pytest.mark.parametrize("updated", [0, 10])
+def test_many_inserts_skip_the_merge_join(spark, tmp_path, as_if_many, writes, shuffles_of, updated):
+    lines = Table(spark, tmp_path, daily=True)
+    lines.append(in_march(spark.range(30)).withColumn("is_new", F.lit(False)))
+    writes.clear()
+    merged = merge.upsert(lines, in_march(spark.range(30 - updated, 90)).withColumn("is_new", F.lit(True)), ["id"])
+    assert merged.metrics == {"inserted": 60, "updated": updated, "deleted": 0}
+    assert values(merged.read(), "id", "is_new") == [(number, number >= 30 - updated) for number in range(90)]
+    shuffles = shuffles_of(written_to(lines, writes))
+    assert sorted(in_parcels(shuffles, "is_new")) == ([False, True] if updated else [True])
+    assert in_parcels(shuffles, "_action") == []
