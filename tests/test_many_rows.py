@@ -15,7 +15,7 @@ from tillhouse.model import facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
-from tillhouse.plans.lake import FACT_SALES, FACT_SHIPMENTS, clean_table
+from tillhouse.plans.lake import DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, clean_table
 from tillhouse.plans.silver import refresh_clean_table
 from tillhouse.quality.lineage import lineage_counts
 from tillhouse.sources.feeds import ONLINE, SHIPMENTS
@@ -150,3 +150,21 @@ def test_many_inserts_skip_the_merge_join(spark, tmp_path, as_if_many, writes, s
     shuffles = shuffles_of(written_to(lines, writes))
     assert sorted(in_parcels(shuffles, "is_new")) == ([False, True] if updated else [True])
     assert in_parcels(shuffles, "_action") == []
+
+
+def test_only_purchases_without_a_city_meet_the_shipments(lake, monkeypatch):
+    lines = [order(1, stock_code="A"), order(2, stock_code="B"), order(3, invoice_no="own", stock_code="C")]
+    append_raw(lake, ONLINE, *lines)
+    append_raw(lake, SHIPMENTS, notice(1), notice(2, invoice_id="own"))
+    refresh(lake, DIM_CUSTOMER)
+    with_destination, asked = facts._with_destination, []
+
+    def recording(purchases, shipments):
+        asked.extend(values(purchases, "invoice_id"))
+        return with_destination(purchases, shipments)
+
+    monkeypatch.setattr(facts, "_with_destination", recording)
+    sales = lake.table(clean_table(ONLINE)).read().withColumn("city", F.when(F.col("product_id") != "A", "Ébury"))
+    fact = facts.sales_fact_by_day(sales, lake.table(clean_table(SHIPMENTS)).read(), lake.table(DIM_CUSTOMER).read())
+    assert values(fact, "product_id", "city") == [("A", "Corley"), ("B", "Ébury"), ("C", "Ébury")]
+    assert asked == [(lines[0]["invoice_no"],)]
