@@ -168,3 +168,11 @@ def test_only_purchases_without_a_city_meet_the_shipments(lake, monkeypatch):
     fact = facts.sales_fact_by_day(sales, lake.table(clean_table(SHIPMENTS)).read(), lake.table(DIM_CUSTOMER).read())
     assert values(fact, "product_id", "city") == [("A", "Corley"), ("B", "Ébury"), ("C", "Ébury")]
     assert asked == [(lines[0]["invoice_no"],)]
+
+
+def test_many_shipments_go_to_their_days_in_parcels(lake, as_if_many, writes, shuffles_of):
+    append_raw(lake, ONLINE, order(1))
+    append_raw(lake, SHIPMENTS, notice(1), notice(2, invoice_id="unsold", ship_timestamp=on(5)))
+    refresh(lake, FACT_SHIPMENTS)
+    assert stored(lake, FACT_SHIPMENTS, "day", "has_sale", "customer_id") == [(2, True, "7"), (5, False, "Unknown")]
+    assert in_parcels(shuffles_of(written_to(lake.table(FACT_SHIPMENTS), writes)), "has_sale") == [True]

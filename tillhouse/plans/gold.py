@@ -187,7 +187,7 @@ def _update_shipments(table: Table, progress: dict, shipments: Changes, sales: C
     days = days_holding(shipments.current, invoices) | shipments.days
 
     def build(shipped: DataFrame) -> DataFrame:
-        return facts.shipment_fact(shipped, _candidates(sales.current, shipped.select(*key)))
+        return facts.shipment_fact_by_day(shipped, _candidates(sales.current, shipped.select(*key)))
 
     return reconcile_days(table, key, source=source, build=build, within=invoices, days=days, progress=progress)
 
@@ -236,7 +236,7 @@ _PHASES = (
         Step(FACT_INVENTORY, (_WAREHOUSE,), _build_inventory, _update_inventory),
     ),
     (
-        Step(FACT_SHIPMENTS, (_SHIPMENTS, FACT_SALES), facts.shipment_fact, _update_shipments),
+        Step(FACT_SHIPMENTS, (_SHIPMENTS, FACT_SALES), facts.shipment_fact_by_day, _update_shipments),
         Step(KPI_SUMMARY, (FACT_SALES,), facts.headline_summary, _update_summary),
     ),
 )
