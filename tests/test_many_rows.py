@@ -8,17 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import test_large_loads
-from tests.rows import notice, order
-from tests.support import frame, values, write_archive
+from tests.rows import messy_tables, notice, order
+from tests.support import assert_stored, frame, values, write_archive
 from tests.test_refresh import append_raw, on, refresh, stored
 from tillhouse.model import facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
-from tillhouse.plans.lake import DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, clean_table
+from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, STAR_TABLES, clean_table
 from tillhouse.plans.silver import refresh_clean_table
 from tillhouse.quality.lineage import lineage_counts
-from tillhouse.sources.feeds import ONLINE, SHIPMENTS
+from tillhouse.sources.feeds import FEEDS, ONLINE, SHIPMENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
 
@@ -176,3 +176,26 @@ def test_many_shipments_go_to_their_days_in_parcels(lake, as_if_many, writes, sh
     refresh(lake, FACT_SHIPMENTS)
     assert stored(lake, FACT_SHIPMENTS, "day", "has_sale", "customer_id") == [(2, True, "7"), (5, False, "Unknown")]
     assert in_parcels(shuffles_of(written_to(lake.table(FACT_SHIPMENTS), writes)), "has_sale") == [True]
+
+
+def test_many_sales_are_shuffled_once_for_the_customer_history(lake, as_if_many, writes, shuffles_of):
+    append_raw(lake, ONLINE, *(order(day, invoice_date=on(day), country=str(day // 2)) for day in range(1, 5)))
+    refresh(lake, DIM_CUSTOMER)
+    versions = [("0", False), ("1", False), ("2", True), ("Unknown", True)]
+    assert stored(lake, DIM_CUSTOMER, "country", "is_current") == versions
+    assert in_parcels(shuffles_of(written_to(lake.table(DIM_CUSTOMER), writes)), day_plan.TASK) == [True]
+
+
+def test_messy_loads_of_many_rows_end_with_the_defined_tables(lake, as_if_large, as_if_many, monkeypatch, tmp_path):
+    """One customer has more sales than a task should get."""
+    monkeypatch.setattr(day_plan, "ROWS_PER_TASK", 100)
+    tables = messy_tables(seed=6)
+    reseller = (order(10**6 + n, invoice_no=f"R{n}", customer_id="R", invoice_date=on(n % 3 + 1)) for n in range(120))
+    tables[ONLINE.archive_table].extend(reseller)
+    for part in (slice(0, 40), slice(40, None)):
+        for feed in FEEDS:
+            append_raw(lake, feed, *tables[feed.archive_table][part])
+        refresh(lake)
+    archive = write_archive(tmp_path / "archive", tables)
+    for name in (*CLEAN_TABLES, *STAR_TABLES):
+        assert_stored(lake.table(name).read(), name, archive)

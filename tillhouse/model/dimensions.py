@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN, customer_key, surrogate_key
 from tillhouse.functions.times import BEGINNING_OF_TIME, DAY_COLUMNS, date_key, midnight, partition_date
+from tillhouse.operators.day_plan import are_many, deal_by, hot_keys, task_of
 from tillhouse.operators.history import Totals, aggregated, versions
 from tillhouse.operators.relational import latest_per_key, union_all
 
@@ -72,13 +73,13 @@ def customer_observations(sales: DataFrame, totals: Totals | None = None) -> Dat
         "country": F.col("country"),
         "source": F.when(F.col("source_channel") == "Online", "Online").otherwise("POS"),
     }
-    is_known, unknown = F.col("customer_id") != UNKNOWN, _unknown_member()
+    is_known, unknown, task = F.col("customer_id") != UNKNOWN, _unknown_member(), task_of(sales)
     winner = F.max(F.struct(F.col("source") == "POS", "row_no", *ADDRESS, "source"))
     return (
         sales.withColumns({name: F.when(is_known, value).otherwise(unknown[name]) for name, value in seen.items()})
-        .groupBy("valid_from", "customer_id")
+        .groupBy("valid_from", "customer_id", *task)
         .agg(winner.alias("winner"), *aggregated(totals or {}))
-        .select(*CUSTOMER_VERSION_KEY, "winner.city", "winner.country", "winner.source", *(totals or ()))
+        .select(*CUSTOMER_VERSION_KEY, "winner.city", "winner.country", "winner.source", *(totals or ()), *task)
     )
 
 
@@ -100,6 +101,20 @@ def customer_dimension(sales: DataFrame) -> DataFrame:
     return customer_rows(address_versions(known.unionByName(unknown)))
 
 
+def customer_dimension_by_customer(sales: DataFrame) -> DataFrame:
+    """The `customer_dimension` of stored `sales`. If they are many, they are shuffled once, to their customer's task.
+
+    Customers with too many sales for one task are still chained a day at a time.
+    """
+    size, customer = sales.count(), F.col("customer_id")
+    if not are_many(size):
+        return customer_dimension(sales)
+    known = sales.where(customer != UNKNOWN).select(*OBSERVED_COLUMNS)
+    is_hot = customer.isin([hot for (hot,) in hot_keys(known, ["customer_id"]).collect()])
+    seen = customer_observations(deal_by(known.where(~is_hot), ["customer_id"], size))
+    return customer_rows(address_versions(seen)).union(customer_dimension(known.where(is_hot)))
+
+
 def present_homes(history: DataFrame) -> DataFrame:
     """Each customer's latest address. Observations and the versions made from them give the same answer."""
     return latest_per_key(history, ["customer_id"], ["valid_from"]).select("customer_id", *ADDRESS)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.day_plan import task_of
+
 # Columns with the aggregate that combines them. It must accept its own results, as sum, min and max do.
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -22,6 +24,7 @@ def versions(observations: DataFrame, key: str, tracked: Sequence[str], totals:
 
     A window over the key would sort a reseller's whole history on one core. So runs are first formed within each
     day. Only a day's first and last run can reach into other days, and only those two then meet in one window.
+    Observations that were dealt out by their key are not shuffled at all.
     """
     totals = totals or {}
     day = {"valid_to": F.lit(None).cast("timestamp_ntz"), "_day": F.col("valid_from").cast("date")}
@@ -34,9 +37,9 @@ def versions(observations: DataFrame, key: str, tracked: Sequence[str], totals:
 
 def _join_runs(runs: DataFrame, key: str, tracked: Sequence[str], totals: Totals) -> DataFrame:
     """Per key and `_day`, let an open run absorb the next one if they agree, and else end where that begins."""
-    in_order = Window.partitionBy(key, "_day").orderBy("valid_from")
+    in_order = Window.partitionBy(key, "_day", *task_of(runs)).orderBy("valid_from")
     values, valid_to, is_absorbed = F.struct(*tracked), F.col("valid_to"), F.col("_is_absorbed")
-    joined_run = Window.partitionBy(key, "_day", "_run")
+    joined_run = Window.partitionBy(key, "_day", *task_of(runs), "_run")
     # An absorbed run is needed only if it is closed, to hand its end to the run that absorbed it.
     end = F.lead(F.when(is_absorbed, valid_to).otherwise(F.col("valid_from"))).over(in_order)
     return (
