@@ -11,7 +11,7 @@ from tests import test_large_loads
 from tests.rows import messy_tables, notice, order
 from tests.support import assert_stored, frame, values, write_archive
 from tests.test_refresh import append_raw, on, refresh, stored
-from tillhouse.model import facts
+from tillhouse.model import dimensions, facts
 from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
@@ -199,3 +199,19 @@ def test_messy_loads_of_many_rows_end_with_the_defined_tables(lake, as_if_large,
     archive = write_archive(tmp_path / "archive", tables)
     for name in (*CLEAN_TABLES, *STAR_TABLES):
         assert_stored(lake.table(name).read(), name, archive)
+
+
+def test_a_sweeping_load_chains_only_the_customers_that_it_affects(lake, as_if_large, monkeypatch):
+    append_raw(lake, ONLINE, order(1), order(2, invoice_no="other", customer_id="8"))
+    refresh(lake, DIM_CUSTOMER)
+    observations, chained = dimensions.customer_observations, []
+
+    def recording(sales):
+        chained.extend(values(sales, "customer_id"))
+        return observations(sales)
+
+    monkeypatch.setattr(dimensions, "customer_observations", recording)
+    append_raw(lake, ONLINE, order(3, invoice_date=on(5), country="Sudland"))
+    refresh(lake, DIM_CUSTOMER)
+    assert chained == [("7",), ("7",)]
+    assert stored(lake, DIM_CUSTOMER, "customer_id") == [("7",), ("7",), ("8",), ("Unknown",)]

@@ -92,7 +92,8 @@ def _update_customers(table: Table, progress: dict, online: Changes, pos: Change
     if is_sweeping(online, pos):
         buyers = both_channels(online.signed_rows(), pos.signed_rows()).select("customer_id")
         affected = materialize(buyers.where(F.col("customer_id") != UNKNOWN).distinct())
-        wanted = restrict(dimensions.customer_dimension_by_customer(_sales(online, pos)), affected)
+        their_sales, _ = sieve(_sales(online, pos), affected)
+        wanted = restrict(dimensions.customer_dimension_by_customer(their_sales), affected)
         return reconcile(table, wanted, dimensions.CUSTOMER_VERSION_KEY, within=affected, progress=progress)
     changed = _sales_delta(online, pos, *dimensions.OBSERVED_COLUMNS).where(F.col("customer_id") != UNKNOWN)
     changed = materialize(changed.select("customer_id", F.to_date("order_timestamp").alias("key_day")).distinct())
