@@ -16,11 +16,12 @@ from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, STAR_TABLES, clean_table
-from tillhouse.plans.silver import refresh_clean_table
+from tillhouse.plans.silver import refresh_clean_table, refresh_clean_tables
 from tillhouse.quality.lineage import lineage_counts
 from tillhouse.sources.feeds import FEEDS, ONLINE, SHIPMENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
+from tillhouse.streaming import marts
 
 as_if_large = test_large_loads.as_if_large
 shuffles_of = test_large_loads.shuffles_of
@@ -215,3 +216,16 @@ def test_a_sweeping_load_chains_only_the_customers_that_it_affects(lake, as_if_l
     refresh(lake, DIM_CUSTOMER)
     assert chained == [("7",), ("7",)]
     assert stored(lake, DIM_CUSTOMER, "customer_id") == [("7",), ("7",), ("8",), ("Unknown",)]
+
+
+def test_the_order_status_is_updated_without_shuffling_a_line(lake, writes, shuffles_of):
+    append_raw(lake, ONLINE, order(1), order(2, stock_code="other"), order(3, invoice_no="waiting"))
+    refresh_clean_tables(lake)
+    marts.ORDER_MART.run(lake)
+    append_raw(lake, SHIPMENTS, notice(1))
+    refresh_clean_tables(lake)
+    writes.clear()
+    marts.ORDER_MART.run(lake)
+    assert values(marts.order_status(lake), "status") == [("on_time",), ("pending",)]
+    (changes,) = (rows for _, rows in writes if "_action" in rows.columns)
+    assert in_parcels(shuffles_of(changes), "order_timestamp") == []

@@ -10,7 +10,7 @@ from tillhouse.model.silver import both_channels
 from tillhouse.operators.aggregates import refresh_aggregate
 from tillhouse.operators.key_index import days_holding
 from tillhouse.operators.merge import reconcile
-from tillhouse.operators.relational import restrict
+from tillhouse.operators.relational import restrict, sieve
 from tillhouse.plans.lake import CLEAN_TABLES, DAILY_REVENUE, ORDER_STATUS, STOCK_LEVELS, Lake
 from tillhouse.plans.steps import Step
 from tillhouse.reports.fulfilment import shipping_status
@@ -109,7 +109,9 @@ def _update_status(table: Table, progress: dict, online: Changes, shipments: Cha
     invoices = materialize(orders.select("invoice_id").union(notices.select("invoice_id")).distinct())
     days = days_holding(online.current, invoices) | online.days
     shipped = shipments.current.read(days_holding(shipments.current, invoices))
-    wanted = _build_status(restrict(online.current.read(days), invoices), restrict(shipped, invoices))
+    # The exact filter comes last, so that lines are reduced to their orders before anything is shuffled.
+    lines, shipped = (sieve(rows, invoices)[0] for rows in (online.current.read(days), shipped))
+    wanted = restrict(_build_status(lines, shipped), invoices)
     return reconcile(table, wanted, ["invoice_id"], within=invoices, days=days, progress=progress)
 
 
