@@ -229,3 +229,13 @@ def test_the_order_status_is_updated_without_shuffling_a_line(lake, writes, shuf
     assert values(marts.order_status(lake), "status") == [("on_time",), ("pending",)]
     (changes,) = (rows for _, rows in writes if "_action" in rows.columns)
     assert in_parcels(shuffles_of(changes), "order_timestamp") == []
+
+
+def test_the_summary_shuffles_invoices_and_customer_versions_apart(spark, shuffles_of):
+    layout = "invoice_id STRING, customer_id STRING, customer_valid_from DATE, total_amount DECIMAL(23, 2)"
+    lines = [("1", "7", date.min, Decimal(2)), ("1", "7", date.max, Decimal(3)), (None, "7", date.min, None)]
+    sales = frame(spark, layout, lines)
+    summary = facts.headline_summary(sales)
+    assert not any({"invoice_id", "customer_id"} <= columns for columns in shuffles_of(summary))
+    assert [kind for _, kind in summary.dtypes] == ["decimal(38,2)", "bigint", "bigint"]
+    assert (values(summary), values(facts.headline_summary(sales.limit(0)))) == ([(5, 1, 2)], [(None, 0, 0)])
