@@ -17,7 +17,9 @@ from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
 from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, STAR_TABLES, clean_table
 from tillhouse.plans.silver import refresh_clean_table, refresh_clean_tables
+from tillhouse.plans.star import ArchiveStar
 from tillhouse.quality.lineage import lineage_counts
+from tillhouse.sources.archive import Archive
 from tillhouse.sources.feeds import FEEDS, ONLINE, SHIPMENTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -239,3 +241,17 @@ def test_the_summary_shuffles_invoices_and_customer_versions_apart(spark, shuffl
     assert not any({"invoice_id", "customer_id"} <= columns for columns in shuffles_of(summary))
     assert [kind for _, kind in summary.dtypes] == ["decimal(38,2)", "bigint", "bigint"]
     assert (values(summary), values(facts.headline_summary(sales.limit(0)))) == ([(5, 1, 2)], [(None, 0, 0)])
+
+
+def test_the_sales_fact_of_an_archive_packs_no_descriptions(spark, lake, messy_dir, as_if_many, monkeypatch):
+    packed = []
+
+    def recording(rows, *place):
+        packed.append(rows)
+        return packing.packed_shuffle(rows, *place)
+
+    monkeypatch.setattr(day_plan, "packed_shuffle", recording)
+    fact = lake.table(FACT_SALES).overwrite(ArchiveStar(Archive(spark, messy_dir)).sales_fact())
+    assert_stored(fact.read(), FACT_SALES, messy_dir)
+    online, pos, _customers, _lines = packed
+    assert [len(set(values(rows, "product_description"))) for rows in (online, pos)] == [1, 1]

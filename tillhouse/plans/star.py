@@ -174,7 +174,8 @@ class ArchiveStar(Star):
         """The sales fact with all its lookups, arranged for a daily table."""
         sales = both_channels(*map(self._clean_by_day, (ONLINE, POS))) if self._sales is None else self._sales
         sales = materialize(sales.drop("product_description", TASK), **DENSE_PARQUET)
-        return facts.sales_fact_by_day(sales, self.clean(SHIPMENTS), materialize(dimensions.customer_dimension(sales)))
+        customers = materialize(dimensions.customer_dimension_by_customer(sales))
+        return facts.sales_fact_by_day(sales, self.clean(SHIPMENTS), customers)
 
     def inventory(self) -> DataFrame:
         return facts.inventory_fact(self.clean(WAREHOUSE))
@@ -212,7 +213,9 @@ class ArchiveStar(Star):
         return dimensions.address_versions(observations, _VERSION_TOTALS)
 
     def _clean_by_day(self, feed: Feed) -> DataFrame:
+        """A feed's clean lines for the sales fact, which has no use for their descriptions."""
         raw, rules = with_raw_values(self._archive.feed(feed), feed), CLEANING[feed.name]
+        raw = raw.withColumn(rules.mapping["product_description"].column, F.lit(None).cast("string"))
         return clean(raw, rules, plan=plan_cleaning(raw, rules))
 
 
