@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import test_large_loads
 from tests.rows import messy_tables, notice, order
-from tests.support import assert_stored, frame, values, write_archive
+from tests.support import assert_matches, assert_stored, frame, values, write_archive
 from tests.test_refresh import append_raw, on, refresh, stored
+from tillhouse.definitions import definition
 from tillhouse.model import dimensions, facts
+from tillhouse.model.bronze import to_raw
 from tillhouse.model.silver import SHIPMENTS_CLEANING
 from tillhouse.operators import day_plan, merge, packing, relational
 from tillhouse.operators.compaction import compact
+from tillhouse.plans.bronze import arranged_by_arrival
 from tillhouse.plans.lake import CLEAN_TABLES, DIM_CUSTOMER, FACT_SALES, FACT_SHIPMENTS, STAR_TABLES, clean_table
 from tillhouse.plans.silver import refresh_clean_table, refresh_clean_tables
 from tillhouse.plans.star import ArchiveStar
@@ -142,6 +145,52 @@ def test_the_funnel_of_many_rows_counts_tables_built_in_parcels(spark, tmp_path,
     assert [in_parcels(shuffles_of(rows), "unit_price") for rows in lines] == [[True], [True]]
 
 
+@pytest.mark.parametrize("copies", [1, 12_000])
+def test_compressed_parcels_give_back_every_value_in_its_task(spark, copies):
+    layout = "text BINARY, price DECIMAL(27, 18), weight DOUBLE, flag BOOLEAN, time TIMESTAMP_NTZ, day DATE, task INT"
+    samples = [
+        ("紺".encode(), Decimal("-9.000000000000000001"), -0.0, True, datetime(2024, 3, 10, 2, 30), date.min, 2),
+        (b"", Decimal(0), 0.0, False, datetime(1, 1, 1), date.max, 2),
+        # This corrupted text is made up for the test.
+        (b"\xff\x00", None, None, None, datetime.max, None, 2),
+        (None, None, float("nan"), None, None, None, 0),
+    ]
+    rows = frame(spark, layout, samples).coalesce(1).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    rows = rows.withColumn("text", F.col("text").cast("string"))
+    shuffled = packing.compressed_shuffle(rows, "task", 3).where(F.col("task") == F.spark_partition_id())
+    as_text = [F.hex(F.col(name).cast("string")) for name in rows.columns]
+    assert dict(shuffled.dtypes) == dict(rows.dtypes)
+    assert values(shuffled.select(as_text)) == values(rows.select(as_text))
+
+
+@pytest.mark.parametrize(("lying_by", "files"), [("row_no", 10), ("day", 11)])
+def test_many_scattered_or_late_raw_rows_travel_compressed(spark, tmp_path, as_if_many, shuffles_of, lying_by, files):
+    days = [*range(1, 11)] * 10
+    orders = [order(n, invoice_date=on(day), landed_at=datetime(2024, 3, day)) for n, day in enumerate(days)]
+    orders += [order(100, invoice_date=on(1), landed_at=datetime(2024, 9, 1))] * 2
+    raw = to_raw(frame(spark, ONLINE.layout(), [row.values() for row in orders]), ONLINE)
+    lines = Table(spark, tmp_path, daily=True)
+    arranged = arranged_by_arrival(lines, raw.repartition(5, lying_by).localCheckpoint())
+    assert shuffles_of(arranged) == [{day_plan.TASK, "_parcel"}]
+    written = lines.append(arranged).read()
+    assert (written.dtypes, values(written), len(written.inputFiles())) == (raw.dtypes, values(raw), files)
+
+
+def test_many_copies_of_one_raw_row_are_written_by_several_tasks(spark, tmp_path, as_if_many, monkeypatch):
+    monkeypatch.setattr(day_plan, "ROWS_PER_TASK", 1000)
+    row = to_raw(frame(spark, ONLINE.layout(), [order(1, landed_at=datetime(2024, 9, 1)).values()]), ONLINE)
+    copies = spark.range(0, 4000, 1, 16).crossJoin(F.broadcast(row)).drop("id")
+    arranged = arranged_by_arrival(Table(spark, tmp_path, daily=True), copies)
+    sizes = [size for _, size in arranged.groupBy(day_plan.TASK).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 2000
+
+
+def test_the_funnel_of_many_rows_shuffles_no_raw_row_whole(spark, messy_dir, as_if_many, writes, shuffles_of):
+    assert_matches(lineage_counts(spark, messy_dir), definition("lineage_counts"), messy_dir)
+    raw = (rows for path, rows in writes if "/bronze/" in path)
+    assert [shuffles_of(rows) for rows in raw] == [[{day_plan.TASK, "_parcel"}]] * len(FEEDS)
+
+
 @pytest.mark.parametrize("updated", [0, 10])
 def test_many_inserts_skip_the_merge_join(spark, tmp_path, as_if_many, writes, shuffles_of, updated):
     lines = Table(spark, tmp_path, daily=True)
